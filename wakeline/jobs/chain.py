@@ -89,7 +89,7 @@ class Chain:
         return rows > 0, rows
 
     def validate(self) -> tuple[bool, int]:
-        result = check_quality(self._history(), self.folder.report("validation"))
+        result = check_quality(self.processed().history.read(), self.folder.report("validation"))
         return result.passed, result.report["passed_checks"]
 
     def drift(self) -> tuple[bool, int]:
@@ -98,7 +98,7 @@ class Chain:
         return result.passed, result.report["current_rows"]
 
     def train(self) -> tuple[bool, int]:
-        history = with_state_id(self._history())
+        history = with_state_id(self.processed().history.read())
         try:
             trained, _ = run_training(history, self.folder, self.settings.training)
         except TooFewSequences as shortage:
@@ -121,6 +121,10 @@ class Chain:
         )
         return True, len(CHECKS)
 
+    def processed(self) -> Processed:
+        """The processed folder as it is now."""
+        return Processed.open(self.spark, self.processed_dir)
+
     def records(self, now: datetime | None = None) -> RunRecords:
         """What the stages have written so far, as the records of a single run."""
         files = Files(self.spark)
@@ -130,7 +134,7 @@ class Chain:
             if files.exists(path := self.folder.report(kind))
         }
         reports["batch"] = PredictionBatch(self.spark, self.predictions_dir).header
-        snapshots = Processed.open(self.spark, self.processed_dir).snapshots
+        snapshots = self.processed().snapshots
         written_at = snapshots.published_at if snapshots.parts else None
         return RunRecords(
             run_table(self.spark, now or datetime.now(UTC), written_at),
@@ -166,9 +170,6 @@ class Chain:
             "monitor": settings.monitor,
         }.get(name)
 
-    def _history(self) -> DataFrame:
-        return Processed.open(self.spark, self.processed_dir).history.read()
-
 
 def run_chain(spark: SparkSession, settings: Settings, only: str | None = None) -> DataFrame:
     """Run the chain or one stage, and return a row per stage with its status and amount."""

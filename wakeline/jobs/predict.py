@@ -42,10 +42,6 @@ class PredictionBatch:
     def skipped(self) -> DataFrame:
         return self.table.read(_SKIP_REASONS).select("icao24", "status", "reason")
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """The stored prediction of each requested aircraft; nulls if the batch has none."""
-        return distinct_aircraft(requests).join(self.predictions(), "icao24", "left")
-
 
 def predict_newest(
     spark: SparkSession,

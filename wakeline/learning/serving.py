@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.learning.predictor import Predictor
 from wakeline.operators.aircraft import latest_windows
 from wakeline.operators.alerts import score_states, with_forecast
@@ -26,9 +27,15 @@ def predict_aircraft(aircraft: DataFrame, history: DataFrame, predictor: Predict
     return predictor.publish(found, where="outcome = 'predicted'")
 
 
-def support_decisions(aircraft: DataFrame, history: DataFrame, predictor: Predictor) -> DataFrame:
+def support_decisions(
+    aircraft: DataFrame,
+    history: DataFrame,
+    predictor: Predictor,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """``predict_aircraft`` with the rule verdict and a shadow test against dead reckoning."""
-    assessed = with_forecast(score_states(predict_aircraft(aircraft, history, predictor)))
+    predicted = predict_aircraft(aircraft, history, predictor)
+    assessed = with_forecast(score_states(predicted, thresholds))
     verdict = {
         name: F.expr(f"if(outcome = 'not_found', null, {name})")
         for name in ("status", "attention_score", "recommended_action")

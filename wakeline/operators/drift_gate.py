@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import local_table, texts
@@ -56,6 +56,12 @@ def summarize_tests(tests: DataFrame, keys: Sequence[str], settings: DriftSettin
     )
 
 
+def judge_dataset(tests: DataFrame, settings: DriftSettings = DriftSettings()) -> DataFrame:
+    """One row on one comparison: its columns, the share that drifted, and if that is too many."""
+    summary = summarize_tests(tests, [], settings).withColumn("drifted_share", _drifted_share())
+    return summary.withColumn("dataset_drifted", F.col("drifted_share") >= settings.drift_share)
+
+
 def decide(summaries: DataFrame, settings: DriftSettings) -> DataFrame:
     """Add ``decision`` and ``gate_passed`` to summaries that have the row counts of both sides.
 
@@ -63,12 +69,11 @@ def decide(summaries: DataFrame, settings: DriftSettings) -> DataFrame:
     """
     fewer = F.least("current_rows", "reference_rows")
     more = F.greatest("current_rows", "reference_rows")
-    drifted_share = F.try_divide(F.array_size("drifted_columns"), "tested_columns")
     decision = (
         F.when(F.col("tested_columns") == 0, "no_columns")
         .when(fewer < settings.min_rows, "insufficient_rows")
         .when(more > fewer * settings.max_row_ratio, "reference_not_comparable")
-        .when(drifted_share >= settings.drift_share, "dataset_drift_detected")
+        .when(_drifted_share() >= settings.drift_share, "dataset_drift_detected")
         .otherwise("passed")
     )
     decided = summaries.withColumn("decision", decision)
@@ -159,6 +164,10 @@ class SnapshotSeries:
         return tests.unionByName(compare_columns(sides.where("is_large"), _PAIR, self._settings))
 
 
+def _drifted_share() -> Column:
+    return F.try_divide(F.array_size("drifted_columns"), "tested_columns")
+
+
 def _follow(page: range, reference_no: int, passed: Mapping[Pair, bool]) -> list[Pair]:
     """The comparisons that the gate makes in a page if all those not judged yet pass."""
     path = []

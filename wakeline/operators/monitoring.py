@@ -145,7 +145,11 @@ def explained_checks() -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def normalize_gates(records: RunRecords, limits: MonitorSettings = MonitorSettings()) -> DataFrame:
+def normalize_gates(
+    records: RunRecords,
+    limits: MonitorSettings = MonitorSettings(),
+    expected_files: Sequence[str] = SITE_ARTIFACTS,
+) -> DataFrame:
     """Six gates per run, with the many words that reports use for success turned into ``pass``."""
     verdicts = {
         "validation": _unless_unreadable(
@@ -166,7 +170,7 @@ def normalize_gates(records: RunRecords, limits: MonitorSettings = MonitorSettin
     ] + ["'monitoring', status"]
     status = F.lower("verdict")
     return (
-        with_readiness(monitor_runs(records, limits, kinds=REPORT_KINDS))
+        with_readiness(monitor_runs(records, limits, expected_files, REPORT_KINDS))
         .selectExpr("run_id", f"stack({len(gates)}, {', '.join(gates)}) as (gate, verdict)")
         .withColumn("status", F.when(status.isin(*PASS_WORDS), "pass").otherwise(status))
         .drop("verdict")

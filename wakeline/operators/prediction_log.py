@@ -68,6 +68,13 @@ def summarize_batches(log: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def look_up_latest_batch(aircraft: DataFrame, log: DataFrame) -> DataFrame:
+    """Each aircraft's prediction in the batch that was generated last; nulls if it has none."""
+    latest = log.where(F.col("generated_at") == log.agg(F.max("generated_at")).scalar())
+    entries = latest.select("icao24", "prediction_id", "generated_at", "model_version", *ESTIMATES)
+    return aircraft.join(latest_per_key(entries, ["icao24"], ["prediction_id"]), "icao24", "left")
+
+
 def resolve_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Answer each request from the service's reply or else from the batch in force at its time."""
     asked = requests.select(

@@ -7,28 +7,24 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.attention import ALERT_SETTINGS, alert_counts, is_alert, traffic_priority
+from wakeline.functions.attention import (
+    DEFAULT_THRESHOLDS,
+    alert_counts,
+    is_alert,
+    traffic_priority,
+)
 from wakeline.operators.alerts import QUEUE_LENGTH, most_urgent, score_states
+from wakeline.settings import ALERT_RANGES
 
 # About this many profiles travel with one scan of the states; more profiles take more scans.
 PROFILES_PER_SCAN = 1000
 
 
 def resolve_profiles(profiles: DataFrame) -> DataFrame:
-    """Fill in defaults, add ``is_valid``, and keep the critical threshold above the other."""
-    filled = profiles.withColumns(
-        {name: F.coalesce(name, F.lit(allowed.default)) for name, allowed in ALERT_SETTINGS.items()}
-    )
-    in_range = [
-        F.col(name).between(allowed.least, allowed.greatest)
-        for name, allowed in ALERT_SETTINGS.items()
-    ]
-    return filled.withColumns(
-        {
-            "is_valid": reduce(and_, in_range),
-            "critical_threshold": F.greatest("critical_threshold", "attention_threshold"),
-        }
-    )
+    """Fill in the defaults, and add ``is_valid``: whether all thresholds lie in their ranges."""
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in DEFAULT_THRESHOLDS.items()}
+    in_range = [F.col(name).between(*allowed) for name, allowed in ALERT_RANGES.items()]
+    return profiles.withColumns(filled).withColumn("is_valid", reduce(and_, in_range))
 
 
 def alerts_by_profile(
@@ -44,10 +40,10 @@ def alerts_by_profile(
     unfolded = []
     for scan in range(scans):
         block = profiles.where(F.pmod(F.xxhash64("profile_id"), F.lit(scans)) == scan)
-        packed = block.agg(F.collect_list(F.struct("profile_id", *ALERT_SETTINGS))).scalar()
+        packed = block.agg(F.collect_list(F.struct("profile_id", *ALERT_RANGES))).scalar()
         carrying = airborne.withColumn("profiles", packed)
         unfolded.append(carrying.select(*states.columns, F.inline("profiles")))
-    thresholds = {name: F.col(name) for name in ALERT_SETTINGS}
+    thresholds = {name: F.col(name) for name in ALERT_RANGES}
     return score_states(reduce(DataFrame.unionByName, unfolded), thresholds).where(is_alert())
 
 

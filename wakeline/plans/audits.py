@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import backtests, prediction_log
+from wakeline.operators.aircraft import distinct_aircraft
 from wakeline.operators.evaluation import (
     DEFAULT_THRESHOLD,
     confusion_metrics,
@@ -73,6 +74,13 @@ def serve_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     return prediction_log.resolve_requests(requests, log)
 
 
+def latest_batch_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the most recent batch predicts for each aircraft that users have asked for."""
+    asked_for = distinct_aircraft(read_table(spark, tables_dir, "prediction_requests"))
+    log = read_table(spark, tables_dir, "stored_predictions")
+    return prediction_log.look_up_latest_batch(asked_for, log)
+
+
 def _logged(spark: SparkSession, tables_dir: str, *estimates: str) -> DataFrame:
     log = read_table(spark, tables_dir, "stored_predictions")
     return prediction_log.logged_once(log, "state_id", "model_version", *estimates)

@@ -11,7 +11,7 @@ from wakeline.jobs.gates import (
 )
 from wakeline.operators import drift
 from wakeline.operators.balance import spread
-from wakeline.operators.drift_gate import SnapshotSeries
+from wakeline.operators.drift_gate import SnapshotSeries, judge_dataset
 from wakeline.operators.profiling import profile_columns, screen_against_all, sketch_quartiles
 from wakeline.operators.snapshot_catalog import earlier_and_later, newest_snapshot_names
 from wakeline.operators.validation import validate_archive
@@ -63,6 +63,11 @@ def drift_proportion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.two_proportions(_halves(spark, tables_dir))
 
 
+def drift_dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the data as a whole has drifted between the earlier and the later snapshots."""
+    return judge_dataset(drift.compare_columns(_halves(spark, tables_dir)))
+
+
 def drift_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot against the one before it, column by column, with the fitting test."""
     tests = SnapshotSeries(read_states(spark, tables_dir)).compare_neighbours()

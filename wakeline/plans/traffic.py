@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.learning.zero_shot import classify_narratives
 from wakeline.operators import alerts
 from wakeline.operators.aircraft import (
     distinct_aircraft,
@@ -81,6 +82,12 @@ def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.describe_flights(newest_snapshot(read_states(spark, tables_dir)))
 
 
+def recent_flights(spark: SparkSession, tables_dir: str, limit: int = 150) -> DataFrame:
+    """One page of ``flight_records``: the states that the newest snapshot delivered last."""
+    newest = newest_snapshot(read_states(spark, tables_dir))
+    return alerts.describe_flights(alerts.last_states(newest, limit))
+
+
 def operations_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row on the newest snapshot and the health of the latest run."""
     latest_run = with_readiness(monitor_runs(read_run_records(spark, tables_dir).latest()))
@@ -106,6 +113,16 @@ def risk_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_narrative(latest).select("icao24", "state_id", "narrative")
 
 
+def zero_shot_risk_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aircraft's narrative classified into the four risk labels.
+
+    The pretrained model is the one in the folder that ``spark.wakeline.languageModel`` names.
+    Without that setting the narratives are matched against cue phrases; ``method`` says which.
+    """
+    model_dir = spark.conf.get("spark.wakeline.languageModel", None)
+    return classify_narratives(risk_narratives(spark, tables_dir), model_dir)
+
+
 def risk_label_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text classifier's logged replies as labels ranked by score."""
     requests = read_table(spark, tables_dir, "prediction_requests")

@@ -49,6 +49,38 @@ class BoundingBox:
 HOME_AREA = BoundingBox(lamin=42.5, lomin=15.5, lamax=46.5, lomax=19.8)
 
 
+# The inclusive range from which users may choose each alert threshold.
+ALERT_RANGES = {
+    "low_altitude_m": (50, 3000),
+    "descent_rate_ms": (-50, -0.1),
+    "unstable_vertical_rate_ms": (1, 60),
+    "high_velocity_ms": (20, 400),
+    "attention_threshold": (1, 100),
+    "critical_threshold": (1, 100),
+}
+
+
+@dataclass(frozen=True)
+class AlertSettings:
+    """The thresholds of the attention rules that users may change."""
+
+    low_altitude_m: float = 300
+    descent_rate_ms: float = -6
+    unstable_vertical_rate_ms: float = 12
+    high_velocity_ms: float = 170
+    attention_threshold: int = 45
+    critical_threshold: int = 75
+
+    def __post_init__(self) -> None:
+        for name, (least, greatest) in ALERT_RANGES.items():
+            if not least <= getattr(self, name) <= greatest:
+                raise ValueError(f"{name} must lie from {least} to {greatest}")
+
+    @property
+    def thresholds(self) -> dict[str, float]:
+        return asdict(self)
+
+
 @dataclass(frozen=True)
 class DriftSettings:
     """Which columns the drift gate compares, and when it holds a snapshot back."""
@@ -146,6 +178,7 @@ class Settings:
     file_format: str = "parquet"
     max_aircraft: int | None = None
     area: BoundingBox = HOME_AREA
+    alerts: AlertSettings = AlertSettings()
     drift: DriftSettings = DriftSettings()
     training: TrainingSettings = TrainingSettings()
     explain: ExplainSettings = ExplainSettings()
