@@ -11,6 +11,7 @@ TRUE_WORDS = ("true", "1", "yes")
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
 _ISO_DATE = r"\A(\d{4})-?(\d\d)-?(\d\d)"
 _ISO_TIME = r"[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_COMPLETE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 # The first second of year 1 and the last of year 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 _MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -18,8 +19,9 @@ _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 def finite_number(text: Column) -> Column:
     """Decimal text, with or without an exponent, as a finite double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    # The remainder by infinity is the number itself, or NaN if the text overflowed to infinity.
+    number = F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
+    return F.when(text.rlike(_DECIMAL), number)
 
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
@@ -39,7 +41,8 @@ def iso_instant(text: Column) -> Column:
     extended = F.regexp_replace(text, pattern, "$1-$2-$3T$4:$5:$6 $7")
     with_seconds = F.replace(F.translate(extended, ",", "."), F.lit(": "), F.lit(":00 "))
     with_zone = F.regexp_replace(with_seconds, " $", " Z")
-    return F.when(text.rlike(pattern), with_zone.try_cast("timestamp"))
+    spelled_out = F.when(text.rlike(_ISO_COMPLETE), text).when(text.rlike(pattern), with_zone)
+    return spelled_out.try_cast("timestamp")
 
 
 def iso_date_or_instant(text: Column) -> Column:

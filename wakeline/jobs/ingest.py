@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.coerce import hours_between
 from wakeline.functions.geo import inside
-from wakeline.operators.balance import join_lookup
+from wakeline.operators.balance import Lookup
 from wakeline.operators.ordering import greatest_so_far
 from wakeline.schema import STATE_COLUMNS
 from wakeline.settings import HOME_AREA, BoundingBox
@@ -23,32 +23,42 @@ def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> Da
     its head, its states and its tail are sorted and streamed into the file. Files that were
     landed before stay as they are.
     """
-    within = inside(box)
-    place = F.when(within, F.col("state_id"))
     named = feed.withColumnRenamed("source_snapshot", "file_name")
-    documents = materialize(
+    place = F.when(inside(box), F.col("state_id"))
+    documents = Lookup(
         named.groupBy("file_name").agg(
             F.max("snapshot_time").alias("snapshot_time"),
             F.count(place).alias("records"),
-            F.min_by("icao24", place).alias("first_icao24"),
-            F.max_by("icao24", place).alias("last_icao24"),
-            F.min(place).alias("first_state_id"),
+            F.min(place).alias("first_id"),
+            F.max(place).alias("last_id"),
         )
     )
+    states = documents.join_to(named.where(inside(box)).drop("snapshot_time"), ["file_name"])
+    land_files(_json_pieces(documents.rows, states), raw_dir)
+    ends = (
+        states.where("state_id in (first_id, last_id)")
+        .groupBy("file_name")
+        .agg(
+            F.min_by("icao24", "state_id").alias("first_icao24"),
+            F.max_by("icao24", "state_id").alias("last_icao24"),
+        )
+    )
+    return documents.rows.drop("first_id", "last_id").join(ends, "file_name", "left")
+
+
+def _json_pieces(documents: DataFrame, states: DataFrame) -> DataFrame:
     slots = ", ".join(f"cast({name} as variant)" for name in STATE_COLUMNS)
-    first_states = documents.select("file_name", "first_state_id")
-    states = join_lookup(named.where(within), first_states, ["file_name"]).selectExpr(
+    lines = states.selectExpr(
         "file_name",
         "1 as section",
         "state_id",
-        rf"if(state_id = first_state_id, '\n', ',\n') || to_json(array({slots})) as text",
+        rf"if(state_id = first_id, '\n', ',\n') || to_json(array({slots})) as text",
     )
     head = """format_string('{"time": %d, "states": %s', snapshot_time, if(records > 0, '[', ''))"""
     tail = r"if(records > 0, '\n]}\n', 'null}\n')"
     frames = documents.selectExpr("file_name", f"stack(2, 0, {head}, 2, {tail}) as (section, text)")
-    pieces = states.unionByName(frames, allowMissingColumns=True)
-    land_files(pieces.withColumn("position", F.struct("section", "state_id")), raw_dir)
-    return documents.drop("first_state_id")
+    pieces = lines.unionByName(frames, allowMissingColumns=True)
+    return pieces.selectExpr("file_name", "struct(section, state_id) as position", "text")
 
 
 def decide_fallbacks(

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from wakeline.concurrency import together
 from wakeline.functions.geo import inside
 from wakeline.functions.text import aircraft_id
-from wakeline.learning.linear import fit_position_models, with_position
+from wakeline.learning.linear import fit_position_models, with_predictions
+from wakeline.learning.network import Weights
 from wakeline.learning.scaling import Preprocessing, fit_scales
 from wakeline.learning.training import require_sequences, split_history
 from wakeline.operators.balance import join_lookup
-from wakeline.operators.evaluation import mean_errors, with_errors
+from wakeline.operators.evaluation import AXES, mean_errors, with_errors
 from wakeline.operators.ordering import number_rows
 from wakeline.operators.sequences import Split, build_sequences
+from wakeline.schema import TRAJECTORY_MODEL
 from wakeline.settings import HOME_AREA, TARGET_MODES, BoundingBox, TrainingSettings
 from wakeline.sources.workspace import materialize
 
@@ -54,7 +56,7 @@ def predict_unseen_aircraft(
         [(sequences.where(f"fold != {fold}"), preprocessing[fold]) for fold in numbers]
     )
     predictions = [
-        with_position(sequences.where(f"fold = {fold}"), preprocessing[fold], model)
+        _with_position(sequences.where(f"fold = {fold}"), preprocessing[fold], model)
         for fold, model in zip(numbers, models)
     ]
     return with_errors(reduce(DataFrame.unionByName, predictions))
@@ -75,7 +77,7 @@ def compare_regions(
         raise ValueError(f"no training sequence starts in {home}")
     [model] = fit_position_models([(at_home, preprocessing)])
     test = split.test.withColumn("area", F.when(inside(home), "inside").otherwise("outside"))
-    return mean_errors(with_position(test, preprocessing, model), ["area"]).selectExpr(
+    return mean_errors(_with_position(test, preprocessing, model), ["area"]).selectExpr(
         "area", f"{seen}L as training_sequences", "sequences as test_sequences", *_SCORES
     )
 
@@ -93,13 +95,13 @@ def compare_settings(
     ]
     prepared = together(history.sparkSession, *[partial(_prepare, history, v) for v in variants])
     trials = [trial for of_one_size in prepared for trial in of_one_size]
-    models = fit_position_models([(split.training, preprocessing) for split, preprocessing in trials])
+    models = fit_position_models([(split.training, scaling) for split, scaling in trials])
     predictions = [
-        with_position(split.test, preprocessing, model).selectExpr(
+        _with_position(split.test, preprocessing, model).selectExpr(
             f"{preprocessing.window_size} as window_size",
             f"'{preprocessing.target_mode}' as target_mode",
             f"{split.training_count}L as training_sequences",
-            *[at + axis for at in ("", "predicted_", "target_") for axis in ("latitude", "longitude")],
+            *[f"{at}{axis}" for at in ("", "predicted_", "target_") for axis in AXES],
         )
         for (split, preprocessing), model in zip(trials, models)
     ]
@@ -108,6 +110,10 @@ def compare_settings(
     return scores.selectExpr(*keys, "sequences as test_sequences", *_SCORES)
 
 
+def _with_position(sequences: DataFrame, preprocessing: Preprocessing, model: Weights) -> DataFrame:
+    return with_predictions(sequences, preprocessing, {TRAJECTORY_MODEL: model})
+
+
 def _prepare(
     history: DataFrame, variants: list[TrainingSettings]
 ) -> list[tuple[Split, Preprocessing]]:

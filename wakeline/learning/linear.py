@@ -3,7 +3,7 @@
 They train in a few passes, and predict as ordinary column arithmetic, with no Python involved.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import course_step, forecast_altitude
+from wakeline.learning.least_squares import solve, weighted_moments
+from wakeline.learning.network import Weights
 from wakeline.learning.scaling import Preprocessing
 from wakeline.learning.task_sums import sum_over_tasks
-from wakeline.schema import ON_GROUND_MODEL, TRAJECTORY_MODEL
+from wakeline.schema import MEASURES, ON_GROUND_MODEL, TRAJECTORY_MODEL
 
 # Each pass of the position fit treats errors below this many degrees as equally small.
-_ERROR_FLOORS = (0.25, 0.02, 0.005, 0.002)
-_RIDGE = 1e-9
+_ERROR_FLOORS = (0.25, 0.01, 0.002)
 _MAX_SPEED_MS = 400
 _MOTION_FEATURES = {"latitude", "velocity", "true_track"}
-_DESCENT_FEATURES = _MOTION_FEATURES | {"longitude", "baro_altitude", "geo_altitude", "vertical_rate"}
 # Altitudes, in standard deviations above the mean, from which motion may count differently.
 _ALTITUDE_KNOTS = (1.0, 1.5)
 _TOUCHDOWN_SCALE_M = 300
@@ -30,14 +30,12 @@ _TOUCHDOWN_SCALE_M = 300
 _CERTAIN = 20.0
 
 
-def fit_position_models(
-    training_sets: Sequence[tuple[DataFrame, Preprocessing]],
-) -> list[np.ndarray]:
-    """Coefficients for each set of sequences, one row per term and one column per axis.
+def fit_position_models(training_sets: Sequence[tuple[DataFrame, Preprocessing]]) -> list[Weights]:
+    """A position model for each set of sequences.
 
     The fit minimises the mean distance rather than its square, because a few corrupt positions,
-    a continent away, would otherwise decide it. That is least squares, repeated with each sequence
-    weighted by the inverse of its last error. All sets and both axes share each pass.
+    a continent away, would otherwise decide it. Spark ML has no such loss over two outputs, so it
+    is reached by reweighted least squares, with all sets and both axes sharing each pass.
     """
     terms = [_position_terms(preprocessing) for _, preprocessing in training_sets]
     width = max(map(len, terms))
@@ -45,102 +43,81 @@ def fit_position_models(
     for no, (sequences, preprocessing) in enumerate(training_sets):
         padded = terms[no] + ["0"] * (width - len(terms[no]))
         moved = "hypot(delta_latitude, delta_longitude)"
-        row = ", ".join([str(no), moved, *padded, *preprocessing.scaled_targets()])
-        frames.append(_with_motion(sequences, preprocessing).selectExpr(f"array({row}) as example"))
+        example = [str(no), moved, *padded, *preprocessing.scaled_targets()]
+        columns = [f"double({value}) as c{place}" for place, value in enumerate(example)]
+        frames.append(_with_inputs(sequences, preprocessing).selectExpr(*columns))
     examples = reduce(DataFrame.union, frames)
-    degrees = np.array([[p.scales[name].scale for name in p.targets] for _, p in training_sets])
+    scales = np.array([[p.scales[name].scale for name in p.targets] for _, p in training_sets])
 
     coefficients = None
     for floor in _ERROR_FLOORS:
-        step = partial(_weighted_moments, coefficients, degrees, floor, width)
-        moments = sum_over_tasks(examples, step).reshape(len(frames), width, width + 2)
-        gram, products = moments[:, :, :width], moments[:, :, width:]
-        coefficients = np.linalg.solve(gram + _RIDGE * gram[:, :1, :1] * np.eye(width), products)
-    return [fitted[: len(own)] for fitted, own in zip(coefficients, terms)]
-
-
-def _weighted_moments(
-    coefficients: np.ndarray | None,
-    degrees: np.ndarray,
-    floor: float,
-    width: int,
-    batches: Iterator[np.ndarray],
-) -> np.ndarray:
-    """A task's share of X'W[X y] for each set. The first pass weighs by the distance moved."""
-    moments = np.zeros((len(degrees), width, width + 2))
-    for batch in batches:
-        for no in np.unique(batch[:, 0]).astype(int):
-            rows = batch[batch[:, 0] == no]
-            error, terms, targets = rows[:, 1], rows[:, 2:-2], rows[:, -2:]
-            if coefficients is not None:
-                error = np.linalg.norm((targets - terms @ coefficients[no]) * degrees[no], axis=1)
-            moments[no] += (terms / np.maximum(error, floor)[:, None]).T @ rows[:, 2:]
-    return moments
+        one_pass = partial(weighted_moments, coefficients, scales, floor, width)
+        coefficients = solve(sum_over_tasks(examples, one_pass), width)
+    return [{"coefficients": fitted[: len(own)]} for fitted, own in zip(coefficients, terms)]
 
 
 def fit_on_ground_model(
     sequences: DataFrame, preprocessing: Preprocessing, class_weights: dict[bool, float] | None
-) -> np.ndarray:
-    """Coefficients of a class-weighted logistic regression, the intercept first."""
+) -> Weights:
+    """A class-weighted logistic regression."""
     terms = _on_ground_terms(preprocessing)[1:]
     if class_weights is None:
-        on_ground = sequences.select("target_on_ground").first().target_on_ground
-        return np.array([_CERTAIN if on_ground else -_CERTAIN] + [0.0] * len(terms))
-    examples = _with_motion(sequences, preprocessing).select(
-        array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
+        [on_ground] = sequences.select("target_on_ground").first()
+        return {"coefficients": np.array([_CERTAIN if on_ground else -_CERTAIN] + [0] * len(terms))}
+    examples = _with_inputs(sequences, preprocessing).select(
+        array_to_vector(F.array(*terms)).alias("features"),
         F.expr("double(target_on_ground) as label"),
         F.expr(f"if(target_on_ground, {class_weights[True]}D, {class_weights[False]}D) as weight"),
     )
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-3).fit(examples)
-    return np.array([model.intercept, *model.coefficients])
-
-
-def with_position(
-    windows: DataFrame, preprocessing: Preprocessing, coefficients: np.ndarray
-) -> DataFrame:
-    """Add ``predicted_latitude`` and ``predicted_longitude``."""
-    terms = _position_terms(preprocessing)
-    latitude, longitude = preprocessing.position([_dot(terms, axis) for axis in coefficients.T])
-    return _with_motion(windows, preprocessing).selectExpr(
-        *windows.columns, f"{latitude} as predicted_latitude", f"{longitude} as predicted_longitude"
-    )
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-3)
+    model = estimator.fit(examples)
+    return {"coefficients": np.array([model.intercept, *model.coefficients])}
 
 
 def with_predictions(
-    windows: DataFrame, preprocessing: Preprocessing, weights: dict[str, dict[str, np.ndarray]]
+    windows: DataFrame, preprocessing: Preprocessing, weights: dict[str, Weights]
 ) -> DataFrame:
-    """Add the predicted position and the ``probability`` of being on the ground."""
-    located = with_position(windows, preprocessing, weights[TRAJECTORY_MODEL]["coefficients"])
-    log_odds = _dot(_on_ground_terms(preprocessing), weights[ON_GROUND_MODEL]["coefficients"])
-    return _with_motion(located, preprocessing).selectExpr(
-        *located.columns, f"1 / (1 + exp(-({log_odds}))) as probability"
-    )
-
-
-def _with_motion(windows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Add the derived inputs. They are zero where the features behind them are null or unused."""
+    """Add the predicted position, the on-ground ``probability`` or both, by the models given."""
+    outputs = []
+    if TRAJECTORY_MODEL in weights:
+        axes = weights[TRAJECTORY_MODEL]["coefficients"].T
+        outputs += preprocessing.position([_dot(_position_terms(preprocessing), a) for a in axes])
+    if ON_GROUND_MODEL in weights:
+        log_odds = _dot(_on_ground_terms(preprocessing), weights[ON_GROUND_MODEL]["coefficients"])
+        outputs.append(f"1 / (1 + exp(-({log_odds}))) as probability")
+    return _with_inputs(windows, preprocessing).selectExpr(*windows.columns, *outputs)
+
+
+def _with_inputs(windows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
+    """Add the scaled and derived inputs; a derived one is zero if a feature is null or unused."""
     features = set(preprocessing.features)
     north = east = touchdown = F.lit(0.0)
-    if _MOTION_FEATURES <= features:
+    if features >= _MOTION_FEATURES:
         north, east = course_step(F.expr(f"least(greatest(velocity, 0), {_MAX_SPEED_MS})"))
-    if _DESCENT_FEATURES <= features:
-        height = forecast_altitude() / _TOUCHDOWN_SCALE_M
-        touchdown = F.least(F.zeroifnull(F.exp(-height)), F.lit(1.0))
-    return windows.withColumns(
-        {"_north": F.zeroifnull(north), "_east": F.zeroifnull(east), "_touchdown": touchdown}
-    )
+    if features >= set(MEASURES):
+        touchdown = F.exp(-forecast_altitude() / _TOUCHDOWN_SCALE_M)
+    derived = {
+        "_north": F.zeroifnull(north),
+        "_east": F.zeroifnull(east),
+        "_touchdown": F.least(F.zeroifnull(touchdown), F.lit(1.0)),
+    }
+    scaled = zip(_input_names(preprocessing), map(F.expr, preprocessing.inputs()))
+    return windows.withColumns(dict(scaled) | derived)
+
+
+def _input_names(preprocessing: Preprocessing) -> list[str]:
+    return [f"_scaled_{column}" for _, column in preprocessing.window_columns()]
 
 
 def _position_terms(preprocessing: Preprocessing) -> list[str]:
-    inputs = preprocessing.inputs()
-    latest = dict(zip(preprocessing.features, inputs[-len(preprocessing.features) :]))
-    altitude = latest.get("baro_altitude", "0")
+    altitude = "_scaled_baro_altitude" if "baro_altitude" in preprocessing.features else "0"
     factors = ["1", *[f"greatest({altitude} - {knot}D, 0)" for knot in _ALTITUDE_KNOTS]]
-    return ["1", *inputs, *[f"{step} * {by}" for step in ("_north", "_east") for by in factors]]
+    motion = [f"{step} * {factor}" for step in ("_north", "_east") for factor in factors]
+    return ["1", *_input_names(preprocessing), *motion]
 
 
 def _on_ground_terms(preprocessing: Preprocessing) -> list[str]:
-    return ["1", *preprocessing.inputs(), "_touchdown"]
+    return ["1", *_input_names(preprocessing), "_touchdown"]
 
 
 def _dot(terms: Sequence[str], coefficients: np.ndarray) -> str:

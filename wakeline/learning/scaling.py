@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from wakeline.operators import distributions as stats
+from wakeline.operators.distributions import describe, unpivot_numbers
 from wakeline.operators.sequences import step_column, window_columns
 from wakeline.settings import TrainingSettings
 
@@ -40,35 +39,23 @@ def fit_scales(
     from those of the present ones, so imputing needs no second pass. ``target_modes`` names more
     targets to cover than those of the settings.
     """
-    targets = {name for mode in (settings.target_mode, *target_modes) for name in TARGET_COLUMNS[mode]}
+    modes = dict.fromkeys([settings.target_mode, *target_modes])
     sources = [
         (name, column)
         for name in settings.features
         for column in window_columns(name, settings.window_size)
-    ] + [(name, name) for name in sorted(targets)]
-    values = stats.unpivot_numbers(sequences, keys, sources, "feature")
-    imputed_share = "null_count / (present + null_count)"
-    variance = f"""(squares + present * {imputed_share} * pow(median_value - mean, 2))
-                   / (present + null_count)"""
-    return (
-        stats.ranked_values(values, [*keys, "feature"])
-        .groupBy(*keys, "feature")
-        .agg(
-            stats.value_count().alias("present"),
-            stats.null_count().alias("null_count"),
-            F.count("value").alias("distinct_values"),
-            stats.quantile(0.5).alias("median_value"),
-            stats.mean().alias("mean"),
-            stats.squared_deviations().alias("squares"),
-        )
-        .selectExpr(
-            *keys,
-            "feature",
-            "null_count",
-            "median_value",
-            f"mean + (median_value - mean) * {imputed_share} as mean_value",
-            f"if(distinct_values = 1, 1, sqrt({variance})) as scale_value",
-        )
+    ] + [(name, name) for mode in modes for name in TARGET_COLUMNS[mode]]
+    values = unpivot_numbers(sequences, keys, sources, "feature")
+    imputed, shift = "null_count / (value_count + null_count)", "(median_value - mean_value)"
+    variance = f"""(squared_deviations + value_count * {imputed} * pow({shift}, 2))
+                   / (value_count + null_count)"""
+    return describe(values, [*keys, "feature"], {"median_value": 0.5}).selectExpr(
+        *keys,
+        "feature",
+        "null_count",
+        "median_value",
+        f"if(min_value = max_value, min_value, mean_value + {shift} * {imputed}) as mean_value",
+        f"if(min_value = max_value, 1, sqrt({variance})) as scale_value",
     )
 
 
@@ -108,13 +95,14 @@ class Preprocessing:
     def targets(self) -> tuple[str, str]:
         return TARGET_COLUMNS[self.target_mode]
 
+    def window_columns(self) -> list[tuple[str, str]]:
+        """Every feature of every state of the window, oldest first, with its column."""
+        steps = reversed(range(self.window_size))
+        return [(name, step_column(name, back)) for back in steps for name in self.features]
+
     def scaled_features(self) -> list[str]:
-        """Every feature of every state of the window, oldest first; null if it has no scale."""
-        return [
-            self._standardized(name, step_column(name, back))
-            for back in reversed(range(self.window_size))
-            for name in self.features
-        ]
+        """The ``window_columns`` imputed and standardised; null for a feature without a scale."""
+        return [self._standardized(name, column) for name, column in self.window_columns()]
 
     def scaled_targets(self) -> list[str]:
         return [self._standardized(name, name) for name in self.targets]
@@ -127,12 +115,13 @@ class Preprocessing:
         ]
 
     def position(self, outputs: Sequence[str]) -> list[str]:
-        """Latitude and longitude from a model's estimates of the two ``scaled_targets``."""
-        origins = ("latitude", "longitude") if self.target_mode == "delta" else ("0", "0")
-        return [
-            f"{origin} + (({output}) * {self.scales[name].scale!r}D + {self.scales[name].mean!r}D)"
-            for origin, output, name in zip(origins, outputs, self.targets, strict=True)
-        ]
+        """``predicted_latitude`` and ``predicted_longitude`` from estimated ``scaled_targets``."""
+        predicted = []
+        for axis, output, target in zip(("latitude", "longitude"), outputs, self.targets):
+            _, mean, scale = self.scales[target]
+            origin = axis if self.target_mode == "delta" else "0"
+            predicted.append(f"{origin} + (({output}) * {scale!r}D + {mean!r}D) predicted_{axis}")
+        return predicted
 
     def _standardized(self, name: str, column: str) -> str:
         if name not in self.scales:

@@ -20,7 +20,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up what ``contribution`` makes of each task's rows, flattened.
 
-    ``examples`` has one column of equally long arrays without nulls. A task sees its rows as a
+    ``examples`` has columns of one floating-point type, without nulls. A task sees its rows as a
     series of matrices, one Arrow batch at a time, so it never holds a whole partition.
     """
     ship_library(examples.sparkSession)
@@ -30,15 +30,10 @@ def sum_over_tasks(
     return sum(np.frombuffer(row.sums) for row in sums.collect())
 
 
-def as_matrix(arrays: pa.ListArray) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix, without a copy."""
-    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
-
-
 def _contribute(
     contribution: Contribution, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(contribution(as_matrix(batch.column(0)) for batch in batches))
+    yield _as_batch(contribution(batch.to_tensor().to_numpy() for batch in batches))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

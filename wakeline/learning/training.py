@@ -1,5 +1,6 @@
 """From a history to evaluated models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import together
-from wakeline.learning import linear
+from wakeline.learning.linear import fit_on_ground_model, fit_position_models
 from wakeline.learning.predictor import Predictor
 from wakeline.learning.recurrent import Progress, train_networks
 from wakeline.learning.scaling import Preprocessing
@@ -18,7 +19,7 @@ from wakeline.operators.evaluation import (
     weigh_classes,
 )
 from wakeline.operators.sequences import Split, build_sequences, most_recent, split_by_time
-from wakeline.schema import ON_GROUND_MODEL, TRACK_COLUMNS, TRAJECTORY_MODEL
+from wakeline.schema import MODEL_KEYS, ON_GROUND_MODEL, TRACK_COLUMNS, TRAJECTORY_MODEL
 from wakeline.settings import TrainingSettings
 
 
@@ -55,7 +56,7 @@ class Trained:
         predictions = self.test_predictions()
         position, on_ground = together(
             predictions.sparkSession,
-            lambda: position_metrics(predictions.withColumn("test", F.lit(True)), ["test"]).first(),
+            lambda: position_metrics(predictions, ["subset"]).first(),
             lambda: confusion_metrics(predictions, [], F.lit(self.predictor.threshold)).first(),
         )
         return Evaluation(position.asDict(), on_ground.asDict())
@@ -76,9 +77,8 @@ def usable_settings(columns: list[str], settings: TrainingSettings) -> TrainingS
 
 def split_history(history: DataFrame, settings: TrainingSettings) -> Split:
     """Cut a history into sequences and split them by time."""
-    sequences = build_sequences(history, settings.window_size, settings.max_gap_s, settings.features)
-    if settings.max_sequences:
-        sequences = most_recent(sequences, settings.max_sequences)
+    built = build_sequences(history, settings.window_size, settings.max_gap_s, settings.features)
+    sequences = most_recent(built, settings.max_sequences) if settings.max_sequences else built
     return split_by_time(sequences, settings.test_share, settings.validation_share)
 
 
@@ -89,8 +89,15 @@ def require_sequences(split: Split, settings: TrainingSettings) -> Split:
     return split
 
 
-def train(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Trained:
-    """Fit both models on the earlier sequences of a history and choose the decision threshold."""
+def train(
+    history: DataFrame,
+    settings: TrainingSettings = TrainingSettings(),
+    model_keys: Sequence[str] = MODEL_KEYS,
+) -> Trained:
+    """Fit the models on the earlier sequences of a history and choose the decision threshold.
+
+    ``model_keys`` can spare the work for one of the linear models; networks share their passes.
+    """
     settings = usable_settings(history.columns, settings)
     spark = history.sparkSession
     split = require_sequences(split_history(history, settings), settings)
@@ -102,20 +109,16 @@ def train(history: DataFrame, settings: TrainingSettings = TrainingSettings()) -
         progress = train_networks(split, preprocessing, class_weights, settings)
         weights = {key: network.kept_weights for key, network in progress.items()}
     else:
-        [position], on_ground = together(
-            spark,
-            lambda: linear.fit_position_models([(training, preprocessing)]),
-            lambda: linear.fit_on_ground_model(training, preprocessing, class_weights),
-        )
-        progress = {}
-        weights = {
-            TRAJECTORY_MODEL: {"coefficients": position},
-            ON_GROUND_MODEL: {"coefficients": on_ground},
+        fits = {
+            TRAJECTORY_MODEL: lambda: fit_position_models([(training, preprocessing)])[0],
+            ON_GROUND_MODEL: lambda: fit_on_ground_model(training, preprocessing, class_weights),
         }
+        progress, weights = {}, dict(zip(model_keys, together(spark, *map(fits.get, model_keys))))
     predictor = Predictor(settings.model_kind, preprocessing, weights)
-    tuning = split.rows.where(F.col("subset") == settings.threshold_subset)
-    chosen = sweep_thresholds(predictor.predict(tuning), []).where("chosen").first()
-    predictor = replace(predictor, threshold=chosen.threshold)
+    if ON_GROUND_MODEL in weights:
+        tuning = predictor.predict(split.subset(settings.threshold_subset))
+        chosen = sweep_thresholds(tuning, []).where("chosen").first()
+        predictor = replace(predictor, threshold=chosen.threshold)
     return Trained(predictor, split, settings, class_weights, progress)
 
 

@@ -1,14 +1,17 @@
 """Ways to keep work evenly spread when one key or one file holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.sources.workspace import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 LARGE_FILE_BYTES = 4 << 20
+# A group that was counted and has no more rows than this may be sorted by a single task.
+TASK_ROWS = 200_000
 
 _HOT_KEY_SHARE = 0.001
 _SALTS = 512
@@ -32,19 +35,34 @@ def explode_files(
     return ordinary.unionByName(records_of(files.where(is_large)).hint("rebalance"))
 
 
+class Lookup:
+    """A table with few rows per key, written once so that its size is known."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._size_bytes = materialize_measured(rows)
+
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Another layout of the same content."""
+        reshaped = copy(self)
+        reshaped.rows = self.rows.select(*columns)
+        return reshaped
+
+    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join facts, which may crowd on a few keys, to this table.
+
+        Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast and the facts are not shuffled at all;
+        beyond that the join is salted. ``how`` is inner, left, left_semi or left_anti.
+        """
+        if self._size_bytes <= BROADCAST_LIMIT_BYTES:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(facts, self.rows, on, how)
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may crowd on a few keys to a table with few rows per key.
-
-    The lookup is written and measured. Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast and the
-    facts are not shuffled at all; beyond that the join is salted. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
-    """
-    stored, size_bytes = materialize_measured(lookup)
-    if size_bytes <= BROADCAST_LIMIT_BYTES:
-        return facts.join(F.broadcast(stored), list(on), how)
-    return salted_join(facts, stored, on, how)
+    """``Lookup.join_to`` for a lookup that is used once."""
+    return Lookup(lookup).join_to(facts, on, how)
 
 
 def salted_join(

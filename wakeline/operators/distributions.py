@@ -1,66 +1,115 @@
 """Exact quantiles and moments of groups of any size.
 
-Spark's own ``percentile`` and ``median`` gather a group's values in the memory of one task. Here
-values are counted first, which folds ties, and then ranked in ranges across the cluster. The
-statistics are aggregates over that ranked table, so all of them cost the same single pass.
+Spark's own ``percentile`` and ``median`` gather a group's values in the memory of one task. Here a
+first pass counts the values in fine bins, which tells in which bin each wanted rank lies. A second
+pass ranks the distinct values of those few bins alone. The other rows are never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wakeline.operators.ordering import running_sums
+from wakeline.operators.balance import TASK_ROWS, Lookup
+from wakeline.operators.ordering import local_running_sums, running_sums
+
+# Rises with the value and never falls. Bins are about a thousandth of their value wide, and the
+# cap leaves under a million of them for all doubles there are.
+_BIN = "floor(4096 * signum(value) * sqrt(sqrt(sqrt(least(abs(value), 1e16)))))"
 
 
 def unpivot_numbers(
     rows: DataFrame, keep: Sequence[str], columns: Sequence[tuple[str, str]], label: str
 ) -> DataFrame:
     """One row per row and ``(name, column)``: the name in ``label``, the number in ``value``."""
-    pairs = ", ".join(f"'{name}', double({column})" for name, column in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) as ({label}, value)")
+    numbers = [F.expr(f"double({column}) as {name}") for name, column in columns]
+    return rows.unpivot(list(keep), numbers, label, "value")
 
 
-def ranked_values(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column] | None = None
+def describe(
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    totals: Mapping[str, Column] | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """One row per key and distinct ``value``, null included, for the aggregates of this module.
+    """Summarise the column ``value`` per key. The rows are read twice, so should be cheap to read.
 
-    ``sums`` are further amounts to add up along the way.
+    The result has ``value_count``, ``null_count``, ``min_value``, ``max_value``, ``mean_value``,
+    ``squared_deviations``, the linearly interpolated ``quantiles`` under their names, and the
+    ``totals``: further aggregates that add up over disjoint sets of values.
     """
-    counts = rows.groupBy(*keys, "value").agg(
-        F.count("*").alias("occurrences"),
-        *[F.sum(amount).alias(name) for name, amount in (sums or {}).items()],
+    binned = rows.withColumn("bin", F.expr(_BIN))
+    fullest = Observation()
+    summary = _summarize_bins(binned, keys, quantiles, totals or {})
+    summary = Lookup(summary.observe(fullest, F.max(F.array_max("places.size")).alias("size")))
+    fits_task = (fullest.get["size"] or 0) <= task_rows
+
+    # A struct of the keys is never null, so it also joins groups whose keys are.
+    group = F.struct(F.lit(0).alias("_any"), *keys).alias("group")
+    wanted = summary.select(group, F.explode(F.array_distinct("places.bin")).alias("bin"))
+    # Most rows are turned away by their bin alone, and there are only so many bins.
+    near = binned.join(F.broadcast(wanted.rows.select("bin").distinct()), "bin", "left_semi")
+    counts = (
+        wanted.join_to(near.select(group, "bin", "value"), ["group", "bin"])
+        .groupBy("group", "bin", "value")
+        .agg(F.count("*").alias("n"))
     )
-    weighted = counts.selectExpr(
-        "*", "if(value is null, 0, occurrences) as n", "occurrences * value as mass"
+    accumulate = local_running_sums if fits_task else running_sums
+    ranked = accumulate(counts, ["group", "bin"], ["value"], ["n"])
+    picked = (
+        summary.select(group, F.inline("places"))
+        .join_to(ranked, ["group", "bin"])
+        .where("offset >= n_running - n and offset < n_running")
     )
-    return running_sums(weighted, keys, ["value"], ["n", "mass"])
-
-
-def value_count() -> Column:
-    """How many values are not null."""
-    return F.sum("n")
-
-
-def null_count() -> Column:
-    """How many values are null."""
-    return F.expr("sum(occurrences - n)")
-
+    interpolated = picked.groupBy("group").agg(*map(_interpolate, quantiles))
+    described = summary.rows.select("*", group).join(interpolated, "group", "left")
+    return described.drop("group", "places")
 
-def mean() -> Column:
-    """The mean; null without values."""
-    return F.expr("try_divide(sum(mass), sum(n))")
 
-
-def squared_deviations() -> Column:
-    """The sum of squared distances from the mean, free of the cancellation of raw moments."""
-    return F.expr("sum(n * pow(value - try_divide(mass_total, n_total), 2))")
+def _summarize_bins(
+    binned: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    """Per key: counts, moments, and the ``places`` of the two values around each quantile."""
+    histogram = binned.groupBy(*keys, "bin").agg(
+        F.count("*").alias("occurrences"),
+        F.count("value").alias("n"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.sum("value").alias("mass"),
+        F.var_pop("value").alias("variance"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    places = [
+        f"""min(struct(bin, n as size, '{name}' as quantile, {rank} - (n_running - n) as offset,
+                       {exact} % 1 as weight)) filter (where n_running > {rank} and n > 0)"""
+        for name, share in quantiles.items()
+        for exact in [f"{share}D * (n_total - 1)"]
+        for rank in (f"floor({exact})", f"ceil({exact})")
+    ]
+    off_centre = "try_divide(mass, n) - try_divide(mass_total, n_total)"
+    return (
+        local_running_sums(histogram, keys, ["bin"], ["n", "mass"])
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("value_count"),
+            F.expr("sum(occurrences - n) as null_count"),
+            F.min("least").alias("min_value"),
+            F.max("greatest").alias("max_value"),
+            F.expr("try_divide(sum(mass), sum(n)) as mean_value"),
+            F.expr(f"sum(n * (variance + pow({off_centre}, 2))) as squared_deviations"),
+            *[F.sum(name).alias(name) for name in totals],
+            F.expr(f"array({', '.join(places)}) as places"),
+        )
+    )
 
 
-def quantile(share: float) -> Column:
-    """The exact quantile, interpolated linearly between the two nearest values."""
-    place = f"{share}D * (n_total - 1)"
-    below = f"min(value) filter (where n_running > floor({place}))"
-    above = f"min(value) filter (where n_running > ceil({place}))"
-    return F.expr(f"{below} + ({above} - {below}) * max({place} % 1)")
+def _interpolate(name: str) -> Column:
+    below, above, weight = (
+        f"{aggregate} filter (where quantile = '{name}')"
+        for aggregate in ("min(value)", "max(value)", "max(weight)")
+    )
+    return F.expr(f"{below} + ({above} - {below}) * {weight}").alias(name)

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import local_table, texts
-from wakeline.operators.balance import join_lookup
+from wakeline.operators.balance import TASK_ROWS, join_lookup
 from wakeline.operators.drift import compare_columns
 from wakeline.operators.snapshot_catalog import number_snapshots
 from wakeline.settings import DriftSettings
 from wakeline.sources.workspace import materialize
 
-# A pair of snapshots with up to this many rows is compared inside one task.
-TASK_ROWS = 200_000
 # The replay holds the pass or fail of one page of this many snapshots in memory, and nothing else.
 REPLAY_PAGE = 20_000
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import great_circle_m
-from wakeline.operators import distributions as stats
+from wakeline.operators.distributions import describe
+from wakeline.sources.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are tried at every multiple of 1 / THRESHOLD_STEPS strictly between 0 and 1.
@@ -19,7 +20,7 @@ ALIGNED_WITHIN_M = 5000
 
 DISTANCE_METRICS = ("mae_distance_m", "median_distance_m", "p95_distance_m", "rmse_distance_m")
 AXIS_METRICS = ("mae_latitude", "mae_longitude", "rmse_latitude", "rmse_longitude")
-_AXES = ("latitude", "longitude")
+AXES = ("latitude", "longitude")
 _F1 = """coalesce(try_divide(
     2 * true_positives, 2 * true_positives + false_positives + false_negatives), 0)"""
 
@@ -55,26 +56,23 @@ def mean_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def position_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All distance and per-axis metrics of each key, with exact quantiles, and the skill."""
-    sums = {"baseline": F.col("baseline_error_m")}
-    for axis in _AXES:
-        sums[f"{axis}_miss"] = F.expr(f"abs(predicted_{axis} - target_{axis})")
-        sums[f"{axis}_square"] = F.expr(f"pow(predicted_{axis} - target_{axis}, 2)")
-    errors = with_errors(rows).withColumnRenamed("error_m", "value")
-    return (
-        stats.ranked_values(errors, keys, sums | {"error": F.col("value")})
-        .groupBy(*keys)
-        .agg(
-            stats.value_count().alias("sequences"),
-            F.expr("sum(error) / sum(n) as mae_distance_m"),
-            stats.quantile(0.5).alias("median_distance_m"),
-            stats.quantile(0.95).alias("p95_distance_m"),
-            F.expr("sqrt(sum(mass * value) / sum(n)) as rmse_distance_m"),
-            *[F.expr(f"sum({axis}_miss) / sum(n) as mae_{axis}") for axis in _AXES],
-            *[F.expr(f"sqrt(sum({axis}_square) / sum(n)) as rmse_{axis}") for axis in _AXES],
-            F.expr("sum(baseline) / sum(n) as baseline_mae_distance_m"),
-        )
-        .withColumn("skill_score", skill_score())
+    misses = [f"abs(predicted_{axis} - target_{axis}) as {axis}" for axis in AXES]
+    errors = with_errors(rows).selectExpr(*keys, "error_m as value", "baseline_error_m", *misses)
+    totals = {"baseline": F.sum("baseline_error_m"), "square": F.expr("sum(value * value)")}
+    for axis in AXES:
+        totals |= {f"{axis}_miss": F.sum(axis), f"{axis}_square": F.expr(f"sum({axis} * {axis})")}
+    quantiles = {"median_distance_m": 0.5, "p95_distance_m": 0.95}
+    metrics = describe(materialize(errors), keys, quantiles, totals).selectExpr(
+        *keys,
+        "value_count as sequences",
+        "mean_value as mae_distance_m",
+        *quantiles,
+        "sqrt(square / value_count) as rmse_distance_m",
+        *[f"{axis}_miss / value_count as mae_{axis}" for axis in AXES],
+        *[f"sqrt({axis}_square / value_count) as rmse_{axis}" for axis in AXES],
+        "baseline / value_count as baseline_mae_distance_m",
     )
+    return metrics.withColumn("skill_score", skill_score())
 
 
 def confusion_metrics(rows: DataFrame, keys: Sequence[str], threshold: Column) -> DataFrame:

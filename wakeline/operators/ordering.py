@@ -92,7 +92,7 @@ def running_sums(
         .where("_pieces > 1")
     )
     return (
-        local_running_sums(ranged, ["_range", *keys], order, amounts)
+        local_running_sums(_one_per_task(ranged), ["_range", *keys], order, amounts)
         .withColumn("_piece", F.struct("_range", *keys))
         .join(F.broadcast(straddling), "_piece", "left")
         .withColumns({name: F.expr(f"{name} + coalesce(_rest.{name}, 0)") for name in corrections})
@@ -140,7 +140,8 @@ def greatest_so_far(
     so_far = Window.partitionBy("_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.withColumn(value, F.max(value).over(so_far))
+        _one_per_task(ranged)
+        .withColumn(value, F.max(value).over(so_far))
         .where("_is_probe")
         .join(F.broadcast(carried), "_range")
         .select(*probes.columns, F.greatest(value, "_carried").alias(value))
@@ -151,6 +152,11 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def _one_per_task(ranged: DataFrame) -> DataFrame:
+    """Each range was written as a file. Hashing would give some tasks several and others none."""
+    return ranged.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+
+
 def _other_ranges(keys: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """Windows over a key's range summaries: those before the current one, and all of them."""
     window = Window.partitionBy(*keys).orderBy("_range")

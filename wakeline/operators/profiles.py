@@ -7,17 +7,15 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.attention import (
-    DEFAULT_THRESHOLDS,
-    alert_counts,
-    is_alert,
-    traffic_priority,
-)
-from wakeline.operators.alerts import QUEUE_LENGTH, most_urgent, score_states
+from wakeline.functions.attention import DEFAULT_THRESHOLDS, alert_counts, traffic_priority
+from wakeline.operators.alerts import most_urgent, score_states
+from wakeline.schema import MEASURES
 from wakeline.settings import ALERT_RANGES
+from wakeline.sources.workspace import materialize
 
 # About this many profiles travel with one scan of the states; more profiles take more scans.
 PROFILES_PER_SCAN = 1000
+_AIRBORNE = "on_ground is not true"
 
 
 def resolve_profiles(profiles: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def alerts_by_profile(
     only on their way into an aggregate and are never shuffled.
     """
     scans = max(math.ceil(profiles.count() / per_scan), 1)
-    airborne = states.where("on_ground is not true")
+    airborne = states.where(_AIRBORNE)
     unfolded = []
     for scan in range(scans):
         block = profiles.where(F.pmod(F.xxhash64("profile_id"), F.lit(scans)) == scan)
@@ -44,16 +42,17 @@ def alerts_by_profile(
         carrying = airborne.withColumn("profiles", packed)
         unfolded.append(carrying.select(*states.columns, F.inline("profiles")))
     thresholds = {name: F.col(name) for name in ALERT_RANGES}
-    return score_states(reduce(DataFrame.unionByName, unfolded), thresholds).where(is_alert())
+    scored = score_states(reduce(DataFrame.unionByName, unfolded), thresholds)
+    return scored.where("attention_score >= attention_threshold")
 
 
-def brief_profiles(snapshot: DataFrame, profiles: DataFrame, limit: int = QUEUE_LENGTH) -> DataFrame:
+def brief_profiles(snapshot: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each user's counts, queue and priority on one snapshot; nulls for an invalid profile."""
     resolved = resolve_profiles(profiles)
     valid = resolved.where("is_valid")
     alerts = alerts_by_profile(snapshot, valid)
     in_order = F.sort_array(F.collect_list(F.struct("queue_pos", "state_id")))["state_id"]
-    queues = most_urgent(alerts, "profile_id", limit).groupBy("profile_id")
+    queues = most_urgent(alerts, "profile_id").groupBy("profile_id")
     briefed = (
         valid.select("profile_id", "is_valid")
         .join(alerts.groupBy("profile_id").agg(*alert_counts()), "profile_id", "left")
@@ -69,17 +68,17 @@ def brief_profiles(snapshot: DataFrame, profiles: DataFrame, limit: int = QUEUE_
 def alert_load(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """How many alerts each valid profile would have raised over a history."""
     valid = resolve_profiles(profiles).where("is_valid")
+    airborne = materialize(history.where(_AIRBORNE).select("icao24", "on_ground", *MEASURES))
     load = (
-        alerts_by_profile(history, valid)
+        alerts_by_profile(airborne, valid)
         .groupBy("profile_id")
         .agg(*alert_counts(), F.count_distinct("icao24").alias("alerted_aircraft"))
     )
-    airborne = history.selectExpr("count_if(on_ground is not true)").scalar()
     return (
         valid.select("profile_id")
         .join(load, "profile_id", "left")
         .fillna(0)
-        .withColumn("airborne_states", airborne)
+        .withColumn("airborne_states", airborne.agg(F.count("*")).scalar())
         .selectExpr(
             "profile_id",
             "airborne_states",

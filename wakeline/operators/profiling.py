@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators import distributions as stats
+from wakeline.operators.distributions import describe, unpivot_numbers
 from wakeline.operators.ordering import local_running_sums
 from wakeline.schema import CATEGORIES, MEASURES
 
@@ -25,20 +25,21 @@ def profile_columns(
 ) -> DataFrame:
     """Exact counts, moments, medians and most frequent values, per key and column."""
     keys = [key, "column_name"]
-    numbers = stats.unpivot_numbers(rows, [key], list(zip(measures, measures)), "column_name")
-    variance = F.try_divide(stats.squared_deviations(), stats.value_count() - 1)
+    numbers = unpivot_numbers(rows, [key], list(zip(measures, measures)), "column_name")
+    distinct = numbers.groupBy(*keys).agg(F.count_distinct("value").alias("distinct_count"))
     of_measures = (
-        stats.ranked_values(numbers, keys)
-        .groupBy(*keys)
-        .agg(
-            stats.value_count().alias("value_count"),
-            stats.null_count().alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            stats.mean().alias("mean_value"),
-            F.sqrt(variance).alias("std_value"),
-            stats.quantile(0.5).alias("median_value"),
+        describe(numbers, keys, {"median_value": 0.5})
+        .join(distinct, keys)
+        .selectExpr(
+            *keys,
+            "value_count",
+            "null_count",
+            "distinct_count",
+            "min_value",
+            "max_value",
+            "mean_value",
+            "sqrt(try_divide(squared_deviations, value_count - 1)) as std_value",
+            "median_value",
         )
     )
     of_categories = (
@@ -47,8 +48,8 @@ def profile_columns(
         .agg(F.count("*").alias("occurrences"), F.count("label").alias("n"))
         .groupBy(*keys)
         .agg(
-            stats.value_count().alias("value_count"),
-            stats.null_count().alias("null_count"),
+            F.sum("n").alias("value_count"),
+            F.expr("sum(occurrences - n)").alias("null_count"),
             F.count("label").alias("distinct_count"),
             F.expr("min_by(label, struct(-n, label))").alias("top_value"),
             F.expr("nullif(max(n), 0)").alias("top_count"),
@@ -89,7 +90,7 @@ def screen_against_all(rows: DataFrame, key: str, measures: Sequence[str] = MEAS
     )
     binned = bucketizer.transform(rows.select(key, *measures))
     own = (
-        stats.unpivot_numbers(binned, [key], list(zip(measures, bins)), "column_name")
+        unpivot_numbers(binned, [key], list(zip(measures, bins)), "column_name")
         .where("value is not null")
         .groupBy(key, "column_name", "value")
         .agg(F.count("*").alias("own"))

@@ -22,6 +22,7 @@ MAX_GAP_S = TrainingSettings.max_gap_s
 TRACK_ORDER = ("last_contact", "state_id")
 SEQUENCE_ORDER = ("target_time", "icao24", "target_state_id")
 
+_SLICE = ("icao24", "_slice")
 _TARGETS = {
     "target_state_id": "state_id",
     "target_time": "last_contact",
@@ -66,6 +67,10 @@ class Split(NamedTuple):
     def test(self) -> DataFrame:
         return self.rows.where(f"sequence_pos > {self.training_count}")
 
+    def subset(self, name: str) -> DataFrame:
+        """One subset by name. Selecting by position lets a scan skip the files of the others."""
+        return self.test if name == "test" else self.training.where(F.col("subset") == name)
+
 
 def step_column(name: str, steps_back: int) -> str:
     """The column that holds ``name`` for the state so many steps before a window's last."""
@@ -106,13 +111,13 @@ def build_sequences(
     stepped = list(dict.fromkeys(["state_id", "last_contact", "latitude", "longitude", *features]))
     points = track_points(history).select(*dict.fromkeys([*TRACK_COLUMNS, *stepped]))
     sliced, width = _slice_tracks(points, window_size, max_gap_s)
-    borrowed = top_per_key(sliced, ["icao24", "_slice"], TRACK_ORDER, window_size, "_borrowed")
-    padded = sliced.unionByName(
-        borrowed.withColumn("_slice", F.col("_slice") - width), allowMissingColumns=True
-    )
+    sliced = sliced.repartition(*_SLICE)
+    heads = top_per_key(sliced, _SLICE, TRACK_ORDER, window_size, "_borrowed")
+    borrowed = heads.withColumn("_slice", F.col("_slice") - width).repartition(*_SLICE)
+    padded = sliced.unionByName(borrowed, allowMissingColumns=True)
 
     def ahead(name: str, steps: int) -> str:
-        over = f"partition by icao24, _slice order by {', '.join(TRACK_ORDER)}"
+        over = f"partition by {', '.join(_SLICE)} order by {', '.join(TRACK_ORDER)}"
         return f"lead({name}, {steps}) over ({over})" if steps else name
 
     windows = padded.selectExpr(

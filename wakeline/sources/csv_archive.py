@@ -26,15 +26,14 @@ NORMALIZED_COLUMNS = (
     "event_time_utc",
 )
 
-_LINE_BREAK = r"\r?\n"
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?+'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def header_names() -> Column:
     """The column names in the first line of ``content``; an empty line has none."""
-    line = F.split("content", _LINE_BREAK, 2)[0]
-    return F.when(line == "", F.array()).otherwise(F.transform(_raw_fields(line), _unquoted))
+    line = F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
+    return F.when(line == "", F.array()).otherwise(_fields(line))
 
 
 def check_headers(exports: DataFrame) -> DataFrame:
@@ -54,15 +53,12 @@ def check_headers(exports: DataFrame) -> DataFrame:
 def text_records(exports: DataFrame) -> DataFrame:
     """One row per data line, with the history columns as text; absent and empty fields are null."""
     lines = explode_files(exports, "content", _data_lines)
-    raw = lines.withColumn("fields", _raw_fields(F.col("line"))).selectExpr(
-        "export_id",
-        "index + 1 as line_no",
-        *[f"get(fields, places[{no}] - 1) as {name}" for no, name in enumerate(HISTORY_COLUMNS)],
-    )
-    nothing = F.lit("")
-    return raw.withColumns(
-        {name: F.nullif(_unquoted(F.col(name)), nothing) for name in HISTORY_COLUMNS}
-    )
+    by_name = [
+        f"nullif(get(fields, places[{no}] - 1), '') as {name}"
+        for no, name in enumerate(HISTORY_COLUMNS)
+    ]
+    split = lines.withColumn("fields", _fields(F.col("line")))
+    return split.selectExpr("export_id", "index + 1 as line_no", *by_name)
 
 
 def typed_records(exports: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     places = F.transform(
         texts(HISTORY_COLUMNS), lambda name: F.array_position("header", name).cast("int")
     )
-    lines = F.filter(F.split("content", _LINE_BREAK), lambda line, no: (no > 0) & (line != ""))
+    lines = F.filter(_lines(), lambda line, no: (no > 0) & (line != ""))
     # Taking the header out of a generator has it parsed once per file, not once per column.
     return (
         exports.withColumn("header", F.explode(F.array(header_names())))
@@ -84,10 +80,14 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def _raw_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on. Most lines have none and are simply split."""
+def _lines() -> Column:
+    return F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a line. Most lines have no quote and are simply split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

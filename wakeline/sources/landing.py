@@ -10,6 +10,7 @@ from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,9 +88,15 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _joined_per_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.StringScalar]]:
+    runs = pc.run_end_encode(batch["file_name"])
+    texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+    return zip(runs.values.to_pylist(), pc.binary_join(texts, ""))
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _open_folder(folder)
-    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
+    pieces = (piece for batch in batches for piece in _joined_per_file(batch))
     landed = 0
     for name, own_pieces in groupby(pieces, key=itemgetter(0)):
         # Escaping keeps a name that comes from the data inside the folder.
@@ -99,7 +106,7 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         draft = join(root, f".{uuid.uuid4().hex}.draft")
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
             for _, text in own_pieces:
-                sink.write(text.encode())
+                sink.write(text.as_buffer())
         system.move(draft, target)
         landed += 1
     yield pa.record_batch({"landed": [landed]})

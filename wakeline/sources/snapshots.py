@@ -8,8 +8,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.coerce import epoch_instant, flag, from_text
-from wakeline.functions.json_values import json_array, json_kind, json_text
+from wakeline.functions.coerce import epoch_instant, flag, from_text, whole_number
+from wakeline.functions.json_values import json_array, json_kind
 from wakeline.functions.text import trimmed
 from wakeline.operators.balance import explode_files
 from wakeline.schema import HISTORY_COLUMNS, STATE_TYPES
@@ -77,25 +77,24 @@ def rejected_files(files: DataFrame) -> DataFrame:
 def flatten_files(files: DataFrame) -> DataFrame:
     """One typed row per state, with the history columns and ``pos``, its place in its file."""
     entries = explode_files(files.where(named_as_snapshot()), "payload", _entries)
-    slots = entries.selectExpr(
-        "source_snapshot",
-        "snapshot_time",
-        "pos",
-        *[f"get(slots, {index}) as {name}" for index, name in enumerate(STATE_TYPES)],
-    )
-    typed = {name: _typed_slot(F.col(name), kind) for name, kind in STATE_TYPES.items()}
+    # Reading all slots as text at once is several times faster than casting each variant.
+    spelled = entries.withColumn("texts", F.from_json(F.to_json("slots"), "array<string>"))
+    typed = {
+        name: _typed_slot(F.expr(f"get(slots, {no})"), F.expr(f"get(texts, {no})"), data_type)
+        for no, (name, data_type) in enumerate(STATE_TYPES.items())
+    }
     derived = {
         "callsign": trimmed("callsign"),
         "snapshot_time_utc": epoch_instant(F.col("snapshot_time")),
         "event_time_utc": epoch_instant(F.col("last_contact")),
     }
-    return slots.withColumns(typed).withColumns(derived).select(*HISTORY_COLUMNS, "pos")
+    return spelled.withColumns(typed).withColumns(derived).select(*HISTORY_COLUMNS, "pos")
 
 
 def _entries(files: DataFrame) -> DataFrame:
     documents = parse_documents(files, "payload", DOCUMENT_SCHEMA).select(
         F.col("file_name").alias("source_snapshot"),
-        _typed_slot(F.col("payload.time"), "bigint").alias("snapshot_time"),
+        whole_number(F.col("payload.time").cast("string")).alias("snapshot_time"),
         "payload.states",
     )
     arrays = F.transform("states", lambda entry: json_array(entry))
@@ -105,12 +104,13 @@ def _entries(files: DataFrame) -> DataFrame:
     return entries.where(F.col("slots").isNotNull())
 
 
-def _typed_slot(slot: Column, data_type: str) -> Column:
+def _typed_slot(slot: Column, text: Column, data_type: str) -> Column:
+    """A slot, given as a JSON value and as text, as a value of its column's type."""
     if data_type == "string":
-        return json_text(slot)
-    text = slot.cast("string")
+        return F.when(json_kind(slot) == "STRING", text)
     if data_type == "boolean":
-        return F.when(json_kind(slot) == "STRING", flag(text)).otherwise(slot.try_cast(data_type))
+        is_word = json_kind(slot).isin("STRING", "BOOLEAN")
+        return F.when(is_word, flag(text)).otherwise(slot.try_cast(data_type))
     if data_type == "array<int>":
         numbers = slot.try_cast(data_type)
         return F.when(text.rlike(r"\A\[[-\d,]*\]\z") & F.forall(numbers, F.isnotnull), numbers)
