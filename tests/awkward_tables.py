@@ -74,7 +74,8 @@ def _states(pick):
     rows.append(state(20_000, **blank, source_snapshot="states_20250311T000003Z-copy.json"))
     for no, contact in enumerate([-1801, -1800, 0, 0, 1800, 3601, 5400, 5401, 90_000]):
         rows.append(state(30_000 - no, icao24="9a9999", last_contact=contact, time_position=no))
-    return [*rows, state(40_000, icao24="abcdef", last_contact=None), state(40_001, icao24="fedcba")]
+    rows += [state(40_000, icao24="abcdef", last_contact=None), state(40_001, icao24="fedcba")]
+    return rows
 
 
 def _random_state(pick, state_id, now, shift):
@@ -265,6 +266,7 @@ def _reports(pick):
         )
         on_ground = fields(accuracy=[0.84, 0.85, 0.9, 0.95], f1=[0.09, 0.1, 0.8])
         times = ["2025-03-11T10:00:00", "2025-03-08T12:00:00Z", "2025-03-11T09:30:00.25-02:00"]
+        times += ["2025-03-10", "soon"]
         base = fields(trajectory_mae_distance_m=[0.1, 100], on_ground_f1=[0.49, 0.5])
         return {
             "validation": fields(status=["PASSED", "Failed", "ok"], success=[True, False, None]),
@@ -280,7 +282,7 @@ def _reports(pick):
                 baseline=[base],
                 feature_importance=[[importance() for _ in range(pick.choice([0, 3, 12]))]],
             ),
-            "batch": fields(count=[0, 4, 4.0, 4.5], generated_at_utc=[*times, "2025-03-10", "soon"]),
+            "batch": fields(count=[0, 4, 4.0, 4.5], generated_at_utc=times),
         }
 
     broken = ["{}", "[]", "", "null", '{"status": "ok"', '{"status": "ok"} x']

@@ -18,8 +18,8 @@ from wakeline.sources.tables import read_states
 
 def halves(tables, column):
     groups = list(brute_force.snapshots(table_rows(tables, "state_vectors")).values())
-    middle = len(groups) // 2
-    return [brute_force.values(sum(half, []), column) for half in (groups[:middle], groups[middle:])]
+    cut = len(groups) // 2
+    return [brute_force.values(sum(half, []), column) for half in (groups[:cut], groups[cut:])]
 
 
 def verdict(statistic, p_value):

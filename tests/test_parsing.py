@@ -120,7 +120,11 @@ def test_classifier_replies_are_ranked(spark, tables):
             pairs = zip(reply.get("labels", []), reply.get("scores", []))
         elif isinstance(reply, list):
             pairs = [(e.get("label"), e.get("score")) for e in reply if isinstance(e, dict)]
-        usable = [(a, float(b)) for a, b in pairs if isinstance(a, str) and brute_force.is_number(b)]
+        usable = [
+            (label, float(score))
+            for label, score in pairs
+            if isinstance(label, str) and brute_force.is_number(score)
+        ]
         ranked = sorted(usable, key=lambda pair: -pair[1])
         expected[request["request_id"]] = {
             "request_id": request["request_id"],

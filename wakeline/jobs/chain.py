@@ -40,7 +40,7 @@ STAGES = {
 
 
 class Outcome(NamedTuple):
-    """How a stage ended. ``attempt`` changes whenever it really runs; ``ran`` says if it just did."""
+    """How a stage ended. ``attempt`` changes whenever it runs; ``ran`` says if it just did."""
 
     status: str
     amount: int | None = None
@@ -54,6 +54,7 @@ class Chain:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
+        self.files = Files(spark)
         self.folder = TrainingFolder(settings.work_dir)
         self.processed_dir = join(settings.work_dir, "processed")
         self.reference_dir = join(settings.work_dir, "reference")
@@ -80,9 +81,9 @@ class Chain:
         return outcomes
 
     def preprocess(self) -> tuple[bool, int]:
-        settings = self.settings
+        folders = self.settings.raw_dir, self.processed_dir
         try:
-            made = preprocess(self.spark, settings.raw_dir, self.processed_dir, settings.file_format)
+            made = preprocess(self.spark, *folders, self.settings.file_format)
         except FileNotFoundError:
             return False, 0
         rows = made.history.read().count()
@@ -107,7 +108,7 @@ class Chain:
         if self.settings.explain.enabled:
             report_importance(trained, self.folder, self.settings.explain)
         else:
-            Files(self.spark).write_json(self.folder.report("explainability"), {"status": "disabled"})
+            self.files.write_json(self.folder.report("explainability"), {"status": "disabled"})
         return True, trained.split.total
 
     def batch_predict(self) -> tuple[bool, int]:
@@ -127,11 +128,10 @@ class Chain:
 
     def records(self, now: datetime | None = None) -> RunRecords:
         """What the stages have written so far, as the records of a single run."""
-        files = Files(self.spark)
         reports: dict[str, Any] = {
-            kind: files.read_bytes(path).decode()
+            kind: self.files.read_bytes(path).decode()
             for kind in ("validation", "drift", "training", "compression", "explainability")
-            if files.exists(path := self.folder.report(kind))
+            if self.files.exists(path := self.folder.report(kind))
         }
         reports["batch"] = PredictionBatch(self.spark, self.predictions_dir).header
         snapshots = self.processed().snapshots
@@ -161,8 +161,7 @@ class Chain:
         """What a stage depends on besides the stages before it."""
         settings = self.settings
         if name == "preprocess":
-            listing = list_landing(self.spark, settings.raw_dir)
-            return settings.file_format, [(f.base_name, f.size, f.mtime_ns) for f in listing]
+            return settings.file_format, list_landing(self.spark, settings.raw_dir)
         return {
             "drift": settings.drift,
             "train": (settings.training, settings.explain),

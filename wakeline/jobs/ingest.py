@@ -11,7 +11,6 @@ from wakeline.schema import STATE_COLUMNS
 from wakeline.settings import HOME_AREA, BoundingBox
 from wakeline.sources.landing import land_files
 from wakeline.sources.snapshots import named_as_snapshot
-from wakeline.sources.workspace import materialize
 
 MAX_CACHE_AGE_HOURS = 12
 

@@ -1,7 +1,6 @@
 """From landed files to processed snapshots and the history: rebuilt whole, or merged in."""
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from wakeline.operators.history import build_history, hour_partition, typed_hist
 from wakeline.operators.ordering import latest_per_key
 from wakeline.schema import HISTORY_KEY
 from wakeline.sources.files import join
-from wakeline.sources.landing import empty_files, list_landing, read_landing
+from wakeline.sources.landing import list_landing, read_landing, unread_files
 from wakeline.sources.snapshots import (
     flatten_files,
     is_snapshot_name,
@@ -52,10 +51,10 @@ def preprocess(
     """Rebuild the processed folder from all landed files; earlier outputs are replaced."""
     processed = Processed.open(spark, output_dir, file_format)
     listing = list_landing(spark, raw_dir)
-    if not any(is_snapshot_name(unquote(info.base_name)) for info in listing):
+    if not any(is_snapshot_name(entry.file_name) for entry in listing):
         raise FileNotFoundError(f"no file in {raw_dir} is named states_<id>.json")
     files = read_landing(spark, raw_dir)
-    unusable = rejected_files(files.unionByName(empty_files(spark, listing)))
+    unusable = rejected_files(files.unionByName(unread_files(spark, listing)))
     states, _ = together(
         spark,
         lambda: materialize(flatten_files(files)),

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _RIDGE = 1e-9
+# No aircraft moves further between two states. Longer jumps are corrupt and fade from the fit.
+_POSSIBLE_DEGREES = 6.5
 
 
 def weighted_moments(
@@ -25,10 +27,13 @@ def weighted_moments(
     for batch in batches:
         for no in np.unique(batch[:, 0]).astype(int):
             rows = batch[batch[:, 0] == no]
-            error, terms, targets = rows[:, 1], rows[:, 2:-2], rows[:, -2:]
+            moved, terms, targets = rows[:, 1], rows[:, 2:-2], rows[:, -2:]
+            error = moved
             if coefficients is not None:
                 error = np.hypot(*((targets - terms @ coefficients[no]) * target_scales[no]).T)
-            moments[no] += (terms / np.maximum(error, error_floor)[:, None]).T @ rows[:, 2:]
+            credibility = (_POSSIBLE_DEGREES / np.maximum(moved, _POSSIBLE_DEGREES)) ** 2
+            weights = credibility / np.maximum(error, error_floor)
+            moments[no] += (terms * weights[:, None]).T @ rows[:, 2:]
     return moments
 
 

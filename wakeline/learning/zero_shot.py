@@ -21,9 +21,9 @@ from wakeline.shipping import ship_library
 
 # The four risk labels, each with the phrases that stand in for a model where there is none.
 RISK_LABELS = {
-    "nominal flight": ("status is normal", "normal because no rule"),
+    "nominal flight": ("status is normal", "normal because"),
     "watch flight": ("status is watch", "watch because"),
-    "critical landing risk": ("status is critical", "forecast_low_altitude"),
+    "critical landing risk": ("status is critical", "critical because", "forecast_low_altitude"),
     "ground operation": ("status is ground", "ground because"),
 }
 HYPOTHESIS = "This example is {}."

@@ -7,7 +7,7 @@ pass ranks the distinct values of those few bins alone. The other rows are never
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.balance import TASK_ROWS, Lookup
@@ -40,10 +40,8 @@ def describe(
     ``totals``: further aggregates that add up over disjoint sets of values.
     """
     binned = rows.withColumn("bin", F.expr(_BIN))
-    fullest = Observation()
-    summary = _summarize_bins(binned, keys, quantiles, totals or {})
-    summary = Lookup(summary.observe(fullest, F.max(F.array_max("places.size")).alias("size")))
-    fits_task = (fullest.get["size"] or 0) <= task_rows
+    summary = Lookup(_summarize_bins(binned, keys, quantiles, totals or {}))
+    fits_task = summary.rows.where(f"array_max(places.size) > {task_rows}").isEmpty()
 
     # A struct of the keys is never null, so it also joins groups whose keys are.
     group = F.struct(F.lit(0).alias("_any"), *keys).alias("group")

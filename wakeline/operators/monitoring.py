@@ -95,7 +95,7 @@ def monitor_runs(
     expected_files: Sequence[str] = SITE_ARTIFACTS,
     kinds: Sequence[str] = MONITORED_KINDS,
 ) -> DataFrame:
-    """Each run with its facts, the status of each of the ``CHECKS``, and the worst as ``status``."""
+    """Each run with its facts, the statuses of the ``CHECKS``, and the worst as ``status``."""
     facts = with_report_facts(records.runs, records.reports, kinds)
     stocked = with_inventory(facts, records.artifacts, expected_files)
     ages = {
@@ -111,7 +111,8 @@ def monitor_runs(
             "*",
             f"if({_HAS_COMPRESSED_MODELS}, 'ok', 'warn') as model_compression",
             f"if({_HAS_IMPORTANCES}, 'ok', 'warn') as model_explainability",
-            f"if(batch.count != 0 and prediction_age_hours {fresh}, 'ok', 'warn') batch_predictions",
+            f"""if(batch.count != 0 and prediction_age_hours {fresh}, 'ok', 'warn')
+                as batch_predictions""",
             f"""case when data_age_hours is null then 'fail'
                      when data_age_hours {fresh} then 'ok' else 'warn' end as production_data""",
         )

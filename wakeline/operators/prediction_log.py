@@ -39,10 +39,9 @@ def with_shadow_test(matched: DataFrame) -> DataFrame:
 def shadow_test(predictions: DataFrame, states: DataFrame) -> DataFrame:
     """Compare each prediction with dead reckoning from the same state, if that state is known."""
     # Predictions without a state would all meet in one task, so they get a second, distinct key.
-    apart = F.expr("if(state_id is null, prediction_id, 0)")
-    forecasts = forecast_positions(states).withColumn("_apart", F.expr("state_id - state_id"))
-    matched = predictions.withColumn("_apart", apart).join(forecasts, ["state_id", "_apart"], "left")
-    return with_shadow_test(matched).drop("_apart")
+    keyed = predictions.withColumn("_apart", F.coalesce("state_id", "prediction_id"))
+    forecasts = forecast_positions(states).withColumn("_apart", F.col("state_id"))
+    return with_shadow_test(keyed.join(forecasts, ["state_id", "_apart"], "left")).drop("_apart")
 
 
 def summarize_batches(log: DataFrame, states: DataFrame) -> DataFrame:

@@ -77,10 +77,12 @@ def estimate_by_hour(states: DataFrame) -> DataFrame:
             *[_distinct_sketch(column).alias(name) for name, column in counted.items()],
         )
     )
-    return hourly.rollup("hour_start").agg(
-        F.sum("row_count").alias("row_count"),
-        *[F.theta_sketch_estimate(F.theta_union_agg(n, SKETCH_BITS)).alias(n) for n in counted],
+    overall = hourly.agg(
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *[F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in counted],
     )
+    sketches = hourly.unionByName(overall, allowMissingColumns=True)
+    return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in counted})
 
 
 def _distinct_sketch(column: str) -> Column:

@@ -119,9 +119,8 @@ def validate_groups(
 def validate_archive(exports: DataFrame, checks: Sequence[Check] = HISTORY_CHECKS) -> DataFrame:
     """Run the suite on the text of each archived CSV file, and name the checks that it fails."""
     records = text_records(exports)
-    tallies = records.groupBy("export_id").agg(
-        F.count("*").alias("data_rows"), check_results(dict(records.dtypes), checks).alias("results")
-    )
+    results = check_results(dict(records.dtypes), checks).alias("results")
+    tallies = records.groupBy("export_id").agg(F.count("*").alias("data_rows"), results)
     labels = texts(f"{check.rule}:{check.column}" for check in checks)
     on_columns = F.filter(
         labels,

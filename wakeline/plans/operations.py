@@ -6,15 +6,24 @@ from wakeline.jobs.monitor import write_monitor_report
 from wakeline.jobs.registry import ModelRegistry
 from wakeline.operators import monitoring, run_reports
 from wakeline.operators.artifacts import size_ratios, with_inventory
+from wakeline.operators.balance import spread
 from wakeline.operators.registry import accepted_changes, current_stages, registry_view
 from wakeline.sources.tables import read_table
 from wakeline.sources.workspace import scratch_folder
 
 
+def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage reports, shared among all cores because parsing them is the costly part."""
+    return spread(read_table(spark, tables_dir, "stage_reports"))
+
+
 def read_run_records(spark: SparkSession, tables_dir: str) -> monitoring.RunRecords:
     """The runs with their reports and model files."""
-    names = ("job_runs", "stage_reports", "model_artifacts")
-    return monitoring.RunRecords(*(read_table(spark, tables_dir, name) for name in names))
+    return monitoring.RunRecords(
+        read_table(spark, tables_dir, "job_runs"),
+        read_reports(spark, tables_dir),
+        read_table(spark, tables_dir, "model_artifacts"),
+    )
 
 
 def monitor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,17 +90,17 @@ def model_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logged_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every metric that a site's training runs have logged, with its range and latest value."""
     runs = read_table(spark, tables_dir, "job_runs")
-    return run_reports.metric_ranges(runs, read_table(spark, tables_dir, "stage_reports"))
+    return run_reports.metric_ranges(runs, read_reports(spark, tables_dir))
 
 
 def explanation_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reasons to read each feature-importance report with caution."""
-    return run_reports.flag_explanations(read_table(spark, tables_dir, "stage_reports"))
+    return run_reports.flag_explanations(read_reports(spark, tables_dir))
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most important features of each report and task, with the width of their bars."""
-    return run_reports.rank_features(read_table(spark, tables_dir, "stage_reports"))
+    return run_reports.rank_features(read_reports(spark, tables_dir))
 
 
 def model_stage_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,10 +113,10 @@ def model_registry_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models of every site, with their lifecycle stage and latest training run."""
     runs = read_table(spark, tables_dir, "job_runs")
     stages = current_stages(accepted_changes(read_table(spark, tables_dir, "stage_changes")))
-    return registry_view(runs, stages, read_table(spark, tables_dir, "stage_reports"))
+    return registry_view(runs, stages, read_reports(spark, tables_dir))
 
 
 def _training_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "job_runs")
-    reports = read_table(spark, tables_dir, "stage_reports")
+    reports = read_reports(spark, tables_dir)
     return run_reports.with_report_facts(runs, reports, ["training"])

@@ -58,8 +58,8 @@ ARTIFACT_CHECK = f"""
         group by run_id),
     compared as (
         select *, list_filter(
-            list_sort([{_ESSENTIAL_FILES},
-                       'trajectory_lstm.float16_weights.npz', 'on_ground_lstm.float16_weights.npz']),
+            list_sort([{_ESSENTIAL_FILES}, 'trajectory_lstm.float16_weights.npz',
+                       'on_ground_lstm.float16_weights.npz']),
             lambda name: not list_contains(names, name)) as missing
         from folders)
     select run_id, if(missing = [], 'ok', 'fail') as status, missing, file_count, total_bytes,
@@ -173,7 +173,8 @@ SITE_HEALTH_SUMMARY = f"""
 
 _TRAINED_MODELS = f"""(
     select run_id, site_id, started_at, model.key as model_key, model.value as fields
-    from (select *, unnest(map_entries(try_cast(training -> '$.models' as map(varchar, json)))) model
+    from (select *,
+              unnest(map_entries(try_cast(training -> '$.models' as map(varchar, json)))) as model
           from {_RUNS} where json_type(training, '$.models') = 'OBJECT')
     where json_type(model.value) = 'OBJECT')"""
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.literals import fetch_small
+from wakeline.jobs.train import fit_and_save_scales
 from wakeline.learning.importance import draw_sample
 from wakeline.learning.predictor import PREPROCESSING_FILE
-from wakeline.learning.scaling import Preprocessing, fit_scales
+from wakeline.learning.scaling import Preprocessing
 from wakeline.operators.aircraft import model_requests
 from wakeline.operators.evaluation import weigh_classes
 from wakeline.operators.ordering import number_few
@@ -23,7 +23,7 @@ from wakeline.operators.sequences import (
 )
 from wakeline.plans.ingest import read_history
 from wakeline.settings import ExplainSettings, TrainingSettings
-from wakeline.sources.files import Files, join
+from wakeline.sources.files import join
 from wakeline.sources.workspace import scratch_folder
 
 
@@ -82,11 +82,8 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The medians, means and scales of features and targets, which are also saved for scoring."""
-    settings = TrainingSettings()
-    fitted, table = fetch_small(fit_scales(_split(spark, tables_dir).training, settings))
     path = join(scratch_folder(spark, "models"), PREPROCESSING_FILE)
-    Files(spark).write_json(path, Preprocessing.from_rows(fitted, settings).to_json())
-    return table
+    return fit_and_save_scales(_split(spark, tables_dir).training, path)
 
 
 def scaled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

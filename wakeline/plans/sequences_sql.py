@@ -49,10 +49,10 @@ FEATURE_SCALER_FIT = f"""
         select *, quantile_cont(x, 0.5) over (partition by column_name) as middle,
             coalesce(x, middle) as filled
         from {long_form("training", "state_id", _SCALED, "double")})
-    select column_name as feature, count(*) - count(x) as null_count, max(middle) as median_value,
-        avg(filled) as mean_value,
+    select column_name as feature, count(state_id) - count(x) as null_count,
+        max(middle) as median_value, avg(filled) as mean_value,
         if(min(filled) = max(filled), 1, stddev_pop(filled)) as scale_value
-    from imputed
+    from (select unnest({list(_SCALED)}) as column_name) left join imputed using (column_name)
     group by column_name"""
 
 

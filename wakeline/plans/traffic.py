@@ -92,7 +92,8 @@ def operations_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row on the newest snapshot and the health of the latest run."""
     latest_run = with_readiness(monitor_runs(read_run_records(spark, tables_dir).latest()))
     status, readiness = latest_run.select("status", "label").first() or (None, None)
-    return alerts.brief_operators(newest_snapshot(read_states(spark, tables_dir)), status, readiness)
+    newest = newest_snapshot(read_states(spark, tables_dir))
+    return alerts.brief_operators(newest, status, readiness)
 
 
 def profile_briefings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,32 +1,29 @@
 """Makes the library importable in the executors' Python workers."""
 
-import atexit
-import tempfile
+import io
 import zipfile
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from wakeline.sources.files import Files, join
+from wakeline.sources.workspace import scratch_folder
+
 _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so they need no installation."""
     context = spark.sparkContext
-    if context.applicationId not in _shipped_to:
-        context.addPyFile(_archive())
-        _shipped_to.add(context.applicationId)
-
-
-@cache
-def _archive() -> str:
-    """Zip the source files. Spark serves the archive itself, so it needs no shared folder."""
-    package = Path(__file__).parent
-    folder = tempfile.TemporaryDirectory(prefix="wakeline-code-")
-    atexit.register(folder.cleanup)
-    path = Path(folder.name, f"{package.name}.zip")
-    with zipfile.ZipFile(path, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    return str(path)
+    if context.applicationId in _shipped_to:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that is no folder was itself given to Spark as an archive, and is already there.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        files, path = Files(spark), join(scratch_folder(spark, "code"), f"{package.name}.zip")
+        files.write_bytes(path, content.getvalue())
+        context.addPyFile(files.qualified(path))
+    _shipped_to.add(context.applicationId)

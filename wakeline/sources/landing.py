@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -18,8 +19,18 @@ from pyspark.sql import functions as F
 from wakeline.functions.literals import local_table
 from wakeline.shipping import ship_library
 from wakeline.sources.files import Files, join
+from wakeline.sources.snapshots import is_snapshot_name, snapshot_file_name
 
 _FILE_SCHEMA = "value string"
+_SNAPSHOT_FILES = {"wholetext": True, "pathGlobFilter": snapshot_file_name("?*")}
+
+
+class LandedFile(NamedTuple):
+    """One entry of a landing folder's listing."""
+
+    file_name: str
+    size_bytes: int
+    modified_ns: int
 
 
 def land_files(pieces: DataFrame, folder: str) -> int:
@@ -44,8 +55,8 @@ def restore_files(archive: DataFrame, folder: str) -> int:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of the folder that has content, with ``file_name`` and ``payload``."""
-    return _named(spark.read.schema(_FILE_SCHEMA).text(folder, wholetext=True))
+    """One row per snapshot file that has content, with ``file_name`` and ``payload``."""
+    return _named(spark.read.schema(_FILE_SCHEMA).text(folder, **_SNAPSHOT_FILES))
 
 
 def stream_landing(
@@ -55,21 +66,23 @@ def stream_landing(
     reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.text(folder, wholetext=True))
+    return _named(reader.text(folder, **_SNAPSHOT_FILES))
 
 
-def list_landing(spark: SparkSession, folder: str) -> list[fs.FileInfo]:
-    """Names, sizes and times of the folder's files: the listing that any scan of it starts from."""
+def list_landing(spark: SparkSession, folder: str) -> list[LandedFile]:
+    """The folder's files by name: the same listing that any scan of it starts from."""
     system, root = _open_folder(Files(spark).qualified(folder))
-    found = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    visible = [info for info in found if info.is_file and not info.base_name.startswith(".")]
-    return sorted(visible, key=lambda info: info.base_name)
+    return sorted(
+        LandedFile(unquote(info.base_name), info.size, info.mtime_ns)
+        for info in system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        if info.is_file and not info.base_name.startswith(".")
+    )
 
 
-def empty_files(spark: SparkSession, listing: list[fs.FileInfo]) -> DataFrame:
-    """The listed files without content, which Spark's readers pass over in silence."""
-    rows = [(unquote(info.base_name), "") for info in listing if info.size == 0]
-    return local_table(spark, rows, "file_name string, payload string")
+def unread_files(spark: SparkSession, listing: list[LandedFile]) -> DataFrame:
+    """The empty and wrongly named files, which the readers pass over, with a blank payload."""
+    names = [name for name, size, _ in listing if size == 0 or not is_snapshot_name(name)]
+    return local_table(spark, [(name, "") for name in names], "file_name string, payload string")
 
 
 def _named(files: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path that all executors can reach and that lasts as long as the application."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = Files(spark).make_temporary_folder(_shared_folder(spark), "wakeline")
+        shared = _shared_folder(spark)
+        folder = Files(spark).make_temporary_folder(shared, "wakeline")
         _application_folders.setdefault(application, folder)
     return join(_application_folders[application], f"{label}-{uuid.uuid4().hex}")
 

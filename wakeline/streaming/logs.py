@@ -7,7 +7,7 @@ from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds, is_aler
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.operators.alerts import VERDICT_COLUMNS, score_states
 from wakeline.sources.files import join
-from wakeline.sources.landing import empty_files, list_landing, stream_landing
+from wakeline.sources.landing import list_landing, stream_landing, unread_files
 from wakeline.sources.snapshots import flatten_files, rejected_files
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import cached
@@ -28,7 +28,7 @@ def log_landed_states(
     def set_aside(files: DataFrame) -> None:
         session = files.sparkSession
         rejected = StoredTable(session, join(folder, "rejected"))
-        found = rejected_files(files.union(empty_files(session, list_landing(session, raw_dir))))
+        found = rejected_files(files.union(unread_files(session, list_landing(session, raw_dir))))
         new = found.join(rejected.read(), "file_name", "left_anti") if rejected.exists else found
         rejected.append(new.hint("rebalance"))
 
