@@ -16,10 +16,13 @@ from wakeline.sources.stored import StoredTable
 from wakeline.sources.tables import read_states
 
 
-def halves(tables, column):
+def half_tables(tables):
     groups = list(brute_force.snapshots(table_rows(tables, "state_vectors")).values())
-    cut = len(groups) // 2
-    return [brute_force.values(sum(half, []), column) for half in (groups[:cut], groups[cut:])]
+    return sum(groups[: len(groups) // 2], []), sum(groups[len(groups) // 2 :], [])
+
+
+def halves(tables, column):
+    return [brute_force.values(half, column) for half in half_tables(tables)]
 
 
 def verdict(statistic, p_value):
@@ -75,6 +78,14 @@ def test_two_proportions(spark, tables):
     assert_same_rows(quality.drift_proportion(spark, tables), expected)
 
 
+def test_the_dataset_has_drifted_if_most_columns_have(spark, tables):
+    judged = brute_force.gate(*half_tables(tables))
+    expected = {name: value for name, value in judged.items() if name.endswith("_columns")}
+    share = len(judged["drifted_columns"]) / judged["tested_columns"]
+    expected |= {"drifted_share": share, "dataset_drifted": share >= 0.7}
+    assert_same_rows(quality.drift_dataset_summary(spark, tables), [expected])
+
+
 def neighbour_tests(tables):
     by_name = brute_force.snapshots(table_rows(tables, "state_vectors"))
     return [

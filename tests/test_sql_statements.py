@@ -30,10 +30,11 @@ def test_query_matches_its_statement(spark, tables, query, statement):
     "query, statement, free_text",
     [
         (traffic.flight_records, traffic_sql.FLIGHT_RECORD_FACTS, "reason"),
+        (traffic.recent_flights, traffic_sql.RECENT_FLIGHT_FACTS, "reason"),
         (traffic.operations_briefing, traffic_sql.BRIEFING_FACTS, "briefing"),
         (sequences.inference_windows, sequences_sql.INFERENCE_WINDOW_FACTS, "latest_state"),
     ],
-    ids=["flight_records", "operations_briefing", "inference_windows"],
+    ids=["flight_records", "recent_flights", "operations_briefing", "inference_windows"],
 )
 def test_facts_beside_free_text_match_their_statement(spark, tables, query, statement, free_text):
     assert_same_rows(query(spark, tables).drop(free_text), run_sql(tables, statement))

@@ -51,6 +51,17 @@ def test_a_failed_write_leaves_the_earlier_content_and_can_be_expired(spark, tmp
     assert str(Path(first).parent) in table.superseded()
 
 
+def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    for batch_id in range(3):
+        table.append(rows(spark, ("a", batch_id)), batch_id=batch_id)
+    with pytest.raises(ValueError, match="partition"):
+        StoredTable(spark, str(tmp_path)).compact()
+    table.compact()
+    assert len(table.folders()) == 1 and table.has_batch(2) and not table.has_batch(3)
+    assert content(spark, tmp_path) == [("a", 0), ("a", 1), ("a", 2)]
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = table_at(spark, tmp_path), table_at(spark, tmp_path)
     first.append(rows(spark, ("a", 1)))

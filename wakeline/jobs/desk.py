@@ -10,7 +10,7 @@ from wakeline.learning.predictor import ESSENTIAL_FILES, PREDICTION_COLUMNS, Pre
 from wakeline.learning.serving import support_decisions
 from wakeline.operators.aircraft import distinct_aircraft
 from wakeline.operators.alerts import brief_operators, describe_flights
-from wakeline.operators.history import identified, with_state_id
+from wakeline.operators.history import with_state_id
 from wakeline.operators.monitoring import monitor_runs, normalize_gates, with_readiness
 
 
@@ -35,10 +35,9 @@ def gates(chain: Chain) -> DataFrame:
 def predictions(chain: Chain, addresses: list[str]) -> DataFrame:
     """A fresh prediction, the rule verdict and a shadow test for each of a few aircraft."""
     aircraft = distinct_aircraft(local_table(chain.spark, zip(addresses), "icao24 string"))
-    history = identified(with_state_id(chain.processed().history.read()))
-    theirs = history.join(aircraft, "icao24", "left_semi")
+    history = with_state_id(chain.processed().history.read())
     predictor = Predictor.load(chain.spark, chain.folder.models)
-    return support_decisions(aircraft, theirs, predictor, chain.settings.alerts.thresholds).select(
+    return support_decisions(aircraft, history, predictor, chain.settings.alerts.thresholds).select(
         "icao24",
         display_name().alias("callsign"),
         "outcome",

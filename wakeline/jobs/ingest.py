@@ -9,18 +9,18 @@ from wakeline.operators.balance import Lookup
 from wakeline.operators.ordering import greatest_so_far
 from wakeline.schema import STATE_COLUMNS
 from wakeline.settings import HOME_AREA, BoundingBox
-from wakeline.sources.landing import land_files
+from wakeline.sources.named_files import write_pieced_files
 from wakeline.sources.snapshots import named_as_snapshot
 
 MAX_CACHE_AGE_HOURS = 12
+_HEAD, _STATE, _TAIL = range(3)
 
 
 def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> DataFrame:
     """Write one JSON file per snapshot with its states inside the box, and describe the files.
 
-    States are turned into JSON where they are read. A document is never assembled in memory:
-    its head, its states and its tail are sorted and streamed into the file. Files that were
-    landed before stay as they are.
+    A document is never assembled in memory: its head, its states and its tail are sorted and
+    turned into text across the cluster. Files that were landed before stay as they are.
     """
     named = feed.withColumnRenamed("source_snapshot", "file_name")
     place = F.when(inside(box), F.col("state_id"))
@@ -33,7 +33,7 @@ def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> Da
         )
     )
     states = documents.join_to(named.where(inside(box)).drop("snapshot_time"), ["file_name"])
-    land_files(_json_pieces(documents.rows, states), raw_dir)
+    write_pieced_files(_json_pieces(documents.rows, states), raw_dir)
     ends = (
         states.where("state_id in (first_id, last_id)")
         .groupBy("file_name")
@@ -46,18 +46,21 @@ def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> Da
 
 
 def _json_pieces(documents: DataFrame, states: DataFrame) -> DataFrame:
-    slots = ", ".join(f"cast({name} as variant)" for name in STATE_COLUMNS)
+    frames = documents.selectExpr("*", f"explode(array({_HEAD}, {_TAIL})) as section")
     lines = states.selectExpr(
-        "file_name",
-        "1 as section",
-        "state_id",
-        rf"if(state_id = first_id, '\n', ',\n') || to_json(array({slots})) as text",
+        "file_name", f"{_STATE} as section", "state_id", "first_id", *STATE_COLUMNS
     )
-    head = """format_string('{"time": %d, "states": %s', snapshot_time, if(records > 0, '[', ''))"""
-    tail = r"if(records > 0, '\n]}\n', 'null}\n')"
-    frames = documents.selectExpr("file_name", f"stack(2, 0, {head}, 2, {tail}) as (section, text)")
-    pieces = lines.unionByName(frames, allowMissingColumns=True)
-    return pieces.selectExpr("file_name", "struct(section, state_id) as position", "text")
+    slots = ", ".join(f"cast({name} as variant)" for name in STATE_COLUMNS)
+    text = rf"""
+        case section
+            when {_HEAD} then
+                format_string('{{"time": %d, "states": %s', snapshot_time, if(records > 0, '[', ''))
+            when {_TAIL} then if(records > 0, '\n]}}\n', 'null}}\n')
+            else if(state_id = first_id, '\n', ',\n') || to_json(array({slots}))
+        end"""
+    order = ["file_name", "section", "state_id"]
+    pieces = lines.unionByName(frames, allowMissingColumns=True).repartitionByRange(*order)
+    return pieces.sortWithinPartitions(*order).selectExpr("file_name", f"{text} as text")
 
 
 def decide_fallbacks(

@@ -12,11 +12,12 @@ from wakeline.schema import HISTORY_KEY
 from wakeline.sources.files import join
 from wakeline.sources.landing import list_landing, read_landing, unread_files
 from wakeline.sources.snapshots import (
-    flatten_files,
     is_snapshot_name,
-    rejected_files,
+    parse_files,
     snapshot_file_name,
     snapshot_id,
+    states_in,
+    unreadable_in,
 )
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import materialize
@@ -53,18 +54,14 @@ def preprocess(
     listing = list_landing(spark, raw_dir)
     if not any(is_snapshot_name(entry.file_name) for entry in listing):
         raise FileNotFoundError(f"no file in {raw_dir} is named states_<id>.json")
-    files = read_landing(spark, raw_dir)
-    unusable = rejected_files(files.unionByName(unread_files(spark, listing)))
-    states, _ = together(
-        spark,
-        lambda: materialize(flatten_files(files)),
-        lambda: processed.rejected.replace(unusable.hint("rebalance")),
-    )
+    parsed = materialize(parse_files(read_landing(spark, raw_dir)))
+    states, unusable = states_in(parsed), unreadable_in(parsed).union(unread_files(spark, listing))
     by_time = [F.asc_nulls_last("last_contact"), "source_snapshot", "pos"]
     together(
         spark,
         lambda: processed.snapshots.replace(states),
         lambda: processed.history.replace(build_history(states).orderBy(*by_time)),
+        lambda: processed.rejected.replace(unusable.hint("rebalance")),
     )
     return processed
 

@@ -7,7 +7,9 @@ from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.learning.predictor import Predictor
 from wakeline.operators.aircraft import latest_windows
 from wakeline.operators.alerts import score_states, with_forecast
+from wakeline.operators.balance import Lookup
 from wakeline.operators.evaluation import shadow_distance, shadow_status
+from wakeline.operators.history import identified
 
 
 def predict_aircraft(aircraft: DataFrame, history: DataFrame, predictor: Predictor) -> DataFrame:
@@ -17,13 +19,15 @@ def predict_aircraft(aircraft: DataFrame, history: DataFrame, predictor: Predict
     or ``no_position``. Other unknown features are imputed.
     """
     preprocessing = predictor.preprocessing
-    windows = latest_windows(history, preprocessing.window_size, preprocessing.features)
+    wanted = Lookup(aircraft)
+    theirs = wanted.join_to(identified(history), ["icao24"], "left_semi")
+    windows = latest_windows(theirs, preprocessing.window_size, preprocessing.features)
     outcome = f"""
         case when window_states is null then 'not_found'
              when window_states < {preprocessing.window_size} then 'too_short'
              when latitude is null or longitude is null then 'no_position'
              else 'predicted' end"""
-    found = aircraft.join(windows, "icao24", "left").withColumn("outcome", F.expr(outcome))
+    found = wanted.rows.join(windows, "icao24", "left").withColumn("outcome", F.expr(outcome))
     return predictor.publish(found, where="outcome = 'predicted'")
 
 

@@ -28,9 +28,11 @@ def explode_files(
 ) -> DataFrame:
     """Cut whole-file rows into records, and deal the records of large files out over all tasks.
 
-    The records of ordinary files stay where they are, so most data is never shuffled.
+    The records of ordinary files stay where they are, so most data is never shuffled. With a
+    column ``size_bytes`` from a folder's listing, neither kind of file is opened for the other.
     """
-    is_large = F.octet_length(content) > LARGE_FILE_BYTES
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length(content)
+    is_large = size > LARGE_FILE_BYTES
     ordinary = records_of(files.where(~is_large))
     return ordinary.unionByName(records_of(files.where(is_large)).hint("rebalance"))
 

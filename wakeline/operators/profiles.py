@@ -1,6 +1,5 @@
 """Users' own alert thresholds: checking them, and scoring states under each of them."""
 
-import math
 from functools import reduce
 from operator import and_
 
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.attention import DEFAULT_THRESHOLDS, alert_counts, traffic_priority
 from wakeline.operators.alerts import most_urgent, score_states
+from wakeline.operators.ordering import number_rows
 from wakeline.schema import MEASURES
 from wakeline.settings import ALERT_RANGES
 from wakeline.sources.workspace import materialize
 
-# About this many profiles travel with one scan of the states; more profiles take more scans.
+# At most this many profiles travel with one scan of the states; more profiles take more scans.
 PROFILES_PER_SCAN = 1000
 _AIRBORNE = "on_ground is not true"
 
@@ -33,11 +33,9 @@ def alerts_by_profile(
     The profiles are unfolded inside the task that reads the states, so the combinations exist
     only on their way into an aggregate and are never shuffled.
     """
-    scans = max(math.ceil(profiles.count() / per_scan), 1)
     airborne = states.where(_AIRBORNE)
     unfolded = []
-    for scan in range(scans):
-        block = profiles.where(F.pmod(F.xxhash64("profile_id"), F.lit(scans)) == scan)
+    for block in _blocks(profiles, per_scan):
         packed = block.agg(F.collect_list(F.struct("profile_id", *ALERT_RANGES))).scalar()
         carrying = airborne.withColumn("profiles", packed)
         unfolded.append(carrying.select(*states.columns, F.inline("profiles")))
@@ -88,3 +86,11 @@ def alert_load(history: DataFrame, profiles: DataFrame) -> DataFrame:
             "try_divide(attention_count, airborne_states) as alert_rate",
         )
     )
+
+
+def _blocks(profiles: DataFrame, size: int) -> list[DataFrame]:
+    """All profiles, in blocks of at most ``size``."""
+    if profiles.count() <= size:
+        return [profiles]
+    numbered, total = number_rows(profiles, ["profile_id"], "place")
+    return [numbered.where(F.col("place").between(n + 1, n + size)) for n in range(0, total, size)]

@@ -114,3 +114,11 @@ SERVE_PREDICTION_REQUESTS = f"""
     from asked left join stored_predictions
         on reply is null and generated_at = in_force and icao24 = id
     qualify row_number() over (partition by request_id order by prediction_id desc) = 1"""
+
+LATEST_BATCH_LOOKUP = f"""
+    select id as icao24, prediction_id, generated_at, model_version, next_latitude, next_longitude,
+        next_on_ground_probability
+    from (select distinct {AIRCRAFT} as id from prediction_requests where id != '')
+    left join stored_predictions
+        on icao24 = id and generated_at = (select max(generated_at) from stored_predictions)
+    qualify row_number() over (partition by id order by prediction_id desc) = 1"""

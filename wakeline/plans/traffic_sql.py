@@ -87,7 +87,7 @@ RADAR_POSITIONS = """
     where latitude is not null and longitude is not null
     window snapshot as (partition by source_snapshot)"""
 
-# These two leave out the column of free text.
+# These three leave out the column of free text.
 FLIGHT_RECORD_FACTS = f"""
     select state_id, icao24, {DISPLAY_NAME} as callsign, origin_country, latitude, longitude,
         baro_altitude, velocity, on_ground, status, attention_score, matched_settings,
@@ -97,6 +97,8 @@ FLIGHT_RECORD_FACTS = f"""
             altitude_m := forecast_altitude_m)) as forecast
     from {scored(NEWEST)}"""
 
+RECENT_FLIGHT_FACTS = f"{FLIGHT_RECORD_FACTS} order by state_id desc limit 150"
+
 BRIEFING_FACTS = f"""
     with latest as (select run_id from job_runs order by started_at desc, run_id desc limit 1),
     counted as (

@@ -38,9 +38,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def make_folder(self, path: str) -> None:
+    def make_folder(self, path: str) -> str:
+        """Make a folder unless it exists, and return its ``qualified`` path."""
         system, located = self._locate(path)
         system.mkdirs(located)
+        return self.qualified(path)
 
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder, which is removed when the application ends."""

@@ -1,24 +1,15 @@
-"""The landing folder: one named text file per snapshot, written and read by the executors."""
-
-import os
-import re
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+"""The landing folder: one JSON file per snapshot, read as one row per file."""
+
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import local_table
-from wakeline.shipping import ship_library
-from wakeline.sources.files import Files, join
+from wakeline.sources.files import Files
+from wakeline.sources.named_files import open_folder, write_whole_files
 from wakeline.sources.snapshots import is_snapshot_name, snapshot_file_name
 
 _FILE_SCHEMA = "value string"
@@ -33,30 +24,14 @@ class LandedFile(NamedTuple):
     modified_ns: int
 
 
-def land_files(pieces: DataFrame, folder: str) -> int:
-    """Write each ``file_name`` as its ``text`` rows in ``position`` order; count the new files.
-
-    A file is streamed out piece by piece, so its size is not limited by memory. It gets its name
-    only when complete, and a name that is already there is left alone: retries and reruns are safe.
-    """
-    spark = pieces.sparkSession
-    ship_library(spark)
-    files = Files(spark)
-    files.make_folder(folder)
-    in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "position")
-    write = partial(_write_files, files.qualified(folder))
-    receipts = in_order.select("file_name", "text").mapInArrow(write, "landed bigint")
-    return sum(receipt.landed for receipt in receipts.collect())
-
-
 def restore_files(archive: DataFrame, folder: str) -> int:
-    """Unpack a table of ``file_name`` and ``payload`` into a landing folder."""
-    return land_files(archive.selectExpr("file_name", "0 as position", "payload as text"), folder)
+    """Unpack a table of ``file_name`` and ``payload`` into a landing folder; count new files."""
+    return write_whole_files(archive.withColumnRenamed("payload", "text"), folder)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per snapshot file that has content, with ``file_name`` and ``payload``."""
-    return _named(spark.read.schema(_FILE_SCHEMA).text(folder, **_SNAPSHOT_FILES))
+    """One row per snapshot file that has content: ``file_name``, ``size_bytes`` and ``payload``."""
+    return _described(spark.read.schema(_FILE_SCHEMA).text(folder, **_SNAPSHOT_FILES))
 
 
 def stream_landing(
@@ -66,12 +41,12 @@ def stream_landing(
     reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.text(folder, **_SNAPSHOT_FILES))
+    return _described(reader.text(folder, **_SNAPSHOT_FILES))
 
 
 def list_landing(spark: SparkSession, folder: str) -> list[LandedFile]:
     """The folder's files by name: the same listing that any scan of it starts from."""
-    system, root = _open_folder(Files(spark).qualified(folder))
+    system, root = open_folder(Files(spark).qualified(folder))
     return sorted(
         LandedFile(unquote(info.base_name), info.size, info.mtime_ns)
         for info in system.get_file_info(fs.FileSelector(root, allow_not_found=True))
@@ -80,46 +55,25 @@ def list_landing(spark: SparkSession, folder: str) -> list[LandedFile]:
 
 
 def unread_files(spark: SparkSession, listing: list[LandedFile]) -> DataFrame:
-    """The empty and wrongly named files, which the readers pass over, with a blank payload."""
-    names = [name for name, size, _ in listing if size == 0 or not is_snapshot_name(name)]
-    return local_table(spark, [(name, "") for name in names], "file_name string, payload string")
-
-
-def _named(files: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, on top of the escapes that landing added.
+    """The files that the readers pass over, as ``file_name`` and ``reason``."""
+    rows = []
+    for name, size_bytes, _ in listing:
+        if not is_snapshot_name(name):
+            rows.append((name, "not named states_<id>.json"))
+        elif size_bytes == 0:
+            rows.append((name, "the file has no content"))
+    return local_table(spark, rows, "file_name string, reason string")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    # Spark reports the name as part of a URI, on top of the escapes that it was written with.
     name = _unescaped(_unescaped(F.col("_metadata.file_name")))
-    return files.select(name.alias("file_name"), F.col("value").alias("payload"))
+    return files.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("value").alias("payload"),
+    )
 
 
 def _unescaped(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-def _joined_per_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.StringScalar]]:
-    runs = pc.run_end_encode(batch["file_name"])
-    texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-    return zip(runs.values.to_pylist(), pc.binary_join(texts, ""))
-
-
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
-    pieces = (piece for batch in batches for piece in _joined_per_file(batch))
-    landed = 0
-    for name, own_pieces in groupby(pieces, key=itemgetter(0)):
-        # Escaping keeps a name that comes from the data inside the folder.
-        target = join(root, quote(name, safe=" +,=()"))
-        if system.get_file_info(target).type != fs.FileType.NotFound:
-            continue
-        draft = join(root, f".{uuid.uuid4().hex}.draft")
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
-            for _, text in own_pieces:
-                sink.write(text.as_buffer())
-        system.move(draft, target)
-        landed += 1
-    yield pa.record_batch({"landed": [landed]})

@@ -62,20 +62,26 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot give states, as ``file_name`` and ``reason``."""
-    reason = (
-        F.when(~named_as_snapshot(), "not named states_<id>.json")
-        .when(F.col("is_empty"), "the file has no content")
-        .when(F.col("payload").isNull(), "not one complete JSON object with a list of states")
+def flatten_files(files: DataFrame) -> DataFrame:
+    """One typed row per state, with the history columns and ``pos``, its place in its file."""
+    return states_in(parse_files(files))
+
+
+def states_in(parsed: DataFrame) -> DataFrame:
+    """The states among the rows of ``parse_files``."""
+    return parsed.where("pos is not null")
+
+
+def unreadable_in(parsed: DataFrame) -> DataFrame:
+    """The unreadable files among the rows of ``parse_files``, as ``file_name`` and ``reason``."""
+    return parsed.where("pos is null").select(
+        F.col("source_snapshot").alias("file_name"),
+        F.lit("not one complete JSON object with a list of states").alias("reason"),
     )
-    measured = files.withColumn("is_empty", F.col("payload") == "")
-    parsed = parse_documents(measured, "payload", DOCUMENT_SCHEMA)
-    return parsed.select("file_name", reason.alias("reason")).dropna(subset="reason")
 
 
-def flatten_files(files: DataFrame) -> DataFrame:
-    """One typed row per state, with the history columns and ``pos``, its place in its file."""
+def parse_files(files: DataFrame) -> DataFrame:
+    """The states of the well-named files, and one row without ``pos`` for each unreadable one."""
     entries = explode_files(files.where(named_as_snapshot()), "payload", _entries)
     # Reading all slots as text at once is several times faster than casting each variant.
     spelled = entries.withColumn("texts", F.from_json(F.to_json("slots"), "array<string>"))
@@ -95,13 +101,12 @@ def _entries(files: DataFrame) -> DataFrame:
     documents = parse_documents(files, "payload", DOCUMENT_SCHEMA).select(
         F.col("file_name").alias("source_snapshot"),
         whole_number(F.col("payload.time").cast("string")).alias("snapshot_time"),
+        F.isnull("payload").alias("is_unreadable"),
         "payload.states",
     )
     arrays = F.transform("states", lambda entry: json_array(entry))
-    entries = documents.select(
-        "source_snapshot", "snapshot_time", F.posexplode(arrays).alias("pos", "slots")
-    )
-    return entries.where(F.col("slots").isNotNull())
+    entries = documents.select("*", F.posexplode_outer(arrays).alias("pos", "slots"))
+    return entries.where("slots is not null or is_unreadable").drop("states", "is_unreadable")
 
 
 def _typed_slot(slot: Column, text: Column, data_type: str) -> Column:

@@ -34,10 +34,10 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self.files = Files(spark)
-        names = self.files.names(join(path, _MANIFESTS))
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(numbers, default=0)
-        self.manifest = self.files.read_json(self._manifest_path(self.version)) if numbers else {}
+        self.version = max(self._versions(), default=0)
+        self.manifest = {}
+        if self.exists:
+            self.manifest = self.files.read_json(self._manifest_path(self.version))
 
     @property
     def exists(self) -> bool:
@@ -73,10 +73,15 @@ class VersionedFolder:
         self._publish({_UNPARTITIONED: [generation]} if contents else {}, notes=notes)
 
     def superseded(self) -> list[str]:
-        """Generation folders that hold nothing current. Ask while no writer is running."""
+        """Old manifests, and generations with nothing current. Ask while no writer is running."""
         live = {name.partition("/")[0] for names in self.parts.values() for name in names}
         found = [name for name in self.files.names(self.path) if name.startswith(_GENERATION)]
-        return [join(self.path, name) for name in found if name not in live]
+        old_manifests = [self._manifest_path(no) for no in self._versions() if no < self.version]
+        return old_manifests + [join(self.path, name) for name in found if name not in live]
+
+    def _versions(self) -> list[int]:
+        names = self.files.names(join(self.path, _MANIFESTS))
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def _new_generation(self) -> str:
         return self._generation_prefix(self.version + 1) + uuid.uuid4().hex[:8]
@@ -172,6 +177,14 @@ class StoredTable(VersionedFolder):
             self.replace_partitions(merged, touched, **notes)
         return touched
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have left in small pieces, between two writes."""
+        if self.partition is None and self.parts.keys() - {_UNPARTITIONED}:
+            raise ValueError("a partitioned table must be opened with its partition to compact it")
+        rows = self.read()
+        arranged = rows.hint("rebalance") if self.partition is None else self.clustered(rows)
+        self.replace(arranged, **self.notes)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         generation = self._new_generation()
         folder = join(self.path, generation)

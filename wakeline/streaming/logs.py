@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.concurrency import together
 from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds, is_alert
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.operators.alerts import VERDICT_COLUMNS, score_states
 from wakeline.sources.files import join
 from wakeline.sources.landing import list_landing, stream_landing, unread_files
-from wakeline.sources.snapshots import flatten_files, rejected_files
+from wakeline.sources.snapshots import parse_files, states_in, unreadable_in
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import cached
 from wakeline.streaming.job import StreamJob, appending, maintaining
@@ -18,23 +17,20 @@ def log_landed_states(
     spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int | None = None
 ) -> StreamJob:
     """Flatten files as they land into the table ``states``; unusable ones go to ``rejected``."""
-    states_dir = join(folder, "states")
-
-    def log_states(files: DataFrame, batch_id: int) -> None:
-        states = StoredTable(files.sparkSession, states_dir)
-        if not states.has_batch(batch_id):
-            states.append(flatten_files(files), batch_id=batch_id)
-
-    def set_aside(files: DataFrame) -> None:
-        session = files.sparkSession
-        rejected = StoredTable(session, join(folder, "rejected"))
-        found = rejected_files(files.union(unread_files(session, list_landing(session, raw_dir))))
-        new = found.join(rejected.read(), "file_name", "left_anti") if rejected.exists else found
-        rejected.append(new.hint("rebalance"))
+    states_dir, rejected_dir = join(folder, "states"), join(folder, "rejected")
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        with cached(files):
-            together(spark, lambda: log_states(files, batch_id), lambda: set_aside(files))
+        session = files.sparkSession
+        states, rejected = (StoredTable(session, path) for path in (states_dir, rejected_dir))
+        with cached(parse_files(files)) as parsed:
+            if not states.has_batch(batch_id):
+                states.append(states_in(parsed).hint("rebalance"), batch_id=batch_id)
+            unread = unread_files(session, list_landing(session, raw_dir))
+            unusable = unreadable_in(parsed).union(unread)
+            if rejected.exists:
+                unusable = unusable.join(rejected.read(), "file_name", "left_anti")
+            if not (rejected.exists and unusable.isEmpty()):
+                rejected.append(unusable.hint("rebalance"))
 
     landed = stream_landing(spark, raw_dir, files_per_batch)
     return maintaining(landed, folder, states_dir, apply_batch)
