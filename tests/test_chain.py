@@ -2,7 +2,9 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.flights import fleet_states
@@ -89,6 +91,25 @@ def test_the_command_line_lands_runs_and_reports_failure(spark, tmp_path, capsys
     assert StoredTable(spark, str(tmp_path / "o")).read().first().row_count == 1
 
 
+def test_the_command_line_checks_and_trains_on_a_plain_csv_history(spark, tmp_path):
+    path, work = str(tmp_path / "history.csv"), ["--work-dir", str(tmp_path / "work")]
+    history = pd.DataFrame(fleet_states()).drop(columns="state_id")
+    history.assign(icao24="?").to_csv(path, index=False)
+    assert main(["validate", path, *work]) == 1
+    history.to_csv(path, index=False)
+    assert main(["validate", path, *work]) == 0
+    assert main(["train", path, *work]) == 0
+    assert json.loads((tmp_path / "work/reports/training.json").read_text())["test_sequences"] == 88
+    for stage in ("Staging", "Production"):
+        assert main(["set-stage", "on_ground_lstm", stage, *work]) == 0
+    [model] = StoredTable(spark, str(tmp_path / "work/registry/stages")).read().collect()
+    assert (model.stage, model.valid_changes) == ("Production", 2)
+
+
+def test_the_example_parameters_are_the_defaults():
+    assert load_settings(str(Path(__file__).parents[1] / "params.example.toml")) == Settings()
+
+
 def test_a_parameter_file_overrides_only_what_it_names(tmp_path):
     path = tmp_path / "params.toml"
     path.write_text('[training]\nfeatures = ["latitude"]\n[training.network]\nepochs = 3\n')

@@ -15,7 +15,7 @@ from wakeline.learning import onnx_export
 from wakeline.learning.network import forward, gradients, initial_weights
 from wakeline.learning.predictor import Predictor
 from wakeline.learning.recurrent import Epoch, Progress
-from wakeline.learning.task_sums import sum_over_tasks
+from wakeline.learning.task_sums import passes_over
 from wakeline.learning.zero_shot import RISK_LABELS, classify_narratives
 from wakeline.plans import traffic, traffic_sql
 from wakeline.plans.models import early_stopping_curve
@@ -57,7 +57,8 @@ def test_gradients_match_finite_differences():
 
 def test_vectors_of_many_tasks_are_added_on_the_executors(spark):
     examples = spark.range(100, numPartitions=9).selectExpr("double(id) as a", "1D as b")
-    sums = sum_over_tasks(examples, lambda batches: sum(b.sum(axis=0) for b in batches), fan_in=4)
+    with passes_over(examples, fan_in=4) as run_pass:
+        sums = run_pass(lambda matrices: sum(matrix.sum(axis=0) for matrix in matrices))
     assert sums.tolist() == [4950, 100]
 
 

@@ -1,14 +1,19 @@
 """JSON snapshots, CSV archives and classifier replies, against row-by-row parsing in Python."""
 
 import re
+from datetime import UTC, datetime
+
+import pandas as pd
+import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, table_rows
+from tests.support import assert_same_rows, by_key, records, state, table_rows
 from wakeline.operators import balance
 from wakeline.operators.validation import HISTORY_CHECKS
 from wakeline.plans import ingest, quality, traffic
-from wakeline.schema import FEATURES, HISTORY_COLUMNS, HISTORY_TYPES, TRACK_COLUMNS
+from wakeline.schema import FEATURES, HISTORY_COLUMNS, HISTORY_TYPES, INSTANT_COLUMNS, TRACK_COLUMNS
 from wakeline.sources.csv_archive import NORMALIZED_COLUMNS
+from wakeline.sources.history_files import read_typed_history
 
 
 def exports(tables):
@@ -61,6 +66,16 @@ def test_exports_are_matched_by_header_and_typed(spark, tables):
     assert_same_rows(ingest.normalize_exports(spark, tables), expected, tolerance=0)
 
 
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+def test_a_history_written_by_pandas_is_typed_and_keeps_its_order(spark, tmp_path, suffix):
+    rows = [state(2, callsign="NA", sensors=[1, 2]), state(1, time_position=None, on_ground=None)]
+    path = str(tmp_path / f"history.{suffix}")
+    getattr(pd.DataFrame(rows).drop(columns="state_id"), f"to_{suffix}")(path, index=False)
+    instants = dict.fromkeys(INSTANT_COLUMNS, datetime(2025, 3, 11, tzinfo=UTC))
+    expected = [{name: row[name] for name in HISTORY_COLUMNS} | instants for row in rows]
+    assert records(read_typed_history(spark, path).orderBy("state_id").drop("state_id")) == expected
+
+
 def test_export_headers_are_checked(spark, tables):
     expected = [
         {

@@ -1,7 +1,7 @@
-"""The command line. It exits with 1 when a stage fails or is skipped."""
+"""The command line. It exits with 1 when a stage or a check does not pass."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import desk
 from wakeline.jobs.chain import STAGES, Chain
+from wakeline.jobs.gates import check_quality
 from wakeline.jobs.ingest import land_area
+from wakeline.jobs.train import run_training
+from wakeline.operators import registry
 from wakeline.plans import audits, ingest, models, operations, quality, sequences, streams, traffic
-from wakeline.schema import TABLE_SCHEMAS
+from wakeline.schema import MODEL_KEYS, TABLE_SCHEMAS
 from wakeline.session import cluster_session, local_session
-from wakeline.settings import Settings, load_settings
+from wakeline.settings import load_settings
+from wakeline.sources.history_files import read_history_file, read_typed_history
 from wakeline.sources.stored import StoredTable
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -44,57 +48,91 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or (
         local_session(options.cores) if options.cores else cluster_session()
     )
-    if options.command == "run":
-        outcomes = Chain(spark, settings).run(options.stage)
-        for stage, outcome in outcomes.items():
-            reused = " (up to date)" if outcome.attempt and not outcome.ran else ""
-            print(f"{stage}: {outcome.status}, amount {outcome.amount}{reused}")
-        return int(any(outcome.status != "ok" for outcome in outcomes.values()))
-    result = _result(spark, settings, options)
+    chain = Chain(spark, settings)
+    if "job" in options:
+        return 0 if options.job(chain, options) else 1
+    table = options.table(chain, options)
     if options.output:
-        StoredTable(spark, options.output).replace(result)
+        StoredTable(spark, options.output).replace(table)
     else:
-        result.show(options.rows, truncate=100)
+        table.show(options.rows, truncate=100)
     return 0
 
 
-def _result(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
-    if options.command == "query":
-        return named_queries()[options.name](spark, options.tables)
-    if options.command == "ingest":
-        feed = spark.read.schema(TABLE_SCHEMAS["state_vectors"]).parquet(options.feed)
-        return land_area(feed, settings.raw_dir, settings.area)
-    chain = Chain(spark, settings)
-    if options.command == "predict":
-        return desk.predictions(chain, options.aircraft)
-    return {"briefing": desk.briefing, "flights": desk.flights, "gates": desk.gates}[
-        options.command
-    ](chain)
+def _run(chain: Chain, options: Namespace) -> bool:
+    outcomes = chain.run(options.stage)
+    for stage, outcome in outcomes.items():
+        amount = "" if outcome.amount is None else f", amount {outcome.amount}"
+        reused = " (up to date)" if outcome.attempt and not outcome.ran else ""
+        print(f"{stage}: {outcome.status}{amount}{reused}")
+    return all(outcome.status == "ok" for outcome in outcomes.values())
+
+
+def _validate(chain: Chain, options: Namespace) -> bool:
+    history = read_history_file(chain.spark, options.history)
+    result = check_quality(history, chain.folder.report("validation"))
+    result.findings.show(len(result.report["checks"]))
+    return result.passed
+
+
+def _train(chain: Chain, options: Namespace) -> bool:
+    history = read_typed_history(chain.spark, options.history)
+    _, (position, on_ground) = run_training(history, chain.folder, chain.settings.training)
+    print(f"mean error {position['mae_distance_m']:.0f} m, on-ground F1 {on_ground['f1']:.3f}")
+    return True
+
+
+def _ingest(chain: Chain, options: Namespace) -> DataFrame:
+    feed = chain.spark.read.schema(TABLE_SCHEMAS["state_vectors"]).parquet(options.feed)
+    return land_area(feed, chain.settings.raw_dir, chain.settings.area)
+
+
+def _query(chain: Chain, options: Namespace) -> DataFrame:
+    return named_queries()[options.name](chain.spark, options.tables)
+
+
+def _predict(chain: Chain, options: Namespace) -> DataFrame:
+    return desk.predictions(chain, options.aircraft)
+
+
+def _set_stage(chain: Chain, options: Namespace) -> DataFrame:
+    return desk.set_stage(chain, options.model, options.stage, options.note)
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    common = ArgumentParser(add_help=False)
     common.add_argument("--params", help="a TOML or JSON file of parameters")
     common.add_argument("--raw-dir", help="the landing folder")
     common.add_argument("--work-dir", help="the folder for tables, models and reports")
     common.add_argument("--cores", type=int, help="run on this machine with so many cores")
-    printing = argparse.ArgumentParser(add_help=False, parents=[common])
+    printing = ArgumentParser(add_help=False, parents=[common])
     printing.add_argument("--output", help="store the result in this folder instead of showing it")
     printing.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    parser = argparse.ArgumentParser(prog="wakeline", description="Aircraft telemetry on Spark.")
+    parser = ArgumentParser(prog="wakeline", description="Aircraft telemetry on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, parent=printing) -> argparse.ArgumentParser:
-        return commands.add_parser(name, help=purpose, parents=[parent])
+    def command(name: str, purpose: str, **action: Callable) -> ArgumentParser:
+        """Add a ``job``, which passes or fails, or a command that gives a ``table``."""
+        parent = common if "job" in action else printing
+        added = commands.add_parser(name, help=purpose, parents=[parent])
+        added.set_defaults(**action)
+        return added
 
-    command("ingest", "land a feed as raw files").add_argument("feed", help="Parquet states")
-    command("run", "run the chain or one stage", common).add_argument("--stage", choices=STAGES)
-    command("briefing", "brief on the newest processed snapshot")
-    command("flights", "list the newest processed snapshot, most urgent first")
-    command("predict", "predict for some aircraft").add_argument("aircraft", nargs="+")
-    command("gates", "show the quality gates of the work folder")
-    query = command("query", "run a named query on a folder of tables")
+    command("ingest", "land a Parquet feed as raw files", table=_ingest).add_argument("feed")
+    command("run", "run the chain or one stage", job=_run).add_argument("--stage", choices=STAGES)
+    command("validate", "check a CSV or Parquet history", job=_validate).add_argument("history")
+    command("train", "train on a CSV or Parquet history", job=_train).add_argument("history")
+    command("briefing", "brief on the newest snapshot", table=lambda chain, _: desk.briefing(chain))
+    command("flights", "list the newest snapshot", table=lambda chain, _: desk.flights(chain))
+    command("gates", "show the quality gates", table=lambda chain, _: desk.gates(chain))
+    predict = command("predict", "predict for some aircraft", table=_predict)
+    predict.add_argument("aircraft", nargs="+")
+    set_stage = command("set-stage", "move a model to a lifecycle stage", table=_set_stage)
+    set_stage.add_argument("model", choices=MODEL_KEYS)
+    set_stage.add_argument("stage", choices=registry.STAGES)
+    set_stage.add_argument("--note")
+    query = command("query", "run a named query on a folder of tables", table=_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("tables", help="the folder of input tables")
     commands.add_parser("list", help="list the named queries")

@@ -29,9 +29,9 @@ def great_circle_m(start: str, end: str) -> Column:
     ``target_latitude`` and ``target_longitude``, and ``""`` for a state's own position.
     """
     haversine = F.expr(
-        f"pow(sin(radians({end}latitude - {start}latitude) / 2), 2)"
+        f"pow(sin(radians({end}latitude - {start}latitude) * 0.5D), 2)"
         f" + cos(radians({start}latitude)) * cos(radians({end}latitude))"
-        f" * pow(sin(radians({end}longitude - {start}longitude) / 2), 2)"
+        f" * pow(sin(radians({end}longitude - {start}longitude) * 0.5D), 2)"
     )
     half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.pi() / 2)
     return half_angle * (2 * EARTH_RADIUS_M)

@@ -1,17 +1,24 @@
 """What an operator asks of one installation, answered from the work folder of its chain."""
 
+import time
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import local_table
 from wakeline.functions.text import display_name
 from wakeline.jobs.chain import Chain
+from wakeline.jobs.registry import ModelRegistry
+from wakeline.jobs.reports import OWN_SITE_ID
 from wakeline.learning.predictor import ESSENTIAL_FILES, PREDICTION_COLUMNS, Predictor
 from wakeline.learning.serving import support_decisions
 from wakeline.operators.aircraft import distinct_aircraft
 from wakeline.operators.alerts import brief_operators, describe_flights
 from wakeline.operators.history import with_state_id
 from wakeline.operators.monitoring import monitor_runs, normalize_gates, with_readiness
+from wakeline.schema import TABLE_SCHEMAS
+from wakeline.sources.files import join
 
 
 def briefing(chain: Chain) -> DataFrame:
@@ -49,6 +56,14 @@ def predictions(chain: Chain, addresses: list[str]) -> DataFrame:
     )
 
 
+def set_stage(chain: Chain, model_key: str, stage: str, note: str | None = None) -> DataFrame:
+    """Move one of the installation's models to a lifecycle stage, and return its registry."""
+    now = datetime.now(UTC)
+    change = (time.time_ns(), OWN_SITE_ID, model_key, stage, note, now.isoformat())
+    registry = ModelRegistry(chain.spark, join(chain.settings.work_dir, "registry"))
+    return registry.apply(local_table(chain.spark, [change], TABLE_SCHEMAS["stage_changes"]))
+
+
 def _newest(chain: Chain) -> DataFrame:
     """Within one snapshot, a state's place in the file identifies it."""
     return chain.processed().newest_snapshot().withColumnRenamed("pos", "state_id")

@@ -16,7 +16,7 @@ from wakeline.functions.geo import course_step, forecast_altitude
 from wakeline.learning.least_squares import solve, weighted_moments
 from wakeline.learning.network import Weights
 from wakeline.learning.scaling import Preprocessing
-from wakeline.learning.task_sums import sum_over_tasks
+from wakeline.learning.task_sums import passes_over
 from wakeline.schema import MEASURES, ON_GROUND_MODEL, TRAJECTORY_MODEL
 
 # Each pass of the position fit treats errors below this many degrees as equally small.
@@ -50,9 +50,10 @@ def fit_position_models(training_sets: Sequence[tuple[DataFrame, Preprocessing]]
     scales = np.array([[p.scales[name].scale for name in p.targets] for _, p in training_sets])
 
     coefficients = None
-    for floor in _ERROR_FLOORS:
-        one_pass = partial(weighted_moments, coefficients, scales, floor, width)
-        coefficients = solve(sum_over_tasks(examples, one_pass), width)
+    with passes_over(examples) as run_pass:
+        for floor in _ERROR_FLOORS:
+            moments = run_pass(partial(weighted_moments, coefficients, scales, floor, width))
+            coefficients = solve(moments, width)
     return [{"coefficients": fitted[: len(own)]} for fitted, own in zip(coefficients, terms)]
 
 

@@ -1,5 +1,6 @@
 """Imputation and standardisation, fitted on training sequences and applied as plain expressions."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -108,11 +109,16 @@ class Preprocessing:
         return [self._standardized(name, name) for name in self.targets]
 
     def inputs(self) -> list[str]:
-        """``scaled_features`` made safe for a model: bounded and never null."""
-        return [
-            f"greatest(-{INPUT_LIMIT}, least({INPUT_LIMIT}, coalesce({value}, 0)))"
-            for value in self.scaled_features()
-        ]
+        """``scaled_features`` made safe for a model: bounded and never null.
+
+        They are spelt without a division, whose checks would bloat the code that Spark generates.
+        """
+        inputs = []
+        for name, column in self.window_columns():
+            median, mean, scale = self.scales.get(name, Scale(0.0, 0.0, math.inf))
+            value = f"(coalesce(double({column}), {median!r}D) - {mean!r}D) * {1 / scale!r}D"
+            inputs.append(f"greatest(-{INPUT_LIMIT}, least({INPUT_LIMIT}, {value}))")
+        return inputs
 
     def position(self, outputs: Sequence[str]) -> list[str]:
         """``predicted_latitude`` and ``predicted_longitude`` from estimated ``scaled_targets``."""

@@ -1,6 +1,7 @@
-"""One step of data-parallel fitting: every task turns its rows into a vector, and these add up."""
+"""Passes of data-parallel fitting: every task turns its rows into a vector, and these add up."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -8,37 +9,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.shipping import ship_library
+from wakeline.sources.workspace import cached
 
 # No more vectors than this are collected; those of further tasks are added on the executors.
 FAN_IN = 64
 
 Contribution = Callable[[Iterator[np.ndarray]], np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 
-def sum_over_tasks(
-    examples: DataFrame, contribution: Contribution, fan_in: int = FAN_IN
-) -> np.ndarray:
-    """Add up what ``contribution`` makes of each task's rows, flattened.
+@contextmanager
+def passes_over(
+    examples: DataFrame, fan_in: int = FAN_IN
+) -> Iterator[Callable[[Contribution], np.ndarray]]:
+    """Provide a function that adds up, flattened, what a contribution makes of each task's rows.
 
-    ``examples`` has columns of one floating-point type, without nulls. A task sees its rows as a
-    series of matrices, one Arrow batch at a time, so it never holds a whole partition.
+    ``examples`` has only float or only double columns, without nulls. A task sees its rows as a
+    series of matrices, never a whole partition at once. The matrices are cached as they are, so
+    later passes convert nothing; a lost executor's share is simply computed again.
     """
     ship_library(examples.sparkSession)
-    sums = examples.mapInArrow(partial(_contribute, contribution), "sums binary")
-    if examples.rdd.getNumPartitions() > fan_in:
-        sums = sums.repartition(fan_in).mapInArrow(_add_up, "sums binary")
-    return sum(np.frombuffer(row.sums) for row in sums.collect())
+    element = {"float": np.float32, "double": np.float64}[examples.dtypes[0][1]]
+    row_type = np.dtype((element, (len(examples.columns),)))
+    with cached(examples.mapInArrow(_pack, "matrix binary")) as matrices:
+        tasks = matrices.rdd.getNumPartitions()
 
+        def run_pass(contribution: Contribution) -> np.ndarray:
+            sums = matrices.mapInArrow(partial(_contribute, contribution, row_type), "sums binary")
+            if tasks > fan_in:
+                sums = sums.repartition(fan_in).mapInArrow(_add_up, "sums binary")
+            return sum(np.frombuffer(row.sums) for row in sums.collect())
 
-def _contribute(
-    contribution: Contribution, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(contribution(batch.to_tensor().to_numpy() for batch in batches))
+        yield run_pass
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vectors = (np.frombuffer(sums) for batch in batches for sums in batch["sums"].to_pylist())
-    yield _as_batch(sum(vectors, np.zeros(1)))
+def _pack(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"matrix": [batch.to_tensor().to_numpy().tobytes()]})
+
+
+def _contribute(contribution: Contribution, row_type: np.dtype, batches: Batches) -> Batches:
+    yield _as_batch(contribution(_unpacked(batches, row_type)))
+
+
+def _add_up(batches: Batches) -> Batches:
+    yield _as_batch(sum(_unpacked(batches, np.dtype(np.float64)), np.zeros(1)))
+
+
+def _unpacked(batches: Batches, element: np.dtype) -> Iterator[np.ndarray]:
+    return (np.frombuffer(blob.as_buffer(), element) for batch in batches for blob in batch[0])
 
 
 def _as_batch(vector: np.ndarray) -> pa.RecordBatch:
