@@ -64,7 +64,7 @@ def _entailment(spark: SparkSession, model_dir: str) -> Column:
         model = _load_model(SparkFiles.get(folder_name))
         logits = []
         for start in range(0, len(narratives), _NARRATIVES_PER_RUN):
-            logits += model.judge(narratives[start : start + _NARRATIVES_PER_RUN].to_pylist())
+            logits += model.score(narratives[start : start + _NARRATIVES_PER_RUN].to_pylist())
         return pa.array(logits, pa.list_(pa.float64()))
 
     return entailment("narrative")
@@ -85,7 +85,7 @@ class _InferenceModel:
         self._tokenizer.no_truncation()
         self._tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
 
-    def judge(self, narratives: list[str]) -> list[list[float]]:
+    def score(self, narratives: list[str]) -> list[list[float]]:
         """For each narrative, the entailment logit of each label."""
         encoded = self._tokenizer.encode_batch(
             [(text, HYPOTHESIS.format(label)) for text in narratives for label in RISK_LABELS]

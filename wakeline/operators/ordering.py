@@ -154,7 +154,8 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _one_per_task(ranged: DataFrame) -> DataFrame:
     """Each range was written as a file. Hashing would give some tasks several and others none."""
-    return ranged.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+    cores = ranged.sparkSession.sparkContext.defaultParallelism
+    return ranged.repartitionById(max(len(ranged.inputFiles()), cores), "_range")
 
 
 def _other_ranges(keys: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
