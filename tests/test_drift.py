@@ -107,7 +107,9 @@ def test_snapshots_too_large_for_a_task_give_the_same_tests(spark, awkward_table
     assert_same_rows(series.compare_neighbours().select(*expected[0]), expected)
 
 
-def test_gate_judges_the_newest_snapshot(spark, tables):
+@pytest.mark.parametrize("task_rows", [10, 10_000])
+def test_gate_judges_the_newest_snapshot(spark, tables, monkeypatch, task_rows):
+    monkeypatch.setattr("wakeline.jobs.gates.TASK_ROWS", task_rows)
     by_name = brute_force.snapshots(table_rows(tables, "state_vectors"))
     *_, reference, current = by_name
     judged = brute_force.gate(by_name[reference], by_name[current])

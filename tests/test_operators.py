@@ -15,6 +15,7 @@ from wakeline.operators import balance
 from wakeline.operators.distributions import describe
 from wakeline.operators.ordering import local_running_sums, number_rows, running_sums
 from wakeline.operators.profiles import alerts_by_profile, resolve_profiles
+from wakeline.operators.profiling import screen_against_all
 from wakeline.operators.sequences import build_sequences, split_by_time, window_columns
 from wakeline.operators.traffic import estimate_by_hour
 from wakeline.plans import audits, quality, sequences, shared_sql, traffic
@@ -182,6 +183,11 @@ def test_screening_is_within_two_hundredths_of_the_exact_distance(spark, tables)
     assert_same_rows(quality.approx_snapshot_drift(spark, tables), expected, tolerance=0.02)
 
 
+def test_screening_takes_both_zeros_for_one_value(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("b", -0.0)], "key string, rate double")
+    assert [row.statistic for row in screen_against_all(rows, "key", ["rate"]).collect()] == [0, 0]
+
+
 def test_small_distinct_counts_are_exact(spark, tables):
     exact = """
         select hour_start, count(*) as row_count, count(distinct icao24) as aircraft,

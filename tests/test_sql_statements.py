@@ -20,10 +20,10 @@ def stated_queries():
 
 
 @pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_query_matches_its_statement(spark, tables, query, statement):
-    expected = run_sql(tables, statement)
+def test_query_matches_its_statement(spark, awkward_tables, query, statement):
+    expected = run_sql(awkward_tables, statement)
     assert expected
-    assert_same_rows(query(spark, tables), expected, tolerance=1e-8)
+    assert_same_rows(query(spark, awkward_tables), expected, tolerance=1e-8)
 
 
 @pytest.mark.parametrize(

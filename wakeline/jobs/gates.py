@@ -5,9 +5,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.concurrency import together
 from wakeline.functions.literals import fetch_small
 from wakeline.jobs.preprocess import Processed
+from wakeline.operators.balance import TASK_ROWS
 from wakeline.operators.drift_gate import SnapshotSeries, compare_snapshots, decide, summarize_tests
 from wakeline.operators.validation import validate_table
 from wakeline.settings import DriftSettings
@@ -73,12 +73,12 @@ def check_snapshot_drift(
     if is_first:
         stored.replace(current)
     reference = stored.read()
-    (tests, test_table), current_side, reference_side = together(
-        spark,
-        lambda: fetch_small(compare_snapshots(reference, current, settings)),
-        current.selectExpr("max(source_snapshot) as name", "count(*) as size").first,
-        reference.selectExpr("max(source_snapshot) as name", "count(*) as size").first,
+    current_side, reference_side = (
+        side.selectExpr("max(source_snapshot) as name", "count(*) as size").first()
+        for side in (current, reference)
     )
+    are_small = current_side.size + reference_side.size <= TASK_ROWS
+    tests, test_table = fetch_small(compare_snapshots(reference, current, settings, are_small))
     summary = summarize_tests(test_table, [], settings).select(
         F.lit(current_side.name).cast("string").alias("current_snapshot"),
         F.lit(reference_side.name).cast("string").alias("reference_snapshot"),

@@ -39,8 +39,8 @@ _AGGREGATES = {
     "reference_std": f"sqrt(sum({_P} * pow({_CENTRED}, 2)))",
     "chi_square": f"sum(try_divide(pow({_P} - {_Q}, 2) * r_total * c_total, r + c))",
     "jensen_shannon": (
-        f"sqrt(greatest(0, sum(coalesce({_P} * log2(try_divide(2 * {_P}, {_P} + {_Q})), 0)"
-        f" + coalesce({_Q} * log2(try_divide(2 * {_Q}, {_P} + {_Q})), 0)) / 2))"
+        f"sqrt(least(1, greatest(0, sum(coalesce({_P} * log2(try_divide(2 * {_P}, {_P} + {_Q})), 0)"
+        f" + coalesce({_Q} * log2(try_divide(2 * {_Q}, {_P} + {_Q})), 0)) / 2)))"
     ),
     "reference_hits": "sum(r) filter (where r_running + c_running = r_total + c_total)",
     "current_hits": "sum(c) filter (where r_running + c_running = r_total + c_total)",
@@ -117,7 +117,7 @@ def compare_columns(
     """Test every column within each key, choosing the test by column kind and sample size.
 
     A caller that has counted the rows of each key and found that they fit a task can say so with
-    ``small_groups``; the comparison then takes a single shuffle.
+    ``small_groups``; that spares the cutting into ranges and most of the shuffling.
     """
     ranked = _ranked(sides, keys, settings.columns, small_groups)
     summary = ranked.groupBy(*keys, "column_no").agg(*_aggregates(*_AGGREGATES))
@@ -181,7 +181,7 @@ def _value_counts(sides: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def _ranked(
     sides: DataFrame, keys: Sequence[str], columns: Sequence[str], small_groups: bool = False
 ) -> DataFrame:
-    if small_groups:
+    if small_groups and keys:
         sides = sides.select(*keys, "is_current", *columns).repartition(*keys)
     counts = _value_counts(sides, keys, columns).withColumn("mass", F.expr("r * value"))
     accumulate = local_running_sums if small_groups else running_sums

@@ -30,7 +30,10 @@ class Pair(NamedTuple):
 
 
 def compare_snapshots(
-    reference: DataFrame, current: DataFrame, settings: DriftSettings = DriftSettings()
+    reference: DataFrame,
+    current: DataFrame,
+    settings: DriftSettings = DriftSettings(),
+    small_groups: bool = False,
 ) -> DataFrame:
     """The test of each column between two tables of states. A column one lacks has no values."""
     reference_side, current_side = (
@@ -40,7 +43,7 @@ def compare_snapshots(
         )
         for side, is_current in ((reference, False), (current, True))
     )
-    return compare_columns(reference_side.unionByName(current_side), [], settings)
+    return compare_columns(reference_side.unionByName(current_side), [], settings, small_groups)
 
 
 def summarize_tests(tests: DataFrame, keys: Sequence[str], settings: DriftSettings) -> DataFrame:
@@ -156,10 +159,11 @@ class SnapshotSeries:
         )
         named = states.withColumnRenamed("source_snapshot", "snapshot")
         sides = join_lookup(named, roles, ["snapshot"])
-        tests = compare_columns(sides.where("not is_large"), _PAIR, self._settings, True)
+        small, large = sides.where("not is_large"), sides.where("is_large")
+        tests = compare_columns(small, _PAIR, self._settings, small_groups=True)
         if not self._has_large_pairs:
             return tests
-        return tests.unionByName(compare_columns(sides.where("is_large"), _PAIR, self._settings))
+        return tests.unionByName(compare_columns(large, _PAIR, self._settings))
 
 
 def _drifted_share() -> Column:

@@ -88,7 +88,8 @@ def screen_against_all(rows: DataFrame, key: str, measures: Sequence[str] = MEAS
         outputCols=bins,
         handleInvalid="keep",
     )
-    binned = bucketizer.transform(rows.select(key, *measures))
+    # Adding zero turns -0.0 into 0.0, which the search for a bin would tell apart.
+    binned = bucketizer.transform(rows.selectExpr(key, *[f"{m} + 0D as {m}" for m in measures]))
     own = (
         unpivot_numbers(binned, [key], list(zip(measures, bins)), "column_name")
         .where("value is not null")

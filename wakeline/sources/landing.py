@@ -11,6 +11,7 @@ from wakeline.functions.literals import local_table
 from wakeline.sources.files import Files
 from wakeline.sources.named_files import open_folder, write_whole_files
 from wakeline.sources.snapshots import is_snapshot_name, snapshot_file_name
+from wakeline.sources.tables import FILES_PER_BATCH, file_stream
 
 _FILE_SCHEMA = "value string"
 _SNAPSHOT_FILES = {"wholetext": True, "pathGlobFilter": snapshot_file_name("?*")}
@@ -35,12 +36,10 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``read_landing`` as a stream. A file is picked up however old its timestamp is."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """``read_landing`` as a stream."""
+    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
     return _described(reader.text(folder, **_SNAPSHOT_FILES))
 
 

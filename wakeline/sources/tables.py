@@ -1,10 +1,14 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.schema import TABLE_SCHEMAS
 from wakeline.sources.files import join
 
+# A backlog is worked off in micro-batches of this many files, so a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -17,11 +21,15 @@ def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a table as a stream of its files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, TABLE_SCHEMAS[name], files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(join(tables_dir, f"{{{name}}}.parquet"))
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that picks up a file however old its timestamp is."""
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options)

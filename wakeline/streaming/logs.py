@@ -19,10 +19,10 @@ def log_landed_states(
     """Flatten files as they land into the table ``states``; unusable ones go to ``rejected``."""
     states_dir, rejected_dir = join(folder, "states"), join(folder, "rejected")
 
-    def apply_batch(files: DataFrame, batch_id: int) -> None:
-        session = files.sparkSession
+    def apply_batch(parsed: DataFrame, batch_id: int) -> None:
+        session = parsed.sparkSession
         states, rejected = (StoredTable(session, path) for path in (states_dir, rejected_dir))
-        with cached(parse_files(files)) as parsed:
+        with cached(parsed):
             if not states.has_batch(batch_id):
                 states.append(states_in(parsed).hint("rebalance"), batch_id=batch_id)
             unread = unread_files(session, list_landing(session, raw_dir))
@@ -33,7 +33,7 @@ def log_landed_states(
                 rejected.append(unusable.hint("rebalance"))
 
     landed = stream_landing(spark, raw_dir, files_per_batch)
-    return maintaining(landed, folder, states_dir, apply_batch)
+    return maintaining(parse_files(landed), folder, states_dir, apply_batch)
 
 
 def log_alerts(
