@@ -9,12 +9,13 @@ from wakeline.sources.files import join
 from wakeline.sources.landing import list_landing, stream_landing, unread_files
 from wakeline.sources.snapshots import parse_files, states_in, unreadable_in
 from wakeline.sources.stored import StoredTable
+from wakeline.sources.tables import FILES_PER_BATCH
 from wakeline.sources.workspace import cached
 from wakeline.streaming.job import StreamJob, appending, maintaining
 
 
 def log_landed_states(
-    spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamJob:
     """Flatten files as they land into the table ``states``; unusable ones go to ``rejected``."""
     states_dir, rejected_dir = join(folder, "states"), join(folder, "rejected")
