@@ -72,12 +72,13 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that splits each frequent key of the facts, null included, over many tasks.
 
-    Only the lookup rows of those keys are copied. There are at most ``1 / _HOT_KEY_SHARE`` of them,
-    and a row's salt is a hash of its content, so a retried task deals out the same rows.
+    Only the lookup rows of those keys are copied. There are at most ``1 / _HOT_KEY_SHARE`` of them.
+    A row's salt is the number of the task that reads it, so no column is needed for it, equal rows
+    are spread as well, and a retried task deals out the same rows.
     """
     key = F.xxhash64(*on)
     frequent = facts.select(key.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

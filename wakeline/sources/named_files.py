@@ -16,12 +16,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.shipping import ship_library
 from wakeline.sources.files import Files, join
-from wakeline.sources.workspace import materialize, scratch_folder
+from wakeline.sources.workspace import materialize, runs_locally, scratch_folder
 
 _BLOCK_BYTES = 8 << 20
 
@@ -51,6 +51,19 @@ def write_pieced_files(pieces: DataFrame, folder: str) -> int:
     return _run_writer(in_order, partial(_join_stretches, scratch), folder)
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for executors to write to, and return its qualified path.
+
+    On a cluster a plain path that resolves to the local disk is refused, since every executor would
+    write to its own. A mount that they all share can be named as ``file:///...``.
+    """
+    files = Files(spark)
+    local_by_default = files.qualified(folder).startswith("file:") and not folder.startswith("file:")
+    if local_by_default and not runs_locally(spark):
+        raise ValueError(f"{folder} is a local folder; name one that all executors share")
+    return files.make_folder(folder)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop spells it."""
     if uri.startswith("file:"):
@@ -60,7 +73,7 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _run_writer(rows: DataFrame, writer, folder: str) -> int:
     ship_library(rows.sparkSession)
-    target = Files(rows.sparkSession).make_folder(folder)
+    target = shared_folder(rows.sparkSession, folder)
     return sum(task.new for task in rows.mapInArrow(partial(writer, target), "new long").collect())
 
 

@@ -26,6 +26,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join(_application_folders[application], f"{label}-{uuid.uuid4().hex}")
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process that holds the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them with their lineage cut."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
@@ -57,8 +62,7 @@ def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured
-    if context.master.partition("[")[0] != "local":
+        return Files(spark).qualified(configured)
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
