@@ -71,7 +71,7 @@ def drop_near_duplicates(
     unique = join_lookup(docs, verdicts.select("doc_id"), ["doc_id"], "left_anti")
     repeated = join_lookup(docs, verdicts.where("kept").select("doc_id"), ["doc_id"], "left_semi")
     first = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), text_bytes()).alias("row"))
-    return unique.unionByName(first.select("row.*")).to(docs.schema)
+    return first.select("row.*").unionByName(unique)
 
 
 def _sketch(texts: pa.Array, settings: MinHashSettings) -> pa.Array:

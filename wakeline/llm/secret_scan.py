@@ -40,7 +40,7 @@ def secret_spans(text: Column | str = "text", allowance: int = 32 << 20) -> Colu
     """
 
     def scan(content: bytes) -> list[tuple[str, int, int, int]]:
-        return _scan(content.decode(errors="replace"), allowance)
+        return scan_text(content.decode(errors="replace"), allowance)
 
     return per_document(scan, text_bytes(text), result=_SPANS)
 
@@ -74,7 +74,7 @@ class _Origin(NamedTuple):
     outer: "_Origin | None"
 
 
-def _scan(document: str, allowance: int) -> list[tuple[str, int, int, int]]:
+def scan_text(document: str, allowance: int) -> list[tuple[str, int, int, int]]:
     """Work off layers, the shallowest first, until decoding makes nothing new."""
     allowance += 64 * len(document)
     worklist, depths = deque([(document, None, 0)]), {}
