@@ -58,11 +58,15 @@ def _from_epoch(seconds):
     return None if seconds is None or seconds > 2e11 else datetime.fromtimestamp(seconds, UTC)
 
 
+def is_snapshot_name(name):
+    return re.fullmatch(r"states_.+\.json", name) is not None
+
+
 def snapshot_document(file):
     """The parsed document of a well-named, readable file."""
     document = parse_json(file["payload"])
     readable = isinstance(document, dict) and isinstance(document.get("states"), list | None)
-    return document if readable and re.fullmatch(r"states_.+\.json", file["file_name"]) else None
+    return document if readable and is_snapshot_name(file["file_name"]) else None
 
 
 def flatten(files):
@@ -174,12 +178,12 @@ def snapshots(states):
     return dict(sorted(grouped.items()))
 
 
-def compare_column(reference_rows, current_rows, column):
+def compare_column(reference_rows, current_rows, column, is_measure=False):
     reference, current = values(reference_rows, column), values(current_rows, column)
     if not reference or not current:
         return {"test_name": "removed", "statistic": None, "p_value": None, "drifted": None}
     distinct = len({*reference, *current})
-    continuous = column in MEASURES and distinct > 5
+    continuous = (is_measure or column in MEASURES) and distinct > 5
     if len(reference) > 1000:
         test = wasserstein if continuous else jensen_shannon
     else:
@@ -192,10 +196,14 @@ def compare_column(reference_rows, current_rows, column):
 def gate(reference, current):
     columns = sorted(MEASURES + CATEGORIES)
     verdicts = {name: compare_column(reference, current, name)["drifted"] for name in columns}
-    removed = [name for name in columns if verdicts[name] is None]
-    drifted = [name for name in columns if verdicts[name]]
-    tested = len(columns) - len(removed)
-    fewer, more = sorted([len(reference), len(current)])
+    return decide(verdicts, len(reference), len(current))
+
+
+def decide(verdicts, reference_rows, current_rows):
+    removed = [name for name in verdicts if verdicts[name] is None]
+    drifted = [name for name in verdicts if verdicts[name]]
+    tested = len(verdicts) - len(removed)
+    fewer, more = sorted([reference_rows, current_rows])
     decisions = {
         "no_columns": tested == 0,
         "insufficient_rows": fewer < 30,

@@ -8,7 +8,7 @@ from wakeline.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session that keeps small shuffles in several partitions, in a zone far from UTC.
 
     That way a few rows already cross range boundaries, and reliance on the session's zone shows.
@@ -17,6 +17,7 @@ def spark():
         cores=4,
         memory="6g",
         options={
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -65,6 +65,11 @@ def table_rows(tables_dir, name):
     return pq.read_table(Path(tables_dir, f"{name}.parquet")).to_pylist()
 
 
+def rows_on_disk(folder):
+    """All rows in the Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(tables_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")

@@ -1,20 +1,25 @@
 """The chain from landed files to monitoring, its restarts, its parameters and its command line."""
 
 import json
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from tests import brute_force
 from tests.flights import fleet_states
-from tests.support import by_key, frame, records, state, write_table
+from tests.support import by_key, frame, records, state, table_rows, write_table
 from wakeline.cli import main
 from wakeline.jobs import desk
 from wakeline.jobs.chain import Chain, run_chain
 from wakeline.jobs.ingest import land_area
 from wakeline.jobs.predict import PredictionBatch
-from wakeline.settings import MonitorSettings, Settings, load_settings
+from wakeline.learning.predictor import Predictor
+from wakeline.plans import ingest
+from wakeline.settings import ExplainSettings, MonitorSettings, Settings, load_settings
 from wakeline.sources.stored import StoredTable
 
 
@@ -59,14 +64,34 @@ def test_the_desk_answers_from_the_work_folder(spark, finished):
 
 def test_only_stages_with_changed_parameters_or_unfinished_ones_rerun(spark, finished, monkeypatch):
     assert stages_run(spark, finished) == []
-    limited = replace(finished, max_aircraft=7)
-    assert stages_run(spark, limited) == ["batch_predict", "monitor"]
-    assert PredictionBatch(spark, Chain(spark, limited).predictions_dir).header["count"] == 7
+    quicker = replace(finished, explain=ExplainSettings(enabled=False))
+    assert stages_run(spark, quicker) == ["train", "batch_predict", "monitor"]
+    chain = Chain(spark, quicker)
+    header = PredictionBatch(spark, chain.predictions_dir).header
+    assert header["model_generation"] == Predictor.load(spark, chain.folder.models).generation
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Chain, "monitor", lambda self: 1 / 0)
-        stages_run(spark, replace(limited, monitor=MonitorSettings(min_f1=0.2)))
-    assert stages_run(spark, limited) == ["monitor"]
+        stages_run(spark, replace(quicker, monitor=MonitorSettings(min_f1=0.2)))
+    assert stages_run(spark, quicker) == ["monitor"]
+
+
+def test_stale_raw_files_stop_the_chain(spark, tmp_path):
+    settings = landed(spark, tmp_path, [state(1)])
+    [file] = Path(settings.raw_dir).iterdir()
+    os.utime(file, (0, time.time() - 13 * 3600))
+    assert outcomes(spark, settings) == [("failed", 0)] + 5 * [("skipped", None)]
+    assert not Chain(spark, settings).processed().history.exists
+
+
+def test_a_first_run_handles_all_landed_states(spark, larger_tables):
+    states = brute_force.flatten(table_rows(larger_tables, "raw_snapshots"))
+    stages = by_key(ingest.end_to_end_run(spark, larger_tables), "stage")
+    assert stages["preprocess"]["amount"] == len(brute_force.last_by_key(states))
+    assert stages["drift"]["amount"] == len(brute_force.snapshots(states).popitem()[1])
+    passed = stages["validate"]["amount"] == 17
+    later = {stages[name]["status"] for name in ("train", "batch_predict", "monitor")}
+    assert later == {"ok" if passed else "skipped"}
 
 
 def test_a_failed_check_stops_training_and_a_new_file_reopens_the_chain(spark, tmp_path):

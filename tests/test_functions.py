@@ -45,6 +45,8 @@ def test_only_finite_decimal_text_is_a_number(spark):
 def test_whole_numbers_are_exact_up_to_the_ends_of_the_range(spark):
     cases = {"2.0": 2, "1.7e9": 1_700_000_000, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
     cases |= dict.fromkeys(["2.5", str(2**63), "1e9999", "1e-99999999", "two"])
+    cases |= {"1200e-2": 12, "0.0e-7": 0, " +.5e1 ": 5, "-30.": -30}
+    cases |= dict.fromkeys(["1739077707.00000001", f"1.{'0' * 50}1", "1250e-2", "1e-400"])
     assert evaluate(spark, whole_number, cases) == list(cases.values())
 
 

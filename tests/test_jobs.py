@@ -6,7 +6,17 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, records, run_sql, state, table_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    records,
+    rows_on_disk,
+    run_sql,
+    snapshot_name,
+    state,
+    table_rows,
+)
 from wakeline.jobs.gates import check_quality
 from wakeline.jobs.ingest import land_area
 from wakeline.jobs.monitor import write_monitor_report
@@ -46,6 +56,17 @@ def test_landing_again_keeps_earlier_files_and_adds_no_copy(spark, tmp_path):
     assert first.read_text() == landed
 
 
+def test_a_kept_file_is_described_from_its_content(spark, tmp_path):
+    whole = [state(no, icao24=f"a{no}", source_snapshot=snapshot_name(no // 3)) for no in range(9)]
+    land_area(frame(spark, whole[:5]), str(tmp_path))
+    described = land_area(frame(spark, whole), str(tmp_path)).orderBy("file_name")
+    assert described.drop("file_name", "snapshot_time").collect() == [
+        (3, "a0", "a2", False),
+        (2, "a3", "a4", True),
+        (3, "a6", "a8", False),
+    ]
+
+
 def test_a_box_that_lacks_bounds_is_refused_by_name():
     with pytest.raises(ValueError, match="lacks lomin, lomax"):
         BoundingBox(lamin=1, lamax=2)
@@ -64,7 +85,7 @@ def test_preprocessing_replaces_snapshots_and_history(spark, awkward_tables, tmp
     assert_same_rows(processed.snapshots.read(), states)
     assert len(processed.snapshots.parts) == len(brute_force.snapshots(states))
     assert_same_rows(processed.newest_snapshot(), brute_force.snapshots(states).popitem()[1])
-    assert_same_rows(processed.history.read(), brute_force.last_by_key(states).values())
+    assert_same_rows(processed.history.states(), brute_force.last_by_key(states).values())
     unusable = {file["file_name"] for file in files if brute_force.snapshot_document(file) is None}
     assert by_key(processed.rejected.read().dropna(), "file_name").keys() == unusable
 
@@ -130,6 +151,14 @@ def test_the_registry_ignores_the_order_and_repetition_of_changes(spark, awkward
     assert rejected.keys() == {row["change_id"] for row in changes if row["stage"] not in STAGES}
 
 
+def test_one_change_writes_one_row_to_each_registry_table(spark, awkward_tables, tmp_path):
+    changes = table_rows(awkward_tables, "stage_changes")
+    ModelRegistry(spark, str(tmp_path)).apply(frame(spark, changes, "stage_changes"))
+    before, change = rows_on_disk(tmp_path), changes[0] | {"change_id": -1, "stage": STAGES[0]}
+    ModelRegistry(spark, str(tmp_path)).apply(frame(spark, [change], "stage_changes"))
+    assert rows_on_disk(tmp_path) - before == 2
+
+
 def test_the_monitor_report_explains_each_check_under_own_limits(spark, awkward_tables, tmp_path):
     impatient = MonitorSettings(max_age_hours=0.5)
     write_monitor_report(read_run_records(spark, awkward_tables), str(tmp_path), impatient)

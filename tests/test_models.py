@@ -21,6 +21,7 @@ from wakeline.jobs.train import (
 )
 from wakeline.learning.importance import draw_sample, measure_importance, shuffled_values
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
+from wakeline.learning.serving import LOCAL_PATTERN
 from wakeline.learning.training import TooFewSequences, train
 from wakeline.plans import models, sequences, sequences_sql, streams, traffic_sql
 from wakeline.schema import FEATURES, MODEL_KEYS
@@ -87,9 +88,9 @@ def test_test_sequences_have_no_influence(spark, trained):
 def test_corrupt_positions_an_empty_feature_and_one_class_do_no_harm(spark):
     rows = [row | {"on_ground": False, "spi": None} for row in fleet_states()]
     rows[3] |= {"latitude": 98.0, "longitude": -170.0}
-    settings = TrainingSettings(window_size=2, target_mode="absolute", max_sequences=390)
+    settings = TrainingSettings(window_size=2, target_mode="absolute")
     outcome = train(frame(spark, rows).drop("geo_altitude"), settings)
-    assert outcome.split.total == 390
+    assert outcome.split.total == 400
     assert "geo_altitude" not in outcome.settings.features
     assert outcome.predictor.threshold == 0.5
     position, on_ground = outcome.evaluate()
@@ -163,13 +164,12 @@ def test_importance_equals_shuffling_one_column_at_a_time(spark, trained):
 
 
 def test_the_importance_report_ranks_and_warns(trained, folder):
-    sampled = ExplainSettings(sample_size=50)
-    importance = by_key(report_importance(trained, folder, sampled), "feature")
+    importance = by_key(report_importance(trained, folder), "feature")
     assert importance["latitude"]["distance_increase_m"] > 0
     assert (importance["spi"]["distance_increase_m"], importance["spi"]["f1_drop"]) == (0, 0)
     report = json.loads(Path(folder.report("explainability")).read_text())
     assert set(report["rankings"]["trajectory"][:2]) == {"latitude", "longitude"}
-    assert report["sample_size"] == 50
+    assert report["sample_size"] == 88
     assert report["warnings"] == ["coordinate_reliance", "small_sample"]
 
 
@@ -196,6 +196,13 @@ def test_the_models_meet_the_production_limits(spark, sample_tables):
     classes = records(models.train_on_ground(spark, sample_tables))
     assert f1_at(classes[0]["threshold"], classes) == pytest.approx(metrics["f1"])
 
+    importance = by_key(models.permutation_importance(spark, sample_tables), "feature")
+    assert importance.keys() == set(FEATURES)
+    latitude = importance["latitude"]
+    assert latitude["sequences"] == metrics["test_sequences"]
+    assert latitude["base_distance_m"] == pytest.approx(metrics["mae_distance_m"])
+    assert latitude["distance_increase_m"] > 10 * abs(importance["spi"]["distance_increase_m"])
+
 
 def test_streamed_batch_and_requested_predictions_agree(spark, sample_tables):
     streamed = by_key(streams.stream_model_scoring(spark, sample_tables), "state_id")
@@ -203,8 +210,10 @@ def test_streamed_batch_and_requested_predictions_agree(spark, sample_tables):
     assert len(streamed) == located.count()
     batch = records(models.batch_predict(spark, sample_tables).where("status = 'predicted'"))
     answers = records(models.aircraft_decision_support(spark, sample_tables))
-    assert batch and answers
-    for row in batch + [row for row in answers if row["outcome"] == "predicted"]:
+    served = records(models.serve_with_local_model(spark, sample_tables))
+    served = [row for row in served if row["pattern"] == LOCAL_PATTERN]
+    assert batch and answers and served
+    for row in batch + served + [row for row in answers if row["outcome"] == "predicted"]:
         for name in PREDICTION_COLUMNS[:3]:
             assert row[name] == pytest.approx(streamed[row["state_id"]][name], abs=1e-6)
 
@@ -255,6 +264,20 @@ def test_settings_are_compared_and_recorded(spark, tmp_path):
         run_setting_comparison(history, folder, target_modes=["polar"])
 
 
+def test_the_target_mode_makes_a_real_difference(spark, sample_tables):
+    trials = models.model_setting_comparison(spark, sample_tables)
+    skill = {(row.window_size, row.target_mode): row.skill_score for row in trials.collect()}
+    assert len(skill) == 4 and min(skill.values()) > 0
+    assert all(abs(skill[size, "delta"] - skill[size, "absolute"]) > 1e-3 for size in (1, 2))
+
+
+def test_inputs_far_outside_the_training_range_are_not_clipped(spark, trained):
+    states = frame(spark, [state(speed, velocity=float(speed)) for speed in (500, 5000, 9500)])
+    slow, fast, fastest = trained.predictor.predict(states).orderBy("velocity").collect()
+    steps = [b.predicted_longitude - a.predicted_longitude for a, b in ((slow, fast), (fast, fastest))]
+    assert steps[0] > 1 and steps[1] == pytest.approx(steps[0])
+
+
 def test_the_threshold_can_be_chosen_without_the_test_sequences(spark, trained):
     settings = replace(trained.settings, threshold_subset="validation")
     outcome = train(frame(spark, fleet_states()), settings)

@@ -1,5 +1,6 @@
 """The recurrent networks, their exported forms, and the use of a pretrained language model."""
 
+import base64
 import gzip
 import json
 
@@ -9,14 +10,15 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.flights import fleet_states
-from tests.support import by_key, frame, records, run_sql
+from tests.support import frame, records, run_sql, table_rows
 from wakeline.jobs.train import TrainingFolder, assess_exports, train_and_save
 from wakeline.learning import onnx_export
 from wakeline.learning.network import forward, gradients, initial_weights
 from wakeline.learning.predictor import Predictor
 from wakeline.learning.recurrent import Epoch, Progress
 from wakeline.learning.task_sums import passes_over
-from wakeline.learning.zero_shot import RISK_LABELS, classify_narratives
+from wakeline.learning.training import train
+from wakeline.learning.zero_shot import HYPOTHESIS, RISK_LABELS, classify_narratives
 from wakeline.plans import traffic, traffic_sql
 from wakeline.plans.models import early_stopping_curve
 from wakeline.schema import ON_GROUND_MODEL, TRAJECTORY_MODEL
@@ -119,31 +121,53 @@ def test_the_curve_follows_the_stopping_rule(spark, sample_tables):
         assert 0 <= curve[-1]["fit_loss"] <= curve[0]["fit_loss"]
 
 
-def write_counting_model(folder, word):
+def test_the_cluster_has_no_bearing_on_the_curve(spark, trained):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 7)
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    again = train(frame(other, fleet_states(aircraft=80)).coalesce(1), SMALL)
+    for key, progress in trained.progress.items():
+        assert np.array(again.progress[key].curve) == pytest.approx(np.array(progress.curve), 1e-4)
+        assert again.progress[key].kept_epoch == progress.kept_epoch
+
+
+def counting_model(word):
     """A made-up stand-in for a language model: its entailment logit counts one word."""
     tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, word: 1}, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.save(str(folder / "tokenizer.json"))
-    (folder / "config.json").write_text(json.dumps({"label2id": {"OTHER": 0, "ENTAILMENT": 1}}))
     graph = onnx_export.Graph()
     embedded = graph.node("Gather", np.float32([[0, 0], [0, 1]]), "input_ids")
     graph.node("ReduceSum", embedded, np.array([1]), output="logits", keepdims=0)
-    model = graph.model(("input_ids", "int64", ["tokens"]), ("logits", "float32", [2]))
-    (folder / "model.onnx").write_bytes(model)
+    return [
+        ("model.onnx", graph.model(("input_ids", "int64", ["tokens"]), ("logits", "float32", [2]))),
+        ("tokenizer.json", tokenizer.to_str().encode()),
+        ("config.json", json.dumps({"label2id": {"OTHER": 0, "ENTAILMENT": 1}}).encode()),
+    ]
 
 
-def test_a_language_model_judges_each_label_against_the_whole_narrative(spark, tmp_path):
-    write_counting_model(tmp_path, "ground")
+def test_a_language_model_judges_each_label_against_the_whole_narrative(spark):
+    model = spark.createDataFrame(counting_model("ground"), "file_name string, content binary")
     narratives = spark.createDataFrame(zip(["short", "long " * 5000] * 20), "narrative string")
-    for row in records(classify_narratives(narratives.coalesce(1), str(tmp_path))):
-        assert (row["method"], row["top_label"]) == ("language_model", "ground operation")
+    for row in records(classify_narratives(narratives.coalesce(1), model)):
+        assert row["top_label"] == "ground operation"
         assert row["scores"] == pytest.approx(np.array([np.e, 1, 1, 1]) / (np.e + 3))
-
-
-def test_without_a_model_the_labels_follow_the_cue_phrases(spark, sample_tables):
-    verdicts = by_key(run_sql(sample_tables, traffic_sql.ATTENTION_SCORES), "state_id")
-    label_of = dict(zip(["normal", "watch", "critical", "ground"], RISK_LABELS))
-    for row in records(traffic.zero_shot_risk_labels(spark, sample_tables)):
-        assert row["method"] == "cue_phrases"
-        assert row["top_label"] == label_of[verdicts[row["state_id"]]["status"]]
-        assert sum(row["scores"]) == pytest.approx(1)
+    with pytest.raises(FileNotFoundError, match="model.onnx"):
+        classify_narratives(narratives, model.where("file_name != 'model.onnx'"))
+
+
+def test_the_stored_model_gives_the_scores_of_running_it_pair_by_pair(spark, sample_tables):
+    stored = table_rows(sample_tables, "risk_model_files")
+    files = {row["file_name"]: base64.b64decode(row["content_base64"]) for row in stored}
+    session = onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    entails = json.loads(files["config.json"])["label2id"]["entailment"]
+    rows = records(traffic.zero_shot_risk_labels(spark, sample_tables))
+    assert len(rows) == len(run_sql(sample_tables, traffic_sql.RISK_NARRATIVES))
+    for row in rows:
+        odds = []
+        for label in row["labels"]:
+            ids = np.int64([tokenizer.encode(row["narrative"], HYPOTHESIS.format(label)).ids])
+            [logits] = session.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})
+            odds.append(np.exp(logits[0, entails]))
+        assert sorted(row["labels"]) == sorted(RISK_LABELS)
+        assert row["scores"] == pytest.approx(odds / np.sum(odds), abs=1e-4)

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, records, run_sql, table_rows
+from tests.flights import fleet_states
+from tests.support import START, assert_same_rows, by_key, frame, records, run_sql, state, table_rows
 from wakeline.operators import balance
 from wakeline.operators.distributions import describe
 from wakeline.operators.ordering import local_running_sums, number_rows, running_sums
 from wakeline.operators.profiles import alerts_by_profile, resolve_profiles
 from wakeline.operators.profiling import screen_against_all
-from wakeline.operators.sequences import build_sequences, split_by_time, window_columns
+from wakeline.operators.sequences import build_sequences, slice_tracks, split_by_time, window_columns
 from wakeline.operators.traffic import estimate_by_hour
 from wakeline.plans import audits, quality, sequences, shared_sql, traffic
 from wakeline.plans.ingest import read_history
@@ -59,10 +60,11 @@ def test_a_hot_key_is_spread_over_tasks(skewed):
     assert len({row.task for row in rows if row.key == "hot"}) > 1
 
 
+@pytest.mark.parametrize("few_keys", [False, True])
 @pytest.mark.parametrize("task_rows", [10, 10_000])
-def test_quantiles_and_moments_are_exact(skewed, task_rows):
+def test_quantiles_and_moments_are_exact(skewed, task_rows, few_keys):
     shares = {"least": 0.0, "median": 0.5, "p95": 0.95, "greatest": 1.0}
-    described = by_key(describe(skewed, ["key"], shares, task_rows=task_rows), "key")
+    described = by_key(describe(skewed, ["key"], shares, None, task_rows, few_keys), "key")
     groups = defaultdict(list)
     for row in skewed.collect():
         groups[row.key].append(row.value)
@@ -207,3 +209,14 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
     )
     assert once == repeated
     assert once[None]["aircraft"] == pytest.approx(150_000, rel=0.05)
+
+
+@pytest.mark.parametrize("window_size", [1, 3])
+def test_a_burst_of_one_aircraft_is_sliced_by_rows(spark, window_size):
+    burst = [state(20_000 + no, last_contact=START + no // 7, time_position=no) for no in range(240)]
+    after_a_gap = [state(30_000 + no, last_contact=START + 5000 + no) for no in range(5)]
+    history = frame(spark, fleet_states() + burst + after_a_gap)
+    sizes = slice_tracks(history, window_size, 1800, 25).groupBy("icao24", "_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] == 25
+    sliced = build_sequences(history, window_size, slice_rows=25)
+    assert_same_rows(sliced, build_sequences(history, window_size))

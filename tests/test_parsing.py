@@ -14,6 +14,8 @@ from wakeline.plans import ingest, quality, traffic
 from wakeline.schema import FEATURES, HISTORY_COLUMNS, HISTORY_TYPES, INSTANT_COLUMNS, TRACK_COLUMNS
 from wakeline.sources.csv_archive import NORMALIZED_COLUMNS
 from wakeline.sources.history_files import read_typed_history
+from wakeline.sources.snapshots import audit_files, flatten_files
+from wakeline.sources.tables import read_table
 
 
 def exports(tables):
@@ -27,11 +29,10 @@ def test_snapshots_are_flattened_and_typed(spark, tables):
 
 
 def test_large_files_are_dealt_out_without_changing_the_result(spark, awkward_tables, monkeypatch):
-    queries = (ingest.flatten_snapshots, ingest.normalize_exports)
-    unsplit = [query(spark, awkward_tables) for query in queries]
+    files = read_table(spark, awkward_tables, "raw_snapshots")
     monkeypatch.setattr(balance, "LARGE_FILE_BYTES", 2000)
-    for query, expected in zip(queries, unsplit):
-        assert_same_rows(query(spark, awkward_tables), expected)
+    listed = files.selectExpr("*", "octet_length(payload) as size_bytes")
+    assert_same_rows(flatten_files(listed), flatten_files(files))
 
 
 def test_every_file_is_audited(spark, tables):
@@ -149,3 +150,17 @@ def test_classifier_replies_are_ranked(spark, tables):
             "top_score": ranked[0][1] if ranked else None,
         }
     assert_same_rows(traffic.risk_label_ranking(spark, tables), expected.values())
+
+
+def test_json_is_read_strictly_but_with_repeated_keys_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    whole = '{"time":1,"states":[["abc123"]]}'
+    # Made up for the test: documents with something behind them, and one with a junk entry.
+    trailing = [',"x":1', ",{}", '],"x":[1', ',{"_end":""}]}', "}", "]", " x"]
+    payloads = [whole + tail for tail in trailing] + ['{"states":[{"a":1,"a":2},["abc123"]]}']
+    rows = [(f"states_{no}.json", payload) for no, payload in enumerate(payloads)]
+    files = plain.createDataFrame(rows, "file_name string, payload string")
+    statuses = [row.status for row in audit_files(files).orderBy("file_name").collect()]
+    assert statuses == ["unreadable"] * len(trailing) + ["ok"]
+    assert flatten_files(files).select("icao24", "pos").collect() == [("abc123", 1)]

@@ -4,15 +4,28 @@ import re
 
 import pytest
 
-from wakeline.plans import audits, ingest, quality, sequences, traffic
+from wakeline.learning.predictor import Predictor
+from wakeline.learning.serving import predict_aircraft
+from wakeline.operators.aircraft import distinct_aircraft
+from wakeline.plans import audits, ingest, models, quality, sequences, traffic
+from wakeline.sources import workspace
+from wakeline.sources.tables import read_states, read_table
 
 
 @pytest.fixture
-def plan_of(spark, sample_tables, capsys):
+def plan_of(spark, sample_tables, capsys, monkeypatch):
+    """The plan of a query, behind those of all intermediate results that it writes."""
+    write_and_read = workspace._write_and_read
+
+    def explain_and_write(rows, *arguments, **options):
+        rows.explain("formatted")
+        return write_and_read(rows, *arguments, **options)
+
     def explain(query):
         query(spark, sample_tables).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(workspace, "_write_and_read", explain_and_write)
     return explain
 
 
@@ -51,6 +64,21 @@ def test_sequences_read_few_columns_and_fold_repeats_before_the_shuffle(plan_of)
 
 def test_a_snapshot_is_parsed_once_and_without_python(plan_of):
     plan = plan_of(ingest.flatten_snapshots)
-    ordinary_and_large_files = 2
-    assert plan.count("from_json(StructField(_value") == ordinary_and_large_files
+    assert plan.count("from_json(StructField(_values") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [ingest.flatten_snapshots, ingest.normalize_exports, quality.validate_exports]
+)
+def test_the_text_of_files_is_scanned_once(plan_of, query):
+    assert len(re.findall("ReadSchema: .*(payload|content)", plan_of(query))) == 1
+
+
+def test_states_are_cut_to_the_latest_before_they_are_shuffled_or_joined(spark, sample_tables, capsys):
+    predictor = Predictor.load(spark, models.saved_models(spark, sample_tables))
+    aircraft = distinct_aircraft(read_table(spark, sample_tables, "prediction_requests"))
+    predicted = predict_aircraft(aircraft, read_states(spark, sample_tables), predictor)
+    predicted.select("icao24", "next_latitude").explain()
+    below_the_cut = capsys.readouterr().out.split("row_number(), 1, Partial")[1]
+    assert not re.search("Exchange|Join|squawk", below_the_cut)

@@ -6,7 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.sources.stored import StoredTable
+from wakeline.jobs.maintenance import maintain_tables
+from wakeline.sources import keyed, named_files
+from wakeline.sources.files import Files
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.stored import StoredTable, VersionedFolder
 from wakeline.sources.workspace import materialize, scratch_folder
 
 
@@ -22,22 +26,49 @@ def content(spark, folder, partitions=None):
     return sorted(map(tuple, table_at(spark, folder).read(partitions).collect()))
 
 
-def add_up(found):
-    return found.groupBy("key").agg(F.sum("amount").cast("int").alias("amount"))
+def keyed_at(spark, folder, file_format=None):
+    return KeyedTable(spark, str(folder), ["key"], F.substring("key", 1, 12), file_format)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, file_format):
+def test_an_upsert_writes_only_its_rows_and_the_last_one_counts(spark, tmp_path, file_format):
     odd_key = "b,c/[d]=%41*"
-    table = table_at(spark, tmp_path, file_format)
-    table.replace(rows(spark, ("a", 1), (odd_key, 2)))
-    untouched = table.folders(["a"])
-    assert sorted(table.merge(rows(spark, (odd_key, 3), ("e", 4)), add_up)) == [odd_key, "e"]
-    assert table.folders(["a"]) == untouched
-    assert content(spark, tmp_path) == [("a", 1), (odd_key, 5), ("e", 4)]
+    table = keyed_at(spark, tmp_path, file_format)
+    table.upsert(rows(spark, ("a", 1), (odd_key, 2), (f"{odd_key}2", 7)))
+    untouched, earlier = table.folders(["a"]), table.folders()
+    table.upsert(rows(spark, (odd_key, 5), ("e", 4)))
+    assert table.folders(["a"]) == untouched and set(earlier) < set(table.folders())
+    assert content(spark, tmp_path) == [("a", 1), (odd_key, 5), (f"{odd_key}2", 7), ("e", 4)]
     assert content(spark, tmp_path, ["absent"]) == []
 
 
+def test_small_deltas_are_folded_without_reviving_removed_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 4)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.reconcile(None, spark.range(5000).selectExpr("string(id) as key", "int(id) as amount"))
+    [base] = table.folders()
+    for step in range(6):
+        stored = table.read().where(f"key = '{step}' or key is null")
+        table.reconcile(stored, rows(spark, (None, -step)))
+    assert table.folders()[0] == base and len(table.folders()) <= 4
+    expected = [(None, -5), *[(str(amount), amount) for amount in range(6, 5000)]]
+    assert table.read().orderBy("amount").collect() == expected
+
+    superseded = {row.superseded for row in maintain_tables(spark, [str(tmp_path)]).collect()}
+    compacted = StoredTable(spark, str(tmp_path))
+    [folder] = compacted.folders()
+    assert compacted.read().orderBy("amount").collect() == expected
+    assert base in superseded and folder not in superseded and Path(base).exists()
+
+
+def test_opening_does_not_list_the_manifests_of_a_long_history(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(35):
+        folder.replace_files({}, number=number)
+    monkeypatch.delattr(Files, "names")
+    assert VersionedFolder(spark, str(tmp_path)).notes == {"number": 34}
+
+
 def test_a_failed_write_leaves_the_earlier_content_and_can_be_expired(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.replace(rows(spark, ("a", 1)))
@@ -55,10 +86,9 @@ def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
     table = table_at(spark, tmp_path)
     for batch_id in range(3):
         table.append(rows(spark, ("a", batch_id)), batch_id=batch_id)
-    with pytest.raises(ValueError, match="partition"):
-        StoredTable(spark, str(tmp_path)).compact()
+    table = StoredTable(spark, str(tmp_path))
     table.compact()
-    assert len(table.folders()) == 1 and table.has_batch(2) and not table.has_batch(3)
+    assert len(table.folders(["a"])) == 1 and table.has_batch(2) and not table.has_batch(3)
     assert content(spark, tmp_path) == [("a", 0), ("a", 1), ("a", 2)]
 
 
@@ -77,7 +107,7 @@ def test_reading_what_was_never_written_fails(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
@@ -85,3 +115,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_executors_of_a_cluster_do_not_write_to_their_own_disks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "runs_locally", lambda _: False)
+    with pytest.raises(ValueError, match="local folder"):
+        named_files.shared_folder(spark, str(tmp_path))
+    assert named_files.shared_folder(spark, tmp_path.as_uri()).endswith(tmp_path.name)

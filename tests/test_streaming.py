@@ -8,7 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, by_key, frame, run_sql, table_rows
+from tests.flights import POLL_S, fleet_states
+from tests.support import (
+    START,
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    frame,
+    rows_on_disk,
+    run_sql,
+    table_rows,
+)
+from wakeline.operators import balance
+from wakeline.operators.validation import HISTORY_CHECKS
 from wakeline.plans import streams, streams_sql
 from wakeline.sources.landing import restore_files
 from wakeline.sources.stored import StoredTable
@@ -73,6 +85,28 @@ def test_a_stream_survives_restarts_and_a_crash(
     assert_same_rows(result.select(*expected[0]), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize("maintain, sources, statement", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_a_small_batch_with_a_very_late_row_writes_little(
+    spark, tmp_path, maintain, sources, statement
+):
+    first = fleet_states(aircraft=60, polls=100)
+    late = first[0] | {"state_id": 200_000, "last_contact": START + 1}
+    timely = first[-1] | {"state_id": 200_001, "last_contact": START + 100 * POLL_S}
+    written = []
+    for number, states in enumerate([first, [late, timely]]):
+        rows = [row | {"prediction_id": row["state_id"]} for row in states]
+        for name in sources:
+            Path(tmp_path, f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet/{number}.parquet")
+        inputs = [stream_table(spark, str(tmp_path), name) for name in sources]
+        result = maintain(*inputs, str(tmp_path / "stream")).drain()
+        written.append(rows_on_disk(tmp_path / "stream"))
+    rows_per_state = len(HISTORY_CHECKS) if maintain is aggregates.maintain_check_results else 3
+    assert written[1] - written[0] <= 2 * rows_per_state
+    expected = run_sql(tmp_path, statement)
+    assert_same_rows(result.select(*expected[0]), expected, tolerance=1e-8)
+
+
 def test_landed_files_are_logged_once_and_unusable_ones_set_aside(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
@@ -91,6 +125,8 @@ def test_landed_files_are_logged_once_and_unusable_ones_set_aside(
     assert rejected.keys() == unusable
 
 
-def test_the_streamed_log_is_the_flattened_table(spark, sample_tables):
+def test_the_streamed_log_is_the_flattened_table(spark, sample_tables, monkeypatch):
+    sizes = sorted(len(file["payload"]) for file in table_rows(sample_tables, "raw_snapshots"))
+    monkeypatch.setattr(balance, "LARGE_FILE_BYTES", sizes[len(sizes) // 2])
     expected = brute_force.flatten(table_rows(sample_tables, "raw_snapshots"))
     assert_same_rows(streams.stream_ingest(spark, sample_tables), expected)

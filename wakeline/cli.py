@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import desk
 from wakeline.jobs.chain import STAGES, Chain
-from wakeline.jobs.gates import check_quality
+from wakeline.jobs.gates import check_file_drift, check_quality
 from wakeline.jobs.ingest import land_area
+from wakeline.jobs.maintenance import maintain_tables
 from wakeline.jobs.train import run_training
+from wakeline.jobs.versions import ModelVersions
 from wakeline.operators import registry
+from wakeline.operators.archive_drift import DROPPED_COLUMNS
+from wakeline.operators.history import with_state_id
 from wakeline.plans import audits, ingest, models, operations, quality, sequences, streams, traffic
 from wakeline.schema import MODEL_KEYS, TABLE_SCHEMAS
 from wakeline.session import cluster_session, local_session
 from wakeline.settings import load_settings
+from wakeline.sources.csv_archive import read_csv_files
+from wakeline.sources.files import join
 from wakeline.sources.history_files import read_history_file, read_typed_history
 from wakeline.sources.stored import StoredTable
 
@@ -75,6 +81,27 @@ def _validate(chain: Chain, options: Namespace) -> bool:
     return result.passed
 
 
+def _drift(chain: Chain, options: Namespace) -> bool:
+    sides = (read_csv_files(chain.spark, paths) for paths in (options.files, [options.reference]))
+    reports_dir = join(chain.settings.work_dir, "reports", "file_drift")
+    result = check_file_drift(*sides, reports_dir, options.drop, chain.settings.drift)
+    result.findings.select("export_id", "decision", "drifted_columns").show(truncate=100)
+    return result.passed
+
+
+def _register(chain: Chain, _: Namespace) -> DataFrame:
+    versions = ModelVersions(chain.spark, join(chain.settings.work_dir, "registry"))
+    processed = chain.processed()
+    history = with_state_id(processed.history.states())
+    versions.retrain(history, chain.settings.training)
+    versions.predict(with_state_id(processed.newest_snapshot()), history, chain.predictions_dir)
+    return versions.trace()
+
+
+def _maintain(chain: Chain, options: Namespace) -> DataFrame:
+    return maintain_tables(chain.spark, options.tables)
+
+
 def _train(chain: Chain, options: Namespace) -> bool:
     history = read_typed_history(chain.spark, options.history)
     _, (position, on_ground) = run_training(history, chain.folder, chain.settings.training)
@@ -123,6 +150,13 @@ def _parser() -> ArgumentParser:
     command("run", "run the chain or one stage", job=_run).add_argument("--stage", choices=STAGES)
     command("validate", "check a CSV or Parquet history", job=_validate).add_argument("history")
     command("train", "train on a CSV or Parquet history", job=_train).add_argument("history")
+    drift = command("drift", "compare CSV files with a reference file", job=_drift)
+    drift.add_argument("files", nargs="+")
+    drift.add_argument("--reference", required=True)
+    drift.add_argument("--drop", nargs="*", default=DROPPED_COLUMNS, help="columns to leave out")
+    command("register", "retrain, register the models as a new version, and score", table=_register)
+    maintain = command("maintain", "compact stored tables, list what may expire", table=_maintain)
+    maintain.add_argument("tables", nargs="+")
     command("briefing", "brief on the newest snapshot", table=lambda chain, _: desk.briefing(chain))
     command("flights", "list the newest snapshot", table=lambda chain, _: desk.flights(chain))
     command("gates", "show the quality gates", table=lambda chain, _: desk.gates(chain))

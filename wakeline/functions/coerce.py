@@ -9,6 +9,9 @@ from wakeline.functions.text import trimmed
 TRUE_WORDS = ("true", "1", "yes")
 
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
+_DECIMAL_PARTS = (r"\.(\d*[1-9])", r"\A\s*+[+-]?+\d*[1-9](0*+)", r"[eE]([+-]?\d++)")
+_DIGITS = r"\A\d++\z"
+_ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
 _ISO_DATE = r"\A(\d{4})-?(\d\d)-?(\d\d)"
 _ISO_TIME = r"[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 _ISO_COMPLETE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
@@ -26,8 +29,12 @@ def finite_number(text: Column) -> Column:
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Decimal text such as ``2`` or ``2.0`` as an integer, if it is whole and fits."""
-    is_whole = text.rlike(_DECIMAL) & (text.try_cast("double") % 1 == 0)
-    return F.when(is_whole, text.try_cast("decimal(20,0)").try_cast(data_type))
+    fraction, zeros, exponent = (F.regexp_extract(text, part, 1) for part in _DECIMAL_PARTS)
+    # How far behind the point the last digit other than zero stands; a double could round it away.
+    places = F.when(fraction != "", F.length(fraction)).otherwise(-F.length(zeros))
+    is_whole = text.rlike(_ZERO) | (places <= F.zeroifnull(exponent.try_cast("int")))
+    accepted = text.rlike(_DIGITS) | text.rlike(_DECIMAL) & is_whole
+    return F.when(accepted, text.try_cast("decimal(20,0)").try_cast(data_type))
 
 
 def flag(text: Column) -> Column:

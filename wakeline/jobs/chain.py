@@ -11,12 +11,14 @@ from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.functions.literals import local_table
 from wakeline.jobs.gates import check_drift, check_quality
+from wakeline.jobs.ingest import judge_freshness
 from wakeline.jobs.monitor import write_monitor_report
 from wakeline.jobs.predict import PredictionBatch, predict_newest
-from wakeline.jobs.preprocess import Processed, preprocess
+from wakeline.jobs.preprocess import Processed, refresh_history
 from wakeline.jobs.reports import model_listing, reports_table, run_table
 from wakeline.jobs.train import TrainingFolder, report_compression, report_importance, run_training
 from wakeline.learning.predictor import ESSENTIAL_FILES
@@ -25,8 +27,9 @@ from wakeline.operators.history import with_state_id
 from wakeline.operators.monitoring import CHECKS, RunRecords
 from wakeline.settings import Settings, require_choice
 from wakeline.sources.files import Files, join
-from wakeline.sources.landing import list_landing
+from wakeline.sources.landing import FILE_IDENTITY, LandingFolder
 from wakeline.sources.stored import VersionedFolder
+from wakeline.sources.workspace import cached
 
 # The stages in order, each with the stages it needs.
 STAGES = {
@@ -55,6 +58,7 @@ class Chain:
         self.spark = spark
         self.settings = settings
         self.files = Files(spark)
+        self.landing = LandingFolder(spark, settings.raw_dir)
         self.folder = TrainingFolder(settings.work_dir)
         self.processed_dir = join(settings.work_dir, "processed")
         self.reference_dir = join(settings.work_dir, "reference")
@@ -81,16 +85,13 @@ class Chain:
         return outcomes
 
     def preprocess(self) -> tuple[bool, int]:
-        folders = self.settings.raw_dir, self.processed_dir
-        try:
-            made = preprocess(self.spark, *folders, self.settings.file_format)
-        except FileNotFoundError:
-            return False, 0
-        rows = made.history.read().count()
+        options = self.settings.max_raw_age_hours, self.settings.file_format
+        run = refresh_history(self.landing, self.processed_dir, datetime.now(UTC), *options)
+        rows = self.processed().history.read().count() if run.freshness.proceed else 0
         return rows > 0, rows
 
     def validate(self) -> tuple[bool, int]:
-        result = check_quality(self.processed().history.read(), self.folder.report("validation"))
+        result = check_quality(self.processed().history.states(), self.folder.report("validation"))
         return result.passed, result.report["passed_checks"]
 
     def drift(self) -> tuple[bool, int]:
@@ -99,7 +100,7 @@ class Chain:
         return result.passed, result.report["current_rows"]
 
     def train(self) -> tuple[bool, int]:
-        history = with_state_id(self.processed().history.read())
+        history = with_state_id(self.processed().history.states())
         try:
             trained, _ = run_training(history, self.folder, self.settings.training)
         except TooFewSequences as shortage:
@@ -113,8 +114,7 @@ class Chain:
 
     def batch_predict(self) -> tuple[bool, int]:
         folders = self.processed_dir, self.folder.models, self.predictions_dir
-        batch = predict_newest(self.spark, *folders, self.settings.max_aircraft)
-        return True, batch.header["count"]
+        return True, predict_newest(self.spark, *folders).header["count"]
 
     def monitor(self) -> tuple[bool, int]:
         write_monitor_report(
@@ -161,11 +161,13 @@ class Chain:
         """What a stage depends on besides the stages before it."""
         settings = self.settings
         if name == "preprocess":
-            return settings.file_format, list_landing(self.spark, settings.raw_dir)
+            with cached(self.landing.listing()) as listing:
+                digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE_IDENTITY))).first()
+                freshness = judge_freshness(listing, datetime.now(UTC), settings.max_raw_age_hours)
+            return settings.file_format, tuple(digest), freshness.decision, freshness.cached_file
         return {
             "drift": settings.drift,
             "train": (settings.training, settings.explain),
-            "batch_predict": settings.max_aircraft,
             "monitor": settings.monitor,
         }.get(name)
 

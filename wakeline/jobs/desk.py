@@ -16,7 +16,7 @@ from wakeline.learning.serving import support_decisions
 from wakeline.operators.aircraft import distinct_aircraft
 from wakeline.operators.alerts import brief_operators, describe_flights
 from wakeline.operators.history import with_state_id
-from wakeline.operators.monitoring import monitor_runs, normalize_gates, with_readiness
+from wakeline.operators.monitoring import explain_gates, monitor_runs, with_readiness
 from wakeline.schema import TABLE_SCHEMAS
 from wakeline.sources.files import join
 
@@ -35,14 +35,15 @@ def flights(chain: Chain) -> DataFrame:
 
 
 def gates(chain: Chain) -> DataFrame:
-    """The six quality gates as of now."""
-    return normalize_gates(chain.records(), chain.settings.monitor, ESSENTIAL_FILES).drop("run_id")
+    """The six quality gates as of now, each with the reason for its status."""
+    explained = explain_gates(chain.records(), chain.settings.monitor, ESSENTIAL_FILES)
+    return explained.select("gate", "status", "message")
 
 
 def predictions(chain: Chain, addresses: list[str]) -> DataFrame:
     """A fresh prediction, the rule verdict and a shadow test for each of a few aircraft."""
     aircraft = distinct_aircraft(local_table(chain.spark, zip(addresses), "icao24 string"))
-    history = with_state_id(chain.processed().history.read())
+    history = with_state_id(chain.processed().history.states())
     predictor = Predictor.load(chain.spark, chain.folder.models)
     return support_decisions(aircraft, history, predictor, chain.settings.alerts.thresholds).select(
         "icao24",

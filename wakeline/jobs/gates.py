@@ -1,18 +1,22 @@
 """The two gates before training: data quality and drift. Both report whether they pass or not."""
 
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.literals import fetch_small
+from wakeline.functions.literals import constant, fetch_small
 from wakeline.jobs.preprocess import Processed
+from wakeline.operators.archive_drift import DROPPED_COLUMNS, judge_files
 from wakeline.operators.balance import TASK_ROWS
 from wakeline.operators.drift_gate import SnapshotSeries, compare_snapshots, decide, summarize_tests
 from wakeline.operators.validation import validate_table
 from wakeline.settings import DriftSettings
 from wakeline.sources.files import Files
-from wakeline.sources.stored import StoredTable
+from wakeline.sources.named_files import write_whole_files
+from wakeline.sources.stored import StoredTable, VersionedFolder
+from wakeline.sources.workspace import materialize
 
 _DRIFT_REASONS = {
     "no_columns": "No column has values in both snapshots.",
@@ -35,10 +39,12 @@ def check_quality(history: DataFrame, report_path: str) -> GateResult:
     """Run the data-quality suite on a history and write its JSON report, pass or fail."""
     checks, findings = fetch_small(validate_table(history))
     passed = all(check.success for check in checks)
+    successes = sum(check.success for check in checks)
     report = {
         "status": _status(passed),
         "success": passed,
-        "passed_checks": sum(check.success for check in checks),
+        "passed_checks": successes,
+        "statistics": {"evaluated_expectations": len(checks), "successful_expectations": successes},
         "checks": [check.asDict() for check in checks],
     }
     Files(history.sparkSession).write_json(report_path, report)
@@ -93,7 +99,7 @@ def check_snapshot_drift(
     )
     report = {
         "status": _status(verdict.gate_passed),
-        "reason": _DRIFT_REASONS[verdict.decision].format(**vars(settings)),
+        "reason": _drift_reasons(settings)[verdict.decision],
         **verdict.asDict(),
         "test_count": verdict.tested_columns,
         "failed_test_count": len(verdict.drifted_columns),
@@ -105,6 +111,29 @@ def check_snapshot_drift(
     return GateResult(verdict.gate_passed, report, findings)
 
 
+def check_file_drift(
+    files: DataFrame,
+    reference: DataFrame,
+    reports_dir: str,
+    dropped: Sequence[str] = DROPPED_COLUMNS,
+    settings: DriftSettings = DriftSettings(),
+) -> GateResult:
+    """Judge CSV files against one reference file; the gate passes if all of them do.
+
+    Each file gets a JSON summary, and together these replace the earlier ones in ``reports_dir``.
+    """
+    verdicts = materialize(judge_files(files, reference, dropped, settings))
+    reason = constant(_drift_reasons(settings), "map<string,string>")[F.col("decision")]
+    summaries = verdicts.select(
+        F.format_string("export_%s.json", "export_id").alias("file_name"),
+        F.to_json(F.struct("*", reason.alias("reason"))).alias("text"),
+    )
+    with VersionedFolder(files.sparkSession, reports_dir).replacing() as folder:
+        write_whole_files(summaries, folder)
+    failed = verdicts.where("not gate_passed").count()
+    return GateResult(failed == 0, {"failed_files": failed, "summaries": folder}, verdicts)
+
+
 def store_reference(states: DataFrame, snapshot_name: str | None, reference_dir: str) -> None:
     """Make one snapshot of a table of states the stored reference."""
     snapshot = states.where(F.col("source_snapshot") == snapshot_name)
@@ -124,5 +153,9 @@ def replay_drift_gate(
     return verdicts
 
 
+def _drift_reasons(settings: DriftSettings) -> dict[str, str]:
+    return {decision: text.format(**vars(settings)) for decision, text in _DRIFT_REASONS.items()}
+
+
 def _status(passed: bool) -> str:
     return "passed" if passed else "failed"

@@ -1,6 +1,9 @@
 """Landing the feed as raw snapshot files, and falling back on them when a fetch fails."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.coerce import hours_between
@@ -8,19 +11,34 @@ from wakeline.functions.geo import inside
 from wakeline.operators.balance import Lookup
 from wakeline.operators.ordering import greatest_so_far
 from wakeline.schema import STATE_COLUMNS
-from wakeline.settings import HOME_AREA, BoundingBox
+from wakeline.settings import HOME_AREA, BoundingBox, Settings
+from wakeline.sources.landing import LandingFolder
 from wakeline.sources.named_files import write_pieced_files
-from wakeline.sources.snapshots import named_as_snapshot
+from wakeline.sources.snapshots import describe_files, named_as_snapshot
+from wakeline.sources.workspace import materialize
 
-MAX_CACHE_AGE_HOURS = 12
+MAX_CACHE_AGE_HOURS = Settings.max_raw_age_hours
 _HEAD, _STATE, _TAIL = range(3)
 
 
+class Freshness(NamedTuple):
+    """Whether the newest landed snapshot is recent: ``cached``, ``too_old`` or ``no_cache``."""
+
+    decision: str
+    cached_file: str | None
+    age_hours: float | None
+
+    @property
+    def proceed(self) -> bool:
+        return self.decision == "cached"
+
+
 def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> DataFrame:
     """Write one JSON file per snapshot with its states inside the box, and describe the files.
 
     A document is never assembled in memory: its head, its states and its tail are sorted and
-    turned into text across the cluster. Files that were landed before stay as they are.
+    turned into text across the cluster. Files that were landed before stay as they are and are
+    described from their content; ``feed_differs`` says if the feed would be described otherwise.
     """
     named = feed.withColumnRenamed("source_snapshot", "file_name")
     place = F.when(inside(box), F.col("state_id"))
@@ -33,6 +51,8 @@ def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> Da
         )
     )
     states = documents.join_to(named.where(inside(box)).drop("snapshot_time"), ["file_name"])
+    landing = LandingFolder(feed.sparkSession, raw_dir)
+    kept = materialize(landing.listing()).join(documents.rows, "file_name", "left_semi")
     write_pieced_files(_json_pieces(documents.rows, states), raw_dir)
     ends = (
         states.where("state_id in (first_id, last_id)")
@@ -42,7 +62,14 @@ def land_area(feed: DataFrame, raw_dir: str, box: BoundingBox = HOME_AREA) -> Da
             F.max_by("icao24", "state_id").alias("last_icao24"),
         )
     )
-    return documents.rows.drop("first_id", "last_id").join(ends, "file_name", "left")
+    of_feed = documents.rows.drop("first_id", "last_id").join(ends, "file_name", "left")
+    facts = F.struct(*of_feed.columns[1:])
+    of_files = describe_files(landing.read(kept)).select("file_name", facts.alias("on_file"))
+    return (
+        of_feed.join(of_files, "file_name", "left")
+        .withColumn("landed", F.coalesce("on_file", facts))
+        .select("file_name", "landed.*", (F.col("landed") != facts).alias("feed_differs"))
+    )
 
 
 def _json_pieces(documents: DataFrame, states: DataFrame) -> DataFrame:
@@ -67,18 +94,30 @@ def decide_fallbacks(
     runs: DataFrame, files: DataFrame, max_age_hours: float = MAX_CACHE_AGE_HOURS
 ) -> DataFrame:
     """Whether each run can go on: with its fetch, or with the newest file landed before it."""
-    cache = files.where(named_as_snapshot()).select(
-        "modified_at", F.struct("file_name", "modified_at").alias("cached")
-    )
     failed = runs.where("fetch_ok is not true").select("run_id", "started_at")
-    age = hours_between("cached.modified_at", "started_at")
+    in_force = greatest_so_far(failed, "started_at", _cache(files), "modified_at", "cached")
+    fallbacks = in_force.select("run_id", *_verdict(F.col("started_at"), max_age_hours))
+    fetched = runs.where("fetch_ok").select("run_id", F.lit("fetched").alias("decision"))
+    decided = fallbacks.unionByName(fetched, allowMissingColumns=True)
+    return decided.withColumn("proceed", F.col("decision").isin("fetched", "cached"))
+
+
+def judge_freshness(files: DataFrame, now: datetime, max_age_hours: float) -> Freshness:
+    """The verdict of ``decide_fallbacks`` on a single run that has no fetch of its own."""
+    newest = _cache(files).where(F.col("modified_at") <= now).agg(F.max("cached").alias("cached"))
+    return Freshness(*newest.select(*_verdict(F.lit(now), max_age_hours)).first())
+
+
+def _cache(files: DataFrame) -> DataFrame:
+    cached = F.struct("file_name", "modified_at").alias("cached")
+    return files.where(named_as_snapshot()).select("modified_at", cached)
+
+
+def _verdict(now: Column, max_age_hours: float) -> list[Column]:
+    age = hours_between("cached.modified_at", now)
     decision = F.when(age <= max_age_hours, "cached").when(age > max_age_hours, "too_old")
-    fallbacks = greatest_so_far(failed, "started_at", cache, "modified_at", "cached").select(
-        "run_id",
+    return [
         decision.otherwise("no_cache").alias("decision"),
         F.col("cached.file_name").alias("cached_file"),
         age.alias("age_hours"),
-    )
-    fetched = runs.where("fetch_ok").select("run_id", F.lit("fetched").alias("decision"))
-    decided = fallbacks.unionByName(fetched, allowMissingColumns=True)
-    return decided.withColumn("proceed", F.col("decision").isin("fetched", "cached"))
+    ]

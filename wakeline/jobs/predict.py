@@ -11,7 +11,7 @@ from wakeline.functions.text import display_name
 from wakeline.jobs.preprocess import Processed
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.learning.serving import predict_aircraft
-from wakeline.operators.aircraft import distinct_aircraft, first_aircraft
+from wakeline.operators.aircraft import distinct_aircraft
 from wakeline.operators.history import with_state_id
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import cached
@@ -33,7 +33,7 @@ class PredictionBatch:
 
     @property
     def header(self) -> dict[str, Any]:
-        """When and from which snapshot the batch was made, and both counts."""
+        """When, from which snapshot and by which models the batch was made, and both counts."""
         return self.table.notes
 
     def predictions(self) -> DataFrame:
@@ -44,31 +44,25 @@ class PredictionBatch:
 
 
 def predict_newest(
-    spark: SparkSession,
-    processed_dir: str,
-    models_dir: str,
-    output_dir: str,
-    max_aircraft: int | None = None,
+    spark: SparkSession, processed_dir: str, models_dir: str, output_dir: str
 ) -> PredictionBatch:
     """``predict_snapshot`` for the newest snapshot and the history of a processed folder."""
     processed = Processed.open(spark, processed_dir)
     snapshot = with_state_id(processed.newest_snapshot())
-    history = with_state_id(processed.history.read())
-    return predict_snapshot(snapshot, history, models_dir, output_dir, max_aircraft)
+    history = with_state_id(processed.history.states())
+    return predict_snapshot(snapshot, history, models_dir, output_dir)
 
 
 def predict_snapshot(
-    snapshot: DataFrame,
-    history: DataFrame,
-    models_dir: str,
-    output_dir: str,
-    max_aircraft: int | None = None,
+    snapshot: DataFrame, history: DataFrame, models_dir: str, output_dir: str, **tags: Any
 ) -> PredictionBatch:
-    """Score a snapshot's aircraft, or its first few, with saved models; replace the last batch."""
+    """Score all aircraft of a snapshot with saved models and replace the last batch.
+
+    The ``tags`` are added to its header.
+    """
     spark = snapshot.sparkSession
     predictor = Predictor.load(spark, models_dir)
-    chosen = first_aircraft(snapshot, max_aircraft) if max_aircraft else snapshot
-    rows = predict_aircraft(distinct_aircraft(chosen), history, predictor).select(
+    rows = predict_aircraft(distinct_aircraft(snapshot), history, predictor).select(
         "icao24",
         "state_id",
         display_name().alias("callsign"),
@@ -87,5 +81,7 @@ def predict_snapshot(
             source_snapshot=snapshot.agg(F.max("source_snapshot")).first()[0],
             count=counts.get(_PREDICTED, 0),
             skipped_count=sum(counts.get(status, 0) for status in _SKIP_REASONS),
+            model_generation=predictor.generation,
+            **tags,
         )
     return batch

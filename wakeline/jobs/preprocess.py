@@ -1,18 +1,26 @@
 """From landed files to processed snapshots and the history: rebuilt whole, or merged in."""
 
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import together
-from wakeline.operators.history import build_history, hour_partition, typed_history
-from wakeline.operators.ordering import latest_per_key
+from wakeline.jobs.ingest import MAX_CACHE_AGE_HOURS, Freshness, judge_freshness
+from wakeline.operators.history import build_history
 from wakeline.schema import HISTORY_KEY
 from wakeline.sources.files import join
-from wakeline.sources.landing import list_landing, read_landing, unread_files
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.landing import (
+    FILE_IDENTITY,
+    Landing,
+    LandingFolder,
+    is_worth_reading,
+    unread_files,
+)
 from wakeline.sources.snapshots import (
-    is_snapshot_name,
+    named_as_snapshot,
     parse_files,
     snapshot_file_name,
     snapshot_id,
@@ -20,23 +28,26 @@ from wakeline.sources.snapshots import (
     unreadable_in,
 )
 from wakeline.sources.stored import StoredTable
+from wakeline.sources.stored_history import StoredHistory
 from wakeline.sources.workspace import materialize
 
 
 class Processed(NamedTuple):
-    """A processed folder: one table per snapshot id, the history, and the files set aside."""
+    """A processed folder: a table per snapshot id, the history, and files set aside or taken."""
 
     snapshots: StoredTable
-    history: StoredTable
-    rejected: StoredTable
+    history: StoredHistory
+    rejected: KeyedTable
+    taken: KeyedTable
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, file_format: str | None = None) -> "Processed":
         by_id = snapshot_id("source_snapshot")
         return cls(
             StoredTable(spark, join(folder, "snapshots"), by_id, file_format),
-            StoredTable(spark, join(folder, "history"), file_format=file_format),
-            StoredTable(spark, join(folder, "rejected"), file_format=file_format),
+            StoredHistory(spark, join(folder, "history"), file_format),
+            KeyedTable(spark, join(folder, "rejected"), ["file_name"], file_format=file_format),
+            KeyedTable(spark, join(folder, "taken"), ["file_name"]),
         )
 
     def newest_snapshot(self) -> DataFrame:
@@ -46,48 +57,79 @@ class Processed(NamedTuple):
         return self.snapshots.read([max(self.snapshots.parts, key=snapshot_file_name)])
 
 
+class Intake(NamedTuple):
+    """What a run took: snapshot files, their states, and the history keys added or supplied anew."""
+
+    new_files: int = 0
+    rejected_files: int = 0
+    new_states: int = 0
+    inserted: int = 0
+    replaced: int = 0
+
+
+class Refresh(NamedTuple):
+    """How a scheduled run went. Unless ``freshness.proceed``, it has changed nothing."""
+
+    freshness: Freshness
+    intake: Intake
+
+
 def preprocess(
     spark: SparkSession, raw_dir: str, output_dir: str, file_format: str = "parquet"
 ) -> Processed:
     """Rebuild the processed folder from all landed files; earlier outputs are replaced."""
-    processed = Processed.open(spark, output_dir, file_format)
-    listing = list_landing(spark, raw_dir)
-    if not any(is_snapshot_name(entry.file_name) for entry in listing):
+    processed, landing = Processed.open(spark, output_dir, file_format), LandingFolder(spark, raw_dir)
+    listing = materialize(landing.listing())
+    if listing.where(named_as_snapshot()).isEmpty():
         raise FileNotFoundError(f"no file in {raw_dir} is named states_<id>.json")
-    parsed = materialize(parse_files(read_landing(spark, raw_dir)))
-    states, unusable = states_in(parsed), unreadable_in(parsed).union(unread_files(spark, listing))
-    by_time = [F.asc_nulls_last("last_contact"), "source_snapshot", "pos"]
-    together(
-        spark,
-        lambda: processed.snapshots.replace(states),
-        lambda: processed.history.replace(build_history(states).orderBy(*by_time)),
-        lambda: processed.rejected.replace(unusable.hint("rebalance")),
-    )
+    _rebuild(processed, _Delivery(landing, listing))
     return processed
 
 
-def upsert_history(batch: DataFrame, history_dir: str) -> DataFrame:
-    """Merge a history into the stored one, creating that if need be, and return the result.
+def refresh_history(
+    landing: Landing,
+    output_dir: str,
+    now: datetime,
+    max_age_hours: float = MAX_CACHE_AGE_HOURS,
+    file_format: str = "parquet",
+) -> Refresh:
+    """Take the files that have landed by ``now`` and that no earlier run took.
 
-    A state of the batch replaces the stored one with its key. Only the hours that the batch
-    touches are rewritten. Each stored row records the ``merge_no`` that wrote it and whether it
-    ``replaced`` another, which gives the ``outcome``: ``inserted``, ``updated`` or ``kept``.
+    The history then equals one rebuilt from all files. Only a first run, another format, or a file
+    that has changed or gone since it was taken leads to such a rebuild. The record of taken files
+    is written last and every other step can be repeated, so a stopped run loses and doubles nothing.
     """
-    table = StoredTable(batch.sparkSession, history_dir, hour_partition())
-    merge_no = table.version + 1
-    incoming = typed_history(batch).selectExpr("*", f"{merge_no} as merge_no", "false as replaced")
+    listing = materialize(landing.listing())
+    freshness = judge_freshness(listing, now, max_age_hours)
+    if not freshness.proceed:
+        return Refresh(freshness, Intake())
+    processed = Processed.open(listing.sparkSession, output_dir, file_format)
+    due = listing.where(F.col("modified_at") <= now)
+    if _can_be_extended(processed, listing):
+        delivery = _Delivery(landing, due.join(processed.taken.read(), "file_name", "left_anti"))
+        changes = _extend(processed, delivery)
+    else:
+        delivery = _Delivery(landing, due)
+        _rebuild(processed, delivery)
+        changes = processed.history.read().count(), 0
+    return Refresh(freshness, Intake(*delivery.counts(), *changes))
 
-    def newest_versions(rows: DataFrame) -> DataFrame:
-        has_rival = F.count("*").over(Window.partitionBy(*HISTORY_KEY)) > 1
-        marked = rows.withColumn("replaced", F.col("replaced") | has_rival)
-        return latest_per_key(marked, HISTORY_KEY, ["merge_no"])
 
-    if table.exists:
-        table.merge(incoming, newest_versions)
-    else:
-        table.replace(table.clustered(incoming))
-    outcome = f"if(merge_no < {merge_no}, 'kept', if(replaced, 'updated', 'inserted'))"
-    return table.read().withColumn("outcome", F.expr(outcome)).drop("merge_no", "replaced")
+def upsert_history(batch: DataFrame, history_dir: str) -> DataFrame:
+    """Merge a history into the stored one, creating that if need be, and return the result.
+
+    A state of the batch replaces the stored one with its key, whichever was delivered later. Only
+    the batch is written. ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    """
+    history = StoredHistory(batch.sparkSession, history_dir)
+    incoming = materialize(batch)
+    key = F.struct(*HISTORY_KEY).alias("key")
+    # Stored folders are never changed, so this goes on describing the table as it is now.
+    known = history.compare(incoming).select(key, "is_known")
+    history.overwrite(incoming)
+    outcome = "case is_known when true then 'updated' when false then 'inserted' else 'kept' end"
+    merged = history.states().select("*", key).join(known, "key", "left")
+    return merged.withColumn("outcome", F.expr(outcome)).drop("key", "is_known")
 
 
 def export_csv(history: DataFrame, export_dir: str) -> DataFrame:
@@ -95,3 +137,55 @@ def export_csv(history: DataFrame, export_dir: str) -> DataFrame:
     table = StoredTable(history.sparkSession, export_dir, file_format="csv")
     table.replace(history)
     return table.read()
+
+
+class _Delivery:
+    """Some listed files, parsed once."""
+
+    def __init__(self, landing: Landing, listed: DataFrame) -> None:
+        parsed = materialize(parse_files(landing.read(listed.where(is_worth_reading()))))
+        self.files = listed.select(FILE_IDENTITY)
+        self.states = states_in(parsed)
+        self.unusable = unreadable_in(parsed).union(unread_files(listed))
+
+    def counts(self) -> list[int]:
+        """The snapshot files, the unreadable ones among them, and their states."""
+        named = (rows.where(named_as_snapshot()).count for rows in (self.files, self.unusable))
+        return together(self.files.sparkSession, *named, self.states.count)
+
+
+def _can_be_extended(processed: Processed, listing: DataFrame) -> bool:
+    if processed.taken.notes.get("file_format") != processed.history.file_format:
+        return False
+    return processed.taken.read().join(listing, FILE_IDENTITY, "left_anti").isEmpty()
+
+
+def _rebuild(processed: Processed, delivery: _Delivery) -> None:
+    snapshots, history, rejected, taken = processed
+    if taken.exists:
+        # Without its note the record asks for a rebuild, should this one stop halfway.
+        taken.replace(delivery.files.limit(0))
+    together(
+        history.spark,
+        lambda: snapshots.replace(snapshots.clustered(delivery.states)),
+        lambda: history.rebuild(build_history(delivery.states)),
+        lambda: rejected.replace(rejected.clustered(delivery.unusable)),
+    )
+    taken.replace(delivery.files, file_format=history.file_format)
+
+
+def _extend(processed: Processed, delivery: _Delivery) -> tuple[int, int]:
+    """Merge new files in, and count the history keys that are inserted and replaced."""
+    snapshots, history, rejected, taken = processed
+    if delivery.files.isEmpty():
+        return 0, 0
+    later = materialize(history.compare(build_history(delivery.states)).where("is_later"))
+    *_, changes = together(
+        history.spark,
+        lambda: snapshots.replace_partitions(delivery.states),
+        lambda: history.overwrite(later),
+        lambda: rejected.upsert(delivery.unusable),
+        later.selectExpr("count_if(not is_known)", "count_if(is_known)").first,
+    )
+    taken.upsert(delivery.files, file_format=history.file_format)
+    return tuple(changes)

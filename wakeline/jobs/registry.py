@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.concurrency import together
 from wakeline.operators.registry import accepted_changes, current_stages, rejected_changes
 from wakeline.sources.files import join
-from wakeline.sources.stored import StoredTable, hash_partition
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.stored import hash_partition
 
 SITE_BUCKETS = 16
+_MODEL = ["site_id", "model_key"]
 
 
 class ModelRegistry:
@@ -16,23 +18,25 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         by_site = hash_partition("site_id", SITE_BUCKETS)
-        self.stages = StoredTable(spark, join(folder, "stages"), by_site)
-        self.ledger = StoredTable(spark, join(folder, "ledger"), by_site)
-        self.rejected = StoredTable(spark, join(folder, "rejected"), by_site)
+        self.stages = KeyedTable(spark, join(folder, "stages"), _MODEL)
+        self.ledger = KeyedTable(spark, join(folder, "ledger"), [*_MODEL, "change_id"], by_site)
+        self.rejected = KeyedTable(spark, join(folder, "rejected"), ["change_id"])
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Take in requested changes and return the registry.
 
-        The stages of the affected sites are derived anew from the ledger, which holds each change
-        once. So order and repeats do not matter, and a stopped call can simply be made again.
+        The stages of the affected models are derived anew from the ledger, which holds each
+        change once. So order and repeats do not matter, and a stopped call can be made again.
         """
         together(
             self._spark,
             lambda: self._accept(accepted_changes(changes)),
-            lambda: self.rejected.merge(rejected_changes(changes), DataFrame.distinct),
+            lambda: self.rejected.upsert(rejected_changes(changes).distinct()),
         )
         return self.stages.read()
 
     def _accept(self, accepted: DataFrame) -> None:
-        touched = self.ledger.merge(accepted, DataFrame.distinct)
-        self.stages.replace_partitions(current_stages(self.ledger.read(touched)), touched)
+        self.ledger.upsert(accepted.distinct())
+        affected = accepted.select(_MODEL).distinct()
+        theirs = self.ledger.near(accepted).join(affected, _MODEL, "left_semi")
+        self.stages.upsert(current_stages(theirs))

@@ -53,7 +53,7 @@ def predict_unseen_aircraft(
         for fold in numbers
     }
     models = fit_position_models(
-        [(sequences.where(f"fold != {fold}"), preprocessing[fold]) for fold in numbers]
+        [(sequences.where(f"fold != {fold}"), preprocessing[fold]) for fold in numbers], settings
     )
     predictions = [
         _with_position(sequences.where(f"fold = {fold}"), preprocessing[fold], model)
@@ -75,7 +75,7 @@ def compare_regions(
     )
     if seen == 0:
         raise ValueError(f"no training sequence starts in {home}")
-    [model] = fit_position_models([(at_home, preprocessing)])
+    [model] = fit_position_models([(at_home, preprocessing)], settings)
     test = split.test.withColumn("area", F.when(inside(home), "inside").otherwise("outside"))
     return mean_errors(_with_position(test, preprocessing, model), ["area"]).selectExpr(
         "area", f"{seen}L as training_sequences", "sequences as test_sequences", *_SCORES
@@ -95,7 +95,7 @@ def compare_settings(
     ]
     prepared = together(history.sparkSession, *[partial(_prepare, history, v) for v in variants])
     trials = [trial for of_one_size in prepared for trial in of_one_size]
-    models = fit_position_models([(split.training, scaling) for split, scaling in trials])
+    models = fit_position_models([(split.training, scaling) for split, scaling in trials], settings)
     predictions = [
         _with_position(split.test, preprocessing, model).selectExpr(
             f"{preprocessing.window_size} as window_size",

@@ -7,19 +7,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_RIDGE = 1e-9
-# No aircraft moves further between two states. Longer jumps are corrupt and fade from the fit.
-_POSSIBLE_DEGREES = 6.5
-
 
 def weighted_moments(
     coefficients: np.ndarray | None,
     target_scales: np.ndarray,
     error_floor: float,
+    robust_degrees: float,
     width: int,
     batches: Iterator[np.ndarray],
 ) -> np.ndarray:
-    """X'W[X y] for each model, each example weighted by the inverse of its last error.
+    """X'W[X y] for each model, weighted for the loss ``log(1 + error / robust_degrees)``.
 
     Before there are coefficients, the error is that of predicting no movement.
     """
@@ -31,13 +28,17 @@ def weighted_moments(
             error = moved
             if coefficients is not None:
                 error = np.hypot(*((targets - terms @ coefficients[no]) * target_scales[no]).T)
-            credibility = (_POSSIBLE_DEGREES / np.maximum(moved, _POSSIBLE_DEGREES)) ** 2
-            weights = credibility / np.maximum(error, error_floor)
+            weights = 1 / (np.maximum(error, error_floor) * (robust_degrees + error))
             moments[no] += (terms * weights[:, None]).T @ rows[:, 2:]
     return moments
 
 
-def solve(moments: np.ndarray, width: int) -> np.ndarray:
-    """Coefficients by model, term and target. A faint ridge tolerates constant or equal terms."""
+def solve(moments: np.ndarray, width: int, ridge: float) -> np.ndarray:
+    """Coefficients by model, term and target. The first term is the constant.
+
+    The penalty on a term is in proportion to its variance. A faint one more tolerates constant terms.
+    """
     gram, products = np.split(moments.reshape(-1, width, width + 2), [width], axis=2)
-    return np.linalg.solve(gram + _RIDGE * gram[:, :1, :1] * np.eye(width), products)
+    total = gram[:, :1, :1]
+    scatter = gram - gram[:, :, :1] * gram[:, :1, :] / total
+    return np.linalg.solve(gram + (ridge * scatter + 1e-9 * total) * np.eye(width), products)

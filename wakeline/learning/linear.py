@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import course_step, forecast_altitude
 from wakeline.learning.least_squares import solve, weighted_moments
 from wakeline.learning.network import Weights
-from wakeline.learning.scaling import Preprocessing
+from wakeline.learning.scaling import Preprocessing, without_overflow
 from wakeline.learning.task_sums import passes_over
 from wakeline.schema import MEASURES, ON_GROUND_MODEL, TRAJECTORY_MODEL
+from wakeline.settings import TrainingSettings
+from wakeline.sources.workspace import cached
 
 # Each pass of the position fit treats errors below this many degrees as equally small.
 _ERROR_FLOORS = (0.25, 0.01, 0.002)
-_MAX_SPEED_MS = 400
 _MOTION_FEATURES = {"latitude", "velocity", "true_track"}
 # Altitudes, in standard deviations above the mean, from which motion may count differently.
 _ALTITUDE_KNOTS = (1.0, 1.5)
@@ -30,12 +31,14 @@ _TOUCHDOWN_SCALE_M = 300
 _CERTAIN = 20.0
 
 
-def fit_position_models(training_sets: Sequence[tuple[DataFrame, Preprocessing]]) -> list[Weights]:
+def fit_position_models(
+    training_sets: Sequence[tuple[DataFrame, Preprocessing]], settings: TrainingSettings
+) -> list[Weights]:
     """A position model for each set of sequences.
 
-    The fit minimises the mean distance rather than its square, because a few corrupt positions,
-    a continent away, would otherwise decide it. Spark ML has no such loss over two outputs, so it
-    is reached by reweighted least squares, with all sets and both axes sharing each pass.
+    The loss is the distance for small errors and its logarithm for large ones, because a few corrupt
+    positions, a continent away, would otherwise decide the fit. Spark ML has no such loss, so it is
+    reached by reweighted least squares, with all sets and both axes sharing each pass.
     """
     terms = [_position_terms(preprocessing) for _, preprocessing in training_sets]
     width = max(map(len, terms))
@@ -52,15 +55,16 @@ def fit_position_models(training_sets: Sequence[tuple[DataFrame, Preprocessing]]
     coefficients = None
     with passes_over(examples) as run_pass:
         for floor in _ERROR_FLOORS:
-            moments = run_pass(partial(weighted_moments, coefficients, scales, floor, width))
-            coefficients = solve(moments, width)
+            loss = floor, settings.robust_degrees
+            moments = run_pass(partial(weighted_moments, coefficients, scales, *loss, width))
+            coefficients = solve(moments, width, settings.ridge)
     return [{"coefficients": fitted[: len(own)]} for fitted, own in zip(coefficients, terms)]
 
 
 def fit_on_ground_model(
     sequences: DataFrame, preprocessing: Preprocessing, class_weights: dict[bool, float] | None
 ) -> Weights:
-    """A class-weighted logistic regression."""
+    """A class-weighted logistic regression. With so few terms, Newton steps need the fewest passes."""
     terms = _on_ground_terms(preprocessing)[1:]
     if class_weights is None:
         [on_ground] = sequences.select("target_on_ground").first()
@@ -70,8 +74,11 @@ def fit_on_ground_model(
         F.expr("double(target_on_ground) as label"),
         F.expr(f"if(target_on_ground, {class_weights[True]}D, {class_weights[False]}D) as weight"),
     )
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-3)
-    model = estimator.fit(examples)
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=3e-3, maxIter=25, tol=0.1
+    )
+    with cached(examples):
+        model = estimator.fit(examples)
     return {"coefficients": np.array([model.intercept, *model.coefficients])}
 
 
@@ -94,7 +101,7 @@ def _with_inputs(windows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     features = set(preprocessing.features)
     north = east = touchdown = F.lit(0.0)
     if features >= _MOTION_FEATURES:
-        north, east = course_step(F.expr(f"least(greatest(velocity, 0), {_MAX_SPEED_MS})"))
+        north, east = course_step(F.expr(without_overflow("coalesce(velocity, 0)")))
     if features >= set(MEASURES):
         touchdown = F.exp(-forecast_altitude() / _TOUCHDOWN_SCALE_M)
     derived = {

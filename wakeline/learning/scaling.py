@@ -16,8 +16,8 @@ TARGET_COLUMNS = {
     "delta": ("delta_latitude", "delta_longitude"),
     "absolute": ("target_latitude", "target_longitude"),
 }
-# Model inputs are held within this many standard deviations, so a corrupt value stays harmless.
-INPUT_LIMIT = 50
+# The square of a greater number would overflow single precision.
+_OVERFLOW = 1e18
 
 
 class Scale(NamedTuple):
@@ -28,13 +28,18 @@ class Scale(NamedTuple):
     scale: float
 
 
+def without_overflow(value: str) -> str:
+    """SQL that guards a non-null model input, so that all further arithmetic stays finite."""
+    return f"greatest(-{_OVERFLOW}D, least({_OVERFLOW}D, {value}))"
+
+
 def fit_scales(
     sequences: DataFrame,
     settings: TrainingSettings,
     keys: Sequence[str] = (),
     target_modes: Iterable[str] = (),
 ) -> DataFrame:
-    """One row per key and feature or target: exact median, and moments after imputing with it.
+    """One row per key, of which there are few, and feature or target: its median and moments.
 
     All states of a window count towards their feature. The moments of the imputed values follow
     from those of the present ones, so imputing needs no second pass. ``target_modes`` names more
@@ -50,7 +55,7 @@ def fit_scales(
     imputed, shift = "null_count / (value_count + null_count)", "(median_value - mean_value)"
     variance = f"""(squared_deviations + value_count * {imputed} * pow({shift}, 2))
                    / (value_count + null_count)"""
-    return describe(values, [*keys, "feature"], {"median_value": 0.5}).selectExpr(
+    return describe(values, [*keys, "feature"], {"median_value": 0.5}, few_keys=True).selectExpr(
         *keys,
         "feature",
         "null_count",
@@ -109,7 +114,7 @@ class Preprocessing:
         return [self._standardized(name, name) for name in self.targets]
 
     def inputs(self) -> list[str]:
-        """``scaled_features`` made safe for a model: bounded and never null.
+        """``scaled_features`` made safe for a model: finite and never null.
 
         They are spelt without a division, whose checks would bloat the code that Spark generates.
         """
@@ -117,7 +122,7 @@ class Preprocessing:
         for name, column in self.window_columns():
             median, mean, scale = self.scales.get(name, Scale(0.0, 0.0, math.inf))
             value = f"(coalesce(double({column}), {median!r}D) - {mean!r}D) * {1 / scale!r}D"
-            inputs.append(f"greatest(-{INPUT_LIMIT}, least({INPUT_LIMIT}, {value}))")
+            inputs.append(without_overflow(value))
         return inputs
 
     def position(self, outputs: Sequence[str]) -> list[str]:

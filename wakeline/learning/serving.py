@@ -5,29 +5,31 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.learning.predictor import Predictor
-from wakeline.operators.aircraft import latest_windows
+from wakeline.operators.aircraft import latest_windows, with_state_in_force
 from wakeline.operators.alerts import score_states, with_forecast
-from wakeline.operators.balance import Lookup
+from wakeline.operators.balance import join_lookup
 from wakeline.operators.evaluation import shadow_distance, shadow_status
-from wakeline.operators.history import identified
+from wakeline.operators.prediction_log import ESTIMATES, resolve_requests
+from wakeline.sources.workspace import materialize
+
+LOCAL_PATTERN = "online_model_as_dependency"
 
 
 def predict_aircraft(aircraft: DataFrame, history: DataFrame, predictor: Predictor) -> DataFrame:
     """Each aircraft with its latest state, its prediction and an ``outcome``.
 
     The outcome is ``predicted``, or why not: ``not_found``, ``too_short`` for the models' window,
-    or ``no_position``. Other unknown features are imputed.
+    or ``no_position``. Other unknown features are imputed. Each task cuts its states down to the
+    latest of each aircraft before anything is shuffled.
     """
     preprocessing = predictor.preprocessing
-    wanted = Lookup(aircraft)
-    theirs = wanted.join_to(identified(history), ["icao24"], "left_semi")
-    windows = latest_windows(theirs, preprocessing.window_size, preprocessing.features)
+    windows = latest_windows(history, preprocessing.window_size, preprocessing.features)
     outcome = f"""
         case when window_states is null then 'not_found'
              when window_states < {preprocessing.window_size} then 'too_short'
              when latitude is null or longitude is null then 'no_position'
              else 'predicted' end"""
-    found = wanted.rows.join(windows, "icao24", "left").withColumn("outcome", F.expr(outcome))
+    found = aircraft.join(windows, "icao24", "left").withColumn("outcome", F.expr(outcome))
     return predictor.publish(found, where="outcome = 'predicted'")
 
 
@@ -47,3 +49,47 @@ def support_decisions(
     return assessed.withColumns(verdict | {"shadow_distance_m": shadow_distance()}).withColumn(
         "shadow_status", shadow_status("shadow_distance_m")
     )
+
+
+def serve_requests(
+    requests: DataFrame,
+    log: DataFrame,
+    states: DataFrame,
+    models_dir: str,
+    use_local_model: bool = True,
+) -> DataFrame:
+    """Answer each request from the model service, the batch in force, or else the saved models.
+
+    These score the aircraft's latest state that had been delivered by the time of the request. The
+    ``outcome`` is ``served``, ``not_found`` or ``no_position``; without the local model, a request
+    that the first two tiers miss is ``unserved``. Missing models raise ``FileNotFoundError``.
+    """
+    resolved = resolve_requests(requests, log).selectExpr(
+        "request_id",
+        "icao24",
+        "if(pattern = 'unserved', pattern, 'served') as outcome",
+        "pattern",
+        "prediction_id",
+        "bigint(null) as state_id",
+        *ESTIMATES,
+    )
+    if not use_local_model:
+        return resolved
+    predictor = Predictor.load_for_single_states(requests.sparkSession, models_dir)
+    resolved = materialize(resolved)
+    times = requests.select("request_id", "requested_at").distinct()
+    missed = resolved.where("outcome = 'unserved'").select("request_id", "icao24")
+    matched = materialize(with_state_in_force(missed.join(times, "request_id"), states))
+    needed = states.join(matched.select("state_id").distinct(), "state_id", "left_semi")
+    located = needed.where("latitude is not null and longitude is not null")
+    scored = predictor.publish(located).select("state_id", *ESTIMATES)
+    local = join_lookup(matched, scored, ["state_id"], "left").selectExpr(
+        "request_id",
+        "icao24",
+        """case when state_id is null then 'not_found'
+                when next_latitude is null then 'no_position' else 'served' end as outcome""",
+        f"if(next_latitude is null, 'unserved', '{LOCAL_PATTERN}') as pattern",
+        "state_id",
+        *ESTIMATES,
+    )
+    return resolved.where("outcome = 'served'").unionByName(local, allowMissingColumns=True)

@@ -1,10 +1,11 @@
 """From a history to evaluated models."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import together
@@ -13,14 +14,17 @@ from wakeline.learning.predictor import Predictor
 from wakeline.learning.recurrent import Progress, train_networks
 from wakeline.learning.scaling import Preprocessing
 from wakeline.operators.evaluation import (
+    AXES,
+    DISTANCE_METRICS,
     confusion_metrics,
     position_metrics,
     sweep_thresholds,
     weigh_classes,
 )
-from wakeline.operators.sequences import Split, build_sequences, most_recent, split_by_time
+from wakeline.operators.sequences import Split, build_sequences, split_by_time
 from wakeline.schema import MODEL_KEYS, ON_GROUND_MODEL, TRACK_COLUMNS, TRAJECTORY_MODEL
 from wakeline.settings import TrainingSettings
+from wakeline.sources.workspace import materialize
 
 
 class TooFewSequences(ValueError):
@@ -40,26 +44,58 @@ class Evaluation(NamedTuple):
 
 @dataclass(frozen=True)
 class Trained:
-    """Fitted models with the data and settings they came from. Only networks have ``progress``."""
+    """Fitted models with the data and settings they came from. Only networks have ``progress``.
+
+    ``held_out`` has the validation and test sequences with their predictions, which are made once.
+    """
 
     predictor: Predictor
     split: Split
     settings: TrainingSettings
     class_weights: dict[bool, float] | None
     progress: dict[str, Progress]
+    held_out: DataFrame
 
     def test_predictions(self) -> DataFrame:
-        return self.predictor.predict(self.split.test)
+        return self.held_out.where("subset = 'test'")
 
     def evaluate(self) -> Evaluation:
-        """Measure both models on the test sequences."""
-        predictions = self.test_predictions()
-        position, on_ground = together(
-            predictions.sparkSession,
-            lambda: position_metrics(predictions, ["subset"]).first(),
-            lambda: confusion_metrics(predictions, [], F.lit(self.predictor.threshold)).first(),
+        """Measure both models on the test sequences, and their losses on the validation ones."""
+        test = self.test_predictions()
+        rivals = test.selectExpr(
+            *[f"{at}{axis}" for at in ("", "target_") for axis in AXES],
+            """stack(2, 'model', predicted_latitude, predicted_longitude,
+                        'baseline', latitude, longitude)
+               as (predictor, predicted_latitude, predicted_longitude)""",
+        )
+        (baseline, position), on_ground, losses = together(
+            test.sparkSession,
+            lambda: sorted(position_metrics(rivals, ["predictor"], few_keys=True).collect()),
+            lambda: confusion_metrics(test, [], F.lit(self.predictor.threshold)).first(),
+            self._validation_losses,
+        )
+        of_baseline = {f"baseline_{name}": baseline[name] for name in DISTANCE_METRICS}
+        return Evaluation(
+            position.asDict() | of_baseline | {"final_validation_loss": losses.position},
+            on_ground.asDict() | {"final_validation_loss": losses.on_ground},
+        )
+
+    def _validation_losses(self) -> Row:
+        """The mean squared error of the scaled targets, and the mean cross-entropy."""
+        scaling = self.predictor.preprocessing
+        squares = [
+            f"pow((predicted_{axis} - target_{axis}) / {scaling.scales[target].scale!r}D, 2)"
+            for axis, target in zip(AXES, scaling.targets)
+        ]
+        likelihood = "if(target_on_ground, probability, 1 - probability)"
+        return (
+            self.held_out.where("subset = 'validation'")
+            .selectExpr(
+                f"avg({' + '.join(squares)}) / 2 as position",
+                f"abs(avg(ln(greatest({likelihood}, {sys.float_info.min!r}D)))) as on_ground",
+            )
+            .first()
         )
-        return Evaluation(position.asDict(), on_ground.asDict())
 
 
 def usable_settings(columns: list[str], settings: TrainingSettings) -> TrainingSettings:
@@ -78,8 +114,7 @@ def usable_settings(columns: list[str], settings: TrainingSettings) -> TrainingS
 def split_history(history: DataFrame, settings: TrainingSettings) -> Split:
     """Cut a history into sequences and split them by time."""
     built = build_sequences(history, settings.window_size, settings.max_gap_s, settings.features)
-    sequences = most_recent(built, settings.max_sequences) if settings.max_sequences else built
-    return split_by_time(sequences, settings.test_share, settings.validation_share)
+    return split_by_time(built, settings.test_share, settings.validation_share)
 
 
 def require_sequences(split: Split, settings: TrainingSettings) -> Split:
@@ -110,16 +145,19 @@ def train(
         weights = {key: network.kept_weights for key, network in progress.items()}
     else:
         fits = {
-            TRAJECTORY_MODEL: lambda: fit_position_models([(training, preprocessing)])[0],
+            TRAJECTORY_MODEL: lambda: fit_position_models([(training, preprocessing)], settings)[0],
             ON_GROUND_MODEL: lambda: fit_on_ground_model(training, preprocessing, class_weights),
         }
         progress, weights = {}, dict(zip(model_keys, together(spark, *map(fits.get, model_keys))))
     predictor = Predictor(settings.model_kind, preprocessing, weights)
+    held_out = materialize(predictor.predict(split.rows.where(f"sequence_pos > {split.fit_count}")))
     if ON_GROUND_MODEL in weights:
-        tuning = predictor.predict(split.subset(settings.threshold_subset))
+        tuning = held_out.where(F.col("subset") == settings.threshold_subset)
+        if settings.threshold_subset == "fit":
+            tuning = predictor.predict(split.subset("fit"))
         chosen = sweep_thresholds(tuning, []).where("chosen").first()
         predictor = replace(predictor, threshold=chosen.threshold)
-    return Trained(predictor, split, settings, class_weights, progress)
+    return Trained(predictor, split, settings, class_weights, progress, held_out)
 
 
 def _class_weights(training: DataFrame) -> dict[bool, float] | None:

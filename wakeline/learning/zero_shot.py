@@ -2,40 +2,34 @@
 
 A pretrained natural-language-inference model judges how strongly a narrative entails each label.
 It runs on the executors through ONNX Runtime, loaded once per Python worker. The library ships no
-model: it is given a folder with ``model.onnx``, ``tokenizer.json`` and ``config.json``.
+model and has no substitute for one.
 """
 
 import json
-from functools import cache
-from pathlib import Path
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import texts
 from wakeline.operators.risk import with_ranking
 from wakeline.shipping import ship_library
 
-# The four risk labels, each with the phrases that stand in for a model where there is none.
-RISK_LABELS = {
-    "nominal flight": ("status is normal", "normal because"),
-    "watch flight": ("status is watch", "watch because"),
-    "critical landing risk": ("status is critical", "critical because", "forecast_low_altitude"),
-    "ground operation": ("status is ground", "ground because"),
-}
+# The four risk labels, and the sentence in which each is put to the model.
+RISK_LABELS = ("nominal flight", "watch flight", "critical landing risk", "ground operation")
 HYPOTHESIS = "This example is {}."
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 _NARRATIVES_PER_RUN = 16
 
 
-def classify_narratives(narratives: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """Add the ``method`` and the labels ranked by scores that sum to 1."""
-    if model_dir:
-        method, logits = "language_model", _entailment(narratives.sparkSession, model_dir)
-    else:
-        method, logits = "cue_phrases", _cue_counts()
+def classify_narratives(narratives: DataFrame, model_files: DataFrame) -> DataFrame:
+    """Add the labels ranked by scores that sum to 1.
+
+    ``model_files`` has the ``file_name`` and binary ``content`` of the ``MODEL_FILES``. Narratives
+    of like length are scored together, so that little work goes into padding.
+    """
     odds = F.transform("_logits", lambda logit: F.exp(logit - F.array_max("_logits")))
     total = F.aggregate(odds, F.lit(0.0), lambda so_far, each: so_far + each)
     pairs = F.zip_with(
@@ -43,26 +37,23 @@ def classify_narratives(narratives: DataFrame, model_dir: str | None = None) ->
         odds,
         lambda label, own: F.struct(label.alias("label"), (own / total).alias("score")),
     )
-    scored = narratives.withColumns({"method": F.lit(method), "_logits": logits})
+    by_length = narratives.sortWithinPartitions(F.length("narrative"))
+    scored = by_length.withColumn("_logits", _entailment(model_files))
     return with_ranking(scored, pairs).drop("_logits")
 
 
-def _cue_counts() -> Column:
-    narrative = F.col("narrative")
-    return F.array(
-        *[sum(narrative.contains(c).cast("double") for c in cues) for cues in RISK_LABELS.values()]
-    )
-
-
-def _entailment(spark: SparkSession, model_dir: str) -> Column:
+def _entailment(model_files: DataFrame) -> Column:
+    needed = model_files.where(F.col("file_name").isin(*MODEL_FILES))
+    contents = dict(needed.select("file_name", "content").collect())
+    if lacking := [name for name in MODEL_FILES if name not in contents]:
+        raise FileNotFoundError(f"the language model lacks {', '.join(lacking)}")
+    spark = model_files.sparkSession
     ship_library(spark)
-    spark.sparkContext.addFile(model_dir, recursive=True)
-    folder_name = Path(model_dir).name
+    shared = spark.sparkContext.broadcast([bytes(contents[name]) for name in MODEL_FILES])
 
     @F.arrow_udf("array<double>")
     def entailment(narratives: pa.Array) -> pa.Array:
-        model = _load_model(SparkFiles.get(folder_name))
-        logits = []
+        model, logits = _load_model(*shared.value), []
         for start in range(0, len(narratives), _NARRATIVES_PER_RUN):
             logits += model.score(narratives[start : start + _NARRATIVES_PER_RUN].to_pylist())
         return pa.array(logits, pa.list_(pa.float64()))
@@ -71,17 +62,17 @@ def _entailment(spark: SparkSession, model_dir: str) -> Column:
 
 
 class _InferenceModel:
-    def __init__(self, folder: Path) -> None:
+    def __init__(self, model: bytes, tokenizer: bytes, configuration: bytes) -> None:
         # Only installations that use a language model need these two packages.
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
-        config = json.loads((folder / "config.json").read_text())
+        self._session = onnxruntime.InferenceSession(model, options)
+        config = json.loads(configuration)
         self._entails = {name.lower(): no for name, no in config["label2id"].items()}["entailment"]
-        self._tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
 
@@ -100,6 +91,6 @@ class _InferenceModel:
         return logits[:, self._entails].reshape(len(narratives), -1).tolist()
 
 
-@cache
-def _load_model(folder: str) -> _InferenceModel:
-    return _InferenceModel(Path(folder))
+@lru_cache(maxsize=1)
+def _load_model(*contents: bytes) -> _InferenceModel:
+    return _InferenceModel(*contents)

@@ -139,12 +139,11 @@ def brief_operators(
 ) -> DataFrame:
     """One row on one snapshot: counts, the queue, the ranked traffic, a priority and a sentence."""
     scored = score_states(snapshot, thresholds)
-
-    def by_urgency(rows: DataFrame, limit: int) -> Column:
-        order = ["calm", "state_id"]
-        top = rows.selectExpr("-attention_score as calm", "state_id").orderBy(*order).limit(limit)
-        return list_few(top, order).select("entries.state_id").scalar()
-
+    order = ["calm", "state_id"]
+    ranked = scored.select((-F.col("attention_score")).alias("calm"), "state_id")
+    traffic = list_few(ranked.orderBy(*order).limit(TRAFFIC_LENGTH), order)
+    # Every alert scores higher than any other state, so the queue is how the traffic begins.
+    queue = F.slice("traffic", 1, F.least("attention_count", F.lit(QUEUE_LENGTH)).cast("int"))
     quiet = F.when(F.col("monitoring_status") == "warn", "stale-data").otherwise("nominal")
     priority = F.when(F.col("aircraft_count") == 0, "missing-data").otherwise(
         attention.traffic_priority(otherwise=quiet)
@@ -161,10 +160,14 @@ def brief_operators(
             F.count("*").alias("aircraft_count"),
             *alert_counts(),
         )
+        .withColumn("traffic", traffic.select("entries.state_id").scalar())
         .select(
-            "*",
-            by_urgency(scored.where(is_alert()), QUEUE_LENGTH).alias("attention_queue"),
-            by_urgency(scored, TRAFFIC_LENGTH).alias("traffic"),
+            "source_snapshot",
+            "aircraft_count",
+            "attention_count",
+            "critical_count",
+            queue.alias("attention_queue"),
+            "traffic",
             F.lit(monitoring_status).cast("string").alias("monitoring_status"),
             F.lit(readiness).cast("string").alias("readiness"),
         )

@@ -18,7 +18,7 @@ def rule_predictor_errors(sequences: DataFrame) -> DataFrame:
            as (predictor, predicted_latitude, predicted_longitude)""",
     )
     made = predictions.where("predicted_latitude is not null")
-    return position_metrics(made, ["predictor"]).drop("baseline_mae_distance_m")
+    return position_metrics(made, ["predictor"], few_keys=True).drop("baseline_mae_distance_m")
 
 
 def sketch_reckoning_errors(sequences: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ways to keep work evenly spread when one key or one file holds much of the data."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from copy import copy
 
@@ -23,16 +24,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def explode_files(
-    files: DataFrame, content: str, records_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def explode_files(files: DataFrame, records_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Cut whole-file rows into records, and deal the records of large files out over all tasks.
 
-    The records of ordinary files stay where they are, so most data is never shuffled. With a
-    column ``size_bytes`` from a folder's listing, neither kind of file is opened for the other.
+    With a column ``size_bytes`` from a folder's listing, the records of ordinary files stay where
+    they are, and neither kind of file is opened for the other. Without it, telling the kinds apart
+    would read all content twice, so it is read once and all records are dealt out.
     """
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length(content)
-    is_large = size > LARGE_FILE_BYTES
+    if "size_bytes" not in files.columns:
+        return records_of(files).hint("rebalance")
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
     ordinary = records_of(files.where(~is_large))
     return ordinary.unionByName(records_of(files.where(is_large)).hint("rebalance"))
 
@@ -79,6 +80,7 @@ def salted_join(
     key = F.xxhash64(*on)
     frequent = facts.select(key.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = f"salt_{uuid.uuid4().hex}"
+    salted = facts.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.literals import constant
 from wakeline.operators.balance import TASK_ROWS, Lookup
 from wakeline.operators.ordering import local_running_sums, running_sums
 
@@ -32,37 +33,72 @@ def describe(
     quantiles: Mapping[str, float],
     totals: Mapping[str, Column] | None = None,
     task_rows: int = TASK_ROWS,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Summarise the column ``value`` per key. The rows are read twice, so should be cheap to read.
 
     The result has ``value_count``, ``null_count``, ``min_value``, ``max_value``, ``mean_value``,
     ``squared_deviations``, the linearly interpolated ``quantiles`` under their names, and the
-    ``totals``: further aggregates that add up over disjoint sets of values.
+    ``totals``: further aggregates that add up over disjoint sets of values. A caller whose keys do
+    not grow with the data can say so with ``few_keys``; the first pass then needs no joins back.
     """
     binned = rows.withColumn("bin", F.expr(_BIN))
-    summary = Lookup(_summarize_bins(binned, keys, quantiles, totals or {}))
-    fits_task = summary.rows.where(f"array_max(places.size) > {task_rows}").isEmpty()
-
-    # A struct of the keys is never null, so it also joins groups whose keys are.
+    # A struct of the keys is never null, so it also matches groups whose keys are.
     group = F.struct(F.lit(0).alias("_any"), *keys).alias("group")
-    wanted = summary.select(group, F.explode(F.array_distinct("places.bin")).alias("bin"))
-    # Most rows are turned away by their bin alone, and there are only so many bins.
-    near = binned.join(F.broadcast(wanted.rows.select("bin").distinct()), "bin", "left_semi")
+    summary = _summarize_bins(binned, keys, quantiles, totals or {}).select("*", group)
+    places = _ListedPlaces(summary) if few_keys else _StoredPlaces(summary)
     counts = (
-        wanted.join_to(near.select(group, "bin", "value"), ["group", "bin"])
+        places.narrow(binned.select(group, "bin", "value"))
         .groupBy("group", "bin", "value")
         .agg(F.count("*").alias("n"))
     )
-    accumulate = local_running_sums if fits_task else running_sums
+    accumulate = local_running_sums if places.largest_bin <= task_rows else running_sums
     ranked = accumulate(counts, ["group", "bin"], ["value"], ["n"])
-    picked = (
-        summary.select(group, F.inline("places"))
-        .join_to(ranked, ["group", "bin"])
-        .where("offset >= n_running - n and offset < n_running")
-    )
+    picked = places.attach(ranked).where("offset >= n_running - n and offset < n_running")
     interpolated = picked.groupBy("group").agg(*map(_interpolate, quantiles))
-    described = summary.rows.select("*", group).join(interpolated, "group", "left")
-    return described.drop("group", "places")
+    return places.summary.join(interpolated, "group", "left").drop("group", "places")
+
+
+class _StoredPlaces:
+    """The places of any number of groups, as a table."""
+
+    def __init__(self, summary: DataFrame) -> None:
+        self._lookup = Lookup(summary)
+        self.summary = self._lookup.rows
+        self.largest_bin = self.summary.selectExpr("max(array_max(places.size))").first()[0] or 0
+
+    def narrow(self, binned: DataFrame) -> DataFrame:
+        """The rows whose bin holds a place of their group."""
+        wanted = self._lookup.select("group", F.explode(F.array_distinct("places.bin")).alias("bin"))
+        # Most rows are turned away by their bin alone, and there are only so many bins.
+        near = binned.join(F.broadcast(wanted.rows.select("bin").distinct()), "bin", "left_semi")
+        return wanted.join_to(near, ["group", "bin"])
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Each row with each place in its bin."""
+        return self._lookup.select("group", F.inline("places")).join_to(rows, ["group", "bin"])
+
+
+class _ListedPlaces:
+    """The places of a few groups, as a constant in the plan."""
+
+    def __init__(self, summary: DataFrame) -> None:
+        groups = [row.asDict(recursive=True) for row in summary.collect()]
+        self._groups = constant(groups, f"array<{summary.schema.simpleString()}>")
+        self.summary = summary.sparkSession.range(1, numPartitions=1).select(F.inline(self._groups))
+        sizes = [(p["bin"], p["size"]) for group in groups for p in group["places"] if p]
+        self._bins = [number for number, _ in sizes]
+        self.largest_bin = max((size for _, size in sizes), default=0)
+
+    def narrow(self, binned: DataFrame) -> DataFrame:
+        return binned.where(F.col("bin").isin(self._bins)).where(F.size(self._in_bin()) > 0)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(self._in_bin()))
+
+    def _in_bin(self) -> Column:
+        own = F.flatten(F.filter(self._groups, lambda row: row.group == F.col("group")).places)
+        return F.filter(own, lambda place: place.bin == F.col("bin"))
 
 
 def _summarize_bins(

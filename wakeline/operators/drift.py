@@ -28,20 +28,22 @@ _GAP_AT = "abs(try_divide(r_running, r_total) - try_divide(c_running, c_total))"
 _GAP_BEFORE = "abs(try_divide(r_running - r, r_total) - try_divide(c_running - c, c_total))"
 _CENTRED = "(value - try_divide(mass_total, r_total))"
 _P, _Q = "try_divide(r, r_total)", "try_divide(c, c_total)"
+_DIVERGENCE = (
+    f"sum(coalesce({_P} * log2(try_divide(2 * {_P}, {_P} + {_Q})), 0)"
+    f" + coalesce({_Q} * log2(try_divide(2 * {_Q}, {_P} + {_Q})), 0)) / 2"
+)
 
 _AGGREGATES = {
     "reference_count": "sum(r)",
     "current_count": "sum(c)",
     "categories": "count_if(r + c > 0)",
-    "ks": f"max({_GAP_AT})",
+    "ks": f"max(greatest({_GAP_AT}, {_GAP_BEFORE}))",
     # The area between the two curves, summed by parts so that no row needs its successor.
     "distance": f"abs(sum({_CENTRED} * ({_GAP_BEFORE} - {_GAP_AT})))",
     "reference_std": f"sqrt(sum({_P} * pow({_CENTRED}, 2)))",
     "chi_square": f"sum(try_divide(pow({_P} - {_Q}, 2) * r_total * c_total, r + c))",
-    "jensen_shannon": (
-        f"sqrt(least(1, greatest(0, sum(coalesce({_P} * log2(try_divide(2 * {_P}, {_P} + {_Q})), 0)"
-        f" + coalesce({_Q} * log2(try_divide(2 * {_Q}, {_P} + {_Q})), 0)) / 2)))"
-    ),
+    "divergence": _DIVERGENCE,
+    "jensen_shannon": f"sqrt(least(1, greatest(0, {_DIVERGENCE})))",
     "reference_hits": "sum(r) filter (where r_running + c_running = r_total + c_total)",
     "current_hits": "sum(c) filter (where r_running + c_running = r_total + c_total)",
 }
@@ -120,13 +122,20 @@ def compare_columns(
     ``small_groups``; that spares the cutting into ranges and most of the shuffling.
     """
     ranked = _ranked(sides, keys, settings.columns, small_groups)
-    summary = ranked.groupBy(*keys, "column_no").agg(*_aggregates(*_AGGREGATES))
-    continuous = f"column_no < {len(settings.measures)} and categories > {FEW_VALUES}"
+    summary = ranked.groupBy(*keys, "column_no").agg(*count_aggregates(*_AGGREGATES))
+    tests = choose_tests(summary, F.col("column_no") < len(settings.measures))
+    return tests.select(
+        *keys, column_name(settings.columns), "test_name", "statistic", "p_value", "drifted"
+    )
+
+
+def choose_tests(summary: DataFrame, is_measure: Column) -> DataFrame:
+    """Add ``test_name``, ``statistic``, ``p_value`` and ``drifted`` to rows with all statistics."""
     test_name = f"""
         case when not ({_ON_BOTH_SIDES}) then 'removed'
              when reference_count > {LARGE_SAMPLE}
-                 then if({continuous}, 'wasserstein', 'jensen_shannon')
-             when {continuous} then 'ks'
+                 then if(is_continuous, 'wasserstein', 'jensen_shannon')
+             when is_continuous then 'ks'
              when categories > 2 then 'chi_square'
              else 'proportion' end"""
     statistic = f"""
@@ -143,10 +152,10 @@ def compare_columns(
     )
     drifted = F.coalesce(F.col("p_value") < SIGNIFICANCE, F.col("statistic") >= DISTANCE_LIMIT)
     return (
-        summary.withColumn("test_name", F.expr(test_name))
+        summary.withColumn("is_continuous", is_measure & (F.col("categories") > FEW_VALUES))
+        .withColumn("test_name", F.expr(test_name))
         .withColumn("statistic", F.expr(statistic))
         .withColumn("p_value", p_value)
-        .select(*keys, column_name(settings.columns), "test_name", "statistic", "p_value")
         .withColumn("drifted", drifted)
     )
 
@@ -195,12 +204,13 @@ def _totalled(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.join(F.broadcast(totals), "column_no")
 
 
-def _aggregates(*names: str) -> list[Column]:
+def count_aggregates(*names: str) -> list[Column]:
+    """Some of the statistics, by name, as aggregates over a table of counts."""
     return [F.expr(f"{_AGGREGATES[name]} as {name}") for name in names]
 
 
 def _summarize(counts: DataFrame, columns: Sequence[str], *statistics: str) -> DataFrame:
-    aggregates = _aggregates("reference_count", "current_count", *statistics)
+    aggregates = count_aggregates("reference_count", "current_count", *statistics)
     summary = counts.groupBy("column_no").agg(*aggregates).where(_ON_BOTH_SIDES)
     return summary.select("*", column_name(columns))
 

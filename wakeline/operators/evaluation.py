@@ -54,7 +54,7 @@ def mean_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def position_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def position_metrics(rows: DataFrame, keys: Sequence[str], few_keys: bool = False) -> DataFrame:
     """All distance and per-axis metrics of each key, with exact quantiles, and the skill."""
     misses = [f"abs(predicted_{axis} - target_{axis}) as {axis}" for axis in AXES]
     errors = with_errors(rows).selectExpr(*keys, "error_m as value", "baseline_error_m", *misses)
@@ -62,7 +62,7 @@ def position_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     for axis in AXES:
         totals |= {f"{axis}_miss": F.sum(axis), f"{axis}_square": F.expr(f"sum({axis} * {axis})")}
     quantiles = {"median_distance_m": 0.5, "p95_distance_m": 0.95}
-    metrics = describe(materialize(errors), keys, quantiles, totals).selectExpr(
+    metrics = describe(materialize(errors), keys, quantiles, totals, few_keys=few_keys).selectExpr(
         *keys,
         "value_count as sequences",
         "mean_value as mae_distance_m",

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.coerce import floor_to, iso_instant
 from wakeline.functions.text import aircraft_id
 from wakeline.operators.ordering import latest_per_key, number_rows
-from wakeline.schema import HISTORY_COLUMNS, HISTORY_KEY, INSTANT_COLUMNS, STATE_COLUMNS
+from wakeline.schema import HISTORY_KEY, INSTANT_COLUMNS, STATE_COLUMNS
 
 HOUR_S = 3600
+DAY_S = 24 * HOUR_S
 NO_CONTACT_TIME = "unknown"
 
 
@@ -28,17 +29,35 @@ def build_history(states: DataFrame) -> DataFrame:
     return latest_per_key(states, HISTORY_KEY, delivery)
 
 
+def supersedes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to a history whether each state ``is_known`` to another one, and ``is_later`` than it.
+
+    Two deliveries compare by ``state_id`` if both have one, and else by file name and place.
+    """
+    orders = ["state_id"] + ["struct(source_snapshot, pos)"] * ("pos" in incoming.columns)
+    rivals = stored.select(
+        F.struct(*HISTORY_KEY).alias("_key"), F.struct(*map(F.expr, orders)).alias("_rival")
+    )
+    fields = rivals.schema["_rival"].dataType.names
+    later = [F.expr(order) > F.col("_rival")[field] for order, field in zip(orders, fields)]
+    joined = incoming.withColumn("_key", F.struct(*HISTORY_KEY)).join(rivals, "_key", "left")
+    return joined.select(
+        *incoming.columns,
+        F.isnotnull("_rival").alias("is_known"),
+        (F.isnull("_rival") | F.coalesce(*later)).alias("is_later"),
+    )
+
+
 def number_history(history: DataFrame) -> DataFrame:
     """Add ``history_pos``: the order by time of contact, unknown times last, then by delivery."""
     return number_rows(history, [F.asc_nulls_last("last_contact"), "state_id"], "history_pos").rows
 
 
 def typed_history(history: DataFrame) -> DataFrame:
-    """The history columns, with times that were kept as text turned into instants."""
+    """A history with the times that were kept as text turned into instants."""
     types = dict(history.dtypes)
     as_text = [name for name in INSTANT_COLUMNS if types[name] == "string"]
-    typed = history.withColumns({name: iso_instant(F.col(name)) for name in as_text})
-    return typed.select(*HISTORY_COLUMNS)
+    return history.withColumns({name: iso_instant(F.col(name)) for name in as_text})
 
 
 def collapse_copies(states: DataFrame) -> DataFrame:
@@ -56,11 +75,18 @@ def collapse_copies(states: DataFrame) -> DataFrame:
 
 
 def hour_partition(time: str = "last_contact") -> Column:
-    """The partition of a stored history: the first second of the hour of contact, as text.
+    """The first second of the hour of an epoch time, as text."""
+    return floor_to(F.col(time), HOUR_S).cast("string")
+
+
+def history_partition() -> Column:
+    """The hour of contact or, without one, the day of the position.
 
-    It follows from the key, so every delivery of a state falls into the same partition.
+    It follows from the key, so every delivery of a state falls into the same partition. States
+    without either time share one partition, which holds at most one row per aircraft.
     """
-    return F.coalesce(floor_to(F.col(time), HOUR_S).cast("string"), F.lit(NO_CONTACT_TIME))
+    day = floor_to(F.col("time_position"), DAY_S).cast("string")
+    return F.coalesce(hour_partition(), F.concat_ws("-", F.lit(NO_CONTACT_TIME), day))
 
 
 def newest_snapshot_name(states: DataFrame) -> Column:

@@ -30,6 +30,39 @@ PASS_WORDS = ("ok", "success", "passed", "true")
 
 _HAS_COMPRESSED_MODELS = "compression.model_count != 0"
 _HAS_IMPORTANCES = "explainability.status = 'available' and explainability.features > 0"
+_CHECKS_THAT = f"array_size(filter(array({', '.join(CHECKS)}), verdict -> verdict = '{{}}'))"
+_IF_TRAINED = "if(training is null or training.members = 0, null, {})"
+
+# Each figure that explains gates: what a message calls it, and its value for the gates that have it.
+_GATE_FIGURES = {
+    "checks": (
+        "checks",
+        {"validation": "validation.checks", "drift": "drift.checks", "monitoring": len(CHECKS)},
+    ),
+    "failing": (
+        "failing",
+        {
+            "validation": "try_subtract(validation.checks, validation.successes)",
+            "drift": "drift.failing",
+            "monitoring": _CHECKS_THAT.format("fail"),
+        },
+    ),
+    "warning": ("warning", {"monitoring": _CHECKS_THAT.format("warn")}),
+    "readiness": ("readiness", {"training": _IF_TRAINED.format("label")}),
+    "trajectory_mae": ("error in degrees", {"training": _IF_TRAINED.format("trajectory_mae")}),
+    "on_ground_accuracy": ("accuracy", {"training": _IF_TRAINED.format("on_ground_accuracy")}),
+    "model_count": ("compressed models", {"compression": "compression.whole_model_count"}),
+    "best_reduction": ("best size reduction", {"compression": "compression.best_reduction"}),
+    "method": ("method", {"explainability": "explainability.method"}),
+    "sample_size": ("sequences", {"explainability": "explainability.sample_size"}),
+    "feature_count": (
+        "features",
+        {
+            "explainability": """if(explainability is null or explainability.members = 0, null,
+                                    coalesce(explainability.features, 0L))"""
+        },
+    ),
+}
 
 
 class RunRecords(NamedTuple):
@@ -94,9 +127,10 @@ def monitor_runs(
     limits: MonitorSettings = MonitorSettings(),
     expected_files: Sequence[str] = SITE_ARTIFACTS,
     kinds: Sequence[str] = MONITORED_KINDS,
+    with_figures: bool = False,
 ) -> DataFrame:
     """Each run with its facts, the statuses of the ``CHECKS``, and the worst as ``status``."""
-    facts = with_report_facts(records.runs, records.reports, kinds)
+    facts = with_report_facts(records.runs, records.reports, kinds, with_figures)
     stocked = with_inventory(facts, records.artifacts, expected_files)
     ages = {
         "prediction_age_hours": hours_between("batch.generated_at", "started_at"),
@@ -152,6 +186,35 @@ def normalize_gates(
     expected_files: Sequence[str] = SITE_ARTIFACTS,
 ) -> DataFrame:
     """Six gates per run, with the many words that reports use for success turned into ``pass``."""
+    monitored = monitor_runs(records, limits, expected_files, REPORT_KINDS)
+    return _by_gate(with_readiness(monitored)).select("run_id", "gate", "status")
+
+
+def explain_gates(
+    records: RunRecords,
+    limits: MonitorSettings = MonitorSettings(),
+    expected_files: Sequence[str] = SITE_ARTIFACTS,
+) -> DataFrame:
+    """``normalize_gates`` with the figures behind each status, and a ``message`` that states them."""
+    monitored = monitor_runs(records, limits, expected_files, REPORT_KINDS, with_figures=True)
+    figures = {}
+    for name, (_, by_gate) in _GATE_FIGURES.items():
+        cases = " ".join(f"when '{gate}' then {value}" for gate, value in by_gate.items())
+        figures[name] = F.expr(f"case gate {cases} end")
+    stated = [F.concat(F.lit(f"{wording} "), name) for name, (wording, _) in _GATE_FIGURES.items()]
+    without_figures = F.expr(
+        """case status when 'missing' then 'its report is absent or empty'
+                       when 'invalid_json' then 'its report cannot be read'
+                       else 'its report gives no figures' end"""
+    )
+    details = F.coalesce(F.nullif(F.concat_ws(", ", *stated), F.lit("")), without_figures)
+    message = F.format_string("The %s gate says '%s': %s.", "gate", "status", details)
+    explained = _by_gate(with_readiness(monitored)).withColumns(figures)
+    return explained.select("run_id", "gate", "status", *figures, message.alias("message"))
+
+
+def _by_gate(monitored: DataFrame) -> DataFrame:
+    """Each monitored run once for every ``gate``, with that gate's ``status``."""
     verdicts = {
         "validation": _unless_unreadable(
             "validation",
@@ -171,8 +234,7 @@ def normalize_gates(
     ] + ["'monitoring', status"]
     status = F.lower("verdict")
     return (
-        with_readiness(monitor_runs(records, limits, expected_files, REPORT_KINDS))
-        .selectExpr("run_id", f"stack({len(gates)}, {', '.join(gates)}) as (gate, verdict)")
+        monitored.selectExpr("*", f"stack({len(gates)}, {', '.join(gates)}) as (gate, verdict)")
         .withColumn("status", F.when(status.isin(*PASS_WORDS), "pass").otherwise(status))
         .drop("verdict")
     )

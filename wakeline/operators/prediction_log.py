@@ -89,7 +89,8 @@ def resolve_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     in_force = greatest_so_far(failed, "requested_at", batch_times, "generated_at", "generated_at")
     batch_key = ["generated_at", "icao24"]
     entries = log.where("generated_at is not null").select(*batch_key, "prediction_id", *ESTIMATES)
-    answers = latest_per_key(entries, batch_key, ["prediction_id"])
+    asked_for = entries.join(in_force.select(batch_key).distinct(), batch_key, "left_semi")
+    answers = latest_per_key(asked_for, batch_key, ["prediction_id"])
     fallback = join_lookup(in_force, answers, batch_key, "left").selectExpr(
         "request_id",
         "icao24",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.coerce import floor_to
+from wakeline.operators.balance import TASK_ROWS, Lookup
 from wakeline.operators.ordering import number_rows, top_per_key
 from wakeline.schema import FEATURES, TRACK_COLUMNS
 from wakeline.settings import TrainingSettings, require_positive, require_share
@@ -101,19 +102,19 @@ def build_sequences(
     window_size: int = 1,
     max_gap_s: int | None = MAX_GAP_S,
     features: Sequence[str] = FEATURES,
+    slice_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row per run of ``window_size`` states plus a target, with no gap over ``max_gap_s``.
 
-    No task sees a whole track. Tracks are cut into slices, and each slice borrows the first
-    states of the next one to finish the windows that begin in it.
+    No task sees a whole track. Tracks are cut into slices of at most ``slice_rows``, and each
+    slice borrows the first states of the next one to finish the windows that begin in it.
     """
     require_positive("window_size", window_size)
     stepped = list(dict.fromkeys(["state_id", "last_contact", "latitude", "longitude", *features]))
     points = track_points(history).select(*dict.fromkeys([*TRACK_COLUMNS, *stepped]))
-    sliced, width = _slice_tracks(points, window_size, max_gap_s)
-    sliced = sliced.repartition(*_SLICE)
+    sliced = slice_tracks(points, window_size, max_gap_s, slice_rows).repartition(*_SLICE)
     heads = top_per_key(sliced, _SLICE, TRACK_ORDER, window_size, "_borrowed")
-    borrowed = heads.withColumn("_slice", F.col("_slice") - width).repartition(*_SLICE)
+    borrowed = heads.withColumn("_slice", F.col("_slice") - 1).repartition(*_SLICE)
     padded = sliced.unionByName(borrowed, allowMissingColumns=True)
 
     def ahead(name: str, steps: int) -> str:
@@ -141,20 +142,31 @@ def build_sequences(
     )
 
 
-def _slice_tracks(
-    points: DataFrame, window_size: int, max_gap_s: int | None
-) -> tuple[DataFrame, int]:
+def slice_tracks(
+    points: DataFrame, window_size: int, max_gap_s: int | None, slice_rows: int
+) -> DataFrame:
     """Add ``_slice`` so that a sequence ends in the slice where it begins or in the next one.
 
-    Under a gap rule a slice is a stretch of time as long as the longest sequence; the history
-    has no repeats, so that time limits its rows. Without one it is a fixed number of rows.
+    Under a gap rule a slice is a stretch of time as long as the longest sequence, which needs no
+    sorting. An aircraft with more than ``slice_rows`` in such a stretch is sliced by rank instead,
+    and so is every aircraft if there is no gap rule.
     """
-    if max_gap_s:
-        width = window_size * max_gap_s
-        return points.withColumn("_slice", floor_to(F.col("last_contact"), width)), width
-    width = 1000 * window_size
-    numbered = number_rows(points, ["icao24", *TRACK_ORDER], "_slice").rows
-    return numbered.withColumn("_slice", floor_to(F.col("_slice"), width)), width
+
+    def by_rank(tracks: DataFrame) -> DataFrame:
+        numbered = number_rows(tracks, ["icao24", *TRACK_ORDER], "_slice").rows
+        width = max(min(slice_rows, 1000 * window_size), window_size)
+        return numbered.withColumn("_slice", F.expr(f"_slice div {width}"))
+
+    if not max_gap_s:
+        return by_rank(points)
+    stretch = window_size * max_gap_s
+    by_time = F.expr(f"(last_contact - pmod(last_contact, {stretch})) div {stretch}")
+    crowded = points.groupBy("icao24", by_time).count().where(F.col("count") > slice_rows)
+    if crowded.count() == 0:
+        return points.withColumn("_slice", by_time)
+    busy, points = Lookup(crowded.select("icao24").distinct()), materialize(points)
+    quiet = busy.join_to(points, ["icao24"], "left_anti").withColumn("_slice", by_time)
+    return quiet.unionByName(by_rank(busy.join_to(points, ["icao24"], "left_semi")))
 
 
 def most_recent(sequences: DataFrame, limit: int) -> DataFrame:
@@ -187,16 +199,18 @@ def _kept(count: int, held_out_share: float) -> int:
 def track_statistics(history: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """How many usable states and sequences each aircraft has, and its longest silence.
 
-    Gaps are measured within slices of ``max_gap_s`` first, where all of them count as sequences,
-    and then between one aircraft's slices, of which a day has only a few dozen.
+    States are counted by the second, so a slice of ``max_gap_s`` has at most that many rows. Gaps
+    are measured within slices first, where all of them count as sequences, and then between one
+    aircraft's slices, of which a day has only a few dozen.
     """
-    points = track_points(history).withColumn("slice", floor_to(F.col("last_contact"), max_gap_s))
+    seconds = track_points(history).groupBy("icao24", "last_contact").count()
+    points = seconds.withColumn("slice", floor_to(F.col("last_contact"), max_gap_s))
     within = Window.partitionBy("icao24", "slice").orderBy("last_contact")
     slices = (
         points.withColumn("gap", F.col("last_contact") - F.lag("last_contact").over(within))
         .groupBy("icao24", "slice")
         .agg(
-            F.count("*").alias("states"),
+            F.sum("count").alias("states"),
             F.min("last_contact").alias("opens"),
             F.max("last_contact").alias("closes"),
             F.max("gap").alias("inner_gap"),

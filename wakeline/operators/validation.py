@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.coerce import finite_number
 from wakeline.functions.literals import constant, texts
 from wakeline.schema import HISTORY_COLUMNS
-from wakeline.sources.csv_archive import header_names, text_records
+from wakeline.sources.csv_archive import text_records
 
 SOFT_TOLERANCE_PERCENT = 1
 WHOLE_TABLE = "*"
@@ -119,8 +119,12 @@ def validate_groups(
 def validate_archive(exports: DataFrame, checks: Sequence[Check] = HISTORY_CHECKS) -> DataFrame:
     """Run the suite on the text of each archived CSV file, and name the checks that it fails."""
     records = text_records(exports)
-    results = check_results(dict(records.dtypes), checks).alias("results")
-    tallies = records.groupBy("export_id").agg(F.count("*").alias("data_rows"), results)
+    has_lines = F.count("line_no") > 0
+    tallies = records.groupBy("export_id").agg(
+        F.get(F.collect_list("header"), 0).alias("header"),
+        F.count("line_no").alias("data_rows"),
+        F.when(has_lines, check_results(dict(records.dtypes), checks)).alias("results"),
+    )
     labels = texts(f"{check.rule}:{check.column}" for check in checks)
     on_columns = F.filter(
         labels,
@@ -128,19 +132,12 @@ def validate_archive(exports: DataFrame, checks: Sequence[Check] = HISTORY_CHECK
         | ~F.col("results")[no]["success"],
     )
     on_table = F.array(
-        F.when(F.col("data_rows").isNull(), f"row_count:{WHOLE_TABLE}"),
+        F.when(F.col("data_rows") == 0, f"row_count:{WHOLE_TABLE}"),
         F.when(F.col("header") != texts(HISTORY_COLUMNS), f"column_order:{WHOLE_TABLE}"),
     )
-    return (
-        exports.select("export_id", header_names().alias("header"))
-        .join(tallies, "export_id", "left")
-        .withColumn("failed_checks", F.sort_array(F.concat(on_columns, F.array_compact(on_table))))
-        .selectExpr(
-            "export_id",
-            "coalesce(data_rows, 0) as data_rows",
-            "failed_checks",
-            "if(array_size(failed_checks) = 0, 'passed', 'failed') as status",
-        )
+    failed = F.sort_array(F.concat(on_columns, F.array_compact(on_table)))
+    return tallies.select("export_id", "data_rows", failed.alias("failed_checks")).withColumn(
+        "status", F.expr("if(array_size(failed_checks) = 0, 'passed', 'failed')")
     )
 
 

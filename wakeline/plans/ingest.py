@@ -1,17 +1,29 @@
 """Raw snapshots, CSV archives and the history that is made of them."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.functions.literals import local_table
 from wakeline.jobs.chain import run_chain
 from wakeline.jobs.ingest import decide_fallbacks, land_area
-from wakeline.jobs.preprocess import export_csv, preprocess, upsert_history
+from wakeline.jobs.preprocess import (
+    Processed,
+    export_csv,
+    preprocess,
+    refresh_history,
+    upsert_history,
+)
 from wakeline.operators.balance import spread
 from wakeline.operators.history import build_history, collapse_copies, number_history
+from wakeline.operators.ordering import number_rows
 from wakeline.schema import STATE_COLUMNS
 from wakeline.settings import Settings
 from wakeline.sources.csv_archive import check_headers, typed_records
-from wakeline.sources.landing import restore_files
+from wakeline.sources.landing import LandingTable, restore_files
 from wakeline.sources.snapshots import audit_files, flatten_files
+from wakeline.sources.stored_history import StoredHistory
 from wakeline.sources.tables import read_states, read_table
 from wakeline.sources.workspace import scratch_folder
 
@@ -30,7 +42,8 @@ def restored_landing(spark: SparkSession, tables_dir: str) -> str:
 
 def ingest_area_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land one raw JSON file per snapshot of the feed, cut to the home area, and describe each."""
-    return land_area(read_states(spark, tables_dir), scratch_folder(spark, "raw"))
+    landed = land_area(read_states(spark, tables_dir), scratch_folder(spark, "raw"))
+    return landed.drop("feed_differs")
 
 
 def fetch_fallback_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,13 +65,34 @@ def flatten_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preprocess_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process the landing folder into snapshot tables and a history, and return that history."""
     raw_dir = restored_landing(spark, tables_dir)
-    return preprocess(spark, raw_dir, scratch_folder(spark, "processed")).history.read()
+    return preprocess(spark, raw_dir, scratch_folder(spark, "processed")).history.states()
+
+
+def scheduled_history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five scheduled runs that each take only the files landed since, or stop on stale input.
+
+    Four start when a quarter, a half, three quarters and all of the files have landed, and another
+    one a day after the first.
+    """
+    landing = LandingTable(read_table(spark, tables_dir, "raw_snapshots"))
+    quartiles = _landing_quartiles(landing.listing())
+    times = sorted(quartiles + [first + timedelta(days=1) for first in quartiles[:1]])
+    folder, rows = scratch_folder(spark, "processed"), []
+    for run_no, now in enumerate(times, start=1):
+        freshness, intake = refresh_history(landing, folder, now)
+        history = Processed.open(spark, folder).history
+        stored = history.read().count() if history.exists else 0
+        rows.append((run_no, now.isoformat(), *freshness, *intake, stored))
+    schema = """run_no int, started_at timestamp, decision string, cached_file string,
+                age_hours double, new_files bigint, rejected_files bigint, new_states bigint,
+                inserted bigint, replaced bigint, history_rows bigint"""
+    return local_table(spark, rows, schema)
 
 
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the history, merge the landed snapshots into it, and say what became of each state."""
     folder = scratch_folder(spark, "history")
-    upsert_history(read_history(spark, tables_dir), folder)
+    StoredHistory(spark, folder).overwrite(read_history(spark, tables_dir))
     merged = upsert_history(build_history(flatten_snapshots(spark, tables_dir)), folder)
     return merged.select(
         "icao24",
@@ -106,3 +140,12 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A first run of the whole chain over the landed files, with one row per stage."""
     raw_dir = restored_landing(spark, tables_dir)
     return run_chain(spark, Settings(raw_dir=raw_dir, work_dir=scratch_folder(spark, "work")))
+
+
+def _landing_quartiles(listing: DataFrame) -> list[datetime]:
+    numbered, total = number_rows(listing, ["modified_at", "file_name"], "place")
+    places = [-(-total * quarter // 4) for quarter in range(1, 5)]
+    wanted = numbered.where(F.col("place").isin(places))
+    micros = dict(wanted.select("place", F.unix_micros("modified_at")).collect())
+    epoch = datetime.fromtimestamp(0, UTC)
+    return [epoch + timedelta(microseconds=micros[place]) for place in places if total]

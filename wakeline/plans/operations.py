@@ -47,6 +47,11 @@ def quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.normalize_gates(read_run_records(spark, tables_dir))
 
 
+def quality_gate_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six quality gates of every run, each with its figures and a message that states them."""
+    return monitoring.explain_gates(read_run_records(spark, tables_dir))
+
+
 def site_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's latest run: report statuses, batch size and whether models are available."""
     return monitoring.summarize_sites(read_run_records(spark, tables_dir))

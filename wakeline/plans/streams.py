@@ -21,8 +21,8 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history without repeats, with revisions replacing earlier versions."""
-    states = _states(spark, tables_dir).select("state_id", *STATE_COLUMNS, "source_snapshot")
-    return maintain_history(states, _folder(spark)).drain()
+    history = maintain_history(_states(spark, tables_dir), _folder(spark)).drain()
+    return history.select("state_id", *STATE_COLUMNS, "source_snapshot")
 
 
 def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:

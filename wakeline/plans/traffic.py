@@ -115,13 +115,10 @@ def risk_narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zero_shot_risk_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each aircraft's narrative classified into the four risk labels.
-
-    The pretrained model is the one in the folder that ``spark.wakeline.languageModel`` names.
-    Without that setting the narratives are matched against cue phrases; ``method`` says which.
-    """
-    model_dir = spark.conf.get("spark.wakeline.languageModel", None)
-    return classify_narratives(risk_narratives(spark, tables_dir), model_dir)
+    """Each aircraft's narrative classified into four risk labels by the stored language model."""
+    stored = read_table(spark, tables_dir, "risk_model_files")
+    model_files = stored.selectExpr("file_name", "unbase64(content_base64) as content")
+    return classify_narratives(risk_narratives(spark, tables_dir), model_files)
 
 
 def risk_label_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,6 +91,7 @@ TABLE_SCHEMAS = {
         "unstable_vertical_rate_ms double, high_velocity_ms double, attention_threshold int, "
         "critical_threshold int"
     ),
+    "risk_model_files": "file_name string, content_base64 string",
     "watch_areas": (
         "area_id bigint, area_name string, lamin double, lomin double, lamax double, lomax double"
     ),

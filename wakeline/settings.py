@@ -98,7 +98,11 @@ class DriftSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Shape and schedule of the recurrent networks."""
+    """Shape and schedule of the recurrent networks.
+
+    The sequences are dealt by a hash into ``shards`` that learn side by side in each epoch. More
+    shards use more cores but learn less per epoch; the cluster itself has no bearing on the result.
+    """
 
     lstm_units: int = 64
     dense_units: int = 32
@@ -107,9 +111,10 @@ class NetworkSettings:
     patience: int = 4
     batch_size: int = 256
     learning_rate: float = 0.004
+    shards: int = 4
 
     def __post_init__(self) -> None:
-        for name in ("lstm_units", "dense_units", "epochs", "patience", "batch_size"):
+        for name in ("lstm_units", "dense_units", "epochs", "patience", "batch_size", "shards"):
             require_positive(name, getattr(self, name))
 
 
@@ -117,20 +122,22 @@ class NetworkSettings:
 class TrainingSettings:
     """How sequences are cut from the history and which models learn from them.
 
-    ``max_gap_s`` and ``max_sequences`` are switched off by ``None`` or 0. ``threshold_subset``
-    names the sequences on which the on-ground decision threshold is chosen.
+    ``max_gap_s`` is switched off by ``None`` or 0. ``threshold_subset`` names the sequences on which
+    the on-ground decision threshold is chosen. ``ridge`` draws the linear position model towards its
+    mean target, and from errors of ``robust_degrees`` on its loss grows only logarithmically.
     """
 
     features: tuple[str, ...] = FEATURES
     window_size: int = 1
     max_gap_s: int | None = 1800
-    max_sequences: int | None = None
     min_sequences: int = 100
     test_share: float = 0.2
     validation_share: float = 0.2
     target_mode: str = "delta"
     model_kind: str = "linear"
     threshold_subset: str = "test"
+    ridge: float = 0.0001
+    robust_degrees: float = 1.0
     seed: int = 42
     network: NetworkSettings = NetworkSettings()
 
@@ -140,15 +147,14 @@ class TrainingSettings:
         require_share("validation_share", self.validation_share)
         require_choice("target_mode", self.target_mode, TARGET_MODES)
         require_choice("model_kind", self.model_kind, MODEL_KINDS)
-        require_choice("threshold_subset", self.threshold_subset, ("test", "validation"))
+        require_choice("threshold_subset", self.threshold_subset, ("fit", "validation", "test"))
 
 
 @dataclass(frozen=True)
 class ExplainSettings:
-    """Permutation importance. A ``sample_size`` of ``None`` or 0 uses every test sequence."""
+    """Permutation importance, which is measured on every test sequence."""
 
     enabled: bool = True
-    sample_size: int | None = None
     repeats: int = 5
     top_n: int = 10
     seed: int = 42
@@ -171,12 +177,12 @@ class MonitorSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything the job chain can be told. ``max_aircraft`` limits a scoring batch if set."""
+    """Everything the job chain can be told. It stops if its newest raw file is too old."""
 
     raw_dir: str = "data/raw"
     work_dir: str = "data/work"
     file_format: str = "parquet"
-    max_aircraft: int | None = None
+    max_raw_age_hours: float = 12.0
     area: BoundingBox = HOME_AREA
     alerts: AlertSettings = AlertSettings()
     drift: DriftSettings = DriftSettings()

@@ -4,7 +4,9 @@ Spark's CSV reader wants one layout for all files, so columns are matched by nam
 header is resolved once, and its lines carry only the resulting positions.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.coerce import from_text
@@ -51,37 +53,78 @@ def check_headers(exports: DataFrame) -> DataFrame:
 
 
 def text_records(exports: DataFrame) -> DataFrame:
-    """One row per data line, with the history columns as text; absent and empty fields are null."""
-    lines = explode_files(exports, "content", _data_lines)
+    """One row per data line, with the history columns as text; absent and empty fields are null.
+
+    The first row of a file also has its ``header``. A file without data lines gives one row that
+    has nothing else, not even a ``line_no``.
+    """
     by_name = [
         f"nullif(get(fields, places[{no}] - 1), '') as {name}"
         for no, name in enumerate(HISTORY_COLUMNS)
     ]
-    split = lines.withColumn("fields", _fields(F.col("line")))
-    return split.selectExpr("export_id", "index + 1 as line_no", *by_name)
+    places = F.transform(
+        texts(HISTORY_COLUMNS), lambda name: F.array_position("header", name).cast("int")
+    )
+
+    def placed_lines(files: DataFrame) -> DataFrame:
+        lines = _data_lines(_with_header(files).withColumn("places", places))
+        return lines.withColumn("header", F.expr("if(index > 0, null, header)"))
+
+    split = explode_files(exports, placed_lines).withColumn("fields", _fields(F.col("line")))
+    return split.selectExpr("export_id", "header", "index + 1 as line_no", *by_name)
 
 
 def typed_records(exports: DataFrame) -> DataFrame:
-    """``text_records`` coerced to the types that training uses."""
+    """The data lines of ``text_records``, coerced to the types that training uses."""
     typed = [from_text(F.col(name), HISTORY_TYPES[name]).alias(name) for name in NORMALIZED_COLUMNS]
-    return text_records(exports).select("export_id", "line_no", *typed)
+    return text_records(exports).where("line_no is not null").select("export_id", "line_no", *typed)
 
 
-def _data_lines(exports: DataFrame) -> DataFrame:
-    places = F.transform(
-        texts(HISTORY_COLUMNS), lambda name: F.array_position("header", name).cast("int")
+def field_counts(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
+    """How many ``lines`` of each file have each ``text`` in each ``column_name`` of its header.
+
+    Dropped columns are left out. Every other one has at least one row; an empty field is null.
+    """
+    names = F.array_except("header", texts(dropped))
+    columns = F.transform(
+        names,
+        lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).alias("at")),
     )
-    lines = F.filter(_lines(), lambda line, no: (no > 0) & (line != ""))
-    # Taking the header out of a generator has it parsed once per file, not once per column.
+
+    def named_lines(files: DataFrame) -> DataFrame:
+        return _data_lines(_with_header(files).withColumn("columns", columns).drop("header"))
+
+    split = explode_files(exports, named_lines).withColumn("fields", _fields(F.col("line")))
     return (
-        exports.withColumn("header", F.explode(F.array(header_names())))
-        .withColumn("places", places)
-        .select("export_id", "places", F.posexplode(lines).alias("index", "line"))
+        split.select("export_id", "fields", F.inline("columns"))
+        .groupBy("export_id", "column_name", F.expr("nullif(get(fields, int(at - 1)), '') as text"))
+        .agg(F.count("*").alias("lines"))
     )
 
 
+def line_counts(exports: DataFrame) -> DataFrame:
+    """The number of ``data_lines`` of each file."""
+    return exports.select("export_id", F.size(_lines()).cast("long").alias("data_lines"))
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """CSV files in the form of archived ones, with their paths as ``export_id``."""
+    files = spark.read.text(list(paths), wholetext=True)
+    return files.selectExpr("_metadata.file_path as export_id", "value as content")
+
+
+def _with_header(exports: DataFrame) -> DataFrame:
+    """Taking the header out of a generator has it parsed once per file, not once per column."""
+    return exports.select("export_id", "content", F.explode(F.array(header_names())).alias("header"))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    return files.select("*", F.posexplode_outer(_lines()).alias("index", "line")).drop("content")
+
+
 def _lines() -> Column:
-    return F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line, no: (no > 0) & (line != ""))
 
 
 def _fields(line: Column) -> Column:

@@ -1,5 +1,7 @@
 """Strict parsing of text that should hold exactly one JSON value."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,27 @@ _STRICT = {
 }
 
 
-def parse_documents(rows: DataFrame, column: str, data_type: str = "variant") -> DataFrame:
-    """Replace a text column by its parsed value; null if it is cut off, invalid or of another type.
+def parse_documents(rows: DataFrame, column: str, fields: str | None = None) -> DataFrame:
+    """Replace a text column by its value: a variant, or a struct if its ``fields`` are given.
+
+    Text that is cut off, invalid or of another type gives null. Spark's parser stops after the
+    first value and ignores the rest, so the text is parsed as the first element of a list whose
+    second is a mark that no text can know. The result leaves through a generator, which keeps later
+    filters from parsing the text again.
 
-    Spark's parser stops after the first value and ignores the rest, so the text is parsed inside
-    an envelope whose last member is reached only if nothing trails the value. The result leaves
-    through a generator, which keeps later filters from parsing the text again.
+    Of a repeated key the last value counts. Spark has no option for that but a setting of the
+    session, which is switched on here.
     """
-    envelope = F.concat(F.lit('{"_value":'), column, F.lit(',"_closed":true}'))
-    parsed = F.from_json(envelope, f"_value {data_type}, _closed boolean, _corrupt string", _STRICT)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = uuid.uuid4().hex
+    if fields is None:
+        element, ending = "variant", "try_variant_get(get(_values, 1), '$._end', 'string')"
+    else:
+        element, ending = f"struct<{fields}, _end: string>", "get(_values, 1)._end"
+    envelope = F.concat(F.lit('{"_values":['), column, F.lit(f',{{"_end":"{mark}"}}]}}'))
+    parsed = F.from_json(envelope, f"_values array<{element}>, _corrupt string", _STRICT)
     return (
         rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(column, F.expr("if(_closed and _corrupt is null, _value, null)"))
-        .drop("_value", "_closed", "_corrupt")
+        .withColumn(column, F.expr(f"if({ending} = '{mark}' and _corrupt is null, _values[0], null)"))
+        .drop("_values", "_corrupt")
     )

@@ -1,70 +1,88 @@
-"""The landing folder: one JSON file per snapshot, read as one row per file."""
+"""Landed snapshots: a folder with one JSON file each, or a table with one row per file."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.literals import local_table
+from wakeline.shipping import ship_library
 from wakeline.sources.files import Files
-from wakeline.sources.named_files import open_folder, write_whole_files
-from wakeline.sources.snapshots import is_snapshot_name, snapshot_file_name
+from wakeline.sources.named_files import Batches, open_folder, write_whole_files
+from wakeline.sources.snapshots import named_as_snapshot, snapshot_file_name
 from wakeline.sources.tables import FILES_PER_BATCH, file_stream
 
+FILE_IDENTITY = ["file_name", "size_bytes", "modified_at"]
+
 _FILE_SCHEMA = "value string"
 _SNAPSHOT_FILES = {"wholetext": True, "pathGlobFilter": snapshot_file_name("?*")}
+_ENTRIES_PER_BATCH = 10_000
 
 
-class LandedFile(NamedTuple):
-    """One entry of a landing folder's listing."""
+class Landing(Protocol):
+    """Where raw snapshots wait to be processed."""
 
-    file_name: str
-    size_bytes: int
-    modified_ns: int
+    def listing(self) -> DataFrame:
+        """A row for every file, whatever its name, with the ``FILE_IDENTITY`` columns."""
 
+    def read(self, listed: DataFrame) -> DataFrame:
+        """``file_name`` and ``payload`` of some rows of the listing."""
 
-def restore_files(archive: DataFrame, folder: str) -> int:
-    """Unpack a table of ``file_name`` and ``payload`` into a landing folder; count new files."""
-    return write_whole_files(archive.withColumnRenamed("payload", "text"), folder)
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder that tasks list and read, so that a run opens only the files it asks for."""
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per snapshot file that has content: ``file_name``, ``size_bytes`` and ``payload``."""
-    return _described(spark.read.schema(_FILE_SCHEMA).text(folder, **_SNAPSHOT_FILES))
+    spark: SparkSession
+    path: str
 
+    def listing(self) -> DataFrame:
+        ship_library(self.spark)
+        return self.spark.range(1, numPartitions=1).mapInArrow(
+            partial(_list_folder, Files(self.spark).qualified(self.path)),
+            "file_name string, size_bytes long, modified_at timestamp, path string",
+        )
 
-def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """``read_landing`` as a stream."""
-    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch)
-    return _described(reader.text(folder, **_SNAPSHOT_FILES))
-
-
-def list_landing(spark: SparkSession, folder: str) -> list[LandedFile]:
-    """The folder's files by name: the same listing that any scan of it starts from."""
-    system, root = open_folder(Files(spark).qualified(folder))
-    return sorted(
-        LandedFile(unquote(info.base_name), info.size, info.mtime_ns)
-        for info in system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        if info.is_file and not info.base_name.startswith(".")
-    )
+    def read(self, listed: DataFrame) -> DataFrame:
+        # Names are small, so Spark would leave them all to one task.
+        dealt = listed.repartition(self.spark.sparkContext.defaultParallelism)
+        contents = dealt.mapInArrow(
+            partial(_read_files, Files(self.spark).qualified(self.path)),
+            "file_name string, payload binary",
+        )
+        return contents.withColumn("payload", F.col("payload").cast("string"))
+
+
+@dataclass(frozen=True)
+class LandingTable:
+    """Files that are kept as rows of ``file_name``, ``modified_at`` and ``payload``."""
+
+    files: DataFrame
+
+    def listing(self) -> DataFrame:
+        """Sizes are left unknown, since measuring them would read every payload."""
+        return self.files.withColumn("size_bytes", F.lit(-1).cast("long")).select(FILE_IDENTITY)
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        recent = F.col("modified_at") >= listed.agg(F.min("modified_at")).scalar()
+        wanted = self.files.where(recent).join(listed, "file_name", "left_semi")
+        return wanted.select("file_name", "payload")
 
 
-def unread_files(spark: SparkSession, listing: list[LandedFile]) -> DataFrame:
-    """The files that the readers pass over, as ``file_name`` and ``reason``."""
-    rows = []
-    for name, size_bytes, _ in listing:
-        if not is_snapshot_name(name):
-            rows.append((name, "not named states_<id>.json"))
-        elif size_bytes == 0:
-            rows.append((name, "the file has no content"))
-    return local_table(spark, rows, "file_name string, reason string")
+def restore_files(archive: DataFrame, folder: str) -> int:
+    """Unpack a table of ``file_name`` and ``payload`` into a landing folder; count new files."""
+    return write_whole_files(archive.withColumnRenamed("payload", "text"), folder)
 
 
-def _described(files: DataFrame) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Each snapshot file with content as it lands: ``file_name``, ``size_bytes`` and ``payload``."""
+    files = file_stream(spark, _FILE_SCHEMA, files_per_batch).text(folder, **_SNAPSHOT_FILES)
     # Spark reports the name as part of a URI, on top of the escapes that it was written with.
     name = _unescaped(_unescaped(F.col("_metadata.file_name")))
     return files.select(
@@ -74,5 +92,43 @@ def _described(files: DataFrame) -> DataFrame:
     )
 
 
+def is_worth_reading() -> Column:
+    """Whether a listed file is named as a snapshot and is not known to be empty."""
+    return named_as_snapshot() & (F.col("size_bytes") != 0)
+
+
+def unread_files(listing: DataFrame) -> DataFrame:
+    """The listed files that are not worth reading, as ``file_name`` and ``reason``."""
+    reason = F.when(named_as_snapshot(), "the file has no content")
+    return listing.where(~is_worth_reading()).select(
+        "file_name", reason.otherwise("not named states_<id>.json").alias("reason")
+    )
+
+
+def _list_folder(folder: str, _: Batches) -> Batches:
+    system, root = open_folder(folder)
+    found = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    files = [info for info in found if info.is_file and not info.base_name.startswith(".")]
+    for first in range(0, len(files), _ENTRIES_PER_BATCH):
+        part = files[first : first + _ENTRIES_PER_BATCH]
+        times = [info.mtime_ns // 1000 for info in part]
+        yield pa.record_batch(
+            {
+                "file_name": [unquote(info.base_name) for info in part],
+                "size_bytes": [info.size for info in part],
+                "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                "path": [info.path for info in part],
+            }
+        )
+
+
+def _read_files(folder: str, listed: Batches) -> Batches:
+    system, _ = open_folder(folder)
+    for batch in listed:
+        for name, path in zip(batch["file_name"].to_pylist(), batch["path"].to_pylist()):
+            with system.open_input_file(path) as source:
+                yield pa.record_batch({"file_name": [name], "payload": [source.read()]})
+
+
 def _unescaped(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

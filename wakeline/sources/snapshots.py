@@ -3,21 +3,18 @@
 The functions take one row per file, with ``file_name`` and ``payload``.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.coerce import epoch_instant, flag, from_text, whole_number
-from wakeline.functions.json_values import json_array, json_kind
+from wakeline.functions.json_values import json_array, json_kind, json_text
 from wakeline.functions.text import trimmed
 from wakeline.operators.balance import explode_files
 from wakeline.schema import HISTORY_COLUMNS, STATE_TYPES
 from wakeline.sources.json_documents import parse_documents
 
-DOCUMENT_SCHEMA = "struct<time: variant, states: array<variant>>"
-_NAME_PATTERN = r"states_(.+)\.json"
-_SNAPSHOT_NAME = rf"(?d)\A{_NAME_PATTERN}\z"
+DOCUMENT_FIELDS = "time: variant, states: array<variant>"
+_SNAPSHOT_NAME = r"(?d)\Astates_(.+)\.json\z"
 
 
 def snapshot_id(file_name: Column | str = "file_name") -> Column:
@@ -30,13 +27,8 @@ def snapshot_file_name(identifier: str) -> str:
     return f"states_{identifier}.json"
 
 
-def is_snapshot_name(file_name: str) -> bool:
-    """Whether a name is that of a snapshot."""
-    return re.fullmatch(_NAME_PATTERN, file_name) is not None
-
-
 def named_as_snapshot() -> Column:
-    """``is_snapshot_name`` for the column ``file_name``."""
+    """Whether the column ``file_name`` holds the name of a snapshot."""
     return F.col("file_name").rlike(_SNAPSHOT_NAME)
 
 
@@ -44,7 +36,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Classify each file as ``bad_name``, ``unreadable``, ``empty`` or ``ok``, and count flaws."""
     widths = F.transform("payload.states", lambda entry: F.array_size(json_array(entry)))
     usable = named_as_snapshot() & F.col("payload").isNotNull()
-    measured = parse_documents(files, "payload", DOCUMENT_SCHEMA).select(
+    measured = parse_documents(files, "payload", DOCUMENT_FIELDS).select(
         "file_name",
         snapshot_id().alias("snapshot_id"),
         F.when(usable, F.coalesce(widths, F.array())).alias("widths"),
@@ -62,6 +54,21 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def describe_files(files: DataFrame) -> DataFrame:
+    """The time of each file, its number of states, and the aircraft of its first and last one."""
+
+    def aircraft_at(place: int) -> Column:
+        return json_text(F.try_element_at("payload.states", F.lit(place)), "$[0]")
+
+    return parse_documents(files, "payload", DOCUMENT_FIELDS).select(
+        "file_name",
+        whole_number(F.col("payload.time").cast("string")).alias("snapshot_time"),
+        F.zeroifnull(F.array_size("payload.states")).cast("long").alias("records"),
+        aircraft_at(1).alias("first_icao24"),
+        aircraft_at(-1).alias("last_icao24"),
+    )
+
+
 def flatten_files(files: DataFrame) -> DataFrame:
     """One typed row per state, with the history columns and ``pos``, its place in its file."""
     return states_in(parse_files(files))
@@ -82,7 +89,7 @@ def unreadable_in(parsed: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The states of the well-named files, and one row without ``pos`` for each unreadable one."""
-    entries = explode_files(files.where(named_as_snapshot()), "payload", _entries)
+    entries = explode_files(files.where(named_as_snapshot()), _entries)
     # Reading all slots as text at once is several times faster than casting each variant.
     spelled = entries.withColumn("texts", F.from_json(F.to_json("slots"), "array<string>"))
     typed = {
@@ -98,7 +105,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def _entries(files: DataFrame) -> DataFrame:
-    documents = parse_documents(files, "payload", DOCUMENT_SCHEMA).select(
+    documents = parse_documents(files, "payload", DOCUMENT_FIELDS).select(
         F.col("file_name").alias("source_snapshot"),
         whole_number(F.col("payload.time").cast("string")).alias("snapshot_time"),
         F.isnull("payload").alias("is_unreadable"),

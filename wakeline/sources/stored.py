@@ -7,8 +7,11 @@ assumed; a second one fails when it publishes.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import zip_longest
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,12 +19,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.operators.ordering import latest_per_key
 from wakeline.settings import FILE_FORMATS, require_choice
 from wakeline.sources.files import Files, join
 from wakeline.sources.history_csv import csv_writer, read_csv
-from wakeline.sources.workspace import cached
+
+# In a table with a key, a row with this flag stands for the removal of its key.
+REMOVED = "_removed"
 
 _MANIFESTS = "_manifests"
+_HINT = "latest"
+_HINT_EVERY = 16
 _GENERATION = "generation"
 _PART = "part"
 _UNPARTITIONED = ""
@@ -34,7 +42,7 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self.files = Files(spark)
-        self.version = max(self._versions(), default=0)
+        self.version = self._latest_version()
         self.manifest = {}
         if self.exists:
             self.manifest = self.files.read_json(self._manifest_path(self.version))
@@ -65,12 +73,18 @@ class VersionedFolder:
         wanted = self.parts if partitions is None else sorted(set(partitions))
         return [join(self.path, name) for key in wanted for name in self.parts.get(key, [])]
 
+    @contextmanager
+    def replacing(self, **notes: Any) -> Iterator[str]:
+        """A new folder, which becomes the whole content if the block ends well."""
+        generation = self._new_generation()
+        yield join(self.path, generation)
+        self._publish({_UNPARTITIONED: [generation]}, notes=notes)
+
     def replace_files(self, contents: dict[str, bytes], **notes: Any) -> None:
         """Make a set of small files, by name, the whole content."""
-        generation = self._new_generation()
-        for name, content in contents.items():
-            self.files.write_bytes(join(self.path, generation, name), content)
-        self._publish({_UNPARTITIONED: [generation]} if contents else {}, notes=notes)
+        with self.replacing(**notes) as folder:
+            for name, content in contents.items():
+                self.files.write_bytes(join(folder, name), content)
 
     def superseded(self) -> list[str]:
         """Old manifests, and generations with nothing current. Ask while no writer is running."""
@@ -79,6 +93,16 @@ class VersionedFolder:
         old_manifests = [self._manifest_path(no) for no in self._versions() if no < self.version]
         return old_manifests + [join(self.path, name) for name in found if name not in live]
 
+    def _latest_version(self) -> int:
+        """Count on from a hint, so that opening does not slow down as manifests pile up."""
+        hint = join(self.path, _MANIFESTS, _HINT)
+        version = int(self.files.exists(hint) and self.files.read_bytes(hint) or 0)
+        if not self.files.exists(self._manifest_path(version)):
+            return max(self._versions(), default=0)
+        while self.files.exists(self._manifest_path(version + 1)):
+            version += 1
+        return version
+
     def _versions(self) -> list[int]:
         names = self.files.names(join(self.path, _MANIFESTS))
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -94,6 +118,8 @@ class VersionedFolder:
         manifest = {"published_at": datetime.now(UTC).isoformat(), **details, "parts": parts}
         self.files.create_json(self._manifest_path(self.version + 1), manifest)
         self.version, self.manifest = self.version + 1, manifest
+        if self.version % _HINT_EVERY == 0:
+            self.files.write_bytes(join(self.path, _MANIFESTS, _HINT), b"%d" % self.version)
 
     def _manifest_path(self, version: int) -> str:
         return join(self.path, _MANIFESTS, f"{version:08d}.json")
@@ -102,7 +128,8 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table of Parquet, CSV or JSON files, written whole or partition by partition.
 
-    ``partition`` gives each row's partition as non-empty text; a reader need not know it.
+    ``partition`` gives each row's partition as non-empty text; a reader need not know it. Nor need
+    it know whether the table has a ``key``, of which it gets only the last version written.
     """
 
     def __init__(
@@ -114,6 +141,7 @@ class StoredTable(VersionedFolder):
     ) -> None:
         super().__init__(spark, path)
         self.partition = partition
+        self.key: list[str] = self.manifest.get("key", [])
         self.file_format = file_format or self.manifest.get("format", "parquet")
         require_choice("file_format", self.file_format, (*FILE_FORMATS, "json"))
 
@@ -124,28 +152,26 @@ class StoredTable(VersionedFolder):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
         folders = self.folders(partitions)
-        schema = StructType.fromJson(self.manifest["schema"])
-        if self.manifest["format"] == "csv":
-            return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).format(self.manifest["format"]).load(folders)
+        if not self.key:
+            return self._scan(folders)
+        wanted = self.parts.keys() if partitions is None else self.parts.keys() & set(partitions)
+        rows = self._resolved([self.parts[part] for part in sorted(wanted)])
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def last_written(self) -> list[str]:
-        """The partitions that received rows in the latest write."""
-        latest = self._generation_prefix(self.version)
-        return [key for key, names in self.parts.items() if names[-1].startswith(latest)]
-
-    def within(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
-        """Those of the rows that belong to the given partitions."""
-        return rows.where(self.partition.isin(sorted(partitions)))
-
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few files per partition; a large partition is split over tasks."""
+        if self.partition is None:
+            return rows.hint("rebalance")
         return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
 
+    def in_order(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Arrange rows so that the files of each partition, by name, hold them in an order."""
+        return rows.withColumn(_PART, self.partition).orderBy(_PART, *order)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole table."""
         self._commit(rows, self._write(rows), notes)
@@ -155,35 +181,43 @@ class StoredTable(VersionedFolder):
         added = {key: self.parts.get(key, []) + new for key, new in self._write(rows).items()}
         self._commit(rows, self.parts | added, notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], **notes: Any) -> None:
-        """Withdraw some partitions and put the rows in their place; the others are not touched."""
-        kept = {key: self.parts[key] for key in self.parts.keys() - set(partitions)}
-        self._commit(rows, kept | self._write(self.clustered(rows)), notes)
+    def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
+        """Make the rows the content of the partitions they fall into; others are not touched."""
+        self._commit(rows, self.parts | self._write(self.clustered(rows)), notes)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> list[str]:
-        """Rewrite only the partitions that the changes fall into, and return their names.
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have left in pieces, between two writes."""
+        pieced = {part: names for part, names in self.parts.items() if len(names) > 1}
+        for part in pieced:
+            generation, rows = self._new_generation(), self.read([part])
+            if REMOVED in self._schema().names:
+                rows = rows.withColumn(REMOVED, F.lit(False))
+            self._writer(rows.hint("rebalance")).save(join(self.path, generation))
+            pieced[part] = [generation]
+        if pieced:
+            self._commit(rows, self.parts | pieced, self.notes)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.manifest["schema"])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if self.manifest["format"] == "csv":
+            return read_csv(self.spark, folders, self._schema())
+        return self.spark.read.schema(self._schema()).format(self.manifest["format"]).load(folders)
 
-        ``combine`` turns the stored rows of those partitions, together with the changes, into
-        their new content.
-        """
-        if not self.exists:
-            self.replace_partitions(combine(changes), [], **notes)
-            return list(self.parts)
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            merged = combine(self.read(touched).unionByName(changes))
-            self.replace_partitions(merged, touched, **notes)
-        return touched
+    def _resolved(self, partitions: list[list[str]]) -> DataFrame:
+        """The last version of each key. Partitions with a single folder need no shuffle."""
 
-    def compact(self) -> None:
-        """Rewrite a table that many appends have left in small pieces, between two writes."""
-        if self.partition is None and self.parts.keys() - {_UNPARTITIONED}:
-            raise ValueError("a partitioned table must be opened with its partition to compact it")
-        rows = self.read()
-        arranged = rows.hint("rebalance") if self.partition is None else self.clustered(rows)
-        self.replace(arranged, **self.notes)
+        def scan(names: Iterable[str | None]) -> DataFrame:
+            return self._scan([join(self.path, name) for name in names if name])
+
+        settled = scan(names[0] for names in partitions if len(names) == 1)
+        layers = zip_longest(*[names for names in partitions if len(names) > 1])
+        versions = [scan(names).withColumn("_layer", F.lit(no)) for no, names in enumerate(layers)]
+        if not versions:
+            return settled
+        latest = latest_per_key(reduce(DataFrame.union, versions), self.key, ["_layer"])
+        return settled.union(latest.drop("_layer"))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         generation = self._new_generation()
@@ -191,7 +225,8 @@ class StoredTable(VersionedFolder):
         if self.partition is None:
             self._writer(rows).save(folder)
             return {_UNPARTITIONED: [generation]}
-        self._writer(rows.withColumn(_PART, self.partition)).partitionBy(_PART).save(folder)
+        placed = rows if _PART in rows.columns else rows.withColumn(_PART, self.partition)
+        self._writer(placed).partitionBy(_PART).save(folder)
         return {
             unquote(name.removeprefix(f"{_PART}=")): [join(generation, name)]
             for name in self.files.names(folder)
@@ -204,7 +239,8 @@ class StoredTable(VersionedFolder):
         return rows.write.format(self.file_format)
 
     def _commit(self, rows: DataFrame, parts: dict[str, list[str]], notes: dict[str, Any]) -> None:
-        self._publish(parts, format=self.file_format, schema=rows.schema.jsonValue(), notes=notes)
+        schema = rows.drop(_PART).schema.jsonValue()
+        self._publish(parts, format=self.file_format, schema=schema, key=self.key, notes=notes)
 
 
 def hash_partition(column: str, buckets: int) -> Column:

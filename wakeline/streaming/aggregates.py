@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.history import identified
-from wakeline.operators.ordering import latest_per_key
 from wakeline.operators.sequences import TRACK_ORDER
 from wakeline.operators.validation import validate_groups
 from wakeline.sources.files import join
-from wakeline.sources.stored import StoredTable, hash_partition
+from wakeline.sources.keyed import KeyedTable
 from wakeline.streaming.job import StreamJob, maintaining
 
-BUCKETS = 16
 LATEST_COLUMNS = (
     "state_id",
     "last_contact",
@@ -36,21 +34,20 @@ def maintain_latest_states(states: DataFrame, folder: str) -> StreamJob:
         .agg(latest.alias("latest"), F.count("*").alias("reports"))
         .select("icao24", "latest.*", "reports")
     )
-    return _upserting(per_aircraft, folder, ["icao24"], counter="reports")
+    return _upserting(per_aircraft, folder, ["icao24"])
 
 
 def maintain_check_results(states: DataFrame, folder: str) -> StreamJob:
     """Keep the results of the column checks for each snapshot."""
     keys = ["source_snapshot", "check_rule", "column_name"]
-    return _upserting(validate_groups(states, keys[0]), folder, keys, counter="checked")
+    return _upserting(validate_groups(states, keys[0]), folder, keys)
 
 
-def _upserting(updates: DataFrame, folder: str, keys: Sequence[str], counter: str) -> StreamJob:
-    """Store the newest version of each aggregate: the one whose ``counter`` has got furthest."""
+def _upserting(updates: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
+    """Store the aggregates that each micro-batch has changed."""
     table_dir = join(folder, "table")
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, table_dir, hash_partition(keys[0], BUCKETS))
-        table.merge(batch, lambda versions: latest_per_key(versions, keys, [counter]))
+        KeyedTable(batch.sparkSession, table_dir, keys).upsert(batch)
 
     return maintaining(updates, folder, table_dir, apply_batch)

@@ -1,8 +1,8 @@
 """The history and its training pairs, kept current as new, late and revised states arrive.
 
 A revision may come at any time, so no watermark could ever expire a key, and a state store would
-grow into a second copy of the history. The stored table is the state instead: it is partitioned
-by hour, and a micro-batch rewrites only the hours that it touches.
+grow into a second copy of the history. The stored table is the state instead: a micro-batch reads
+only the hours that it touches, and writes only the rows that change.
 """
 
 import math
@@ -10,20 +10,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from wakeline.operators.history import HOUR_S, build_history, hour_partition
+from wakeline.operators.history import HOUR_S, build_history, hour_partition, supersedes
 from wakeline.operators.sequences import MAX_GAP_S, PAIR_COLUMNS, build_sequences
-from wakeline.schema import TRACK_COLUMNS
+from wakeline.schema import HISTORY_KEY, TRACK_COLUMNS
 from wakeline.sources.files import join
-from wakeline.sources.stored import StoredTable
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.stored_history import StoredHistory
+from wakeline.sources.workspace import cached
 from wakeline.streaming.job import StreamJob, maintaining
 
+_PAIR_KEY = ("icao24", "last_contact", "state_id")
+
 
 def maintain_history(states: DataFrame, folder: str) -> StreamJob:
-    """Keep the last delivery of every state."""
+    """Keep the last delivery of every state. ``folder`` may be a processed folder."""
     history_dir = join(folder, "history")
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        StoredTable(batch.sparkSession, history_dir, hour_partition()).merge(batch, build_history)
+        history = StoredHistory(batch.sparkSession, history_dir)
+        history.overwrite(history.compare(build_history(batch)).where("is_later"))
 
     return maintaining(states, folder, history_dir, apply_batch)
 
@@ -31,19 +36,32 @@ def maintain_history(states: DataFrame, folder: str) -> StreamJob:
 def maintain_pairs(states: DataFrame, folder: str, max_gap_s: int = MAX_GAP_S) -> StreamJob:
     """Keep every state paired with the next of its aircraft, withdrawing outdated pairs.
 
-    A changed state can only affect pairs that begin up to ``max_gap_s`` before it. The hours of
-    those are derived anew from the stored states and replace what was there.
+    A changed state can only affect pairs of its aircraft that begin up to ``max_gap_s`` before it.
+    Those are derived anew from the stored states, and the differences are written.
     """
     pairs_dir = join(folder, "pairs")
     reach = math.ceil(max_gap_s / HOUR_S)
 
+    def pairs_of(points: DataFrame) -> DataFrame:
+        return build_sequences(points, max_gap_s=max_gap_s, features=()).select(*PAIR_COLUMNS)
+
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        history = StoredTable(batch.sparkSession, join(folder, "history"), hour_partition())
-        pairs = StoredTable(batch.sparkSession, pairs_dir, hour_partition())
-        outdated = _shifted(history.merge(batch, build_history), range(-reach, 1))
-        context = history.read(_shifted(outdated, range(reach + 1)))
-        rebuilt = build_sequences(context, max_gap_s=max_gap_s, features=())
-        pairs.replace_partitions(pairs.within(rebuilt, outdated).select(*PAIR_COLUMNS), outdated)
+        spark = batch.sparkSession
+        points = KeyedTable(spark, join(folder, "points"), HISTORY_KEY, hour_partition())
+        pairs = KeyedTable(spark, pairs_dir, _PAIR_KEY, hour_partition())
+        with cached(build_history(batch)) as arrived:
+            hours = points.partitions_of(arrived)
+            later = supersedes(arrived, points.read(hours) if points.exists else arrived.limit(0))
+            points.upsert(later.where("is_later").select(*arrived.columns))
+            if not pairs.exists:
+                pairs.reconcile(None, pairs_of(points.read()))
+                return
+            aircraft, outdated = arrived.select("icao24").distinct(), _shifted(hours, -reach, 0)
+            context = points.read(_shifted(outdated, 0, reach)).join(aircraft, "icao24", "left_semi")
+            pairs.reconcile(
+                pairs.read(outdated).join(aircraft, "icao24", "left_semi"),
+                pairs_of(context).where(pairs.partition.isin(outdated)),
+            )
 
     # A state without a position stays in: it may be the revision that withdraws a usable one.
     keyed = states.where("icao24 is not null and last_contact is not null")
@@ -51,5 +69,5 @@ def maintain_pairs(states: DataFrame, folder: str, max_gap_s: int = MAX_GAP_S) -
     return maintaining(needed, folder, pairs_dir, apply_batch)
 
 
-def _shifted(hours: Iterable[str], steps: range) -> set[str]:
-    return {str(int(hour) + step * HOUR_S) for hour in hours for step in steps}
+def _shifted(hours: Iterable[str], first: int, last: int) -> set[str]:
+    return {str(int(hour) + step * HOUR_S) for hour in hours for step in range(first, last + 1)}

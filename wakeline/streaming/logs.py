@@ -6,7 +6,8 @@ from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds, is_aler
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.operators.alerts import VERDICT_COLUMNS, score_states
 from wakeline.sources.files import join
-from wakeline.sources.landing import list_landing, stream_landing, unread_files
+from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.landing import LandingFolder, stream_landing, unread_files
 from wakeline.sources.snapshots import parse_files, states_in, unreadable_in
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.tables import FILES_PER_BATCH
@@ -17,22 +18,25 @@ from wakeline.streaming.job import StreamJob, appending, maintaining
 def log_landed_states(
     spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamJob:
-    """Flatten files as they land into the table ``states``; unusable ones go to ``rejected``."""
-    states_dir, rejected_dir = join(folder, "states"), join(folder, "rejected")
+    """Flatten files as they land into the table ``states``; unusable ones go to ``rejected``.
+
+    A micro-batch rejects those of its own files that it cannot read. Spark passes over empty and
+    misnamed files, so the folder is searched for them once, whenever the job is set up.
+    """
+    states_dir = join(folder, "states")
+
+    def reject(files: DataFrame) -> None:
+        KeyedTable(files.sparkSession, join(folder, "rejected"), ["file_name"]).upsert(files)
 
     def apply_batch(parsed: DataFrame, batch_id: int) -> None:
-        session = parsed.sparkSession
-        states, rejected = (StoredTable(session, path) for path in (states_dir, rejected_dir))
+        states = StoredTable(parsed.sparkSession, states_dir)
         with cached(parsed):
             if not states.has_batch(batch_id):
-                states.append(states_in(parsed).hint("rebalance"), batch_id=batch_id)
-            unread = unread_files(session, list_landing(session, raw_dir))
-            unusable = unreadable_in(parsed).union(unread)
-            if rejected.exists:
-                unusable = unusable.join(rejected.read(), "file_name", "left_anti")
-            if not (rejected.exists and unusable.isEmpty()):
-                rejected.append(unusable.hint("rebalance"))
+                states.append(states.clustered(states_in(parsed)), batch_id=batch_id)
+            if not unreadable_in(parsed).isEmpty():
+                reject(unreadable_in(parsed))
 
+    reject(unread_files(LandingFolder(spark, raw_dir).listing()))
     landed = stream_landing(spark, raw_dir, files_per_batch)
     return maintaining(parse_files(landed), folder, states_dir, apply_batch)
 
@@ -48,9 +52,7 @@ def log_alerts(
 
 def log_predictions(states: DataFrame, models_dir: str, folder: str) -> StreamJob:
     """Append a prediction from the saved models for every arriving state with a position."""
-    predictor = Predictor.load(states.sparkSession, models_dir)
-    if predictor.preprocessing.window_size != 1:
-        raise ValueError("states are scored one by one, so the models need a window size of 1")
+    predictor = Predictor.load_for_single_states(states.sparkSession, models_dir)
     located = states.where("latitude is not null and longitude is not null")
     columns = ["state_id", "icao24", "last_contact", *PREDICTION_COLUMNS]
     return appending(predictor.publish(located).select(*columns), folder)

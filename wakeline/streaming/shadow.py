@@ -1,18 +1,18 @@
 """Shadow tests of predictions against their states, whichever of the two arrives first.
 
 Either side may be any amount late, so neither can ever be forgotten. Both are kept as narrow
-Parquet tables rather than in a state store. Since ``state_id`` grows with time, the range of ids
-in a micro-batch lets the scans skip nearly all of what is stored.
+Parquet tables rather than in a state store, partitioned by ranges of ``state_id``. That id grows
+with time, so a micro-batch reads the newest range and those of its late rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.coerce import floor_to
 from wakeline.operators.prediction_log import forecast_positions, with_shadow_test
 from wakeline.sources.files import join
-from wakeline.sources.stored import StoredTable, hash_partition
+from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.workspace import cached
-from wakeline.streaming.aggregates import BUCKETS
 from wakeline.streaming.job import StreamJob, maintaining
 
 _GROUP = ("source_snapshot", "model_version")
@@ -21,32 +21,35 @@ _FORECAST = ("state_id", "forecast_latitude", "forecast_longitude")
 _STATUSES = ("aligned", "review", "unavailable")
 
 
-def maintain_shadow_results(predictions: DataFrame, states: DataFrame, folder: str) -> StreamJob:
-    """Keep the shadow-test counts and the mean distance of each batch and model version."""
+def maintain_shadow_results(
+    predictions: DataFrame, states: DataFrame, folder: str, ids_per_range: int = 1 << 36
+) -> StreamJob:
+    """Keep the shadow-test counts and the mean distance of each batch and model version.
+
+    ``ids_per_range`` should be about what ``state_id`` grows by in an hour or two.
+    """
     results_dir = join(folder, "results")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        results = StoredTable(spark, results_dir, hash_partition(_GROUP[0], BUCKETS))
-        predicted = StoredTable(spark, join(folder, "predictions"))
-        forecast = StoredTable(spark, join(folder, "forecasts"))
+        by_range = floor_to(F.col("state_id"), ids_per_range).cast("string")
+        results = KeyedTable(spark, results_dir, _GROUP)
+        predicted = KeyedTable(spark, join(folder, "predictions"), _PREDICTION[:2], by_range)
+        forecast = KeyedTable(spark, join(folder, "forecasts"), _FORECAST[:1], by_range)
         with cached(batch):
+            ranges = forecast.partitions_of(batch)
             new_forecasts = batch.where("prediction_id is null").select(*_FORECAST)
             arrived = batch.where("prediction_id is not null").select(*_PREDICTION).distinct()
-            old_forecasts = forecast.read() if forecast.exists else new_forecasts.limit(0)
-            old_predictions = predicted.read() if predicted.exists else arrived.limit(0)
-            repeated = _near(old_predictions, arrived)
-            new_predictions = arrived.join(repeated, "prediction_id", "left_anti")
+            old_forecasts = forecast.read(ranges) if forecast.exists else new_forecasts.limit(0)
+            old_predictions = predicted.read(ranges) if predicted.exists else arrived.limit(0)
+            new_predictions = arrived.join(old_predictions, "prediction_id", "left_anti")
             # The results come first: they are derived from the other two as they were before.
             if not results.has_batch(batch_id):
-                all_forecasts = _near(old_forecasts, arrived).unionByName(new_forecasts)
-                matched = new_predictions.join(all_forecasts, "state_id").unionByName(
-                    _near(old_predictions, new_forecasts).join(new_forecasts, "state_id")
-                )
-                results.merge(_tally(with_shadow_test(matched)), _add_up, batch_id=batch_id)
-            for table, rows in ((predicted, new_predictions), (forecast, new_forecasts)):
-                if not table.has_batch(batch_id):
-                    table.append(rows, batch_id=batch_id)
+                matched = new_predictions.join(old_forecasts.union(new_forecasts), "state_id")
+                matched = matched.unionByName(old_predictions.join(new_forecasts, "state_id"))
+                _add_to(results, _tally(with_shadow_test(matched)), batch_id)
+            predicted.upsert(new_predictions)
+            forecast.upsert(new_forecasts)
 
     both = forecast_positions(states).unionByName(
         predictions.where("state_id is not null").select(*_PREDICTION), allowMissingColumns=True
@@ -54,12 +57,6 @@ def maintain_shadow_results(predictions: DataFrame, states: DataFrame, folder: s
     return maintaining(both, folder, results_dir, apply_batch)
 
 
-def _near(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows whose ``state_id`` lies in the range of those of the given rows."""
-    least, greatest = (rows.agg(end("state_id")).scalar() for end in (F.min, F.max))
-    return stored.where(F.col("state_id").between(least, greatest))
-
-
 def _tally(tested: DataFrame) -> DataFrame:
     return tested.groupBy(*_GROUP).agg(
         *[F.count_if(F.col("status") == status).alias(status) for status in _STATUSES],
@@ -67,9 +64,15 @@ def _tally(tested: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(tallies: DataFrame) -> DataFrame:
+def _add_to(results: KeyedTable, tallies: DataFrame, batch_id: int) -> None:
+    rows = tallies.withColumn("is_new", F.lit(True))
+    if results.exists:
+        rows = rows.unionByName(results.read(), allowMissingColumns=True)
     measured = F.col("aligned") + F.col("review")
     mean = F.try_divide(F.sum(F.col("mean_distance_m") * measured), F.sum(measured))
-    return tallies.groupBy(*_GROUP).agg(
-        *[F.sum(status).alias(status) for status in _STATUSES], mean.alias("mean_distance_m")
+    sums = rows.groupBy(*_GROUP).agg(
+        *[F.sum(status).alias(status) for status in _STATUSES],
+        mean.alias("mean_distance_m"),
+        F.max("is_new").alias("is_new"),
     )
+    results.upsert(sums.where("is_new").drop("is_new"), batch_id=batch_id)

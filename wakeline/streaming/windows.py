@@ -1,7 +1,8 @@
 """Event-time windows and sessions that stay exact however late a row arrives.
 
 Each micro-batch is reduced to partial results that can be merged, and these are merged with the
-stored ones of the times it touches. Merging adds counts, so a table notes its last micro-batch.
+stored ones that it touches; only those are written. Merging adds counts, so a table notes its last
+micro-batch.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from wakeline.operators.alerts import score_states
 from wakeline.operators.history import HOUR_S, hour_partition
 from wakeline.operators.sequences import MAX_GAP_S
 from wakeline.sources.files import join
-from wakeline.sources.stored import StoredTable
+from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.workspace import cached
 from wakeline.streaming.job import StreamJob, maintaining
 
@@ -25,29 +26,31 @@ def maintain_traffic_windows(
 ) -> StreamJob:
     """Keep the traffic and alert counts of each interval.
 
-    Counts are stored per interval and aircraft as well, which keeps distinct aircraft exact.
+    The aircraft seen in each interval are stored as well, which keeps their number exact.
     """
     intervals_dir = join(folder, "intervals")
-    visit = ("interval_start", "icao24")
-    counts = ("states", "attention_count", "critical_count")
+    visit = ["interval_start", "icao24"]
+    counts = ("states", "aircraft", "attention_count", "critical_count")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         by_hour = hour_partition("interval_start")
-        visits = StoredTable(batch.sparkSession, join(folder, "visits"), by_hour)
-        intervals = StoredTable(batch.sparkSession, intervals_dir, by_hour)
-        if not visits.has_batch(batch_id):
-            visits.merge(
-                batch.groupBy(*visit).agg(F.count("*").alias("states"), *alert_counts()),
-                lambda rows: rows.groupBy(*visit).agg(*_sums(*counts)),
-                batch_id=batch_id,
-            )
-        touched = visits.last_written()
-        totals = (
-            visits.read(touched)
-            .groupBy("interval_start")
-            .agg(*_sums(counts[0]), F.count("icao24").alias("aircraft"), *_sums(*counts[1:]))
-        )
-        intervals.replace_partitions(totals.withColumn("priority", traffic_priority()), touched)
+        visits = KeyedTable(batch.sparkSession, join(folder, "visits"), visit, by_hour)
+        intervals = KeyedTable(batch.sparkSession, intervals_dir, visit[:1], by_hour)
+        tallies = batch.groupBy(visit).agg(F.count("*").alias("states"), *alert_counts())
+        with cached(tallies):
+            hours = visits.partitions_of(tallies)
+            first_visits = tallies.where("icao24 is not null").select(visit)
+            if visits.exists:
+                first_visits = first_visits.join(visits.read(hours), visit, "left_anti")
+            # The intervals come first: they are derived from the visits as those were before.
+            if not intervals.has_batch(batch_id):
+                added = tallies.unionByName(first_visits.withColumn("aircraft", F.lit(1)), True)
+                if intervals.exists:
+                    so_far = intervals.read(hours).join(tallies, visit[:1], "left_semi")
+                    added = added.unionByName(so_far, True)
+                totals = added.groupBy(visit[:1]).agg(*_sums(*counts)).fillna(0)
+                intervals.upsert(totals.withColumn("priority", traffic_priority()), batch_id=batch_id)
+            visits.upsert(first_visits)
 
     scored = score_states(states.where("last_contact is not null")).select(
         floor_to(F.col("last_contact"), interval_s).alias("interval_start"), "icao24", "status"
@@ -59,24 +62,26 @@ def maintain_segments(states: DataFrame, folder: str, max_gap_s: int = MAX_GAP_S
     """Keep each aircraft's unbroken stretches of contact; a late row may unite two of them.
 
     Segments are stored by the hour in which they end. One that ends more than ``max_gap_s``
-    before a micro-batch's earliest contact cannot change, so its hour is left alone.
+    before a micro-batch's earliest contact cannot change, so its hour is not read.
     """
     segments_dir = join(folder, "segments")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, segments_dir, hour_partition("segment_end"))
+        key = ["icao24", "segment_end"]
+        table = KeyedTable(batch.sparkSession, segments_dir, key, hour_partition("segment_end"))
         if table.has_batch(batch_id):
             return
         pieces = _unbroken_pieces(batch, max_gap_s)
         if not table.parts:
-            table.replace_partitions(unite_segments(pieces, max_gap_s), [], batch_id=batch_id)
+            table.reconcile(None, unite_segments(pieces, max_gap_s), batch_id=batch_id)
             return
         with cached(pieces):
             [earliest] = pieces.agg(F.min("segment_start")).first()
             if earliest is not None:
                 recent = [h for h in table.parts if int(h) + HOUR_S > earliest - max_gap_s]
-                united = unite_segments(table.read(recent).unionByName(pieces), max_gap_s)
-                table.replace_partitions(united, recent, batch_id=batch_id)
+                theirs = table.read(recent).join(pieces, "icao24", "left_semi")
+                united = unite_segments(theirs.unionByName(pieces), max_gap_s)
+                table.reconcile(theirs, united, batch_id=batch_id)
 
     contacts = states.where("icao24 is not null and last_contact is not null")
     needed = contacts.select("icao24", "last_contact", "on_ground")
