@@ -71,7 +71,8 @@ def drop_near_duplicates(
     unique = join_lookup(docs, verdicts.select("doc_id"), ["doc_id"], "left_anti")
     repeated = join_lookup(docs, verdicts.where("kept").select("doc_id"), ["doc_id"], "left_semi")
     first = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), text_bytes()).alias("row"))
-    return first.select("row.*").unionByName(unique)
+    kept = unique.unionByName(first.select("row.*"))
+    return kept.select(*[kept[kept.columns.index(name)] for name in docs.columns])
 
 
 def _sketch(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
