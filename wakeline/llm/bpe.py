@@ -1,6 +1,7 @@
 """Byte-level BPE on columns: encoding, decoding, and editing a text that is already encoded."""
 
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +14,6 @@ from wakeline.llm.arrays import binary_array, flat_bytes, offsets_of
 from wakeline.llm.columns import per_batch, per_document, text_bytes
 from wakeline.llm.prefix_bpe import Vocabulary
 from wakeline.llm.word_cache import SPLIT_PATTERN, WordCache, read_vocabulary, sure_splits
-from wakeline.shipping import ship_library
 
 
 class BytePairCodec:
@@ -24,27 +24,20 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None) -> None:
-        ship_library(spark)
         rank_file = read_vocabulary(spark, ranks_path, "byte_bpe_50k.tiktoken")
         self._rank_file = spark.sparkContext.broadcast(rank_file)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, each match of the split pattern being encoded separately."""
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, offsets = _coder(self._rank_file.value).words.encode(texts)
-            return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
-
-        return per_batch(encode, text_bytes(text), "array<int>")
+        return self._apply(_Coder.encode, text_bytes(text), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. A null or unknown id stands for none."""
+        return self._apply(_Coder.decode, _id_list(ids), "binary")
 
-        def decode(lists: pa.Array) -> pa.Array:
-            data, token_offsets = _coder(self._rank_file.value).decode(lists.flatten())
-            return binary_array(data, token_offsets[offsets_of(lists.value_lengths().to_numpy())])
-
-        return F.arrow_udf(decode, "binary")(_id_list(ids))
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to, from one Python worker and not two."""
+        return self._apply(_Coder.round_trip, text_bytes(text), "ids array<int>, decoded binary")
 
     def replace(self, ids: Column | str, start: Column, stop: Column, text: Column | str) -> Column:
         """The ids of an encoded text after its bytes ``start`` to ``stop`` give way to ``text``.
@@ -63,6 +56,9 @@ class BytePairCodec:
         """The ids of an encoded text after ``text`` is added to its end."""
         return self.replace(ids, F.lit(None), F.lit(None), text)
 
+    def _apply(self, method: Callable, values: Column, result: str) -> Column:
+        return per_batch(lambda batch: method(_coder(self._rank_file.value), batch), values, result)
+
 
 def _id_list(ids: Column | str) -> Column:
     return F.coalesce(ids, F.array()).cast("array<int>")
@@ -72,19 +68,27 @@ class _Coder:
     """What a Python worker keeps between tasks."""
 
     def __init__(self, rank_file: bytes) -> None:
-        self.words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words)
         self._vocabulary = Vocabulary(rank_file)
         self._pattern = regex.compile(SPLIT_PATTERN)
         tokens = self._vocabulary.tokens
         self._unknown = max(tokens) + 1
         self._tokens = pa.array([tokens.get(rank, b"") for rank in range(self._unknown + 1)])
 
-    def decode(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), self._unknown)
-        return flat_bytes(self._tokens.take(known))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids, offsets = self._words.encode(texts)
+        return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        data, token_offsets = self._spell(lists.flatten())
+        return binary_array(data, token_offsets[offsets_of(lists.value_lengths().to_numpy())])
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.record_batch({"ids": ids, "decoded": self.decode(ids)}).to_struct_array()
 
     def replace(self, ids: list[int], start: int | None, stop: int | None, text: bytes) -> list[int]:
-        data, token_offsets = self.decode(pa.array(ids, pa.int32()))
+        data, token_offsets = self._spell(pa.array(ids, pa.int32()))
         start = len(data) if start is None else min(max(start, 0), len(data))
         stop = len(data) if stop is None else min(max(stop, start), len(data))
         # Whether a split is sure depends on the byte before it and the two behind it.
@@ -93,7 +97,11 @@ class _Coder:
         right = splits[splits - 1 >= stop].min(initial=len(data))
         changed = data[left:start].tobytes() + text + data[stop:right].tobytes()
         before, after = np.searchsorted(token_offsets, [left, right])
-        return ids[:before] + self.words.encode(pa.array([changed]))[0].tolist() + ids[after:]
+        return ids[:before] + self._words.encode(pa.array([changed]))[0].tolist() + ids[after:]
+
+    def _spell(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        known = np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), self._unknown)
+        return flat_bytes(self._tokens.take(known))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         split = [self._pattern.findall(word.decode(errors="replace")) for word in words]

@@ -1,6 +1,6 @@
 """Column helpers that the text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -27,14 +27,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def per_batch(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
-    """Apply a vectorised function to non-null binary values, ``BATCH_BYTES`` at a time."""
+    """Apply a vectorised function to non-null binary values or lists, in batches of bounded size."""
     ship_library(SparkSession.active())
     result_type = to_arrow_type(DataType.fromDDL(result))
 
-    def in_batches(batch: pa.Array) -> pa.Array:
-        parts = bounded_slices(byte_lengths(batch), BATCH_BYTES)
-        results = [function(batch[part]).cast(result_type) for part in parts]
-        return pa.chunked_array(results, result_type).combine_chunks()
+    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            is_list = isinstance(batch, pa.ListArray)
+            sizes = batch.value_lengths().to_numpy() if is_list else byte_lengths(batch)
+            for part in bounded_slices(sizes, BATCH_BYTES):
+                yield function(batch[part]).cast(result_type)
 
     return F.arrow_udf(in_batches, result)(values)
 

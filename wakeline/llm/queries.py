@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.bpe import BytePairCodec
+from wakeline.llm.columns import with_fields
 from wakeline.llm.embedding_dedup import EmbeddingDedupSettings, near_duplicate_embeddings
 from wakeline.llm.minhash import near_duplicate_groups
 from wakeline.llm.packing import cut_pieces, place_pieces
@@ -45,13 +46,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode the ids again."""
-    codec = BytePairCodec(spark)
-    encoded = _documents(spark, tables_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = with_fields(_documents(spark, tables_dir), BytePairCodec(spark).round_trip("text"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
