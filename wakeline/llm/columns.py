@@ -26,6 +26,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(ddl))
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_BYTES`` of ``text``, or of one longer text."""
+    for batch in batches:
+        for part in bounded_slices(byte_lengths(batch["text"]), BATCH_BYTES):
+            yield batch[part]
+
+
 def per_batch(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
     """Apply a vectorised function to non-null binary values or lists, in batches of bounded size."""
     ship_library(SparkSession.active())

@@ -6,7 +6,7 @@ Each attempt of a task writes under a new name, so a lost executor leaves at mos
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.literals import constant
 from wakeline.llm.arrays import bounded_slices, flat_bytes
+from wakeline.llm.columns import text_batches, text_bytes
 from wakeline.llm.plane_format import PlaneReader, PlaneWriter
-from wakeline.llm.tokens import token_ids
+from wakeline.llm.tokens import batch_encoder
 from wakeline.llm.word_cache import TOKEN_ID
 from wakeline.shipping import ship_library
 from wakeline.sources.files import Files, join
@@ -53,12 +54,11 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     in_order = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    tokenized = in_order.select(
-        F.col("doc_id").cast("long"), token_ids("text", end_id, tokenizer_path).alias("tokens")
-    )
+    texts = in_order.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    encode = batch_encoder(spark, end_id, tokenizer_path)
     written = materialize(
-        tokenized.mapInArrow(
-            partial(_write_shard, shared_folder(spark, join(folder, "shards")), block_ids),
+        texts.mapInArrow(
+            partial(_write_shard, shared_folder(spark, join(folder, "shards")), encode, block_ids),
             "doc_id long, n_tokens long, file string, file_start long, shard int",
         )
     )
@@ -82,16 +82,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_shard(folder: str, block_ids: int, batches: Batches) -> Batches:
-    if (first := next(batches, None)) is None:
+def _write_shard(folder: str, encode: Callable, block_ids: int, batches: Batches) -> Batches:
+    parts = text_batches(batches)
+    if (first := next(parts, None)) is None:
         return
     shard = TaskContext.get().partitionId()
     name = f"{shard:06d}-{uuid.uuid4().hex}.planes"
     system, root = open_folder(folder)
     with system.open_output_stream(join(root, name)) as sink:
         writer = PlaneWriter(sink, block_ids)
-        for batch in chain([first], batches):
-            data, offsets = flat_bytes(batch["tokens"])
+        for batch in chain([first], parts):
+            data, offsets = flat_bytes(encode(batch["text"]))
             edges = writer.n_ids + offsets // TOKEN_ID.itemsize
             writer.write(memoryview(data))
             yield pa.record_batch(

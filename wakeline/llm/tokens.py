@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, packed as little-endian unsigned 32-bit integers."""
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -21,7 +22,14 @@ def token_ids(text: Column | str, end_id: int, tokenizer_path: str | None = None
 
     No special token is added, and one that a text spells out is ordinary text.
     """
-    spark = SparkSession.active()
+    encode = batch_encoder(SparkSession.active(), end_id, tokenizer_path)
+    return per_batch(encode, text_bytes(text), "binary")
+
+
+def batch_encoder(
+    spark: SparkSession, end_id: int, tokenizer_path: str | None = None
+) -> Callable[[pa.Array], pa.Array]:
+    """``token_ids`` as a function that tasks can apply to a batch of texts."""
     definition = read_vocabulary(spark, tokenizer_path, "byte_bpe_50k.json")
     shared = spark.sparkContext.broadcast(definition)
 
@@ -30,7 +38,7 @@ def token_ids(text: Column | str, end_id: int, tokenizer_path: str | None = None
         ended = np.insert(ids, offsets[1:], end_id)
         return binary_array(ended, (offsets + np.arange(len(offsets))) * TOKEN_ID.itemsize)
 
-    return per_batch(encode, text_bytes(text), "binary")
+    return encode
 
 
 class _Encoder:
