@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, byte_lengths, enumerate_runs
-from wakeline.llm.columns import BATCH_BYTES, arrow_schema, text_bytes, unused_name
+from wakeline.llm.columns import BATCH_BYTES, arrow_schema, per_document, text_bytes, unused_name
 from wakeline.llm.minimisers import frequent_grams, minimiser_runs
 from wakeline.operators.balance import join_lookup
 from wakeline.shipping import ship_library
@@ -87,22 +87,29 @@ class Balance:
 def with_repeated_spans(
     docs: DataFrame, matcher: Matcher, name: str, balance: Balance = Balance()
 ) -> DataFrame:
-    """Add a column of ``(start, stop)`` spans in units: unordered, overlapping, or null if none."""
+    """Add the repeated ``(start, stop)`` runs in units: maximal and in order, or null if none."""
     key = unused_name(docs, f"{name}_key")
     texts = docs.select(_identity().alias("key"), text_bytes().alias("text"))
     spans = (
         _repeated_spans(texts.selectExpr("key.*", "0 as start", "text"), matcher, balance)
         .groupBy(F.struct("doc_id", "fingerprint").alias(key))
         .agg(F.collect_set(F.array("start", "stop")).alias(name))
+        .withColumn(name, per_document(_merged, F.col(name), result="array<array<int>>"))
     )
     joined = join_lookup(docs.withColumn(key, _identity()), spans, [key], "left")
     return joined.drop(key)
 
 
-def merge_spans(spans: list[list[int]] | None) -> list[tuple[int, int]]:
+def gaps_between(spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """The runs of ``length`` units that merged spans leave uncovered."""
+    edges = [0, *[edge for span in spans for edge in span], length]
+    return [(start, stop) for start, stop in zip(edges[::2], edges[1::2]) if start < stop]
+
+
+def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
     """The maximal runs that some spans cover, in order."""
     merged: list[tuple[int, int]] = []
-    for start, stop in sorted(spans or []):
+    for start, stop in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(merged[-1][1], stop))
         else:
@@ -110,12 +117,6 @@ def merge_spans(spans: list[list[int]] | None) -> list[tuple[int, int]]:
     return merged
 
 
-def gaps_between(spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
-    """The runs of ``length`` units that merged spans leave uncovered."""
-    edges = [0, *[edge for span in spans for edge in span], length]
-    return [(start, stop) for start, stop in zip(edges[::2], edges[1::2]) if start < stop]
-
-
 def _identity() -> Column:
     """Tells rows apart even if their ids are equal or null. A null id sorts last."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.arrays import Words, dense_ranks, enumerate_runs, flat_bytes
 from wakeline.llm.columns import per_document, text_bytes, unused_name, with_fields
 from wakeline.llm.minimisers import doubling_steps
-from wakeline.llm.repeats import Balance, Units, gaps_between, merge_spans, with_repeated_spans
+from wakeline.llm.repeats import Balance, Units, gaps_between, with_repeated_spans
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
@@ -63,7 +63,7 @@ class _WordWindows:
 
 
 def _without_words(text: bytes, spans: list[list[int]] | None) -> tuple:
-    removed, n_words = merge_spans(spans), len(text.split())
+    removed, n_words = list(map(tuple, spans or [])), len(text.split())
     if removed:
         edges = [word.start() for word in _WORD.finditer(text)] + [len(text)]
         edges[0] = 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import enumerate_runs, flat_bytes
 from wakeline.llm.columns import per_document, text_bytes, unused_name, with_fields
-from wakeline.llm.repeats import Balance, Units, gaps_between, merge_spans, with_repeated_spans
+from wakeline.llm.repeats import Balance, Units, gaps_between, with_repeated_spans
 from wakeline.llm.suffix_sort import sort_suffixes
 
 _RESULT = "kept binary, n_bytes long, n_removed long, removed array<struct<start: int, stop: int>>"
@@ -71,6 +71,6 @@ class _ByteWindows:
 
 
 def _without_bytes(text: bytes, spans: list[list[int]] | None) -> tuple:
-    removed = merge_spans(spans)
+    removed = list(map(tuple, spans or []))
     kept = b"".join(text[start:stop] for start, stop in gaps_between(removed, len(text)))
     return kept, len(text), len(text) - len(kept), removed
