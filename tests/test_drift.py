@@ -163,3 +163,11 @@ def test_replay_carries_a_held_reference_across_pages(spark, awkward_tables):
 
 def test_replay_of_no_snapshots_is_empty(spark, tmp_path):
     assert replay_drift_gate(frame(spark, []), str(tmp_path)).count() == 0
+
+
+def test_the_named_replay_judges_every_snapshot(spark, sample_tables):
+    expected = brute_force.replay(table_rows(sample_tables, "state_vectors"))
+    for row in expected:
+        row["drifted_count"] = len(row.pop("drifted_columns"))
+        del row["removed_columns"]
+    assert_same_rows(quality.drift_gate_replay(spark, sample_tables).select(*expected[0]), expected)

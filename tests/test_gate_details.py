@@ -1,6 +1,7 @@
 """The figures behind the quality gates, against reading the reports in Python."""
 
 import json
+from collections import Counter
 
 from tests import brute_force
 from tests.support import by_key, frame, run_sql, table_rows
@@ -21,13 +22,17 @@ def count(document, *path):
 
 
 def figures_of(kind, report, readiness):
-    if kind == "validation":
-        checks, successes = (
-            count(report, "statistics", f"{name}_expectations") for name in ("evaluated", "successful")
-        )
-        return {"checks": checks, "failing": None if None in (checks, successes) else checks - successes}
+    checks = count(report, "statistics", "evaluated_expectations")
+    successes = count(report, "statistics", "successful_expectations")
     return {
-        "drift": {"checks": count(report, "test_count"), "failing": count(report, "failed_test_count")},
+        "validation": {
+            "checks": checks,
+            "failing": None if None in (checks, successes) else checks - successes,
+        },
+        "drift": {
+            "checks": count(report, "test_count"),
+            "failing": count(report, "failed_test_count"),
+        },
         "training": {
             "readiness": readiness["label"],
             "trajectory_mae": readiness["trajectory_mae"],
@@ -56,8 +61,8 @@ def test_every_gate_has_its_own_figures_and_no_others(spark, tables):
         report = brute_force.parse_json(bodies.get((run_id, gate), "{}"))
         figures = {} if report == {} else figures_of(gate, report, readiness[run_id])
         if gate == "monitoring":
-            checks = [monitored[run_id][name] for name in CHECKS]
-            figures = {"checks": 6, "failing": checks.count("fail"), "warning": checks.count("warn")}
+            checks = Counter(monitored[run_id][name] for name in CHECKS)
+            figures = {"checks": 6, "failing": checks["fail"], "warning": checks["warn"]}
         assert row["status"] in row.pop("message")
         assert row == dict.fromkeys(row) | gates[run_id, gate] | figures
 

@@ -273,8 +273,8 @@ def test_the_target_mode_makes_a_real_difference(spark, sample_tables):
 
 def test_inputs_far_outside_the_training_range_are_not_clipped(spark, trained):
     states = frame(spark, [state(speed, velocity=float(speed)) for speed in (500, 5000, 9500)])
-    slow, fast, fastest = trained.predictor.predict(states).orderBy("velocity").collect()
-    steps = [b.predicted_longitude - a.predicted_longitude for a, b in ((slow, fast), (fast, fastest))]
+    by_speed = trained.predictor.predict(states).orderBy("velocity").collect()
+    steps = np.diff([row.predicted_longitude for row in by_speed])
     assert steps[0] > 1 and steps[1] == pytest.approx(steps[0])
 
 

@@ -11,13 +11,27 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.flights import fleet_states
-from tests.support import START, assert_same_rows, by_key, frame, records, run_sql, state, table_rows
+from tests.support import (
+    START,
+    assert_same_rows,
+    by_key,
+    frame,
+    records,
+    run_sql,
+    state,
+    table_rows,
+)
 from wakeline.operators import balance
 from wakeline.operators.distributions import describe
 from wakeline.operators.ordering import local_running_sums, number_rows, running_sums
 from wakeline.operators.profiles import alerts_by_profile, resolve_profiles
 from wakeline.operators.profiling import screen_against_all
-from wakeline.operators.sequences import build_sequences, slice_tracks, split_by_time, window_columns
+from wakeline.operators.sequences import (
+    build_sequences,
+    slice_tracks,
+    split_by_time,
+    window_columns,
+)
 from wakeline.operators.traffic import estimate_by_hour
 from wakeline.plans import audits, quality, sequences, shared_sql, traffic
 from wakeline.plans.ingest import read_history
@@ -213,7 +227,7 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 
 @pytest.mark.parametrize("window_size", [1, 3])
 def test_a_burst_of_one_aircraft_is_sliced_by_rows(spark, window_size):
-    burst = [state(20_000 + no, last_contact=START + no // 7, time_position=no) for no in range(240)]
+    burst = [state(20_000 + n, last_contact=START + n // 7, time_position=n) for n in range(240)]
     after_a_gap = [state(30_000 + no, last_contact=START + 5000 + no) for no in range(5)]
     history = frame(spark, fleet_states() + burst + after_a_gap)
     sizes = slice_tracks(history, window_size, 1800, 25).groupBy("icao24", "_slice").count()

@@ -8,7 +8,6 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, records, state, table_rows
-from wakeline.operators import balance
 from wakeline.operators.validation import HISTORY_CHECKS
 from wakeline.plans import ingest, quality, traffic
 from wakeline.schema import FEATURES, HISTORY_COLUMNS, HISTORY_TYPES, INSTANT_COLUMNS, TRACK_COLUMNS
@@ -28,10 +27,9 @@ def test_snapshots_are_flattened_and_typed(spark, tables):
     assert_same_rows(ingest.flatten_snapshots(spark, tables), expected, tolerance=0)
 
 
-def test_large_files_are_dealt_out_without_changing_the_result(spark, awkward_tables, monkeypatch):
+def test_large_files_are_dealt_out_without_changing_the_result(spark, awkward_tables):
     files = read_table(spark, awkward_tables, "raw_snapshots")
-    monkeypatch.setattr(balance, "LARGE_FILE_BYTES", 2000)
-    listed = files.selectExpr("*", "octet_length(payload) as size_bytes")
+    listed = files.selectExpr("*", "octet_length(payload) > 2000 as is_large")
     assert_same_rows(flatten_files(listed), flatten_files(files))
 
 

@@ -75,7 +75,7 @@ def test_the_text_of_files_is_scanned_once(plan_of, query):
     assert len(re.findall("ReadSchema: .*(payload|content)", plan_of(query))) == 1
 
 
-def test_states_are_cut_to_the_latest_before_they_are_shuffled_or_joined(spark, sample_tables, capsys):
+def test_states_are_cut_to_the_latest_before_any_shuffle_or_join(spark, sample_tables, capsys):
     predictor = Predictor.load(spark, models.saved_models(spark, sample_tables))
     aircraft = distinct_aircraft(read_table(spark, sample_tables, "prediction_requests"))
     predicted = predict_aircraft(aircraft, read_states(spark, sample_tables), predictor)

@@ -40,15 +40,17 @@ def serving_inputs(spark, tables):
 def answers_by_brute_force(tables, predictions):
     tracks = defaultdict(list)
     for row in table_rows(tables, "state_vectors"):
-        if (row["icao24"] or "").strip() and None not in (row["last_contact"], row["snapshot_time"]):
-            tracks[row["icao24"].strip().lower()].append(row)
+        aircraft = (row["icao24"] or "").strip().lower()
+        if aircraft and None not in (row["last_contact"], row["snapshot_time"]):
+            tracks[aircraft].append(row)
     times = {r["request_id"]: r["requested_at"] for r in table_rows(tables, "prediction_requests")}
     for request in run_sql(tables, audits_sql.SERVE_PREDICTION_REQUESTS):
         answer = {"outcome": "served", "state_id": None} | request
         if request["pattern"] == "unserved":
             asked_at = times[request["request_id"]].timestamp()
             known = [row for row in tracks[request["icao24"]] if row["snapshot_time"] <= asked_at]
-            _, state_id = max(((r["last_contact"], r["state_id"]) for r in known), default=(0, None))
+            order = [(row["last_contact"], row["state_id"]) for row in known]
+            _, state_id = max(order, default=(0, None))
             answer |= {"state_id": state_id, "outcome": "no_position" if known else "not_found"}
             if state_id in predictions:
                 answer |= {"outcome": "served", "pattern": LOCAL_PATTERN} | predictions[state_id]

@@ -2,16 +2,18 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import together
 from wakeline.jobs.maintenance import maintain_tables
 from wakeline.sources import keyed, named_files
 from wakeline.sources.files import Files
 from wakeline.sources.keyed import KeyedTable
 from wakeline.sources.stored import StoredTable, VersionedFolder
-from wakeline.sources.workspace import materialize, scratch_folder
+from wakeline.sources.workspace import freeing_scratch, materialize, scratch_folder
 
 
 def table_at(spark, folder, file_format=None):
@@ -111,6 +113,16 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_block_frees_its_own_intermediate_results_and_no_others(spark):
+    def written():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = written()
+    with freeing_scratch(spark):
+        own = [written(), *together(spark, written)]
+    assert [path.exists() for path in (earlier, *own, written())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

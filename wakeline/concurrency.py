@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of the actions, in order. They keep the caller's job group and tags."""
+    """The results of the actions, in order. They keep the caller's job group and context."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

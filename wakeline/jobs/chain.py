@@ -29,7 +29,7 @@ from wakeline.settings import Settings, require_choice
 from wakeline.sources.files import Files, join
 from wakeline.sources.landing import FILE_IDENTITY, LandingFolder
 from wakeline.sources.stored import VersionedFolder
-from wakeline.sources.workspace import cached
+from wakeline.sources.workspace import cached, freeing_scratch
 
 # The stages in order, each with the stages it needs.
 STAGES = {
@@ -152,7 +152,8 @@ class Chain:
         # Void the receipt first: a stage that stops halfway may already have replaced outputs.
         receipt.replace_files({})
         stage: Callable[[], tuple[bool, int]] = getattr(self, name)
-        succeeded, amount = stage()
+        with freeing_scratch(self.spark):
+            succeeded, amount = stage()
         outcome = ("ok" if succeeded else "failed", amount, uuid.uuid4().hex)
         receipt.replace_files({}, fingerprint=fingerprint, outcome=outcome)
         return Outcome(*outcome, ran=True)

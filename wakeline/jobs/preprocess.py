@@ -58,7 +58,7 @@ class Processed(NamedTuple):
 
 
 class Intake(NamedTuple):
-    """What a run took: snapshot files, their states, and the history keys added or supplied anew."""
+    """What a run took: snapshot files, their states, and the history keys they changed."""
 
     new_files: int = 0
     rejected_files: int = 0
@@ -78,7 +78,8 @@ def preprocess(
     spark: SparkSession, raw_dir: str, output_dir: str, file_format: str = "parquet"
 ) -> Processed:
     """Rebuild the processed folder from all landed files; earlier outputs are replaced."""
-    processed, landing = Processed.open(spark, output_dir, file_format), LandingFolder(spark, raw_dir)
+    processed = Processed.open(spark, output_dir, file_format)
+    landing = LandingFolder(spark, raw_dir)
     listing = materialize(landing.listing())
     if listing.where(named_as_snapshot()).isEmpty():
         raise FileNotFoundError(f"no file in {raw_dir} is named states_<id>.json")
@@ -97,7 +98,8 @@ def refresh_history(
 
     The history then equals one rebuilt from all files. Only a first run, another format, or a file
     that has changed or gone since it was taken leads to such a rebuild. The record of taken files
-    is written last and every other step can be repeated, so a stopped run loses and doubles nothing.
+    is written last and every other step can be repeated, so a stopped run loses and doubles
+    nothing.
     """
     listing = materialize(landing.listing())
     freshness = judge_freshness(listing, now, max_age_hours)

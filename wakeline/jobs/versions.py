@@ -89,7 +89,9 @@ class ModelVersions:
     def trace(self) -> DataFrame:
         """One row per model and version with its run's figures and its latest batch, if any."""
         versions = self._versions.read().drop("run_folder")
-        return versions.join(self._batches.read(), _KEY, "left") if self._batches.exists else versions
+        if not self._batches.exists:
+            return versions
+        return versions.join(self._batches.read(), _KEY, "left")
 
     def _models_dir(self, version: int) -> str:
         registered = self._versions.read().where(F.col("version") == version).first()

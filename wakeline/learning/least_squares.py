@@ -36,7 +36,8 @@ def weighted_moments(
 def solve(moments: np.ndarray, width: int, ridge: float) -> np.ndarray:
     """Coefficients by model, term and target. The first term is the constant.
 
-    The penalty on a term is in proportion to its variance. A faint one more tolerates constant terms.
+    The penalty on a term is in proportion to its variance. A faint one more tolerates constant
+    terms.
     """
     gram, products = np.split(moments.reshape(-1, width, width + 2), [width], axis=2)
     total = gram[:, :1, :1]

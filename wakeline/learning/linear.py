@@ -36,9 +36,9 @@ def fit_position_models(
 ) -> list[Weights]:
     """A position model for each set of sequences.
 
-    The loss is the distance for small errors and its logarithm for large ones, because a few corrupt
-    positions, a continent away, would otherwise decide the fit. Spark ML has no such loss, so it is
-    reached by reweighted least squares, with all sets and both axes sharing each pass.
+    The loss is the distance for small errors and its logarithm for large ones, because a few
+    corrupt positions, a continent away, would otherwise decide the fit. Spark ML has no such loss,
+    so it is reached by reweighted least squares, with all sets and both axes sharing each pass.
     """
     terms = [_position_terms(preprocessing) for _, preprocessing in training_sets]
     width = max(map(len, terms))
@@ -64,7 +64,7 @@ def fit_position_models(
 def fit_on_ground_model(
     sequences: DataFrame, preprocessing: Preprocessing, class_weights: dict[bool, float] | None
 ) -> Weights:
-    """A class-weighted logistic regression. With so few terms, Newton steps need the fewest passes."""
+    """A class-weighted logistic regression. Newton steps need few passes for so few terms."""
     terms = _on_ground_terms(preprocessing)[1:]
     if class_weights is None:
         [on_ground] = sequences.select("target_on_ground").first()

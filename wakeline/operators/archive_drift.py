@@ -140,7 +140,7 @@ def _on_curves(counts: DataFrame, curves: DataFrame) -> DataFrame:
 
 
 def _summarize(points: DataFrame) -> DataFrame:
-    """The reference's values that a file lacks count as one category; no statistic tells them apart."""
+    """No statistic tells the reference's values apart that a file lacks, so they count as one."""
     partial = points.groupBy(_TEST).agg(
         F.max("r_total").alias("reference_count"),
         F.expr("max(reference_values) + count_if(r = 0) as categories"),
@@ -162,7 +162,8 @@ def _distances(points: DataFrame, curves: DataFrame) -> DataFrame:
     """The area between the curves, as the cost of moving the reference onto each value in turn.
 
     A value takes the reference's mass between two ranks. What lies below the value moves up, and
-    the rest moves down, so the cost needs the reference's sums up to those ranks and up to the value.
+    the rest moves down, so the cost needs the reference's sums up to those ranks and up to the
+    value.
     """
     ranked = points.where("as_numbers").selectExpr(
         "*", "(c_running - c) / c_total * r_total as low", "c_running / c_total * r_total as high"
@@ -181,4 +182,5 @@ def _distances(points: DataFrame, curves: DataFrame) -> DataFrame:
     ).select(place, F.struct(place, "mass_before", "value").alias("step"))
     found = greatest_so_far(ends.select("*", place), "place", steps, "place", "step")
     mass = "step.mass_before + (rank - step.place.rank) * step.value"
-    return found.groupBy(_TEST).agg(F.expr(f"abs(sum((cost + sign * ({mass})) / r_total)) distance"))
+    distance = F.expr(f"abs(sum((cost + sign * ({mass})) / r_total)) as distance")
+    return found.groupBy(_TEST).agg(distance)

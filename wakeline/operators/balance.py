@@ -24,18 +24,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def is_large_file(size_bytes: str) -> Column:
+    """Whether a file has so many records that one task should not type them all."""
+    return F.col(size_bytes) > LARGE_FILE_BYTES
+
+
 def explode_files(files: DataFrame, records_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Cut whole-file rows into records, and deal the records of large files out over all tasks.
 
-    With a column ``size_bytes`` from a folder's listing, the records of ordinary files stay where
+    With a column ``is_large`` from a folder's listing, the records of ordinary files stay where
     they are, and neither kind of file is opened for the other. Without it, telling the kinds apart
     would read all content twice, so it is read once and all records are dealt out.
     """
-    if "size_bytes" not in files.columns:
+    if "is_large" not in files.columns:
         return records_of(files).hint("rebalance")
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    ordinary = records_of(files.where(~is_large))
-    return ordinary.unionByName(records_of(files.where(is_large)).hint("rebalance"))
+    ordinary = records_of(files.where("not is_large"))
+    return ordinary.unionByName(records_of(files.where("is_large")).hint("rebalance"))
 
 
 class Lookup:
@@ -80,7 +84,7 @@ def salted_join(
     key = F.xxhash64(*on)
     frequent = facts.select(key.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     salts = F.when(key.isin(frequent), _SALTS).otherwise(1)
-    salt = f"salt_{uuid.uuid4().hex}"
+    salt = f"_salt_{uuid.uuid4().hex}"
     salted = facts.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, salt], how).drop(salt)

@@ -69,7 +69,7 @@ class _StoredPlaces:
 
     def narrow(self, binned: DataFrame) -> DataFrame:
         """The rows whose bin holds a place of their group."""
-        wanted = self._lookup.select("group", F.explode(F.array_distinct("places.bin")).alias("bin"))
+        wanted = self._lookup.select("group", F.expr("explode(array_distinct(places.bin)) as bin"))
         # Most rows are turned away by their bin alone, and there are only so many bins.
         near = binned.join(F.broadcast(wanted.rows.select("bin").distinct()), "bin", "left_semi")
         return wanted.join_to(near, ["group", "bin"])

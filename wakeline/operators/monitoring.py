@@ -33,7 +33,7 @@ _HAS_IMPORTANCES = "explainability.status = 'available' and explainability.featu
 _CHECKS_THAT = f"array_size(filter(array({', '.join(CHECKS)}), verdict -> verdict = '{{}}'))"
 _IF_TRAINED = "if(training is null or training.members = 0, null, {})"
 
-# Each figure that explains gates: what a message calls it, and its value for the gates that have it.
+# Each figure that explains gates: its name in a message, and its value for the gates that have it.
 _GATE_FIGURES = {
     "checks": (
         "checks",
@@ -195,7 +195,7 @@ def explain_gates(
     limits: MonitorSettings = MonitorSettings(),
     expected_files: Sequence[str] = SITE_ARTIFACTS,
 ) -> DataFrame:
-    """``normalize_gates`` with the figures behind each status, and a ``message`` that states them."""
+    """``normalize_gates`` with the figures behind each status, and a ``message`` stating them."""
     monitored = monitor_runs(records, limits, expected_files, REPORT_KINDS, with_figures=True)
     figures = {}
     for name, (_, by_gate) in _GATE_FIGURES.items():

@@ -122,9 +122,10 @@ class NetworkSettings:
 class TrainingSettings:
     """How sequences are cut from the history and which models learn from them.
 
-    ``max_gap_s`` is switched off by ``None`` or 0. ``threshold_subset`` names the sequences on which
-    the on-ground decision threshold is chosen. ``ridge`` draws the linear position model towards its
-    mean target, and from errors of ``robust_degrees`` on its loss grows only logarithmically.
+    ``max_gap_s`` is switched off by ``None`` or 0. ``threshold_subset`` names the sequences on
+    which the on-ground decision threshold is chosen. ``ridge`` draws the linear position model
+    towards its mean target, and from errors of ``robust_degrees`` on its loss grows only
+    logarithmically.
     """
 
     features: tuple[str, ...] = FEATURES

@@ -1,13 +1,14 @@
 """Makes the library importable in the executors' Python workers."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from wakeline.sources.files import Files
-from wakeline.sources.workspace import scratch_folder
+from wakeline.sources.files import Files, join
+from wakeline.sources.workspace import application_folder
 
 _shipped_to: set[str] = set()
 
@@ -23,7 +24,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
-        files, path = Files(spark), f"{scratch_folder(spark, package.name)}.zip"
+        files, path = Files(spark), join(application_folder(spark), f"{uuid.uuid4().hex}.zip")
         files.write_bytes(path, content.getvalue())
         context.addPyFile(files.qualified(path))
     _shipped_to.add(context.applicationId)

@@ -85,13 +85,12 @@ def field_counts(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
 
     Dropped columns are left out. Every other one has at least one row; an empty field is null.
     """
-    names = F.array_except("header", texts(dropped))
-    columns = F.transform(
-        names,
-        lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).alias("at")),
-    )
+
+    def placed(name: Column) -> Column:
+        return F.struct(name.alias("column_name"), F.array_position("header", name).alias("at"))
 
     def named_lines(files: DataFrame) -> DataFrame:
+        columns = F.transform(F.array_except("header", texts(dropped)), placed)
         return _data_lines(_with_header(files).withColumn("columns", columns).drop("header"))
 
     split = explode_files(exports, named_lines).withColumn("fields", _fields(F.col("line")))
@@ -115,7 +114,8 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _with_header(exports: DataFrame) -> DataFrame:
     """Taking the header out of a generator has it parsed once per file, not once per column."""
-    return exports.select("export_id", "content", F.explode(F.array(header_names())).alias("header"))
+    header = F.explode(F.array(header_names())).alias("header")
+    return exports.select("export_id", "content", header)
 
 
 def _data_lines(files: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -52,6 +54,17 @@ class Files:
         system.deleteOnExit(located)
         return path
 
+    @contextmanager
+    def folder_for_block(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder, which is removed when the block ends."""
+        path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        system, located = self._locate(path)
+        system.mkdirs(located)
+        try:
+            yield path
+        finally:
+            system.delete(located, True)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, none if it is absent; one call however many there are."""
         system, located = self._locate(folder)

@@ -31,8 +31,9 @@ def parse_documents(rows: DataFrame, column: str, fields: str | None = None) ->
         element, ending = f"struct<{fields}, _end: string>", "get(_values, 1)._end"
     envelope = F.concat(F.lit('{"_values":['), column, F.lit(f',{{"_end":"{mark}"}}]}}'))
     parsed = F.from_json(envelope, f"_values array<{element}>, _corrupt string", _STRICT)
+    is_whole = f"{ending} = '{mark}' and _corrupt is null"
     return (
         rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(column, F.expr(f"if({ending} = '{mark}' and _corrupt is null, _values[0], null)"))
+        .withColumn(column, F.expr(f"if({is_whole}, _values[0], null)"))
         .drop("_values", "_corrupt")
     )

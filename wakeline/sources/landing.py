@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.balance import is_large_file
 from wakeline.shipping import ship_library
 from wakeline.sources.files import Files
 from wakeline.sources.named_files import Batches, open_folder, write_whole_files
@@ -48,13 +49,17 @@ class LandingFolder:
         )
 
     def read(self, listed: DataFrame) -> DataFrame:
-        # Names are small, so Spark would leave them all to one task.
-        dealt = listed.repartition(self.spark.sparkContext.defaultParallelism)
-        contents = dealt.mapInArrow(
-            partial(_read_files, Files(self.spark).qualified(self.path)),
-            "file_name string, payload binary",
-        )
-        return contents.withColumn("payload", F.col("payload").cast("string"))
+        read_files = partial(_read_files, Files(self.spark).qualified(self.path))
+
+        def contents(is_large: bool) -> DataFrame:
+            chosen = listed.where(is_large_file("size_bytes") == is_large)
+            # Names are small, so Spark would leave them all to one task.
+            dealt = chosen.repartition(self.spark.sparkContext.defaultParallelism)
+            return dealt.mapInArrow(read_files, "file_name string, payload binary").selectExpr(
+                "file_name", "string(payload)", f"{is_large} as is_large"
+            )
+
+        return contents(False).union(contents(True))
 
 
 @dataclass(frozen=True)
@@ -81,13 +86,13 @@ def restore_files(archive: DataFrame, folder: str) -> int:
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Each snapshot file with content as it lands: ``file_name``, ``size_bytes`` and ``payload``."""
+    """Each non-empty snapshot file as it lands: ``file_name``, ``is_large`` and ``payload``."""
     files = file_stream(spark, _FILE_SCHEMA, files_per_batch).text(folder, **_SNAPSHOT_FILES)
     # Spark reports the name as part of a URI, on top of the escapes that it was written with.
     name = _unescaped(_unescaped(F.col("_metadata.file_name")))
     return files.select(
         name.alias("file_name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
+        is_large_file("_metadata.file_size").alias("is_large"),
         F.col("value").alias("payload"),
     )
 

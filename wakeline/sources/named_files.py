@@ -58,8 +58,8 @@ def shared_folder(spark: SparkSession, folder: str) -> str:
     write to its own. A mount that they all share can be named as ``file:///...``.
     """
     files = Files(spark)
-    local_by_default = files.qualified(folder).startswith("file:") and not folder.startswith("file:")
-    if local_by_default and not runs_locally(spark):
+    is_local = files.qualified(folder).startswith("file:")
+    if is_local and not folder.startswith("file:") and not runs_locally(spark):
         raise ValueError(f"{folder} is a local folder; name one that all executors share")
     return files.make_folder(folder)
 

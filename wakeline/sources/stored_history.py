@@ -27,7 +27,7 @@ class StoredHistory(KeyedTable):
         self.replace(self.in_order(_in_layout(history), by_time))
 
     def compare(self, batch: DataFrame) -> DataFrame:
-        """A history with ``is_known`` (its key is stored) and ``is_later`` (than what is stored)."""
+        """A history with ``is_known`` (its key is stored) and ``is_later`` (than that state)."""
         incoming = _in_layout(batch)
         if not self.parts:
             return incoming.selectExpr("*", "false as is_known", "true as is_later")

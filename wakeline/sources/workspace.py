@@ -8,22 +8,40 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.files import Files, join
 
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that all executors can reach and that lasts as long as the application."""
+def application_folder(spark: SparkSession) -> str:
+    """A folder that all executors can reach and that lasts as long as the application."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         shared = _shared_folder(spark)
         folder = Files(spark).make_temporary_folder(shared, "wakeline")
         _application_folders.setdefault(application, folder)
-    return join(_application_folders[application], f"{label}-{uuid.uuid4().hex}")
+    return _application_folders[application]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path in the application's folder."""
+    return join(_block_folder.get() or application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends. It must write out what it keeps."""
+    with Files(spark).folder_for_block(application_folder(spark), "block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def runs_locally(spark: SparkSession) -> bool:

@@ -57,11 +57,11 @@ def maintain_pairs(states: DataFrame, folder: str, max_gap_s: int = MAX_GAP_S) -
                 pairs.reconcile(None, pairs_of(points.read()))
                 return
             aircraft, outdated = arrived.select("icao24").distinct(), _shifted(hours, -reach, 0)
-            context = points.read(_shifted(outdated, 0, reach)).join(aircraft, "icao24", "left_semi")
-            pairs.reconcile(
-                pairs.read(outdated).join(aircraft, "icao24", "left_semi"),
-                pairs_of(context).where(pairs.partition.isin(outdated)),
+            stored, context = (
+                rows.join(aircraft, "icao24", "left_semi")
+                for rows in (pairs.read(outdated), points.read(_shifted(outdated, 0, reach)))
             )
+            pairs.reconcile(stored, pairs_of(context).where(pairs.partition.isin(outdated)))
 
     # A state without a position stays in: it may be the revision that withdraws a usable one.
     keyed = states.where("icao24 is not null and last_contact is not null")

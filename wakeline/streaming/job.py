@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.sources.files import join
 from wakeline.sources.stored import StoredTable
+from wakeline.sources.workspace import freeing_scratch
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,11 @@ def maintaining(
             apply_batch(spark.createDataFrame([], rows.schema), -1)
         return StoredTable(spark, table).read()
 
-    writer = _checkpointed(rows, folder).outputMode("update").foreachBatch(apply_batch)
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with freeing_scratch(spark):
+            apply_batch(batch, batch_id)
+
+    writer = _checkpointed(rows, folder).outputMode("update").foreachBatch(apply_and_tidy)
     return StreamJob(writer, table, read_after_drain)
 
 

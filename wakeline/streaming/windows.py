@@ -49,7 +49,8 @@ def maintain_traffic_windows(
                     so_far = intervals.read(hours).join(tallies, visit[:1], "left_semi")
                     added = added.unionByName(so_far, True)
                 totals = added.groupBy(visit[:1]).agg(*_sums(*counts)).fillna(0)
-                intervals.upsert(totals.withColumn("priority", traffic_priority()), batch_id=batch_id)
+                rated = totals.withColumn("priority", traffic_priority())
+                intervals.upsert(rated, batch_id=batch_id)
             visits.upsert(first_visits)
 
     scored = score_states(states.where("last_contact is not null")).select(
