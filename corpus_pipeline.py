@@ -22,7 +22,7 @@ from wakeline.llm.secret_scan import redact_secrets
 from wakeline.llm.shingles import MinHashSettings
 from wakeline.llm.substring_dedup import remove_repeated_passages
 from wakeline.operators.balance import spread
-from wakeline.sources.workspace import materialize
+from wakeline.sources.workspace import freeing_scratch, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with freeing_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
