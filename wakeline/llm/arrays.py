@@ -86,7 +86,7 @@ class Words:
         self.offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
 
     def coded(self) -> tuple[np.ndarray, np.ndarray]:
-        """A code for each word, exact among these texts, and a hash for each code, valid anywhere."""
+        """Each word's code, exact among these texts, and each code's hash, valid anywhere."""
         encoded = self.values.dictionary_encode()
         hashes = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
         return encoded.indices.to_numpy().astype(np.int64), np.fromiter(hashes, np.uint64)

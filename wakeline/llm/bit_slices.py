@@ -23,8 +23,8 @@ class SlicedBlock:
     def of(cls, vectors: np.ndarray) -> "SlicedBlock":
         floors = vectors.min(axis=0)
         excess = (vectors - floors).T
-        bits = max(1, int(excess.max()).bit_length())
-        return cls(np.stack([bitmap(excess >> bit & 1) for bit in range(bits)]), floors, len(vectors))
+        bits = range(max(1, int(excess.max()).bit_length()))
+        return cls(np.stack([bitmap(excess >> bit & 1) for bit in bits]), floors, len(vectors))
 
     @classmethod
     def from_bytes(cls, slices: bytes, floors: np.ndarray, n_rows: int) -> "SlicedBlock":
@@ -40,7 +40,8 @@ class SlicedBlock:
         all_ones = (1 << len(self.slices)) - 1
         pairs = zip(query.tolist(), self.floors.tolist())
         constant = sum(weight * (floor + all_ones * (weight < 0)) for weight, floor in pairs)
-        digits = np.packbits(total[:, rows // 64] >> (rows % 64).astype(_WORD) & 1, 0, bitorder="little")
+        bits = total[:, rows // 64] >> (rows % 64).astype(_WORD) & 1
+        digits = np.packbits(bits, axis=0, bitorder="little")
         return rows, [constant + int.from_bytes(row.tobytes(), "little") for row in digits.T]
 
 
@@ -94,5 +95,8 @@ def _greatest(total: np.ndarray, k: int, eligible: np.ndarray) -> np.ndarray:
             tied = tied & ones
         else:
             sure, tied = ahead, tied & ~ones
-    rows = [np.flatnonzero(np.unpackbits(b.view(np.uint8), bitorder="little")) for b in (sure, tied)]
-    return np.concatenate(rows)[:k]
+    return np.concatenate([_rows_of(sure), _rows_of(tied)])[:k]
+
+
+def _rows_of(words: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))

@@ -1,8 +1,9 @@
 """Groups near-duplicate embeddings through an inverted multi-index and exact cosines.
 
 Every vector lives in one cell and visits its nearest cells, as many as the target recall needs.
-Neighbouring cells share a shard, so a vector travels once per shard and not once per cell. A crowded
-shard is cut into tiles of bounded size. Tiles return counts and spanning links, never pairs.
+Neighbouring cells share a shard, so a vector travels once per shard and not once per cell. A
+crowded shard is cut into tiles of bounded size. Tiles return counts and spanning links, never
+pairs.
 """
 
 import math
@@ -86,7 +87,8 @@ def near_duplicate_embeddings(
         "if(vec_id is null, 0, coalesce(n_links, 0)) as n_links",
         "if(vec_id is null, null, coalesce(component_id, vec_id)) as component_id",
     )
-    return EmbeddingGroups(result.withColumn("kept", F.expr("vec_id <=> component_id")), visits, recall)
+    kept = F.expr("vec_id <=> component_id")
+    return EmbeddingGroups(result.withColumn("kept", kept), visits, recall)
 
 
 def _fit_index(
@@ -97,8 +99,8 @@ def _fit_index(
     total, largest = (count or 1 for count in sizes.agg(F.sum("count"), F.max("count")).first())
     lot = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(total))
     drawn = distinct.where(lot < settings.sample_vectors).withColumn("lot", lot)
-    sample = _comparable(drawn, "lot", "vec_id").toArrow()
-    sample = sample.sort_by([("lot", "ascending"), ("vec_id", "ascending")])[: settings.sample_vectors]
+    order = [("lot", "ascending"), ("vec_id", "ascending")]
+    sample = _comparable(drawn, "lot", "vec_id").toArrow().sort_by(order)[: settings.sample_vectors]
     points = unit_rows(as_matrix(sample["embedding"])) if len(sample) else np.zeros((1, 2))
     size = max(1, min(math.ceil(math.sqrt(largest / settings.cell_vectors)), len(points) // 16))
     index = MultiIndex.fit(np.pad(points, ((0, 0), (0, points.shape[1] % 2))), size, settings.seed)
@@ -107,7 +109,8 @@ def _fit_index(
 
 
 def _comparable(distinct: DataFrame, *others: str) -> DataFrame:
-    return distinct.select("node", F.xxhash64("label", "width").alias("space"), "embedding", *others)
+    space = F.xxhash64("label", "width").alias("space")
+    return distinct.select("node", space, "embedding", *others)
 
 
 def _indexed_form(vectors: pa.Array, index: MultiIndex) -> np.ndarray:
@@ -143,7 +146,7 @@ def _calibrate_visits(
 def _visits_to_true_links(
     distinct: DataFrame, index: MultiIndex, queries: pa.Table, min_cosine: float
 ) -> Counter:
-    """Compare the queries with all rows, and count their links by the visits needed to find them."""
+    """Compare the queries with all rows, and count their links by the visits that find them."""
     shared = distinct.sparkSession.sparkContext.broadcast((index, queries))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,13 +215,14 @@ def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         tile[name].to_numpy() for name in ("node", "vec_id", "copies", "is_resident")
     )
     units, cells = unit_rows(as_matrix(tile["embedding"])), as_matrix(tile["cells"])
-    visitors, residents, homes = np.flatnonzero(~is_resident), np.flatnonzero(is_resident), cells[:, 0]
-    linked, visited = np.zeros((len(visitors), len(residents)), bool), cells[visitors]
+    visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
+    homes, visited = cells[:, 0], cells[visitors]
+    linked = np.zeros((len(visitors), len(residents)), bool)
     for cell in np.unique(homes[residents]):
         guests, hosts = np.flatnonzero((visited == cell).any(axis=1)), homes[residents] == cell
         cosines = units[visitors[guests]] @ units[residents[hosts]].T
         linked[np.ix_(guests, hosts)] = cosines >= min_cosine
-    # A pair in which each visits the other's cell is found twice, and counts for the lesser visitor.
+    # Two that visit each other's cell are found twice, and count only for the lesser visitor.
     for host in np.flatnonzero(linked.any(axis=0)):
         guests, resident = np.flatnonzero(linked[:, host]), residents[host]
         is_mutual = np.isin(homes[visitors[guests]], cells[resident])

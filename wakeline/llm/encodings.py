@@ -38,7 +38,7 @@ _MEANINGFUL = re.compile(rf"[ -~\x00]{{12}}|{_MAGIC}|{_LOOKALIKE_AS_UTF8.pattern
 
 
 def decoded_parts(text: str, max_bytes: int) -> Parts:
-    """Everything that one step of decoding makes of a text. Inflation stops beyond ``max_bytes``."""
+    """All that one step of decoding makes of a text. Inflation stops beyond ``max_bytes``."""
     yield from _unescaped_lines(text, _URL_ESCAPE, lambda escape: _character(escape.lstrip("%u")))
     yield from _unescaped_lines(text, _CODE_POINT_ESCAPE, _escaped_character)
     yield from _unescaped_lines(text, _CHARACTER_REFERENCE, _referenced_character)
@@ -102,7 +102,10 @@ def _substituted(
     return "".join(pieces) + text[source_at[-1] : stop], locate
 
 
-def _scaled(start: int, stop: int, wide: int, narrow: int, first: int, last: int) -> tuple[int, int]:
+def _scaled(
+    start: int, stop: int, wide: int, narrow: int, first: int, last: int
+) -> tuple[int, int]:
+    """Map a span back where ``wide`` characters of the source give ``narrow`` decoded ones."""
     return start + first * wide // narrow, min(stop, start - (-last * wide // narrow))
 
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounded_slices, byte_lengths, combine_hashes, scramble
-from wakeline.llm.columns import BATCH_BYTES
+from wakeline.llm.arrays import combine_hashes, scramble
+from wakeline.llm.columns import text_batches
 
 # Grams are counted in a fixed number of hash slots, of which a quarter at most is called frequent.
 _SLOT_BITS = 22
@@ -44,10 +44,9 @@ def frequent_grams(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _SLOT_BITS, np.uint32)
-        for batch in batches:
-            for part in bounded_slices(byte_lengths(batch["text"]), BATCH_BYTES):
-                for _, block in _blocks(symbols_of(batch["text"][part]), gram):
-                    np.add.at(counts, _slots(_gram_hashes(block, gram)), np.uint32(1))
+        for batch in text_batches(batches):
+            for _, block in _blocks(symbols_of(batch["text"]), gram):
+                np.add.at(counts, _slots(_gram_hashes(block, gram)), np.uint32(1))
         noise = counts.mean()
         slots = np.flatnonzero(counts > noise + 6 * np.sqrt(noise) + 4)
         yield pa.record_batch({"slot": slots, "excess": counts[slots] - noise})

@@ -63,7 +63,8 @@ class PlaneReader:
             raise ValueError("not a complete token file")
         self.n_ids, self._block_ids, _ = _TRAILER.unpack(trailer)
         index_bytes = (-(-self.n_ids // self._block_ids) * _PLANES + 1) * _OFFSET.itemsize
-        self._offsets = np.frombuffer(source.read_at(index_bytes, trailer_at - index_bytes), _OFFSET)
+        index = source.read_at(index_bytes, trailer_at - index_bytes)
+        self._offsets = np.frombuffer(index, _OFFSET)
         self._source, self._decompressor = source, zstandard.ZstdDecompressor()
         self._block = lru_cache(maxsize=1)(self._read_block)
 

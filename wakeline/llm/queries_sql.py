@@ -72,7 +72,8 @@ scored as (
     select q.vec_id as query_id, c.vec_id, list_dot_product(q.vector, c.vector)::bigint as score
     from quantised q join quantised c on q.vec_id != c.vec_id
     where q.vec_id % 100 = 0)
-select query_id, (row_number() over (partition by query_id order by score desc, vec_id))::int as rank,
+select query_id,
+    (row_number() over (partition by query_id order by score desc, vec_id))::int as rank,
     vec_id, score
 from scored
 qualify rank <= 10"""

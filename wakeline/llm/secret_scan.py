@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.columns import per_document, text_bytes, unused_name
+from wakeline.llm.columns import per_document, text_bytes
 from wakeline.llm.encodings import Locate, decoded_parts
 
 # What a secret looks like. An assignment counts if its value, the second group, is long enough.
@@ -24,19 +24,21 @@ MIN_VALUE_LENGTH = 6
 # Stands for encoded content that could not be scanned within the decoding allowance.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
+ALLOWANCE = 32 << 20
 
 _SPANS = "array<struct<kind: string, start: int, stop: int, depth: int>>"
 
 
-def secret_spans(text: Column | str = "text", allowance: int = 32 << 20) -> Column:
+def secret_spans(text: Column | str = "text", allowance: int = ALLOWANCE) -> Column:
     """The secrets of a text as ``(kind, start, stop, depth)``, ordered by start and then by kind.
 
     Places are code points of the given text, ``stop`` exclusive. ``depth`` is the number of layers
     that were taken off; at depth 0 the matches of a kind are the leftmost ones that do not overlap.
     A null text has none, and texts of any length are read whole.
 
-    A text may decode to ``allowance`` characters beyond 64 times its length. What is left over then,
-    as in a decompression bomb, is not passed as clean but reported whole, with the kind ``opaque``.
+    A text may decode to ``allowance`` characters beyond 64 times its length. What is left over
+    then, as in a decompression bomb, is not passed as clean but reported whole, with the kind
+    ``opaque``.
     """
 
     def scan(content: bytes) -> list[tuple[str, int, int, int]]:
@@ -45,26 +47,24 @@ def secret_spans(text: Column | str = "text", allowance: int = 32 << 20) -> Colu
     return per_document(scan, text_bytes(text), result=_SPANS)
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mask: str = "[REDACTED]", allowance: int = ALLOWANCE
+) -> DataFrame:
     """Replace each stretch of ``text`` that secrets cover by ``mask``.
 
     All rows and other columns stay as they are, and so does a null or clean text.
     """
-    spans = unused_name(docs, "spans")
-
-    def cover(so_far: Column, span: Column) -> Column:
-        clean = F.substring("text", so_far.at + 1, span.start - so_far.at)
-        is_new = (span.start > so_far.at) | (so_far.at == 0)
-        done = F.when(is_new, F.concat(so_far.done, clean, F.lit(mask))).otherwise(so_far.done)
-        return F.struct(done.alias("done"), F.greatest(so_far.at, span.stop).alias("at"))
-
-    redacted = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        cover,
-        lambda so_far: F.concat(so_far.done, F.substr("text", so_far.at + 1)),
-    )
-    return docs.withColumn(spans, secret_spans()).withColumn("text", redacted).drop(spans)
+
+    def redact(content: bytes) -> str | None:
+        text, pieces, covered = content.decode(errors="replace"), [], 0
+        for _, start, stop, _ in scan_text(text, allowance):
+            if start > covered or not pieces:
+                pieces += [text[covered:start], mask]
+            covered = max(covered, stop)
+        return "".join(pieces) + text[covered:] if pieces else None
+
+    redacted = per_document(redact, text_bytes(), result="string")
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 class _Origin(NamedTuple):

@@ -64,7 +64,7 @@ class _ByteWindows:
         return (before.astype(np.int64) * count + after) * self.window + lead
 
     def _intervals(self, order: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """``[suffix, depth]``: a number for the suffixes that agree in their first ``depth`` bytes."""
+        """``[suffix, depth]``: one number for all suffixes with the same first ``depth`` bytes."""
         intervals = np.empty((len(order), self.window + 1), np.int32)
         intervals[order] = np.cumsum(shared[:, None] < np.arange(self.window + 1), 0, np.int32)
         return intervals

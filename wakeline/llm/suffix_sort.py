@@ -84,7 +84,8 @@ class _HashedSuffixes:
 def _merge_sort(suffixes: _HashedSuffixes, place: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Merge runs of doubling width in all groups at once.
 
-    Each suffix of a right run finds by binary search the suffix of the left run that it goes before.
+    Each suffix of a right run finds by binary search the suffix of the left run that it goes
+    before.
     """
     order, width = np.arange(len(place)), 1
     while width < size.max(initial=0):

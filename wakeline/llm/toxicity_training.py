@@ -32,8 +32,8 @@ _RIDGE = 0.3
 class ToxicitySettings:
     """Training reads about ``sample_texts`` distinct texts of each class at most, chosen by hash.
 
-    A string marks toxicity if it is ``min_lift`` times as common in toxic texts as in ordinary ones.
-    The toxic dictionary holds the ``dictionary_words`` commonest words that do.
+    A string marks toxicity if it is ``min_lift`` times as common in toxic texts as in ordinary
+    ones. The toxic dictionary holds the ``dictionary_words`` commonest words that do.
     """
 
     sample_texts: int = 20_000
@@ -47,8 +47,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the documents for whose ``doc_id`` the labels have ``toxic`` as 0 or 1.
 
-    Null ids, null labels and wordless texts teach nothing. Copies of a text count once, and an id or
-    text with both labels counts as toxic. Without toxic examples every text scores below one half.
+    Null ids, null labels and wordless texts teach nothing. Copies of a text count once, and an id
+    or text with both labels counts as toxic. Without toxic examples every text scores below one
+    half.
     """
     sample = _sample(docs, labels, settings.sample_texts)
     held_back = F.pmod("text_no", F.lit(_FOLDS)) == 0
@@ -101,10 +102,10 @@ def _with_strongest_stem(vocabulary: DataFrame, marks_toxicity: Column, prior: f
 
     A stem is a beginning of a word or all of it, so the rare forms of a word support each other.
     """
-    length = F.explode(F.sequence(F.least(F.lit(_MIN_STEM_BYTES), F.length("word")), F.length("word")))
+    length = F.expr(f"explode(sequence(least({_MIN_STEM_BYTES}, length(word)), length(word)))")
     beginnings = vocabulary.withColumn("n", length).withColumn("stem", F.expr("substr(word, 1, n)"))
     strength = sum(
-        F.coalesce(F.col(side) * F.log(F.col(side) / F.expr("in_toxic + in_ordinary") / p), F.lit(0))
+        F.zeroifnull(F.col(side) * F.log(F.col(side) / F.expr("in_toxic + in_ordinary") / p))
         for side, p in (("in_toxic", prior), ("in_ordinary", 1 - prior))
     )
     stems = (
@@ -114,8 +115,9 @@ def _with_strongest_stem(vocabulary: DataFrame, marks_toxicity: Column, prior: f
         .select("stem", strength.alias("strength"))
     )
     candidates = join_lookup(beginnings.where(marks_toxicity), stems, ["stem"])
-    best = candidates.groupBy("word", "in_toxic").agg(F.max(F.struct("strength", "stem")).alias("s"))
-    return materialize(best.select("word", "in_toxic", "s.*"))
+    best = F.max(F.struct("strength", "stem")).alias("best")
+    strongest = candidates.groupBy("word", "in_toxic").agg(best)
+    return materialize(strongest.select("word", "in_toxic", "best.*"))
 
 
 def _elected_stems(toxic_uses: DataFrame, stemmed: DataFrame) -> DataFrame:
@@ -126,7 +128,9 @@ def _elected_stems(toxic_uses: DataFrame, stemmed: DataFrame) -> DataFrame:
     return votes.groupBy("stem").count().where("count > 1").select("stem")
 
 
-def _harmless_parts(words: list[bytes], vocabulary: DataFrame, marks_toxicity: Column) -> list[bytes]:
+def _harmless_parts(
+    words: list[bytes], vocabulary: DataFrame, marks_toxicity: Column
+) -> list[bytes]:
     """The longest parts of the toxic words that are common enough inside ordinary words."""
     listed = local_table(vocabulary.sparkSession, [[word.hex()] for word in words], "word string")
     # Bounded by the size of the dictionary.
