@@ -57,7 +57,10 @@ class BytePairCodec:
         return self.replace(ids, F.lit(None), F.lit(None), text)
 
     def _apply(self, method: Callable, values: Column, result: str) -> Column:
-        return per_batch(lambda batch: method(_coder(self._rank_file.value), batch), values, result)
+        def with_coder(batch: pa.Array) -> pa.Array:
+            return method(_coder(self._rank_file.value), batch)
+
+        return per_batch(with_coder, values, result=result)
 
 
 def _id_list(ids: Column | str) -> Column:
@@ -87,7 +90,9 @@ class _Coder:
         ids = self.encode(texts)
         return pa.record_batch({"ids": ids, "decoded": self.decode(ids)}).to_struct_array()
 
-    def replace(self, ids: list[int], start: int | None, stop: int | None, text: bytes) -> list[int]:
+    def replace(
+        self, ids: list[int], start: int | None, stop: int | None, text: bytes
+    ) -> list[int]:
         data, token_offsets = self._spell(pa.array(ids, pa.int32()))
         start = len(data) if start is None else min(max(start, 0), len(data))
         stop = len(data) if stop is None else min(max(stop, start), len(data))
@@ -109,7 +114,7 @@ class _Coder:
         return [b"".join(map(packed.get, pieces)) for pieces in split]
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """In sorted order a piece is the one before it with another ending, so its table is kept."""
+        """In sorted order a piece begins like the one before it, whose table it takes over."""
         vocabulary, packed, previous, table = self._vocabulary, {}, b"", []
         for piece in sorted(pieces):
             data = piece.encode()

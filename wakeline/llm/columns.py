@@ -14,6 +14,17 @@ from wakeline.shipping import ship_library
 
 # Tasks work on this much text at a time, which bounds their temporary arrays.
 BATCH_BYTES = 2 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep Arrow batches of text small.
+
+    By default Spark sends ten thousand documents at once, which both sides hold outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 8_000_000)
 
 
 def text_bytes(text: Column | str = "text") -> Column:
@@ -29,41 +40,44 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``BATCH_BYTES`` of ``text``, or of one longer text."""
     for batch in batches:
-        for part in bounded_slices(byte_lengths(batch["text"]), BATCH_BYTES):
+        for part in _bounded_parts(batch["text"]):
             yield batch[part]
 
 
-def per_batch(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
-    """Apply a vectorised function to non-null binary values or lists, in batches of bounded size."""
-    ship_library(SparkSession.active())
+def per_batch(function: Callable[..., pa.Array], *arguments: Column, result: str) -> Column:
+    """Apply a vectorised function in batches that the first argument's size bounds.
+
+    That argument holds binary values or lists, and no nulls.
+    """
+    prepare_workers(SparkSession.active())
     result_type = to_arrow_type(DataType.fromDDL(result))
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            is_list = isinstance(batch, pa.ListArray)
-            sizes = batch.value_lengths().to_numpy() if is_list else byte_lengths(batch)
-            for part in bounded_slices(sizes, BATCH_BYTES):
-                yield function(batch[part]).cast(result_type)
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in _bounded_parts(columns[0]):
+                yield function(*[values[part] for values in columns]).cast(result_type)
 
-    return F.arrow_udf(in_batches, result)(values)
+    return F.arrow_udf(in_batches, result)(*arguments)
 
 
 def per_document(function: Callable[..., Any], *arguments: Column, result: str) -> Column:
-    """Apply a function to the values of each row. Rows travel to Python in Arrow batches."""
-    ship_library(SparkSession.active())
+    """``per_batch`` for a function that takes the values of one row at a time."""
     result_type = to_arrow_type(DataType.fromDDL(result))
 
     def each_document(*batch: pa.Array) -> pa.Array:
-        rows = zip(*batch, strict=True)
-        return pa.array([function(*[value.as_py() for value in row]) for row in rows], result_type)
+        return pa.array(map(function, *[values.to_pylist() for values in batch]), result_type)
 
-    return F.arrow_udf(each_document, result)(*arguments)
+    return per_batch(each_document, *arguments, result=result)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns. A column of the same name is replaced in its place."""
+    """Add the fields of a struct as columns. A column of the same name is replaced in its place.
+
+    The struct leaves through a generator, which keeps later filters from computing it again.
+    """
     name = unused_name(rows, "fields")
-    extended = rows.withColumn(name, struct)
+    extended = rows.withColumn(name, F.explode(F.array(struct)))
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
@@ -74,3 +88,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _bounded_parts(values: pa.Array) -> Iterator[slice]:
+    is_list = isinstance(values, pa.ListArray)
+    sizes = values.value_lengths().to_numpy() if is_list else byte_lengths(values)
+    yield from bounded_slices(sizes, BATCH_BYTES)
+    # Spark reuses its Python workers, and Arrow would keep each one's peak for as long as it idles.
+    pa.default_memory_pool().release_unused()

@@ -35,8 +35,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links lead to, and that document is ``kept``. Every link
-    is confirmed on the full shingle sets; a pair exactly at the threshold is linked.
+    ``component_id`` is the smallest id that links lead to, and that document is ``kept``. Every
+    link is confirmed on the full shingle sets; a pair exactly at the threshold is linked.
 
     A null or wordless text has no shingles and links with nothing. A row with a null id links with
     nothing, has a null component and is kept. Rows that share an id share a component. Texts of any
@@ -47,7 +47,7 @@ def near_duplicate_groups(
         F.xxhash64("text").alias("fingerprint"),
         text_bytes().alias("text"),
     )
-    sketch = per_batch(partial(_sketch, settings=settings), F.col("text"), _SKETCH)
+    sketch = per_batch(partial(_sketch, settings=settings), F.col("text"), result=_SKETCH)
     share = F.greatest(F.length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
     sketched = texts.select(*_KEY, share.alias("share"), sketch.alias("sketch"))
     sketches = materialize(sketched.select(*_KEY, "share", "sketch.*"))
@@ -115,8 +115,8 @@ def _group_members(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), _rows())
     shared = join_lookup(entries, buckets.where("rows > 1").drop("rows"), ["bucket"])
     members = materialize(shared.drop("bucket").distinct())
-    crowded = members.groupBy("leader").agg(_blocks("share").alias("blocks")).where("blocks > 1")
-    return join_lookup(members, crowded, ["leader"], "left").fillna(1, "blocks")
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("blocks"))
+    return join_lookup(members, sizes.where("blocks > 1"), ["leader"], "left").fillna(1, "blocks")
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
@@ -150,10 +150,11 @@ def _confirmed_links(
     tiles: DataFrame, candidates: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
     """Links between the components of members that are placed by ``block`` and ``partner``."""
+    tile = F.array("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     placed = tiles.select(
         *_KEY,
         "component_id",
-        F.array("leader", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+        tile.alias("tile"),
         F.expr("block <= partner").alias("is_left"),
         F.expr("block >= partner").alias("is_right"),
     )
@@ -186,9 +187,5 @@ def _rows() -> Column:
     return F.count("*").alias("rows")
 
 
-def _blocks(share: str) -> Column:
-    return F.ceil(F.sum(share))
-
-
 def _dealt_to(blocks: str) -> Column:
     return F.pmod(F.xxhash64("leader", *_KEY), blocks)

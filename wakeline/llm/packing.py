@@ -36,7 +36,8 @@ def cut_pieces(
         data, offsets = flat_bytes(documents)
         counts = -(-np.diff(offsets) // piece_bytes)
         document, piece = enumerate_runs(counts)
-        edges = np.insert(offsets[document + 1] - (counts[document] - 1 - piece) * piece_bytes, 0, 0)
+        ends = offsets[document + 1] - (counts[document] - 1 - piece) * piece_bytes
+        edges = np.insert(ends, 0, 0)
         fields = {
             "piece": piece,
             "start": (edges[:-1] - offsets[document]) // TOKEN_ID.itemsize,
@@ -47,15 +48,16 @@ def cut_pieces(
         return pa.ListArray.from_arrays(offsets_of(counts), pieces)
 
     result = "array<struct<piece: int, start: long, length: long, tokens: binary>>"
-    pieces = per_batch(cut, token_ids("text", end_id, tokenizer_path), result)
+    pieces = per_batch(cut, token_ids("text", end_id, tokenizer_path), result=result)
     return docs.select("doc_id", F.inline(pieces))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` (from 0) and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
-    Sequences are filled without gaps. Equal lengths are placed in the order of id and piece. Other
-    columns stay, and one with the name of a new one is replaced. An empty table gives an empty one.
+    Sequences are numbered from 0 and filled without gaps. Equal lengths are placed in the order of
+    id and piece. Other columns stay, and one with the name of a new one is replaced. An empty table
+    gives an empty one.
     """
     row = unused_name(pieces, "row")
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))

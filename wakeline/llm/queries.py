@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.bpe import BytePairCodec
-from wakeline.llm.columns import with_fields
+from wakeline.llm.columns import text_bytes, with_fields
 from wakeline.llm.embedding_dedup import EmbeddingDedupSettings, near_duplicate_embeddings
 from wakeline.llm.minhash import near_duplicate_groups
 from wakeline.llm.packing import cut_pieces, place_pieces
@@ -73,7 +73,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the passages of 50 words or more that an earlier document holds."""
     cleaned = remove_repeated_passages(_documents(spark, tables_dir), window_words=50)
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    digest = F.sha2(text_bytes(kept_words), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -123,7 +123,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the documents that a Jaccard similarity of 0.85 or more on three-word shingles links."""
+    """Group documents by a Jaccard similarity of 0.85 or more on three-word shingles."""
     settings = MinHashSettings(shingle_words=3, similarity=0.85)
     return near_duplicate_groups(_documents(spark, tables_dir), settings)
 

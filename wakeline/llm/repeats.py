@@ -9,7 +9,7 @@ distinct window is remembered. What a salted or overfull bucket cannot settle go
 pass, with fewer salts and longer minimisers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple, Protocol
@@ -21,11 +21,17 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounded_slices, byte_lengths, enumerate_runs
-from wakeline.llm.columns import BATCH_BYTES, arrow_schema, per_document, text_bytes, unused_name
+from wakeline.llm.arrays import bounded_slices, enumerate_runs
+from wakeline.llm.columns import (
+    arrow_schema,
+    per_document,
+    prepare_workers,
+    text_batches,
+    text_bytes,
+    unused_name,
+)
 from wakeline.llm.minimisers import frequent_grams, minimiser_runs
 from wakeline.operators.balance import join_lookup
-from wakeline.shipping import ship_library
 from wakeline.sources.workspace import materialize
 
 _PLACE = "doc_id long, fingerprint long, start int, stop int"
@@ -100,7 +106,7 @@ def with_repeated_spans(
     return joined.drop(key)
 
 
-def gaps_between(spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+def gaps_between(spans: Iterable[Iterable[int]], length: int) -> list[tuple[int, int]]:
     """The runs of ``length`` units that merged spans leave uncovered."""
     edges = [0, *[edge for span in spans for edge in span], length]
     return [(start, stop) for start, stop in zip(edges[::2], edges[1::2]) if start < stop]
@@ -124,7 +130,7 @@ def _identity() -> Column:
 
 
 def _repeated_spans(texts: DataFrame, matcher: Matcher, balance: Balance) -> DataFrame:
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     context = texts.sparkSession.sparkContext
     codebook, gram, found = _codebook(texts), min(matcher.gram, matcher.window), []
     schemas = arrow_schema(_FRAGMENT), arrow_schema(_OUTCOME)
@@ -195,22 +201,20 @@ class _Pass:
         """Cut texts into fragments, and settle those that have a copy close by."""
         codebook = zstandard.ZstdCompressionDict(self.codebook)
         pack = zstandard.ZstdCompressor(dict_data=codebook, write_dict_id=False).compress
-        for batch in batches:
-            for part in bounded_slices(byte_lengths(batch["text"]), BATCH_BYTES):
-                rows, travelling = [], {}
-                for fragment, content in self._fragments(batch[part].sort_by("doc_id")):
-                    first = travelling.setdefault(content, fragment)
-                    spared = self.matcher.spares_first and first.doc_id == fragment.doc_id
-                    if first is fragment or spared:
-                        fragment.packed = pack(content)
-                    else:
-                        fragment.repeated, first.repeated = True, not self.matcher.spares_first
-                        if rows[-1].absorb(fragment):
-                            continue
-                    rows.append(fragment)
-                names = self.fragment_schema.names
-                columns = [[getattr(row, name) for row in rows] for name in names]
-                yield pa.record_batch(columns, schema=self.fragment_schema)
+        for texts in text_batches(batches):
+            rows, travelling = [], {}
+            for fragment, content in self._fragments(texts.sort_by("doc_id")):
+                first = travelling.setdefault(content, fragment)
+                spared = self.matcher.spares_first and first.doc_id == fragment.doc_id
+                if first is fragment or spared:
+                    fragment.packed = pack(content)
+                else:
+                    fragment.repeated, first.repeated = True, not self.matcher.spares_first
+                    if rows[-1].absorb(fragment):
+                        continue
+                rows.append(fragment)
+            columns = [[getattr(row, name) for row in rows] for name in self.fragment_schema.names]
+            yield pa.record_batch(columns, schema=self.fragment_schema)
 
     def _fragments(self, texts: pa.RecordBatch) -> Iterator[tuple[_Fragment, bytes]]:
         units = self.matcher.units(texts["text"])

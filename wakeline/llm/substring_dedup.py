@@ -28,7 +28,7 @@ def remove_repeated_passages(
     with the white space behind it) and with ``n_words``, ``n_removed`` and ``removed``, the maximal
     removed runs as word positions. Other columns stay; one with such a name is replaced.
 
-    A null text counts as empty, and a text shorter than a window is never touched. A document
+    A null text has no words, and like any text shorter than a window it stays as it is. A document
     does not remove from itself, nor do rows with equal ids from each other. A null id counts as the
     greatest. Texts of any length are read whole. An empty table gives an empty table.
     """
@@ -37,7 +37,8 @@ def remove_repeated_passages(
     spans = unused_name(docs, "spans")
     marked = with_repeated_spans(docs, _WordWindows(window_words), spans, balance)
     result = per_document(_without_words, text_bytes(), F.col(spans), result=_RESULT)
-    return with_fields(marked, result).drop(spans)
+    left = result.withField("text", F.coalesce(result["text"], "text"))
+    return with_fields(marked, left).drop(spans)
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,12 @@ class _WordWindows:
 
 
 def _without_words(text: bytes, spans: list[list[int]] | None) -> tuple:
-    removed, n_words = list(map(tuple, spans or [])), len(text.split())
-    if removed:
-        edges = [word.start() for word in _WORD.finditer(text)] + [len(text)]
-        edges[0] = 0
-        kept = gaps_between(removed, n_words)
-        text = b"".join(text[edges[start] : edges[stop]] for start, stop in kept)
-    n_removed = sum(stop - start for start, stop in removed)
-    return text.decode(errors="replace"), n_words, n_removed, removed
+    """The text is None where nothing goes, which spares sending it back."""
+    n_words = len(text.split())
+    if not spans:
+        return None, n_words, 0, []
+    edges = [word.start() for word in _WORD.finditer(text)] + [len(text)]
+    edges[0] = 0
+    kept = b"".join(text[edges[a] : edges[b]] for a, b in gaps_between(spans, n_words))
+    n_removed = sum(stop - start for start, stop in spans)
+    return kept.decode(errors="replace"), n_words, n_removed, list(map(tuple, spans))

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.literals import constant
 from wakeline.llm.arrays import bounded_slices, flat_bytes
-from wakeline.llm.columns import text_batches, text_bytes
+from wakeline.llm.columns import prepare_workers, text_batches, text_bytes
 from wakeline.llm.plane_format import PlaneReader, PlaneWriter
 from wakeline.llm.tokens import batch_encoder
 from wakeline.llm.word_cache import TOKEN_ID
-from wakeline.shipping import ship_library
 from wakeline.sources.files import Files, join
 from wakeline.sources.named_files import open_folder, shared_folder
 from wakeline.sources.workspace import materialize
@@ -52,6 +51,7 @@ def write_token_files(
         raise ValueError("block_ids must be at least 1")
     if Files(spark).exists(join(folder, "documents")):
         raise FileExistsError(f"{folder} already holds token files")
+    prepare_workers(spark)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     in_order = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     texts = in_order.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -70,8 +70,8 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the ids of all documents before), ``n_tokens`` and packed ``tokens``."""
-    ship_library(spark)
+    """``doc_id``, ``start`` (the ids of all rows before), ``n_tokens`` and packed ``tokens``."""
+    prepare_workers(spark)
     documents = spark.read.parquet(join(folder, "documents"))
     # The table is tiny beside the ids that it stands for, so Spark cannot size these tasks itself.
     tasks = (documents.agg(F.sum("n_tokens")).first()[0] or 0) // (8 * _STRETCH_IDS) + 1

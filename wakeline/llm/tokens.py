@@ -23,7 +23,7 @@ def token_ids(text: Column | str, end_id: int, tokenizer_path: str | None = None
     No special token is added, and one that a text spells out is ordinary text.
     """
     encode = batch_encoder(SparkSession.active(), end_id, tokenizer_path)
-    return per_batch(encode, text_bytes(text), "binary")
+    return per_batch(encode, text_bytes(text), result="binary")
 
 
 def batch_encoder(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Words, enumerate_runs
-from wakeline.llm.columns import per_batch, text_bytes
+from wakeline.llm.columns import per_batch, text_bytes, with_fields
 
 # A window is counted at each of these gains, in bytes, that it reaches.
 GAIN_THRESHOLDS = (1, 2, 3, 4)
@@ -43,8 +43,8 @@ class Dictionaries:
     window_words: int
 
     def evidence(self, words: Column) -> Column:
-        """For ``plain_words``: the share and the number of windows that reach each gain threshold."""
-        return per_batch(self._evidence, text_bytes(words), "array<double>")
+        """For ``plain_words``: how dense and how many the windows are that reach each gain."""
+        return per_batch(self._evidence, text_bytes(words), result="array<double>")
 
     def _evidence(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -76,11 +76,11 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-odds))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``score`` and ``predicted`` (1 from ``threshold`` on) to every row, from ``text`` alone.
+        """Add ``score`` and ``predicted`` (1 from ``threshold`` on) by ``text`` alone.
 
         Other columns stay, and one with such a name is replaced. Repeated rows score alike.
         """
-        scored = docs.withColumn("score", self.score())
+        scored = with_fields(docs, F.struct(self.score().alias("score")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from wakeline.llm.arrays import binary_array, flat_bytes
@@ -19,8 +20,7 @@ from wakeline.sources.files import Files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_WORDS = 690_000
-_MAX_WORD_BYTES = 48
+_CACHE_BYTES = 16 << 20
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -47,20 +47,21 @@ def sure_splits(data: np.ndarray) -> np.ndarray:
 
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
-    """The file at a URI or local path; by default the named one in the folder ``$TOKENIZER_DIR``."""
+    """The file at a URI or local path; by default the named one in ``$TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
     return Files(spark).read_bytes(path) if "://" in path else Path(path).read_bytes()
 
 
 class WordCache:
-    """Remembers the ids of a bounded number of words, and starts afresh when it is full.
+    """Remembers the ids of words in a bounded space. When full it drops the later half.
 
-    ``encode_words`` gets the unknown words in sorted order and returns their packed ids.
+    Frequent words turn up early, so they stay. ``encode_words`` gets the unknown words in sorted
+    order and returns their packed ids.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -69,20 +70,25 @@ class WordCache:
         splits[offsets] = True
         cuts = np.flatnonzero(splits)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self._look_up(words.dictionary)
         packed, word_offsets = flat_bytes(distinct.take(words.indices))
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
         return packed.view(TOKEN_ID), text_offsets // TOKEN_ID.itemsize
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) + len(words) > _MAX_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        missing.sort(key=words.__getitem__)
-        new_words = words[missing].tolist()
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            found[place] = ids
-            if len(word) <= _MAX_WORD_BYTES:
-                self._known[word] = ids
-        return pa.array(found, pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # Probing the few words with the many known ones spares building a large hash table.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(words.take(missing)).to_numpy()]
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        new_ids = pa.array(self._encode_words(new_words.to_numpy(False).tolist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        found = self._ids.take(places)
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return found
