@@ -38,10 +38,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document holds, and drop documents that lose every word."""
     row = unused_name(docs, "row")
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias(row)))
+    # Inside a struct the other columns are safe from the names that the operator adds.
+    others = F.struct("*").withField("text", F.lit("")).alias(row)
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text", others))
     kept = cleaned.where("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col(row)["text"])
-    return _recounted(kept.select(F.col(row).withField("text", text).alias(row)).select(f"{row}.*"))
+    restored = kept.select(F.col(row).withField("text", F.col("text")).alias(row))
+    return _recounted(restored.select(f"{row}.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
