@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "one",
     "  two  words \n",
     "It's 12345, isn't it?  We'll see...\n\n\tYes!!\r\n",
-    "no break  and  wide　spaces \u0085next \x1c\x1fseparators \x00nul",
+    "no\u00a0break \u00a0and \u2003wide\u3000spaces \u0085next \x1c\x1fseparators \x00nul",
     "漢字とかな 🙂🙂 é Ωμέγα ſ İ",
     "<|endoftext|> stays text",
     "=" * 700 + " " * 300 + "o" * 900,
@@ -61,12 +61,3 @@ def with_clashing_columns(rows):
 def tally(result, *columns):
     """Some columns of a result as a multiset of tuples."""
     return Counter(tuple(row.values()) for row in result.select(*columns).toArrow().to_pylist())
-
-
-def least_reachable(nodes, links):
-    """The smallest node of each node's component, by repeated relaxation."""
-    least = {node: node for node in nodes}
-    while unequal := [(a, b) for a, b in links if least[a] != least[b]]:
-        for a, b in unequal:
-            least[a] = least[b] = min(least[a], least[b])
-    return least

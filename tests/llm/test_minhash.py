@@ -4,15 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpora import (
-    ODD_TEXTS,
-    documents,
-    edited,
-    least_reachable,
-    prose,
-    tally,
-    with_clashing_columns,
-)
+from tests.llm.brute_force import least_reachable
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, tally, with_clashing_columns
 from wakeline.llm.components import connected_components
 from wakeline.llm.minhash import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from wakeline.llm.shingles import MinHashSettings
@@ -22,7 +15,8 @@ from wakeline.operators import balance
 def groups_by_brute_force(rows, size, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1)) if words}
+        starts = range(max(1, len(words) - size + 1))
+        return {tuple(words[at : at + size]) for at in starts if words}
 
     sets = [(no, shingles(text)) for no, text in rows]
     named = [(no, own) for no, own in sets if no is not None]
@@ -71,7 +65,8 @@ def test_groups_equal_brute_force(spark, size, percent, block_bytes):
 def test_one_row_of_each_group_stays_with_its_columns_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(balance, "BROADCAST_LIMIT_BYTES", -1)
     base = prose(1, 200)
-    rows = [(3, base), (2, edited(base, 1, 1)), (5, None), (6, None), (7, "b"), (7, "a"), (None, base)]
+    rows = [(3, base), (2, edited(base, 1, 1)), (5, None), (6, None), (7, "b"), (7, "a")]
+    rows.append((None, base))
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("1 as first", "*")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

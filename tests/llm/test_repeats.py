@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter
 
@@ -7,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.brute_force import bytes_by_brute_force, words_by_brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, tally, with_clashing_columns
 from wakeline.llm.minimisers import frequent_grams, minimiser_runs
 from wakeline.llm.repeats import Balance
@@ -37,35 +37,12 @@ def crowded_corpus():
     return [*enumerate(texts), *odd_ids, (-7, prose(5, 120))]
 
 
-def words_by_brute_force(rows, window):
-    split = [(math.inf if no is None else no, (text or "").encode().split()) for no, text in rows]
-    first = {}
-    for no, words in sorted(split):
-        for at in range(len(words) - window + 1):
-            first.setdefault(tuple(words[at : at + window]), no)
-    for (doc_id, _), (no, words) in zip(rows, split):
-        gone = np.zeros(len(words), bool)
-        for at in range(len(words) - window + 1):
-            gone[at : at + window] |= first[tuple(words[at : at + window])] < no
-        yield doc_id, len(words), gone.sum(), tuple(w for w, out in zip(words, gone) if not out)
-
-
-def bytes_by_brute_force(rows, window):
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(t[at : at + window] for t in texts for at in range(len(t) - window + 1))
-    for (doc_id, _), text in zip(rows, texts):
-        gone = np.zeros(len(text), bool)
-        for at in range(len(text) - window + 1):
-            if counts[text[at : at + window]] > 1:
-                gone[at : at + window] = True
-        runs = np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
-        yield doc_id, len(text), gone.sum(), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
-
-
 @pytest.mark.parametrize(("window", "balance"), [(50, Balance()), (50, CRAMPED), (3, Balance())])
 def test_passages_go_as_brute_force_says(spark, window, balance):
     rows = crowded_corpus()
-    result = remove_repeated_passages(documents(spark, rows), window, balance).collect()
+    cleaned = remove_repeated_passages(documents(spark, rows), window, balance)
+    assert cleaned.where("text is null").count() == 1
+    result = cleaned.fillna("", "text").collect()
     found = [(r.doc_id, r.n_words, r.n_removed, tuple(r.text.encode().split())) for r in result]
     assert Counter(found) == Counter(words_by_brute_force(rows, window))
 
@@ -90,6 +67,11 @@ def test_layout_and_other_columns_survive(spark):
     assert remove_repeated_bytes(docs, 4).where("doc_id = 1").first().kept == b"d"
 
 
+def test_filtering_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeated_passages(documents(spark, [(1, "a b")])).where("n_removed = 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(documents(spark, [])).collect() == []

@@ -1,34 +1,33 @@
-import base64
-import os
 import random
 from collections import Counter
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-import tiktoken
 import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tests.llm.brute_force import (
+    fills_one_by_one,
+    library_encoder,
+    rank_encoder,
+    unpacked,
+    vocabulary,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from wakeline.llm import word_cache
 from wakeline.llm.best_fit import best_fit_runs
 from wakeline.llm.bpe import BytePairCodec
 from wakeline.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from wakeline.llm.plane_format import PlaneReader, PlaneWriter
 from wakeline.llm.token_files import read_token_files, write_token_files
 from wakeline.llm.tokens import token_ids
-from wakeline.llm.word_cache import SPLIT_PATTERN
+from wakeline.llm.word_cache import WordCache
 
-_BITS = [*" \n\t.,'!?=-0159", "  ", "'s", "'ll", "the", "ing", "é", " ", " ", "漢", "🙂"]
-
-
-def vocabulary(name):
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
+_BITS = [*" \n\t.,'!?=-0159", "  ", "'s", "'ll", "the", "ing", "é", "\u00a0", "\u2003", "漢", "🙂"]
 
 
 def jumble(seed):
@@ -41,23 +40,6 @@ def texts():
     return [*ODD_TEXTS, scripts, " ".join(scripts), prose(1, 400_000), *map(jumble, range(1500))]
 
 
-def rank_encoder(name):
-    lines = map(bytes.split, Path(vocabulary(name)).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
-def library_encoder(name="byte_bpe_50k.json"):
-    tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
-def unpacked(tokens):
-    return np.frombuffer(tokens, "<u4").tolist()
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_prefix_bpe_equals_tiktoken_and_decodes_back(spark, name):
     codec, encode = BytePairCodec(spark, vocabulary(name)), rank_encoder(name)
@@ -73,7 +55,7 @@ def test_edits_and_appends_equal_encoding_afresh(spark):
         head, gone, tail, new = (jumble(4 * no + part)[: (no + part) % 23] for part in range(4))
         places = accumulate(len(part.encode()) for part in (head, gone))
         edits.append((head + gone + tail, *places, new, head + new + tail))
-    rows = spark.createDataFrame(edits, "old string, start int, stop int, new string, result string")
+    rows = spark.createDataFrame(edits, ["old", "start", "stop", "new", "result"])
     ids = codec.encode("old")
     changed = {
         "replaced": codec.replace(ids, F.col("start"), F.col("stop"), "new"),
@@ -96,15 +78,20 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, name):
         assert unpacked(tokens) == [*encode(text), 7]
 
 
-def fills_one_by_one(lengths, capacity):
-    fills = []
-    for length in sorted(lengths, reverse=True):
-        fitting = [no for no, fill in enumerate(fills) if fill + length <= capacity]
-        if fitting:
-            fills[max(fitting, key=fills.__getitem__)] += length
-        else:
-            fills.append(length)
-    return sorted(fills)
+def test_a_full_word_cache_forgets_words_but_never_mixes_them_up(monkeypatch):
+    monkeypatch.setattr(word_cache, "_CACHE_BYTES", 3000)
+    cache = WordCache(lambda words: [np.array(list(word), "<u4").tobytes() for word in words])
+    for seed in range(20):
+        text = prose(seed, 200).encode()
+        assert cache.encode(pa.array([text]))[0].tolist() == list(text)
+
+
+def test_invalid_utf8_is_encoded_as_the_replacement_character(spark):
+    # Deliberately corrupted for the test.
+    damaged = b"some \xff words \xc3 and m\xe2\x82re"
+    docs = spark.createDataFrame([[damaged]], "raw binary").selectExpr("string(raw) as text")
+    tokens, ids = docs.select(token_ids("text", 7), BytePairCodec(spark).encode("text")).first()
+    assert unpacked(tokens)[:-1] == ids == library_encoder()(damaged.decode(errors="replace"))
 
 
 @given(st.lists(st.integers(1, 16), max_size=80), st.integers(16, 40))
@@ -164,8 +151,9 @@ def test_token_files_give_back_the_ids_in_order(spark, tmp_path):
 
 
 def test_plane_files_are_small_seekable_and_checked():
-    ids, sink = np.random.default_rng(0).integers(50_000, size=10_000).astype("<u4"), pa.BufferOutputStream()
+    ids = np.random.default_rng(0).integers(50_000, size=10_000).astype("<u4")
     ids[77] = 2**32 - 1
+    sink = pa.BufferOutputStream()
     writer = PlaneWriter(sink, 4096)
     writer.write(ids.tobytes())
     writer.finish()

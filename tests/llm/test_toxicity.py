@@ -26,7 +26,8 @@ def labels(spark, rows):
 def model(spark):
     rows = [(no, sample_text(no)) for no in range(900)]
     rows += [*enumerate(ODD_TEXTS, 1000), (None, "no id"), rows[0], rows[1]]
-    known = [(no, int(no % 5 == 0)) for no in range(900)] + [(1000, 1), (None, 1), (3, None), (5, 1)]
+    known = [(no, int(no % 5 == 0)) for no in range(900)]
+    known += [(1000, 1), (None, 1), (3, None), (5, 1)]
     docs = with_clashing_columns(documents(spark, rows))
     return train_toxicity(docs, labels(spark, known), ToxicitySettings(sample_texts=500))
 

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tests.llm.corpora import embeddings, least_reachable, tally, with_clashing_columns
+from tests.llm.brute_force import least_reachable
+from tests.llm.corpora import embeddings, tally, with_clashing_columns
 from wakeline.llm.bit_slices import SlicedBlock
 from wakeline.llm.embedding_dedup import EmbeddingDedupSettings, near_duplicate_embeddings
 from wakeline.llm.multi_index import MultiIndex
@@ -93,7 +94,8 @@ def test_search_equals_brute_force(spark, block_rows, task_queries):
             expected.update((query_id, rank, no, -less) for rank, (less, no) in enumerate(best, 1))
     table = with_clashing_columns(embeddings(spark, rows))
     queries = table.where("vec_id % 100 = 0 or vec_id > 1000 or vec_id is null")
-    found = search(build_index(table, block_rows=block_rows), queries, 10, task_queries=task_queries)
+    index = build_index(table, block_rows=block_rows)
+    found = search(index, queries, 10, task_queries=task_queries)
     assert tally(found, "*") == expected
 
 

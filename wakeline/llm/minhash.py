@@ -48,7 +48,8 @@ def near_duplicate_groups(
         text_bytes().alias("text"),
     )
     sketch = per_batch(partial(_sketch, settings=settings), F.col("text"), result=_SKETCH)
-    share = F.greatest(F.length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
+    # A text cannot be split, so counting it as more than half a block would only make empty ones.
+    share = F.expr(f"least(greatest(length(text) / {block_bytes}, 1 / {_BLOCK_DOCUMENTS}), 0.5D)")
     sketched = texts.select(*_KEY, share.alias("share"), sketch.alias("sketch"))
     sketches = materialize(sketched.select(*_KEY, "share", "sketch.*"))
 
