@@ -7,7 +7,7 @@ from pathlib import Path
 from tests import brute_force
 from tests.support import assert_same_rows, table_rows, write_table
 from wakeline.cli import main
-from wakeline.operators.archive_drift import DROPPED_COLUMNS, compare_files
+from wakeline.operators.archive_drift import DROPPED_COLUMNS, compare_tallies, tally_fields
 from wakeline.plans import quality
 from wakeline.schema import CATEGORIES, HISTORY_TYPES, MEASURES
 from wakeline.settings import DriftSettings
@@ -56,7 +56,8 @@ def test_statistics_from_lookups_equal_those_of_both_whole_samples(spark):
         "other\n1",
     ]
     files = spark.createDataFrame(enumerate(contents), "export_id long, content string")
-    found = compare_files(files, files.where("export_id = 0"), DROPPED_COLUMNS, DriftSettings())
+    tallies = tally_fields(files, DROPPED_COLUMNS, DriftSettings())
+    found = compare_tallies(tallies, tallies.where("export_id = 0"), DriftSettings())
     parsed, expected = list(map(brute_force.read_export, contents)), []
     for export_id, file in enumerate(parsed):
         for name, test in column_tests(parsed[0], file).items():

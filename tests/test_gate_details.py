@@ -73,6 +73,7 @@ def test_the_message_states_the_figures_or_why_there_are_none(spark, awkward_tab
     body = json.dumps({"success": False, "statistics": statistics})
     report = {"run_id": records.runs.first().run_id, "kind": "validation", "body": body}
     gates = explain_gates(records._replace(reports=frame(spark, [report], "stage_reports")))
+    assert "int" not in dict(gates.dtypes).values()
     messages = dict(gates.select("gate", "message").collect())
     assert messages["validation"] == "The validation gate says 'fail': checks 17, failing 2."
     assert messages["drift"] == "The drift gate says 'missing': its report is absent or empty."

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.flights import fleet_states
-from tests.support import frame, records, run_sql, table_rows
+from tests.support import by_key, frame, records, run_sql, table_rows
 from wakeline.jobs.train import TrainingFolder, assess_exports, train_and_save
 from wakeline.learning import onnx_export
 from wakeline.learning.network import forward, gradients, initial_weights
@@ -19,8 +19,8 @@ from wakeline.learning.recurrent import Epoch, Progress
 from wakeline.learning.task_sums import passes_over
 from wakeline.learning.training import train
 from wakeline.learning.zero_shot import HYPOTHESIS, RISK_LABELS, classify_narratives
-from wakeline.plans import traffic, traffic_sql
-from wakeline.plans.models import early_stopping_curve
+from wakeline.plans import audits_sql, traffic, traffic_sql
+from wakeline.plans.models import early_stopping_curve, recurrent_network_training
 from wakeline.schema import ON_GROUND_MODEL, TRAJECTORY_MODEL
 from wakeline.settings import NetworkSettings, TrainingSettings
 
@@ -121,6 +121,13 @@ def test_the_curve_follows_the_stopping_rule(spark, sample_tables):
         assert 0 <= curve[-1]["fit_loss"] <= curve[0]["fit_loss"]
 
 
+def test_the_exported_networks_beat_the_baseline_on_the_sample(spark, sample_tables):
+    exports = by_key(recurrent_network_training(spark, sample_tables), "test_metric")
+    baselines = by_key(run_sql(sample_tables, audits_sql.BASELINE_ERRORS), "predictor")
+    assert exports["mae_distance_m"]["test_score"] < baselines["last_position"]["mae_distance_m"]
+    assert exports["f1"]["test_score"] > 0.7
+
+
 def test_the_cluster_has_no_bearing_on_the_curve(spark, trained):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 7)

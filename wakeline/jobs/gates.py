@@ -113,12 +113,12 @@ def check_snapshot_drift(
 
 def check_file_drift(
     files: DataFrame,
-    reference: DataFrame,
+    reference: DataFrame | None,
     reports_dir: str,
     dropped: Sequence[str] = DROPPED_COLUMNS,
     settings: DriftSettings = DriftSettings(),
 ) -> GateResult:
-    """Judge CSV files against one reference file; the gate passes if all of them do.
+    """Judge CSV files against a reference file, or else the longest; all must pass.
 
     Each file gets a JSON summary, and together these replace the earlier ones in ``reports_dir``.
     """

@@ -17,7 +17,7 @@ from wakeline.operators.drift_gate import decide
 from wakeline.operators.ordering import greatest_so_far, running_sums
 from wakeline.schema import HISTORY_TYPES
 from wakeline.settings import DriftSettings
-from wakeline.sources.csv_archive import field_counts, line_counts
+from wakeline.sources.csv_archive import field_counts
 from wakeline.sources.workspace import materialize
 
 # Identifiers and times, which differ between any two files.
@@ -42,17 +42,20 @@ _TEST = ["export_id", *_READING]
 
 def judge_files(
     files: DataFrame,
-    reference: DataFrame,
+    reference: DataFrame | None,
     dropped: Sequence[str] = DROPPED_COLUMNS,
     settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """The verdict on each file against the single one in ``reference``, over all shared columns.
 
-    A column that the settings do not know is a measure if all its fields on both sides are numbers,
-    and text otherwise.
+    Without a reference the longest file serves. A column that the settings do not know is a measure
+    if all its fields on both sides are numbers, and text otherwise. Each text is read once.
     """
-    reference_id, reference_rows = line_counts(reference).first() or (None, 0)
-    tests = compare_files(files, reference, dropped, settings)
+    own = tally_fields(files, dropped, settings)
+    given = own if reference is None else tally_fields(reference, dropped, settings)
+    longest = _sizes(given).orderBy(F.desc("lines"), "export_id").first()
+    reference_id, reference_rows = longest or (None, 0)
+    tests = compare_tallies(own, given.where(F.col("export_id") == reference_id), settings)
     lists = {
         "used_columns": "test_name != 'removed'",
         "removed_columns": "test_name = 'removed'",
@@ -61,11 +64,11 @@ def judge_files(
     summaries = tests.groupBy("export_id").agg(
         *[F.expr(f"collect_list(column_name) filter (where {c}) as {n}") for n, c in lists.items()]
     )
-    described = line_counts(files).join(summaries, "export_id", "left")
+    described = _sizes(own).join(summaries, "export_id", "left")
     described = described.select(
         "export_id",
         F.lit(reference_id).cast(files.schema["export_id"].dataType).alias("reference_export_id"),
-        F.col("data_lines").alias("current_rows"),
+        F.col("lines").alias("current_rows"),
         F.lit(reference_rows).cast("long").alias("reference_rows"),
         *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in lists],
     )
@@ -73,11 +76,8 @@ def judge_files(
     return decide(counted, settings).drop("tested_columns")
 
 
-def compare_files(
-    files: DataFrame, reference: DataFrame, dropped: Sequence[str], settings: DriftSettings
-) -> DataFrame:
-    """The test of each file and shared column, chosen as for two snapshots."""
-    own, given = (_typed_fields(side, dropped, settings) for side in (files, reference))
+def compare_tallies(own: DataFrame, given: DataFrame, settings: DriftSettings) -> DataFrame:
+    """The test of each file and column against the given file, chosen as for two snapshots."""
     is_numeric = F.bool_and("is_number").alias("as_numbers")
     shared = given.groupBy("column_name").agg(is_numeric).withColumnRenamed("as_numbers", "allowed")
     readings = materialize(
@@ -99,7 +99,8 @@ def compare_files(
     return tests.select("export_id", "column_name", "test_name", "statistic", "p_value", "drifted")
 
 
-def _typed_fields(files: DataFrame, dropped: Sequence[str], settings: DriftSettings) -> DataFrame:
+def tally_fields(files: DataFrame, dropped: Sequence[str], settings: DriftSettings) -> DataFrame:
+    """``field_counts`` with each text as a ``number``, and whether it counts as one."""
     text, name = F.col("text"), F.col("column_name")
     number, is_number = finite_number(text), text.isNull() | F.col("number").isNotNull()
     for kind in dict.fromkeys(HISTORY_TYPES[known] for known in settings.columns):
@@ -111,6 +112,10 @@ def _typed_fields(files: DataFrame, dropped: Sequence[str], settings: DriftSetti
     return materialize(fields.withColumn("is_number", is_number))
 
 
+def _sizes(tallies: DataFrame) -> DataFrame:
+    return tallies.where("column_name is null").select("export_id", "lines")
+
+
 def _counted(fields: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     read = fields.selectExpr(
         *keys, "if(as_numbers, number, null) value", "if(as_numbers, null, text) label", "lines"

@@ -34,13 +34,14 @@ def supersedes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     Two deliveries compare by ``state_id`` if both have one, and else by file name and place.
     """
-    orders = ["state_id"] + ["struct(source_snapshot, pos)"] * ("pos" in incoming.columns)
-    rivals = stored.select(
-        F.struct(*HISTORY_KEY).alias("_key"), F.struct(*map(F.expr, orders)).alias("_rival")
-    )
-    fields = rivals.schema["_rival"].dataType.names
-    later = [F.expr(order) > F.col("_rival")[field] for order, field in zip(orders, fields)]
-    joined = incoming.withColumn("_key", F.struct(*HISTORY_KEY)).join(rivals, "_key", "left")
+    key, orders = F.struct(*HISTORY_KEY).alias("_key"), {"by_id": F.col("state_id")}
+    if "pos" in incoming.columns:
+        orders["by_place"] = F.struct("source_snapshot", "pos")
+    rival = F.struct(*[order.alias(name) for name, order in orders.items()]).alias("_rival")
+    # Cut down first, the stored states need no shuffle if Spark can broadcast the batch.
+    rivals = stored.select(key, rival).join(incoming.select(key), "_key", "left_semi")
+    later = [order > F.col("_rival")[name] for name, order in orders.items()]
+    joined = incoming.select("*", key).join(rivals, "_key", "left")
     return joined.select(
         *incoming.columns,
         F.isnotnull("_rival").alias("is_known"),

@@ -30,7 +30,7 @@ PASS_WORDS = ("ok", "success", "passed", "true")
 
 _HAS_COMPRESSED_MODELS = "compression.model_count != 0"
 _HAS_IMPORTANCES = "explainability.status = 'available' and explainability.features > 0"
-_CHECKS_THAT = f"array_size(filter(array({', '.join(CHECKS)}), verdict -> verdict = '{{}}'))"
+_CHECKS_THAT = f"bigint(size(filter(array({', '.join(CHECKS)}), verdict -> verdict = '{{}}')))"
 _IF_TRAINED = "if(training is null or training.members = 0, null, {})"
 
 # Each figure that explains gates: its name in a message, and its value for the gates that have it.

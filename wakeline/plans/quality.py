@@ -17,7 +17,6 @@ from wakeline.operators.profiling import profile_columns, screen_against_all, sk
 from wakeline.operators.snapshot_catalog import earlier_and_later, newest_snapshot_names
 from wakeline.operators.validation import validate_archive
 from wakeline.plans.ingest import read_history
-from wakeline.sources.csv_archive import line_counts
 from wakeline.sources.files import join
 from wakeline.sources.tables import read_states, read_table
 from wakeline.sources.workspace import scratch_folder
@@ -111,10 +110,8 @@ def drift_gate_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_drift_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The drift gate's verdict on every archived file against the longest one."""
-    exports = read_table(spark, tables_dir, "csv_exports")
-    longest = line_counts(exports).orderBy(F.desc("data_lines"), "export_id").first()
-    reference = exports.where(F.col("export_id") == (longest and longest.export_id))
-    return check_file_drift(spread(exports), reference, scratch_folder(spark, "reports")).findings
+    exports = spread(read_table(spark, tables_dir, "csv_exports"))
+    return check_file_drift(exports, None, scratch_folder(spark, "reports")).findings
 
 
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ class NetworkSettings:
     dropout: float = 0.2
     epochs: int = 20
     patience: int = 4
-    batch_size: int = 256
+    batch_size: int = 64
     learning_rate: float = 0.004
     shards: int = 4
 

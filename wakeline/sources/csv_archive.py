@@ -83,29 +83,26 @@ def typed_records(exports: DataFrame) -> DataFrame:
 def field_counts(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
     """How many ``lines`` of each file have each ``text`` in each ``column_name`` of its header.
 
-    Dropped columns are left out. Every other one has at least one row; an empty field is null.
+    Dropped columns are left out. Every other one has at least one row; an empty field is null. One
+    more row of each file, without a column name, counts all its data lines.
     """
 
     def placed(name: Column) -> Column:
         return F.struct(name.alias("column_name"), F.array_position("header", name).alias("at"))
 
     def named_lines(files: DataFrame) -> DataFrame:
-        columns = F.transform(F.array_except("header", texts(dropped)), placed)
+        names = F.array_except("header", texts(dropped))
+        columns = F.transform(F.array_append(names, F.lit(None).cast("string")), placed)
         return _data_lines(_with_header(files).withColumn("columns", columns).drop("header"))
 
     split = explode_files(exports, named_lines).withColumn("fields", _fields(F.col("line")))
     return (
         split.select("export_id", "fields", F.inline("columns"))
         .groupBy("export_id", "column_name", F.expr("nullif(get(fields, int(at - 1)), '') as text"))
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count("fields").alias("lines"))
     )
 
 
-def line_counts(exports: DataFrame) -> DataFrame:
-    """The number of ``data_lines`` of each file."""
-    return exports.select("export_id", F.size(_lines()).cast("long").alias("data_lines"))
-
-
 def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """CSV files in the form of archived ones, with their paths as ``export_id``."""
     files = spark.read.text(list(paths), wholetext=True)
