@@ -10,30 +10,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wakeline.llm.bit_slices import SlicedBlock
 from wakeline.llm.vectors import as_matrix, is_finite_vector
-from wakeline.operators.ordering import top_per_key
+from wakeline.operators.ordering import number_rows, top_per_key
 from wakeline.shipping import ship_library
 from wakeline.sources.workspace import materialize
 
 _LONG = np.iinfo(np.int64)
 _MAX_COMPONENT = float(1 << 61)
+# A query travels once per stripe, and a task holds one stripe.
+_STRIPE_BLOCKS = 32
 
 
 def build_index(embeddings: DataFrame, scale: int = 1024, block_rows: int = 16_384) -> DataFrame:
-    """One row per block of vectors: their ascending ``ids``, ``floors`` and bit ``slices``.
+    """One row per numbered ``block`` of vectors: their ascending ``ids``, ``floors``, ``slices``.
 
-    Each component ``x`` counts as ``floor(scale * x)``. Rows with a null id, a null vector or a null
-    or non-finite component are left out. Repeated rows stay, and other columns are ignored.
+    Each component ``x`` counts as ``floor(scale * x)``. Rows with a null id, a null vector or a
+    null or non-finite component are left out. Repeated rows stay, and other columns are ignored.
     """
     ship_library(embeddings.sparkSession)
     blocks = _quantised(embeddings, scale).mapInArrow(
         partial(_slice_blocks, block_rows), "ids array<long>, floors array<long>, slices binary"
     )
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return number_rows(stored, ["block"], "block").rows
 
 
 def search(
@@ -41,38 +44,41 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
-    Queries are read like indexed rows; of several with one id the least vector counts. A query never
-    finds its own id, and ties go to the smaller id. The shorter of two vectors counts as padded with
-    zeros. Components saturate at 2^61 and scores at the range of a long. If either side is empty, so
-    is the result.
+    Queries are read like indexed rows; of several with one id the least vector counts. A query
+    never finds its own id, and ties go to the smaller id. The shorter of two vectors counts as
+    padded with zeros. Components saturate at 2^61 and scores at the range of a long. If either side
+    is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_library(index.sparkSession)
     asked = _quantised(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked = materialize(asked)
-    batches, stripes = asked.count() // task_queries + 1, max(1, index.count())
+    cores, blocks = index.sparkSession.sparkContext.defaultParallelism, max(1, index.count())
+    batches = asked.count() // task_queries + 1
+    stripes = max(min(blocks, cores), -(-blocks // _STRIPE_BLOCKS))
     # Spark would merge these tasks for their few bytes, though each has much to compute.
-    tasks = min(batches * stripes, 64 * index.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(batches * stripes, 64 * cores)
 
-    def tiles(rows: DataFrame, batch: Column, stripe: Column):
+    def tiles(rows: DataFrame, batch: Column, stripe: Column) -> GroupedData:
         placed = rows.withColumns({"batch": batch, "stripe": stripe})
-        return placed.repartition(tasks, "batch", "stripe").groupBy("batch", "stripe")
+        dealt = placed.withColumn("task", F.expr(f"int((batch * {stripes}L + stripe) % {tasks})"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "batch", "stripe")
 
     def meet(query_rows: pa.Table, blocks: pa.Table) -> pa.Table:
         return _best_rows(query_rows, blocks, k)
 
     found = (
-        tiles(asked, _one_of(batches, "vec_id"), _each_of(stripes))
-        .cogroup(tiles(index, _each_of(batches), _one_of(stripes, "block")))
+        tiles(asked, _one_of(batches, F.xxhash64("vec_id")), _each_of(stripes))
+        .cogroup(tiles(index, _each_of(batches), _one_of(stripes, F.col("block"))))
         .applyInArrow(meet, "query_id long, vec_id long, score long")
     )
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _one_of(count: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+def _one_of(count: int, number: Column) -> Column:
+    return F.pmod(number, F.lit(count)).cast("int")
 
 
 def _each_of(count: int) -> Column:
@@ -103,15 +109,18 @@ def _slice_blocks(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
-def _best_rows(queries: pa.Table, blocks: pa.Table, k: int) -> pa.Table:
-    found = []
-    for ids, floors, slices in zip(blocks["ids"], blocks["floors"], blocks["slices"]):
-        ids = ids.values.to_numpy()
-        block = SlicedBlock.from_bytes(slices.as_py(), floors.values.to_numpy(), len(ids))
-        vectors = as_matrix(queries["vector"], len(block.floors))
-        for query_id, vector in zip(queries["vec_id"].to_pylist(), vectors):
-            rows, scores = block.top(vector, k, ids != query_id)
-            for vec_id, score in zip(ids[rows], scores):
-                found.append((query_id, vec_id, min(max(score, _LONG.min), _LONG.max)))
+def _best_rows(queries: pa.Table, stripe: pa.Table, k: int) -> pa.Table:
+    blocks, found = [], []
+    for ids, floors, slices in zip(stripe["ids"], stripe["floors"], stripe["slices"]):
+        block = SlicedBlock.from_bytes(slices.as_buffer(), floors.values.to_numpy(), len(ids))
+        blocks.append((ids.values.to_numpy(), block))
+    width = max((len(block.floors) for _, block in blocks), default=0)
+    for query_id, vector in zip(queries["vec_id"].to_pylist(), as_matrix(queries["vector"], width)):
+        best = []
+        for ids, block in blocks:
+            rows, scores = block.top(vector[: len(block.floors)], k, ids != query_id)
+            best += zip(ids[rows], (min(max(score, _LONG.min), _LONG.max) for score in scores))
+        best.sort(key=lambda pair: (-pair[1], pair[0]))
+        found += [(query_id, *pair) for pair in best[:k]]
     columns = np.array(found, np.int64).reshape(-1, 3).T
     return pa.table(list(columns), names=["query_id", "vec_id", "score"])
