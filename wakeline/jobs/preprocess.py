@@ -169,7 +169,7 @@ def _rebuild(processed: Processed, delivery: _Delivery) -> None:
         taken.replace(delivery.files.limit(0))
     together(
         history.spark,
-        lambda: snapshots.replace(snapshots.clustered(delivery.states)),
+        lambda: snapshots.replace(delivery.states),
         lambda: history.rebuild(build_history(delivery.states)),
         lambda: rejected.replace(rejected.clustered(delivery.unusable)),
     )

@@ -14,6 +14,7 @@ LARGE_FILE_BYTES = 4 << 20
 # A group that was counted and has no more rows than this may be sorted by a single task.
 TASK_ROWS = 200_000
 
+_STRETCH_RECORDS = 8192
 _HOT_KEY_SHARE = 0.001
 _SALTS = 512
 
@@ -29,17 +30,26 @@ def is_large_file(size_bytes: str) -> Column:
     return F.col(size_bytes) > LARGE_FILE_BYTES
 
 
-def explode_files(files: DataFrame, records_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def explode_files(
+    files: DataFrame, records_of: Callable[[DataFrame], DataFrame], file_key: str, place: str
+) -> DataFrame:
     """Cut whole-file rows into records, and deal the records of large files out over all tasks.
 
     With a column ``is_large`` from a folder's listing, the records of ordinary files stay where
     they are, and neither kind of file is opened for the other. Without it, telling the kinds apart
-    would read all content twice, so it is read once and all records are dealt out.
+    would read all content twice, so it is read once and all records are dealt out. They travel in
+    stretches by ``file_key`` and ``place``, which keeps an ordinary file together.
     """
+
+    def dealt_out(records: DataFrame) -> DataFrame:
+        stretch = F.xxhash64(file_key, F.floor(F.col(place) / _STRETCH_RECORDS))
+        keyed = records.withColumn("_stretch", stretch)
+        return keyed.hint("rebalance", "_stretch").drop("_stretch")
+
     if "is_large" not in files.columns:
-        return records_of(files).hint("rebalance")
+        return dealt_out(records_of(files))
     ordinary = records_of(files.where("not is_large"))
-    return ordinary.unionByName(records_of(files.where("is_large")).hint("rebalance"))
+    return ordinary.unionByName(dealt_out(records_of(files.where("is_large"))))
 
 
 class Lookup:

@@ -67,10 +67,11 @@ def text_records(exports: DataFrame) -> DataFrame:
     )
 
     def placed_lines(files: DataFrame) -> DataFrame:
-        lines = _data_lines(_with_header(files).withColumn("places", places))
-        return lines.withColumn("header", F.expr("if(index > 0, null, header)"))
+        placed = _data_lines(_with_header(files).withColumn("places", places))
+        return placed.withColumn("header", F.expr("if(index > 0, null, header)"))
 
-    split = explode_files(exports, placed_lines).withColumn("fields", _fields(F.col("line")))
+    lines = explode_files(exports, placed_lines, "export_id", "index")
+    split = lines.withColumn("fields", _fields(F.col("line")))
     return split.selectExpr("export_id", "header", "index + 1 as line_no", *by_name)
 
 
@@ -95,7 +96,8 @@ def field_counts(exports: DataFrame, dropped: Sequence[str]) -> DataFrame:
         columns = F.transform(F.array_append(names, F.lit(None).cast("string")), placed)
         return _data_lines(_with_header(files).withColumn("columns", columns).drop("header"))
 
-    split = explode_files(exports, named_lines).withColumn("fields", _fields(F.col("line")))
+    lines = explode_files(exports, named_lines, "export_id", "index")
+    split = lines.withColumn("fields", _fields(F.col("line")))
     return (
         split.select("export_id", "fields", F.inline("columns"))
         .groupBy("export_id", "column_name", F.expr("nullif(get(fields, int(at - 1)), '') as text"))

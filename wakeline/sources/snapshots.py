@@ -89,7 +89,7 @@ def unreadable_in(parsed: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The states of the well-named files, and one row without ``pos`` for each unreadable one."""
-    entries = explode_files(files.where(named_as_snapshot()), _entries)
+    entries = explode_files(files.where(named_as_snapshot()), _entries, "source_snapshot", "pos")
     # Reading all slots as text at once is several times faster than casting each variant.
     spelled = entries.withColumn("texts", F.from_json(F.to_json("slots"), "array<string>"))
     typed = {

@@ -183,7 +183,7 @@ class StoredTable(VersionedFolder):
 
     def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the content of the partitions they fall into; others are not touched."""
-        self._commit(rows, self.parts | self._write(self.clustered(rows)), notes)
+        self._commit(rows, self.parts | self._write(rows), notes)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have left in pieces, between two writes."""
