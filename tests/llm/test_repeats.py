@@ -93,6 +93,12 @@ def test_a_common_line_does_not_draw_its_surroundings_into_one_bucket(spark):
     assert largest_bucket(frequent) < 60 < largest_bucket(np.zeros_like(frequent))
 
 
+def test_repetitive_texts_give_one_run_each():
+    symbols, nothing_frequent = np.zeros(3000, np.uint64), np.zeros(1 << 22, bool)
+    [runs] = minimiser_runs(symbols, np.array([0, 990, 1000, 3000]), 50, 6, nothing_frequent, False)
+    assert (runs.start.tolist(), runs.stop.tolist()) == ([0, 1000], [990, 3000])
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     st.lists(st.lists(st.text("ab", max_size=12), min_size=1, max_size=9), min_size=1, max_size=3),

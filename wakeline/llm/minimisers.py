@@ -66,11 +66,18 @@ def frequent_grams(
 
 
 def minimiser_runs(
-    symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int, frequent: np.ndarray
+    symbols: np.ndarray,
+    offsets: np.ndarray,
+    window: int,
+    gram: int,
+    frequent: np.ndarray,
+    anchored: bool = True,
 ) -> Iterator[Runs]:
     """Cover every window of the texts that start at ``offsets`` by exactly one run.
 
-    ``anchor`` is where the minimiser starts; of equal grams in a window the leftmost counts.
+    ``anchor`` is where the minimiser starts; of equal grams in a window the leftmost counts. Unless
+    runs are ``anchored``, one goes on through equal minimisers, which keeps repetitive text
+    compact.
     """
     for first, block in _blocks(symbols, window):
         hashes = _gram_hashes(block, gram)
@@ -79,6 +86,9 @@ def minimiser_runs(
         edges = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
         chosen = anchors[edges[:-1]]
         text = np.searchsorted(offsets, first + chosen, "right") - 1
+        if not anchored:
+            begins = np.append(True, (np.diff(text) != 0) | (np.diff(hashes[chosen]) != 0))
+            edges, chosen, text = edges[np.append(begins, True)], chosen[begins], text[begins]
         start = np.maximum(first + edges[:-1], offsets[text])
         stop = np.minimum(first + edges[1:] + window - 1, offsets[text + 1])
         runs = Runs(start, stop, first + chosen, hashes[chosen].view(np.int64), is_frequent[chosen])

@@ -63,12 +63,14 @@ class Matcher(Protocol):
     """What a window is, and which of its occurrences go.
 
     With ``spares_first`` a window stays in the document of the smallest id that has it. Otherwise
-    every window that occurs twice goes everywhere. ``gram`` is the length of a minimiser.
+    every window that occurs twice goes everywhere. ``gram`` is the length of a minimiser, and
+    ``anchored`` asks that all windows of a fragment share one occurrence of it.
     """
 
     window: int
     gram: int
     spares_first: bool
+    anchored: bool
 
     def units(self, texts: pa.Array) -> Units:
         """The units of some texts."""
@@ -221,9 +223,8 @@ class _Pass:
         doc_ids, fingerprints, bases = _arrays(texts, "doc_id", "fingerprint", "start")
         # One salt for the whole task: a retry then sends every window to the same bucket again.
         salt = TaskContext.get().partitionId() % self.balance.salts
-        for runs in minimiser_runs(
-            units.symbols, units.offsets, self.matcher.window, self.gram, self.frequent.value
-        ):
+        scheme = self.matcher.window, self.gram, self.frequent.value, self.matcher.anchored
+        for runs in minimiser_runs(units.symbols, units.offsets, *scheme):
             text = np.searchsorted(units.offsets, runs.start, "right") - 1
             shift = bases[text] - units.offsets[text]
             columns = (

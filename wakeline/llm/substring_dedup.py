@@ -46,6 +46,7 @@ class _WordWindows:
     window: int
     gram: int = 6
     spares_first: bool = True
+    anchored: bool = False
 
     def units(self, texts: pa.Array) -> Units:
         words = Words(texts)

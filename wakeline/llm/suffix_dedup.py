@@ -47,6 +47,7 @@ class _ByteWindows:
     window: int
     gram: int = 32
     spares_first: bool = False
+    anchored: bool = True
 
     def units(self, texts: pa.Array) -> Units:
         data, offsets = flat_bytes(texts)
