@@ -30,6 +30,7 @@ from wakeline.operators.sequences import (
     build_sequences,
     slice_tracks,
     split_by_time,
+    track_statistics,
     window_columns,
 )
 from wakeline.operators.traffic import estimate_by_hour
@@ -234,3 +235,8 @@ def test_a_burst_of_one_aircraft_is_sliced_by_rows(spark, window_size):
     assert sizes.agg(F.max("count")).first()[0] == 25
     sliced = build_sequences(history, window_size, slice_rows=25)
     assert_same_rows(sliced, build_sequences(history, window_size))
+
+
+def test_states_of_one_second_have_a_gap_of_zero(spark):
+    history = frame(spark, [state(no, last_contact=START, time_position=no) for no in range(2)])
+    assert track_statistics(history).select("longest_gap_s", "sequences").collect() == [(0, 1)]

@@ -206,8 +206,9 @@ def track_statistics(history: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFram
     seconds = track_points(history).groupBy("icao24", "last_contact").count()
     points = seconds.withColumn("slice", floor_to(F.col("last_contact"), max_gap_s))
     within = Window.partitionBy("icao24", "slice").orderBy("last_contact")
+    step = F.col("last_contact") - F.lag("last_contact").over(within)
     slices = (
-        points.withColumn("gap", F.col("last_contact") - F.lag("last_contact").over(within))
+        points.withColumn("gap", F.coalesce(step, F.when(F.col("count") > 1, 0)))
         .groupBy("icao24", "slice")
         .agg(
             F.sum("count").alias("states"),
