@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from wakeline.llm.toxicity import ToxicityModel
 from wakeline.llm.toxicity_training import ToxicitySettings, train_toxicity
 
 RUDE = ["grumblewort", "snarkfish", "blighter", "vexmonger", "poxwit"]
@@ -39,6 +40,11 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def test_a_saved_model_reads_back_equal(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    assert ToxicityModel.load(spark, str(tmp_path / "model.json")) == model
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     ending = " ".join(f"{word.upper()}, {prose(1, 5)}!" for word in RUDE * 1500)
     texts = [*ODD_TEXTS, prose(1, 200_000), f"{prose(1, 200_000)} {ending}"]

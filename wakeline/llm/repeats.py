@@ -277,7 +277,9 @@ class _Pass:
         doc_ids, starts, anchors = _arrays(rows, "doc_id", "start", "anchor")
         keys = self.matcher.window_keys(self._unpack(rows), anchors, buckets[compared])
         owner, place = enumerate_runs(_lengths(rows) - self.matcher.window + 1)
-        _, first, kind, counts = np.unique(keys, True, True, True)
+        _, first, kind, counts = np.unique(
+            keys, return_index=True, return_inverse=True, return_counts=True
+        )
         if self.matcher.spares_first:
             repeated = doc_ids[owner] > doc_ids[owner[first]][kind]
         else:

@@ -1,20 +1,25 @@
 """Scores toxicity by how much shorter a toxic zstandard dictionary compresses windows of a text."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import Words, enumerate_runs
 from wakeline.llm.columns import per_batch, text_bytes, with_fields
+from wakeline.sources.files import Files
 
 # A window is counted at each of these gains, in bytes, that it reaches.
 GAIN_THRESHOLDS = (1, 2, 3, 4)
+# Every text counts as having these clean windows too, so one hit in a tiny text is not decisive.
+_PRIOR_WINDOWS = 2
+# Brings densities to the size of the counts' logarithms, as calibration penalises both alike.
+_DENSITY_SCALE = 8
 # Without this tail zstandard would store a short window raw, whatever it matches.
 _PADDING = b"\0" * 24
 _PARAMETERS = {
@@ -56,7 +61,8 @@ class Dictionaries:
         windows = spaced.to_numpy(zero_copy_only=False)
         gains = _lengths(self.ordinary, windows) - _lengths(self.toxic, windows)
         hits = [np.bincount(text[gains >= gain], minlength=len(texts)) for gain in GAIN_THRESHOLDS]
-        features = np.vstack([np.sqrt(hits / (counts + 2)) * 8, np.log1p(hits)]).T
+        densities = _DENSITY_SCALE * np.sqrt(hits / (counts + _PRIOR_WINDOWS))
+        features = np.vstack([densities, np.log1p(hits)]).T
         return pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1])
 
 
@@ -87,6 +93,20 @@ class ToxicityModel:
         """The rows that score below ``threshold``, unchanged."""
         return docs.where(self.score() < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, with the dictionaries in hexadecimal."""
+        toxic, ordinary, window_words = astuple(self.dictionaries)
+        dictionaries = [toxic.hex(), ordinary.hex(), window_words]
+        Files(spark).write_json(path, vars(self) | {"dictionaries": dictionaries})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` wrote."""
+        saved = Files(spark).read_json(path)
+        *contents, window_words = saved["dictionaries"]
+        dictionaries = Dictionaries(*map(bytes.fromhex, contents), window_words)
+        return cls(dictionaries, tuple(saved["weights"]), saved["intercept"])
+
 
 def _lengths(dictionary: bytes, windows: np.ndarray) -> np.ndarray:
     return np.fromiter(map(len, map(_compressor(dictionary).compress, windows)), np.int64)
