@@ -34,11 +34,14 @@ _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 # The first bytes of gzip, zlib, zstandard, bzip2 and xz streams.
 _MAGIC = r"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|\(\xb5/\xfd|BZh[1-9]|\xfd7zXZ\x00"
 _COMPRESSED = re.compile(_MAGIC)
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f-\x9f]")
+# An inflater copies all input that it leaves unused, so it gets only this much at a time.
+_FEED_BYTES = 4096
 _MEANINGFUL = re.compile(rf"[ -~\x00]{{12}}|{_MAGIC}|{_LOOKALIKE_AS_UTF8.pattern}")
 
 
-def decoded_parts(text: str, max_bytes: int) -> Parts:
-    """All that one step of decoding makes of a text. Inflation stops beyond ``max_bytes``."""
+def decoded_parts(text: str, bytes_left: Callable[[], int]) -> Parts:
+    """All that one step of decoding makes of a text. Inflation stops beyond ``bytes_left()``."""
     yield from _unescaped_lines(text, _URL_ESCAPE, lambda escape: _character(escape.lstrip("%u")))
     yield from _unescaped_lines(text, _CODE_POINT_ESCAPE, _escaped_character)
     yield from _unescaped_lines(text, _CHARACTER_REFERENCE, _referenced_character)
@@ -50,7 +53,7 @@ def decoded_parts(text: str, max_bytes: int) -> Parts:
         for run in _UTF16.finditer(text):
             yield run[0][::2], partial(_scaled, run.start(), run.end(), 2, 1)
     yield from _base64_parts(text)
-    yield from _inflated_parts(text, max_bytes)
+    yield from _inflated_parts(text, bytes_left)
 
 
 def _character(digits: str, base: int = 16) -> str:
@@ -123,24 +126,35 @@ def _base64_parts(text: str) -> Parts:
                 yield decoded, partial(_scaled, run.start() + skipped, run.end(), 4, 3)
 
 
-def _inflated_parts(text: str, max_bytes: int) -> Parts:
+def _inflated_parts(text: str, bytes_left: Callable[[], int]) -> Parts:
     """Every span of a compressed stream's content maps to the whole stream."""
     raw = None
     for magic in _COMPRESSED.finditer(text):
         raw = raw or memoryview(text.encode("latin-1", "replace"))
         try:
-            content, unused = _inflate(raw[magic.start() :], magic[0][0], max_bytes + 1)
+            content, unused = _inflate(raw[magic.start() :], magic[0][0], bytes_left() + 1)
         except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
             continue
         yield content.decode("latin-1"), lambda *_, at=(magic.start(), len(text) - unused): at
 
 
 def _inflate(stream: memoryview, first: str, max_bytes: int) -> tuple[bytes, int]:
-    """The content, and how many bytes are known to lie behind the stream."""
+    """The content, and how many bytes are known to lie behind the stream.
+
+    A stream that is cut off gives what it has. But plain text such as ``x^2`` begins like a zlib
+    stream and inflates to noise, so without a control byte a stream counts only if it ends well.
+    """
     if first == "(":
         return zstandard.ZstdDecompressor().stream_reader(stream).read(max_bytes), 0
     if first in "B\xfd":
         inflater = bz2.BZ2Decompressor() if first == "B" else lzma.LZMADecompressor()
     else:
         inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    return inflater.decompress(stream, max_bytes), len(inflater.unused_data)
+    content, fed = bytearray(), 0
+    while fed < len(stream) and len(content) < max_bytes and not inflater.eof:
+        portion = stream[fed : fed + _FEED_BYTES]
+        content += inflater.decompress(portion, max_bytes - len(content))
+        fed += len(portion)
+    if inflater.eof:
+        return bytes(content), len(stream) - fed + len(inflater.unused_data)
+    return bytes(content) if _CONTROL_BYTE.search(stream[:fed]) else b"", 0

@@ -38,7 +38,7 @@ def secret_spans(text: Column | str = "text", allowance: int = ALLOWANCE) -> Col
 
     A text may decode to ``allowance`` characters beyond 64 times its length. What is left over
     then, as in a decompression bomb, is not passed as clean but reported whole, with the kind
-    ``opaque``.
+    ``opaque``. Each such part halves what is left, so any number of bombs cost as much as two.
     """
 
     def scan(content: bytes) -> list[tuple[str, int, int, int]]:
@@ -77,6 +77,10 @@ class _Origin(NamedTuple):
 def scan_text(document: str, allowance: int) -> list[tuple[str, int, int, int]]:
     """Work off layers, the shallowest first, until decoding makes nothing new."""
     allowance += 64 * len(document)
+
+    def bytes_left() -> int:
+        return allowance
+
     worklist, depths = deque([(document, None, 0)]), {}
     # The same content from the same place is a cycle, or the same decodings in another order.
     seen = {(document, 0, len(document))}
@@ -84,11 +88,12 @@ def scan_text(document: str, allowance: int) -> list[tuple[str, int, int, int]]:
         layer, origin, depth = worklist.popleft()
         for kind, start, stop in _matches(layer):
             depths.setdefault((kind, *_in_document(origin, start, stop)), depth)
-        for decoded, locate in decoded_parts(layer, allowance):
+        for decoded, locate in decoded_parts(layer, bytes_left):
             inner = _Origin(locate, origin)
             extent = _in_document(inner, 0, len(decoded))
             if len(decoded) > allowance:
                 depths.setdefault((OPAQUE, *extent), depth + 1)
+                allowance //= 2
             elif decoded and (decoded, *extent) not in seen:
                 seen.add((decoded, *extent))
                 worklist.append((decoded, inner, depth + 1))
