@@ -49,6 +49,16 @@ def test_prefix_bpe_equals_tiktoken_and_decodes_back(spark, name):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_unicode_block_is_split_as_tiktoken_splits_it(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x40000, 13)]
+    # The apostrophe stays with a symbol, but leaves a letter or digit for the suffix.
+    words = [f"{chr(code)}'s" for code in codes]
+    rows = [(no, " ".join(words[no::100])) for no in range(100)]
+    encode = rank_encoder("byte_bpe_50k.tiktoken")
+    encoded = documents(spark, rows).select("text", BytePairCodec(spark).encode("text"))
+    assert all(ids == encode(text) for text, ids in encoded.collect())
+
+
 def test_edits_and_appends_equal_encoding_afresh(spark):
     codec, encode, edits = BytePairCodec(spark), rank_encoder("byte_bpe_50k.tiktoken"), []
     for no in range(1500):

@@ -9,12 +9,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from wakeline.llm.arrays import binary_array, flat_bytes, offsets_of
 from wakeline.llm.columns import per_batch, per_document, text_bytes
 from wakeline.llm.prefix_bpe import Vocabulary
 from wakeline.llm.word_cache import SPLIT_PATTERN, WordCache, read_vocabulary, sure_splits
 
+_LAST_SETTLED_CHARACTER = "\u052f"
+
 
 class BytePairCodec:
     """Gives the ids that tiktoken gives without special tokens, for a ``.tiktoken`` rank file.
@@ -74,6 +77,7 @@ class _Coder:
         self._words = WordCache(self._encode_words)
         self._vocabulary = Vocabulary(rank_file)
         self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         tokens = self._vocabulary.tokens
         self._unknown = max(tokens) + 1
         self._tokens = pa.array([tokens.get(rank, b"") for rank in range(self._unknown + 1)])
@@ -109,10 +113,19 @@ class _Coder:
         return flat_bytes(self._tokens.take(known))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        split = [self._pattern.findall(word.decode(errors="replace")) for word in words]
+        split = [self._split(word.decode(errors="replace")) for word in words]
         packed = self._encode_pieces({piece for pieces in split for piece in pieces})
         return [b"".join(map(packed.get, pieces)) for pieces in split]
 
+    def _split(self, word: str) -> list[str]:
+        """The ``regex`` package is faster, but knows letters that tiktoken's Unicode lacks.
+
+        Up to Cyrillic all agree. Beyond it the engine of ``tokenizers`` has tiktoken's tables.
+        """
+        if word.isascii() or max(word) <= _LAST_SETTLED_CHARACTER:
+            return self._pattern.findall(word)
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(word)]
+
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """In sorted order a piece begins like the one before it, whose table it takes over."""
         vocabulary, packed, previous, table = self._vocabulary, {}, b"", []
