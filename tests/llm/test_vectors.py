@@ -47,9 +47,10 @@ def groups_by_brute_force(rows):
     return Counter((no, counts[no], least[no], least[no] == no) for no, _, _ in rows)
 
 
-def test_links_are_counted_once_however_the_tiles_are_cut(spark):
+@pytest.mark.parametrize("tiles", [{}, {"tile_vectors": 100}, {"tile_components": 200 * WIDTH}])
+def test_links_are_counted_once_however_the_tiles_are_cut(spark, tiles):
     rows = vector_rows()
-    thorough = EmbeddingDedupSettings(target_recall=1.0, tile_vectors=100)
+    thorough = EmbeddingDedupSettings(target_recall=1.0, **tiles)
     groups = near_duplicate_embeddings(with_clashing_columns(embeddings(spark, rows)), thorough)
     assert groups.measured_recall == 1.0
     assert tally(groups.rows, "*") == groups_by_brute_force(rows)
@@ -66,6 +67,13 @@ def test_a_few_cells_reach_the_recall_and_add_no_false_link(spark):
     assert sum(found.values()) >= 0.92 * sum(true.values())
 
 
+def test_a_cell_with_thousands_of_near_copies_keeps_every_link(spark):
+    points = 1 + np.random.default_rng(0).normal(scale=1e-9, size=(4500, 8))
+    table = embeddings(spark, [(no, point.tolist(), 0) for no, point in enumerate(points)])
+    groups = near_duplicate_embeddings(table, EmbeddingDedupSettings(recall_queries=16))
+    assert tally(groups.rows, "n_links", "component_id") == {(4499, 0): 4500}
+
+
 def test_repeated_rows_link_with_each_other(spark):
     groups = near_duplicate_embeddings(embeddings(spark, [(4, [1.0], 0)] * 2 + [(5, [3.0], 0)]))
     assert tally(groups.rows, "*") == {(4, 2, 4, True): 2, (5, 2, 4, False): 1}
@@ -81,6 +89,16 @@ def test_traversal_visits_cells_by_distance():
     assert index.visit_numbers(points[0], expected[0]).tolist() == list(range(1, 50))
 
 
+@pytest.mark.parametrize("steps", [1, 1000], ids=["many ties", "few ties"])
+def test_the_last_cell_stands_for_all_visited_ones(steps):
+    points = np.random.default_rng(2).integers(-steps, steps + 1, size=(300, 4)) / steps / 2
+    index = MultiIndex.fit(points, 12, seed=0)
+    for count in (1, 2, 17, 144):
+        cells = index.nearest_cells(points, count)
+        listed = (cells[:, :, None] == np.arange(144)).any(axis=1)
+        assert np.array_equal(index.visits(points, cells[:, -1], np.arange(144)), listed)
+
+
 @pytest.mark.parametrize(("block_rows", "task_queries"), [(16_384, 2_048), (70, 4)])
 def test_search_equals_brute_force(spark, block_rows, task_queries):
     rows = [*vector_rows(), (3000, [1e6] * WIDTH, 0), *[(3001, [0.5] * WIDTH, 0)] * 2]

@@ -1,31 +1,40 @@
 """Groups near-duplicate embeddings through an inverted multi-index and exact cosines.
 
 Every vector lives in one cell and visits its nearest cells, as many as the target recall needs.
-Neighbouring cells share a shard, so a vector travels once per shard and not once per cell. A
-crowded shard is cut into tiles of bounded size. Tiles return counts and spanning links, never
-pairs.
+Neighbouring cells share a shard, so a vector travels once per shard and not once per cell, and it
+carries only the first and the last of its cells. A crowded shard is cut into tiles of bounded size.
+Tiles return counts and spanning links, never pairs.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import offsets_of
 from wakeline.llm.components import connected_components, with_components
 from wakeline.llm.multi_index import MultiIndex
 from wakeline.llm.vectors import as_matrix, is_finite_vector, unit_rows
-from wakeline.operators.balance import join_lookup
+from wakeline.operators.balance import Lookup, join_lookup
 from wakeline.shipping import ship_library
 from wakeline.sources.workspace import materialize
 
 _SHARD = ["label", "width", "shard"]
 _LINKS = "node long, n_links long, vec_id long, reaches long"
+# A shard that outgrows one block doubles the travel of its visitors, so shards leave some room.
+_SHARD_FILL = 0.75
+# These bound a task's arrays: numbers and flags by vector and cell, and each side of a comparison.
+_VISITS_AT_ONCE = 1 << 20
+_FLAGS_AT_ONCE = 1 << 25
+_VECTORS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,8 @@ class EmbeddingDedupSettings:
 
     The codebooks are fitted on at most ``sample_vectors``, and sized for ``cell_vectors`` per cell.
     ``recall_queries`` of that sample are compared with all rows by brute force to measure recall.
-    A task compares at most about ``tile_vectors`` with as many others at a time.
+    A task holds at most about ``tile_vectors`` and as many others that visit them, or fewer where
+    vectors are so long that either side would have over ``tile_components``.
     """
 
     min_cosine: float = 0.93
@@ -42,9 +52,14 @@ class EmbeddingDedupSettings:
     sample_vectors: int = 65_536
     recall_queries: int = 2_048
     cell_vectors: int = 16
-    tile_vectors: int = 2_048
+    tile_vectors: int = 32_768
+    tile_components: int = 1 << 21
     seed: int = 0
 
+    def block_vectors(self, width: int) -> int:
+        """How many vectors of a width make up one side of a tile."""
+        return max(1, min(self.tile_vectors, self.tile_components // width))
+
 
 class EmbeddingGroups(NamedTuple):
     """The grouped rows, how many cells each visited, and the recall of the brute-force links."""
@@ -75,7 +90,9 @@ def near_duplicate_embeddings(
     )
     index, queries, shard_cells = _fit_index(distinct, settings)
     visits, recall = _calibrate_visits(distinct, index, queries, settings)
-    links = materialize(_tile_links(_route(distinct, index, visits), shard_cells, settings))
+    shared = embeddings.sparkSession.sparkContext.broadcast(index)
+    routed = _route(distinct, shared, visits, shard_cells)
+    links = materialize(_tile_links(routed, shared, shard_cells, settings))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select("vec_id", "reaches"))
@@ -104,7 +121,8 @@ def _fit_index(
     points = unit_rows(as_matrix(sample["embedding"])) if len(sample) else np.zeros((1, 2))
     size = max(1, min(math.ceil(math.sqrt(largest / settings.cell_vectors)), len(points) // 16))
     index = MultiIndex.fit(np.pad(points, ((0, 0), (0, points.shape[1] % 2))), size, settings.seed)
-    shard_cells = max(1, size * size * settings.tile_vectors // largest)
+    shard_vectors = _SHARD_FILL * settings.block_vectors(index.width)
+    shard_cells = max(1, int(size * size * shard_vectors / largest))
     return index, sample.take(np.arange(min(len(sample), settings.recall_queries))), shard_cells
 
 
@@ -170,27 +188,40 @@ def _visits_to_true_links(
     return Counter(dict(counted.groupBy("visits").sum("links").collect()))
 
 
-def _route(distinct: DataFrame, index: MultiIndex, visits: int) -> DataFrame:
-    """Add ``cells``, the cells that a vector visits, beginning with its own."""
-    shared = distinct.sparkSession.sparkContext.broadcast(index)
+def _route(distinct: DataFrame, index: Broadcast, visits: int, shard_cells: int) -> DataFrame:
+    """Add a vector's ``home`` and ``last_cell``, and the ``shards`` of all cells that it visits."""
+
+    def itineraries(points: np.ndarray) -> pa.Array:
+        cells = index.value.nearest_cells(points, visits)
+        shards = np.sort(cells.astype(np.int64) // shard_cells, axis=1)
+        is_new = np.diff(shards, axis=1, prepend=-1) > 0
+        listed = pa.ListArray.from_arrays(offsets_of(is_new.sum(axis=1)), shards[is_new])
+        fields = {"home": cells[:, 0], "last_cell": cells[:, -1], "shards": listed}
+        return pa.record_batch(fields).to_struct_array()
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = shared.value.nearest_cells(_indexed_form(vectors, shared.value), visits)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * visits, cells.ravel())
+    @F.arrow_udf("home int, last_cell int, shards array<long>")
+    def traverse(vectors: pa.Array) -> pa.Array:
+        points = _indexed_form(vectors, index.value)
+        parts = np.array_split(points, len(points) * visits // _VISITS_AT_ONCE + 1)
+        return pa.concat_arrays(map(itineraries, parts))
 
-    return materialize(distinct.withColumn("cells", nearest_cells("embedding")))
+    routed = distinct.withColumn("route", traverse("embedding"))
+    return materialize(routed.select(*distinct.columns, "route.*"))
 
 
-def _tile_links(routed: DataFrame, shard_cells: int, settings: EmbeddingDedupSettings) -> DataFrame:
+def _tile_links(
+    routed: DataFrame, index: Broadcast, shard_cells: int, settings: EmbeddingDedupSettings
+) -> DataFrame:
     """Let each block of a shard's residents meet each block of its visitors."""
-    shards = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / shard_cells)))
-    visitors = routed.select("*", F.posexplode(shards).alias("visit", "shard"))
+    visitors = routed.withColumn("shard", F.explode("shards")).drop("shards")
+    at_home = F.expr(f"shard = home div {shard_cells}")
+    block_vectors = settings.block_vectors(index.value.width)
     blocks = visitors.groupBy(*_SHARD).agg(
-        F.ceil(F.count_if(F.col("visit") == 0) / settings.tile_vectors).alias("resident_blocks"),
-        F.ceil(F.count("*") / settings.tile_vectors).alias("visitor_blocks"),
+        F.ceil(F.count_if(at_home) / block_vectors).alias("resident_blocks"),
+        F.ceil(F.count("*") / block_vectors).alias("visitor_blocks"),
     )
-    visitors = join_lookup(visitors, blocks, _SHARD)
+    inhabited = Lookup(blocks.where("resident_blocks > 0"))
+    visitors = inhabited.join_to(visitors, _SHARD)
 
     def placed(rows: DataFrame, role: str, other: str) -> DataFrame:
         return rows.withColumns(
@@ -199,54 +230,81 @@ def _tile_links(routed: DataFrame, shard_cells: int, settings: EmbeddingDedupSet
                 f"{role}_block": F.pmod(F.xxhash64("node"), f"{role}_blocks"),
                 f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
             }
-        )
+        ).drop("resident_blocks", "visitor_blocks")
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, settings.min_cosine)
+        return _Tile(tile, index.value, settings.min_cosine).links()
 
-    residents = placed(visitors.where("visit = 0"), "resident", "visitor")
+    residents = placed(visitors.where(at_home), "resident", "visitor")
     tiles = residents.unionByName(placed(visitors, "visitor", "resident"))
-    return tiles.groupBy(*_SHARD, "resident_block", "visitor_block").applyInArrow(verify, _LINKS)
+    tile = [*_SHARD, "resident_block", "visitor_block"]
+    # Spark would merge these tasks for their few bytes, though each has much to compute.
+    count = inhabited.rows.agg(F.expr("sum(resident_blocks * visitor_blocks)")).first()[0] or 1
+    tasks = min(count, 64 * routed.sparkSession.sparkContext.defaultParallelism)
+    return tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(verify, _LINKS)
 
 
-def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each linked vector, how many rows it is linked with here and the least id it reaches."""
-    nodes, ids, copies, is_resident = (
-        tile[name].to_numpy() for name in ("node", "vec_id", "copies", "is_resident")
-    )
-    units, cells = unit_rows(as_matrix(tile["embedding"])), as_matrix(tile["cells"])
-    visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
-    homes, visited = cells[:, 0], cells[visitors]
-    linked = np.zeros((len(visitors), len(residents)), bool)
-    for cell in np.unique(homes[residents]):
-        guests, hosts = np.flatnonzero((visited == cell).any(axis=1)), homes[residents] == cell
-        cosines = units[visitors[guests]] @ units[residents[hosts]].T
-        linked[np.ix_(guests, hosts)] = cosines >= min_cosine
-    # Two that visit each other's cell are found twice, and count only for the lesser visitor.
-    for host in np.flatnonzero(linked.any(axis=0)):
-        guests, resident = np.flatnonzero(linked[:, host]), residents[host]
-        is_mutual = np.isin(homes[visitors[guests]], cells[resident])
-        linked[guests, host] = ~is_mutual | (nodes[visitors[guests]] < nodes[resident])
-
-    guests, hosts = linked.any(axis=1), linked.any(axis=0)
-    linked, visitors, residents = linked[np.ix_(guests, hosts)], visitors[guests], residents[hosts]
-    members = np.concatenate([visitors, residents])
-    return pa.table(
-        {
-            "node": nodes[members],
-            "n_links": np.concatenate([linked @ copies[residents], copies[visitors] @ linked]),
-            "vec_id": ids[members],
-            "reaches": _least_reached(linked, ids[visitors], ids[residents]),
-        }
-    )
-
+class _Tile:
+    """Residents of a shard with some of its visitors. ``guests`` and ``hosts`` are row numbers."""
 
-def _least_reached(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
-    """Pass the least id back and forth along the links of a two-sided graph until none changes."""
-    none = np.iinfo(np.int64).max
-    while True:
-        column_ids = np.minimum(column_ids, np.where(linked.T, row_ids, none).min(1, initial=none))
-        lowered = np.minimum(row_ids, np.where(linked, column_ids, none).min(1, initial=none))
-        if np.array_equal(lowered, row_ids):
-            return np.concatenate([row_ids, column_ids])
-        row_ids = lowered
+    def __init__(self, rows: pa.Table, index: MultiIndex, min_cosine: float) -> None:
+        self._index, self._min_cosine = index, min_cosine
+        self._nodes, self._ids, self._copies, self._is_resident, self._homes, self._last_cells = (
+            rows[name].to_numpy()
+            for name in ("node", "vec_id", "copies", "is_resident", "home", "last_cell")
+        )
+        self._units = unit_rows(as_matrix(rows["embedding"]))
+        is_whole = self._units.shape[1] == index.width
+        self._points = self._units if is_whole else _indexed_form(rows["embedding"], index)
+
+    def links(self) -> pa.Table:
+        """For each linked vector, its number of links here and the least id that they reach."""
+        ids, place = np.unique(self._ids, return_inverse=True)
+        counts, least = np.zeros(len(place), np.int64), np.arange(len(ids))
+        for guests, hosts in self._candidates():
+            linked = self._units[guests] @ self._units[hosts].T >= self._min_cosine
+            linked &= self._nodes[guests, None] != self._nodes[hosts]
+            if not linked.any():
+                continue
+            guests, linked = guests[linked.any(axis=1)], linked[linked.any(axis=1)]
+            linked &= self._counted_here(guests, hosts)
+            counts[guests] += linked @ self._copies[hosts]
+            counts[hosts] += self._copies[guests] @ linked
+            guest, host = np.nonzero(linked & (least[place[guests], None] != least[place[hosts]]))
+            _unite(least, place[guests][guest], place[hosts][host])
+        found = {"node": self._nodes, "n_links": counts, "vec_id": self._ids}
+        return pa.table(found | {"reaches": ids[least[place]]}).filter(counts > 0)
+
+    def _candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The visitors of each cell with its residents, in parts of bounded size."""
+        visitors, residents = np.flatnonzero(~self._is_resident), np.flatnonzero(self._is_resident)
+        residents = residents[np.argsort(self._homes[residents])]
+        cells, starts = np.unique(self._homes[residents], return_index=True)
+        households = np.split(residents, starts[1:])
+        for some in _parts(visitors, _FLAGS_AT_ONCE // (len(cells) + 1) + 1):
+            parts = _parts(some, _VISITS_AT_ONCE // (len(cells) + 1) + 1)
+            guest_lists = np.hstack([self._visits(part, cells).T.copy() for part in parts])
+            for is_guest, hosts in zip(guest_lists, households):
+                yield from product(_parts(some[is_guest]), _parts(hosts))
+
+    def _visits(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return self._index.visits(self._points[rows], self._last_cells[rows], cells)
+
+    def _counted_here(self, guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+        """Two that visit each other's cell are found twice, and count only for the lesser guest."""
+        cells, cell_of = np.unique(self._homes[guests], return_inverse=True)
+        is_mutual = self._visits(hosts, cells).T[cell_of]
+        return ~is_mutual | (self._nodes[guests, None] < self._nodes[hosts])
+
+
+def _parts(rows: np.ndarray, size: int = _VECTORS_AT_ONCE) -> list[np.ndarray]:
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+def _unite(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each ``a`` and ``b``. ``least`` holds the first of everyone's group."""
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := least[least], least):
+            least[:] = further

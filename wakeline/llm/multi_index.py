@@ -9,6 +9,9 @@ import numpy as np
 
 _LLOYD_STEPS = 12
 _ROWS_AT_ONCE = 2048
+# With coordinates that are multiples of this, distances of unit vectors have no rounding error.
+# Every task then ranks the cells of a vector alike, in whatever order it adds the products.
+_RESOLUTION = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,8 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, size: int, seed: int) -> "MultiIndex":
         """Run k-means on each half of some vectors of even width."""
         random = np.random.default_rng(seed)
-        return cls(np.stack([_k_means(half, size, random) for half in np.hsplit(sample, 2)]))
+        codebooks = [_k_means(half, size, random) for half in np.hsplit(sample, 2)]
+        return cls(_rounded(np.stack(codebooks)))
 
     @property
     def size(self) -> int:
@@ -36,6 +40,22 @@ class MultiIndex:
         parts = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
         return np.concatenate([self._traverse(part, count) for part in parts])
 
+    def visits(self, vectors: np.ndarray, last_cells: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """``[vector, cell]``: whether a traversal that ends at the vector's last cell includes it.
+
+        Cells are visited by distance, then by the distance of the first half, then by number. So
+        the last one stands for the whole list.
+        """
+        halves, last_cells = _halves(vectors), last_cells[:, None]
+        first, second = map(_distances, halves, self._centroids(cells))
+        last_first, last_second = (
+            (centroids * (centroids - 2 * half)).sum(axis=1, keepdims=True)
+            for half, centroids in zip(halves, self._centroids(last_cells[:, 0]))
+        )
+        excess = first + second - (last_first + last_second)
+        wins_tie = np.where(first == last_first, cells <= last_cells, first < last_first)
+        return np.where(excess == 0, wins_tie, excess < 0)
+
     def visit_numbers(self, vector: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells the traversal from a vector must visit to include each of some cells."""
         first, second = (distances[0] for distances in self._distances(vector[None]))
@@ -63,7 +83,18 @@ class MultiIndex:
         return cells
 
     def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return [_distances(*pair) for pair in zip(np.hsplit(vectors, 2), self.codebooks)]
+        return list(map(_distances, _halves(vectors), self.codebooks))
+
+    def _centroids(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.codebooks[0, cells // self.size], self.codebooks[1, cells % self.size]
+
+
+def _halves(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.hsplit(_rounded(vectors), 2)
+
+
+def _rounded(coordinates: np.ndarray) -> np.ndarray:
+    return np.round(coordinates / _RESOLUTION) * _RESOLUTION
 
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
