@@ -6,6 +6,9 @@ one reads it, so a lost executor costs part of one stage at most. Null, empty, l
 texts, null ids and empty tables are treated as the stage's operator says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from wakeline.llm.secret_scan import redact_secrets
 from wakeline.llm.shingles import MinHashSettings
 from wakeline.llm.substring_dedup import remove_repeated_passages
 from wakeline.operators.balance import spread
+from wakeline.session import cluster_session, local_session
+from wakeline.sources.files import join
+from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import freeing_scratch, scratch_folder
 
 
@@ -67,17 +73,53 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents``. The result lasts as long as the application."""
+    *_, packed = write_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return packed
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Keep each stage's result as a ``StoredTable`` below ``folder``, and return them by name.
+
+    Each table notes what it was made from. A second call thus goes on after the last stage that
+    finished, and starts over if a file of ``documents`` or ``labels`` has changed.
+    """
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    made_from, results = [_file_fingerprint(docs), _file_fingerprint(labels)], {}
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with freeing_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+        table = StoredTable(spark, join(folder, name))
+        if table.notes.get("made_from") != made_from:
+            with freeing_scratch(spark):
+                table.replace(stage(spark, docs, sf_dir), made_from=made_from)
+        docs = results[name] = table.read()
+        made_from = table.parts
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    options = parser.parse_args(arguments)
+    spark = local_session(options.cores) if options.cores else cluster_session()
+    for name, rows in write_stages(spark, options.tables_dir, options.output_dir).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _file_fingerprint(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of a table's files. No column is read for it."""
+    file = table.metadataColumn("_metadata")
+    files = table.select(file.file_path, file.file_size, file.file_modification_time).distinct()
+    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
