@@ -1,7 +1,9 @@
 """What the jobs write, refuse, and do when they are run again."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -159,6 +161,31 @@ def test_one_change_writes_one_row_to_each_registry_table(spark, awkward_tables,
     assert rows_on_disk(tmp_path) - before == 2
 
 
+def test_a_stopped_registry_update_is_completed_by_one_with_other_changes(
+    spark, awkward_tables, tmp_path
+):
+    changes = table_rows(awkward_tables, "stage_changes")
+    ModelRegistry(spark, str(tmp_path)).apply(frame(spark, changes[:30], "stage_changes"))
+    stopping = ModelRegistry(spark, str(tmp_path))
+    stopping.stages.upsert = Mock(side_effect=RuntimeError("stopped for the test"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        stopping.apply(frame(spark, changes[20:70], "stage_changes"))
+    stages = ModelRegistry(spark, str(tmp_path)).apply(frame(spark, changes[70:], "stage_changes"))
+    assert_same_rows(stages, run_sql(awkward_tables, operations_sql.MODEL_STAGE_UPSERT))
+
+
+def test_a_change_reads_only_its_own_week_of_the_ledger(spark, awkward_tables, tmp_path):
+    old = table_rows(awkward_tables, "stage_changes")[0] | {"stage": STAGES[0]}
+    new = old | {"change_id": -1, "updated_at": old["updated_at"] + timedelta(weeks=5)}
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.apply(frame(spark, [old], "stage_changes"))
+    for file in (tmp_path / "ledger").rglob("*.parquet"):
+        # Deliberately damaged for the test, so that reading it would fail.
+        file.write_bytes(b"no table")
+    [stage] = registry.apply(frame(spark, [new], "stage_changes")).collect()
+    assert (stage.change_id, stage.valid_changes) == (-1, 2)
+
+
 def test_the_monitor_report_explains_each_check_under_own_limits(spark, awkward_tables, tmp_path):
     impatient = MonitorSettings(max_age_hours=0.5)
     write_monitor_report(read_run_records(spark, awkward_tables), str(tmp_path), impatient)

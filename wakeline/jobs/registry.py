@@ -1,15 +1,23 @@
 """The stored model registry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.concurrency import together
-from wakeline.operators.registry import accepted_changes, current_stages, rejected_changes
+from wakeline.functions.coerce import floor_to
+from wakeline.operators.history import DAY_S
+from wakeline.operators.registry import (
+    accepted_changes,
+    combine_stages,
+    current_stages,
+    rejected_changes,
+)
 from wakeline.sources.files import join
 from wakeline.sources.keyed import KeyedTable
-from wakeline.sources.stored import hash_partition
 
-SITE_BUCKETS = 16
+LEDGER_PERIOD_S = 7 * DAY_S
 _MODEL = ["site_id", "model_key"]
+_CHANGE = [*_MODEL, "change_id", "updated_at"]
 
 
 class ModelRegistry:
@@ -17,16 +25,16 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        by_site = hash_partition("site_id", SITE_BUCKETS)
+        by_period = floor_to(F.unix_seconds("updated_at"), LEDGER_PERIOD_S).cast("string")
         self.stages = KeyedTable(spark, join(folder, "stages"), _MODEL)
-        self.ledger = KeyedTable(spark, join(folder, "ledger"), [*_MODEL, "change_id"], by_site)
+        self.ledger = KeyedTable(spark, join(folder, "ledger"), _CHANGE, by_period)
         self.rejected = KeyedTable(spark, join(folder, "rejected"), ["change_id"])
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Take in requested changes and return the registry.
 
-        The stages of the affected models are derived anew from the ledger, which holds each
-        change once. So order and repeats do not matter, and a stopped call can be made again.
+        The ledger holds each change once, so order and repeats do not matter. Only the weeks of the
+        given changes are read from it. Any later call completes one that was stopped.
         """
         together(
             self._spark,
@@ -36,7 +44,23 @@ class ModelRegistry:
         return self.stages.read()
 
     def _accept(self, accepted: DataFrame) -> None:
-        self.ledger.upsert(accepted.distinct())
-        affected = accepted.select(_MODEL).distinct()
-        theirs = self.ledger.near(accepted).join(affected, _MODEL, "left_semi")
-        self.stages.upsert(current_stages(theirs))
+        self._catch_up()
+        periods, new = self.ledger.partitions_of(accepted), accepted.distinct()
+        if self.ledger.exists:
+            new = new.join(self.ledger.read(periods), _CHANGE, "left_anti")
+        intake = self.ledger.version + 1
+        entries = new.select(*accepted.columns, F.lit(intake).alias("intake"))
+        self.ledger.upsert(entries, intake=intake, periods=periods)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Add the ledger's last intake to the stages, unless they note that they have it."""
+        intake = self.ledger.notes.get("intake")
+        if intake == self.stages.notes.get("intake"):
+            return
+        entries = self.ledger.read(self.ledger.notes["periods"]).where(F.col("intake") == intake)
+        stages = current_stages(entries)
+        if self.stages.exists:
+            so_far = self.stages.read().join(entries, _MODEL, "left_semi")
+            stages = combine_stages(stages.unionByName(so_far))
+        self.stages.upsert(stages, intake=intake)

@@ -26,14 +26,15 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
 
 def current_stages(accepted: DataFrame) -> DataFrame:
     """The latest change of each site and model, and how many it has had. Repeats count once."""
+    return combine_stages(accepted.distinct().withColumn("valid_changes", F.lit(1)))
+
+
+def combine_stages(stages: DataFrame) -> DataFrame:
+    """One row per site and model from the stages of sets of changes that have none in common."""
     latest = F.max(F.struct("updated_at", "change_id", "stage", "note"))
-    return (
-        accepted.distinct()
-        .groupBy(*_MODEL)
-        .agg(
-            *[latest[name].alias(name) for name in ("change_id", "stage", "note", "updated_at")],
-            F.count("*").alias("valid_changes"),
-        )
+    return stages.groupBy(*_MODEL).agg(
+        *[latest[name].alias(name) for name in ("change_id", "stage", "note", "updated_at")],
+        F.sum("valid_changes").alias("valid_changes"),
     )
 
 
