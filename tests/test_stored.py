@@ -11,7 +11,7 @@ from wakeline.concurrency import together
 from wakeline.jobs.maintenance import maintain_tables
 from wakeline.sources import keyed, named_files
 from wakeline.sources.files import Files
-from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.keyed import KeyedTable, LogTable
 from wakeline.sources.stored import StoredTable, VersionedFolder
 from wakeline.sources.workspace import freeing_scratch, materialize, scratch_folder
 
@@ -63,6 +63,15 @@ def test_small_deltas_are_folded_without_reviving_removed_rows(spark, tmp_path,
     assert base in superseded and folder not in superseded and Path(base).exists()
 
 
+def test_a_log_keeps_repeated_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 3)
+    log = LogTable(spark, str(tmp_path))
+    for batch_id in range(6):
+        log.add(rows(spark, ("a", 1), ("b", batch_id)), batch_id=batch_id)
+    assert len(log.folders()) <= 3 and log.has_batch(5)
+    assert content(spark, tmp_path) == [("a", 1)] * 6 + [("b", no) for no in range(6)]
+
+
 def test_opening_does_not_list_the_manifests_of_a_long_history(spark, tmp_path, monkeypatch):
     folder = VersionedFolder(spark, str(tmp_path))
     for number in range(35):

@@ -1,8 +1,8 @@
-"""Tables whose rows are changed by key, at a cost that follows the change and not the table.
+"""Tables that grow by small writes, at a cost that follows the write and not the table.
 
-A change is appended as a delta, and readers keep the last version of each key. Once a partition
-has many deltas its small ones are folded together, so a row is rewritten only a logarithmic number
-of times as the table grows.
+A write is appended as a delta, and in a table with a key readers keep the last version of each.
+Once a partition has many deltas its small ones are folded together. So as the table grows, both its
+folders and the rewrites of a row grow only with the logarithm.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,31 @@ from wakeline.sources.stored import REMOVED, StoredTable
 MAX_DELTAS = 12
 
 
-class KeyedTable(StoredTable):
+class LogTable(StoredTable):
+    """A table that is added to again and again."""
+
+    def add(self, rows: DataFrame, **notes: Any) -> None:
+        """Append rows in few files, having first folded the deltas that have piled up."""
+        self._fold_small_deltas()
+        self.append(self.clustered(rows), **notes)
+
+    def _fold_small_deltas(self) -> None:
+        crowded = {part: names for part, names in self.parts.items() if len(names) >= MAX_DELTAS}
+        if crowded:
+            kept = {part: names[: self._worth_keeping(names)] for part, names in crowded.items()}
+            rows = self._resolved([names[len(kept[part]) :] for part, names in crowded.items()])
+            folded = self._write(self.clustered(rows))
+            parts = {part: names + folded.get(part, []) for part, names in kept.items()}
+            self._commit(rows, self.parts | parts, self.notes)
+
+    def _worth_keeping(self, names: list[str]) -> int:
+        """How many of the oldest folders each outweigh all that were written after them."""
+        sizes = [self.files.size_bytes(join(self.path, name)) for name in names]
+        small = (no for no in range(len(sizes) - 2) if sizes[no] <= sum(sizes[no + 1 :]))
+        return next(small, len(sizes) - 2)
+
+
+class KeyedTable(LogTable):
     """One row per ``key``, nulls being equal. A row's ``partition`` must follow from its key."""
 
     def __init__(
@@ -37,8 +61,7 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Let rows with distinct keys replace the stored ones with those keys."""
-        self._fold_small_deltas()
-        self.append(self.clustered(rows), **notes)
+        self.add(rows, **notes)
 
     def reconcile(self, stored: DataFrame | None, wanted: DataFrame, **notes: Any) -> None:
         """Turn some of the stored rows, if any, into the wanted ones by writing what differs."""
@@ -52,18 +75,3 @@ class KeyedTable(StoredTable):
         changed = old.join(new, "key", "full").where("not old <=> new")
         marked = changed.selectExpr("coalesce(new, old) as row", f"new is null as {REMOVED}")
         self.upsert(marked.select("row.*", REMOVED), **notes)
-
-    def _fold_small_deltas(self) -> None:
-        crowded = {part: names for part, names in self.parts.items() if len(names) >= MAX_DELTAS}
-        if crowded:
-            kept = {part: names[: self._worth_keeping(names)] for part, names in crowded.items()}
-            rows = self._resolved([names[len(kept[part]) :] for part, names in crowded.items()])
-            folded = self._write(self.clustered(rows))
-            parts = {part: names + folded.get(part, []) for part, names in kept.items()}
-            self._commit(rows, self.parts | parts, self.notes)
-
-    def _worth_keeping(self, names: list[str]) -> int:
-        """How many of the oldest folders each outweigh all that were written after them."""
-        sizes = [self.files.size_bytes(join(self.path, name)) for name in names]
-        small = (no for no in range(len(sizes) - 2) if sizes[no] <= sum(sizes[no + 1 :]))
-        return next(small, len(sizes) - 2)

@@ -206,11 +206,13 @@ class StoredTable(VersionedFolder):
         return self.spark.read.schema(self._schema()).format(self.manifest["format"]).load(folders)
 
     def _resolved(self, partitions: list[list[str]]) -> DataFrame:
-        """The last version of each key. Partitions with a single folder need no shuffle."""
+        """The last version of each key, if any. Partitions with a single folder need no shuffle."""
 
         def scan(names: Iterable[str | None]) -> DataFrame:
             return self._scan([join(self.path, name) for name in names if name])
 
+        if not self.key:
+            return scan(name for names in partitions for name in names)
         settled = scan(names[0] for names in partitions if len(names) == 1)
         layers = zip_longest(*[names for names in partitions if len(names) > 1])
         versions = [scan(names).withColumn("_layer", F.lit(no)) for no, names in enumerate(layers)]

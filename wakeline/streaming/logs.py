@@ -6,10 +6,9 @@ from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds, is_aler
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.operators.alerts import VERDICT_COLUMNS, score_states
 from wakeline.sources.files import join
-from wakeline.sources.keyed import KeyedTable
+from wakeline.sources.keyed import KeyedTable, LogTable
 from wakeline.sources.landing import LandingFolder, stream_landing, unread_files
 from wakeline.sources.snapshots import parse_files, states_in, unreadable_in
-from wakeline.sources.stored import StoredTable
 from wakeline.sources.tables import FILES_PER_BATCH
 from wakeline.sources.workspace import cached
 from wakeline.streaming.job import StreamJob, appending, maintaining
@@ -29,10 +28,10 @@ def log_landed_states(
         KeyedTable(files.sparkSession, join(folder, "rejected"), ["file_name"]).upsert(files)
 
     def apply_batch(parsed: DataFrame, batch_id: int) -> None:
-        states = StoredTable(parsed.sparkSession, states_dir)
+        states = LogTable(parsed.sparkSession, states_dir)
         with cached(parsed):
             if not states.has_batch(batch_id):
-                states.append(states.clustered(states_in(parsed)), batch_id=batch_id)
+                states.add(states_in(parsed), batch_id=batch_id)
             if not unreadable_in(parsed).isEmpty():
                 reject(unreadable_in(parsed))
 
