@@ -46,15 +46,14 @@ class MultiIndex:
         Cells are visited by distance, then by the distance of the first half, then by number. So
         the last one stands for the whole list.
         """
-        halves, last_cells = _halves(vectors), last_cells[:, None]
-        first, second = map(_distances, halves, self._centroids(cells))
-        last_first, last_second = (
-            (centroids * (centroids - 2 * half)).sum(axis=1, keepdims=True)
-            for half, centroids in zip(halves, self._centroids(last_cells[:, 0]))
-        )
-        excess = first + second - (last_first + last_second)
-        wins_tie = np.where(first == last_first, cells <= last_cells, first < last_first)
-        return np.where(excess == 0, wins_tie, excess < 0)
+        points, centres, ends = _rounded(vectors), self._centres(cells), self._centres(last_cells)
+        distances, reach = _distances(points, centres), _paired_distances(points, ends)[:, None]
+        visited, (row, column) = distances < reach, np.nonzero(distances == reach)
+        half = slice(self.width // 2)
+        first = _paired_distances(points[row, half], centres[column, half])
+        lead = _paired_distances(points[row, half], ends[row, half]) - first
+        visited[row, column] = np.where(lead == 0, cells[column] <= last_cells[row], lead > 0)
+        return visited
 
     def visit_numbers(self, vector: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells the traversal from a vector must visit to include each of some cells."""
@@ -83,14 +82,11 @@ class MultiIndex:
         return cells
 
     def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return list(map(_distances, _halves(vectors), self.codebooks))
+        return list(map(_distances, np.hsplit(_rounded(vectors), 2), self.codebooks))
 
-    def _centroids(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.codebooks[0, cells // self.size], self.codebooks[1, cells % self.size]
-
-
-def _halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.hsplit(_rounded(vectors), 2)
+    def _centres(self, cells: np.ndarray) -> np.ndarray:
+        first, second = np.divmod(cells, self.size)
+        return np.hstack([self.codebooks[0, first], self.codebooks[1, second]])
 
 
 def _rounded(coordinates: np.ndarray) -> np.ndarray:
@@ -102,6 +98,11 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
+def _paired_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """``_distances`` of each point to the centroid in its own row."""
+    return (centroids * (centroids - 2 * points)).sum(axis=1)
+
+
 def _k_means(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     centroids = points[random.choice(len(points), size, replace=False)]
     parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
