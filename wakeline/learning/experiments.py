@@ -44,7 +44,7 @@ def predict_unseen_aircraft(
 ) -> DataFrame:
     """Every sequence with its errors under a model that was fitted and scaled without its fold."""
     built = build_sequences(history, settings.window_size, settings.max_gap_s, settings.features)
-    sequences = assign_folds(materialize(built), folds, settings.seed)
+    sequences = materialize(assign_folds(materialize(built), folds, settings.seed))
     numbers = range(1, folds + 1)
     uses = sequences.selectExpr("*", f"explode(array_remove(sequence(1, {folds}), fold)) held_out")
     scales = fit_scales(uses, settings, ["held_out"]).collect()
@@ -53,7 +53,7 @@ def predict_unseen_aircraft(
         for fold in numbers
     }
     models = fit_position_models(
-        [(sequences.where(f"fold != {fold}"), preprocessing[fold]) for fold in numbers], settings
+        sequences, [(f"fold != {fold}", preprocessing[fold]) for fold in numbers], settings
     )
     predictions = [
         _with_position(sequences.where(f"fold = {fold}"), preprocessing[fold], model)
@@ -75,7 +75,7 @@ def compare_regions(
     )
     if seen == 0:
         raise ValueError(f"no training sequence starts in {home}")
-    [model] = fit_position_models([(at_home, preprocessing)], settings)
+    [model] = fit_position_models(at_home, [("true", preprocessing)], settings)
     test = split.test.withColumn("area", F.when(inside(home), "inside").otherwise("outside"))
     return mean_errors(_with_position(test, preprocessing, model), ["area"]).selectExpr(
         "area", f"{seen}L as training_sequences", "sequences as test_sequences", *_SCORES
@@ -93,9 +93,7 @@ def compare_settings(
         [replace(settings, window_size=size, target_mode=mode) for mode in target_modes]
         for size in window_sizes
     ]
-    prepared = together(history.sparkSession, *[partial(_prepare, history, v) for v in variants])
-    trials = [trial for of_one_size in prepared for trial in of_one_size]
-    models = fit_position_models([(split.training, scaling) for split, scaling in trials], settings)
+    fitted = together(history.sparkSession, *[partial(_fit_variants, history, v) for v in variants])
     predictions = [
         _with_position(split.test, preprocessing, model).selectExpr(
             f"{preprocessing.window_size} as window_size",
@@ -103,7 +101,8 @@ def compare_settings(
             f"{split.training_count}L as training_sequences",
             *[f"{at}{axis}" for at in ("", "predicted_", "target_") for axis in AXES],
         )
-        for (split, preprocessing), model in zip(trials, models)
+        for of_one_size in fitted
+        for split, preprocessing, model in of_one_size
     ]
     keys = ["window_size", "target_mode", "training_sequences"]
     scores = mean_errors(reduce(DataFrame.unionByName, predictions), keys)
@@ -114,11 +113,13 @@ def _with_position(sequences: DataFrame, preprocessing: Preprocessing, model: We
     return with_predictions(sequences, preprocessing, {TRAJECTORY_MODEL: model})
 
 
-def _prepare(
+def _fit_variants(
     history: DataFrame, variants: list[TrainingSettings]
-) -> list[tuple[Split, Preprocessing]]:
-    """Variants that differ only in target mode share their sequences and one scaling pass."""
+) -> list[tuple[Split, Preprocessing, Weights]]:
+    """Variants that differ only in target mode share their sequences and all passes over them."""
     split = require_sequences(split_history(history, variants[0]), variants[0])
     modes = [variant.target_mode for variant in variants]
     scales = fit_scales(split.training, variants[0], target_modes=modes).collect()
-    return [(split, Preprocessing.from_rows(scales, variant)) for variant in variants]
+    scalings = [Preprocessing.from_rows(scales, variant) for variant in variants]
+    models = fit_position_models(split.training, [("true", s) for s in scalings], variants[0])
+    return [(split, scaling, model) for scaling, model in zip(scalings, models)]
