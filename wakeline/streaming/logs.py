@@ -10,7 +10,7 @@ from wakeline.sources.keyed import KeyedTable, LogTable
 from wakeline.sources.landing import LandingFolder, stream_landing, unread_files
 from wakeline.sources.snapshots import parse_files, states_in, unreadable_in
 from wakeline.sources.tables import FILES_PER_BATCH
-from wakeline.sources.workspace import cached
+from wakeline.sources.workspace import materialize
 from wakeline.streaming.job import StreamJob, appending, maintaining
 
 
@@ -27,13 +27,14 @@ def log_landed_states(
     def reject(files: DataFrame) -> None:
         KeyedTable(files.sparkSession, join(folder, "rejected"), ["file_name"]).upsert(files)
 
-    def apply_batch(parsed: DataFrame, batch_id: int) -> None:
-        states = LogTable(parsed.sparkSession, states_dir)
-        with cached(parsed):
-            if not states.has_batch(batch_id):
-                states.add(states_in(parsed), batch_id=batch_id)
-            if not unreadable_in(parsed).isEmpty():
-                reject(unreadable_in(parsed))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        states = LogTable(batch.sparkSession, states_dir)
+        # Small files make many tasks, so they are visited once and gathered into a few large ones.
+        parsed = materialize(batch.hint("rebalance"))
+        if not states.has_batch(batch_id):
+            states.add(states_in(parsed), batch_id=batch_id)
+        if not unreadable_in(parsed).isEmpty():
+            reject(unreadable_in(parsed))
 
     reject(unread_files(LandingFolder(spark, raw_dir).listing()))
     landed = stream_landing(spark, raw_dir, files_per_batch)
