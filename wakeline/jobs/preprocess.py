@@ -19,6 +19,7 @@ from wakeline.sources.landing import (
     is_worth_reading,
     unread_files,
 )
+from wakeline.sources.small_partitions import SmallPartitionsTable
 from wakeline.sources.snapshots import (
     named_as_snapshot,
     parse_files,
@@ -44,7 +45,7 @@ class Processed(NamedTuple):
     def open(cls, spark: SparkSession, folder: str, file_format: str | None = None) -> "Processed":
         by_id = snapshot_id("source_snapshot")
         return cls(
-            StoredTable(spark, join(folder, "snapshots"), by_id, file_format),
+            SmallPartitionsTable(spark, join(folder, "snapshots"), by_id, file_format),
             StoredHistory(spark, join(folder, "history"), file_format),
             KeyedTable(spark, join(folder, "rejected"), ["file_name"], file_format=file_format),
             KeyedTable(spark, join(folder, "taken"), ["file_name"]),
