@@ -22,6 +22,7 @@ FILE_IDENTITY = ["file_name", "size_bytes", "modified_at"]
 _FILE_SCHEMA = "value string"
 _SNAPSHOT_FILES = {"wholetext": True, "pathGlobFilter": snapshot_file_name("?*")}
 _ENTRIES_PER_BATCH = 10_000
+_CONTENT_BYTES_PER_BATCH = 1 << 20
 
 
 class Landing(Protocol):
@@ -128,11 +129,18 @@ def _list_folder(folder: str, _: Batches) -> Batches:
 
 
 def _read_files(folder: str, listed: Batches) -> Batches:
+    """Small files travel together, since handing a batch to Spark costs more than reading one."""
     system, _ = open_folder(folder)
     for batch in listed:
-        for name, path in zip(batch["file_name"].to_pylist(), batch["path"].to_pylist()):
+        payloads, size = [], 0
+        for stop, path in enumerate(batch["path"].to_pylist(), start=1):
             with system.open_input_file(path) as source:
-                yield pa.record_batch({"file_name": [name], "payload": [source.read()]})
+                payloads.append(source.read())
+            size += len(payloads[-1])
+            if size >= _CONTENT_BYTES_PER_BATCH or stop == len(batch):
+                names = batch["file_name"][stop - len(payloads) : stop]
+                yield pa.record_batch({"file_name": names, "payload": payloads})
+                payloads, size = [], 0
 
 
 def _unescaped(name: Column) -> Column:

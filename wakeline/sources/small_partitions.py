@@ -8,12 +8,13 @@ manifest names it. So here the tasks write their Parquet files straight to where
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import compute as pc
+from pyarrow import fs
 from pyarrow import parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ from wakeline.sources.files import join
 from wakeline.sources.named_files import Batches, open_folder
 from wakeline.sources.stored import StoredTable
 
+# With fewer rows, dictionaries and statistics only make a file larger and slower to write.
+_FEW_ROWS = 100
+
 
 class SmallPartitionsTable(StoredTable):
     """Takes rows that a retried task reads alike, as it does those of a written table.
@@ -55,16 +59,21 @@ def _write_files(folder: str, column: str, batches: Batches) -> Batches:
         partition = join(root, f"{column}={quote(value, safe=' +,()')}")
         system.create_dir(partition)
         draft = join(partition, f".{uuid.uuid4().hex}.draft")
-        _, first = next(runs)
-        with pq.ParquetWriter(draft, first.schema, system, store_schema=False) as writer:
-            writer.write_batch(first)
-            for _, rows in runs:
-                writer.write_batch(rows)
+        _write_file(system, draft, map(itemgetter(1), runs))
         system.move(draft, join(partition, name))
         files += 1
     yield pa.record_batch({"files": [files]})
 
 
+def _write_file(system: fs.FileSystem, path: str, batches: Batches) -> None:
+    first = list(islice(batches, 2))
+    is_large = sum(map(len, first)) >= _FEW_ROWS
+    options = {"use_dictionary": is_large, "write_statistics": is_large, "store_schema": False}
+    with pq.ParquetWriter(path, first[0].schema, system, **options) as writer:
+        for rows in chain(first, batches):
+            writer.write_batch(rows)
+
+
 def _runs(batches: Batches, column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         runs, rows = pc.run_end_encode(batch[column]), batch.drop_columns([column])

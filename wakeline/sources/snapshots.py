@@ -15,6 +15,19 @@ from wakeline.sources.json_documents import parse_documents
 
 DOCUMENT_FIELDS = "time: variant, states: array<variant>"
 _SNAPSHOT_NAME = r"(?d)\Astates_(.+)\.json\z"
+# JSON values that are sure to be of a column's type and to fit it.
+_REGULAR_SLOTS = {
+    "string": r'"[^"\\]*+"',
+    "bigint": r"\d{1,18}+",
+    "int": r"\d{1,9}+",
+    "double": r"-?+[\d.]{1,40}+",
+    "boolean": "true|false",
+    "array<int>": r"\[(?:\d{1,9}+(?:,\d{1,9}+)*+)?+\]",
+}
+_REGULAR_STATE = r"\A\[{}\]\z".format(
+    ",".join(f"(?:{_REGULAR_SLOTS[data_type]}|null)" for data_type in STATE_TYPES.values())
+)
+_SLOT_OF_REGULAR_STATE = r'[\[,]("[^"]*+"|\[[^\]]*+\]|[^,\]]++)'
 
 
 def snapshot_id(file_name: Column | str = "file_name") -> Column:
@@ -90,12 +103,14 @@ def unreadable_in(parsed: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """The states of the well-named files, and one row without ``pos`` for each unreadable one."""
     entries = explode_files(files.where(named_as_snapshot()), _entries, "source_snapshot", "pos")
+    # One match clears a whole state. Only the others are taken apart and judged slot by slot.
+    odd_slots = F.when(~F.col("entry.json").rlike(_REGULAR_STATE), json_array(F.col("entry.value")))
     # Reading all slots as text at once is several times faster than casting each variant.
-    spelled = entries.withColumn("texts", F.from_json(F.to_json("slots"), "array<string>"))
-    typed = {
-        name: _typed_slot(F.expr(f"get(slots, {no})"), F.expr(f"get(texts, {no})"), data_type)
-        for no, (name, data_type) in enumerate(STATE_TYPES.items())
-    }
+    texts = F.when(
+        F.isnull("odd_slots"), F.regexp_extract_all("entry.json", F.lit(_SLOT_OF_REGULAR_STATE))
+    ).otherwise(F.from_json("entry.json", "array<string>"))
+    spelled = entries.withColumn("odd_slots", odd_slots).withColumn("texts", texts)
+    typed = {name: _typed_slot(no, kind) for no, (name, kind) in enumerate(STATE_TYPES.items())}
     derived = {
         "callsign": trimmed("callsign"),
         "snapshot_time_utc": epoch_instant(F.col("snapshot_time")),
@@ -111,12 +126,32 @@ def _entries(files: DataFrame) -> DataFrame:
         F.isnull("payload").alias("is_unreadable"),
         "payload.states",
     )
-    arrays = F.transform("states", lambda entry: json_array(entry))
-    entries = documents.select("*", F.posexplode_outer(arrays).alias("pos", "slots"))
-    return entries.where("slots is not null or is_unreadable").drop("states", "is_unreadable")
+    spelled = F.transform(
+        "states", lambda entry: F.struct(entry.alias("value"), F.to_json(entry).alias("json"))
+    )
+    entries = documents.select("*", F.posexplode_outer(spelled).alias("pos", "entry"))
+    arrays = entries.where("startswith(entry.json, '[') or is_unreadable")
+    return arrays.drop("states", "is_unreadable")
+
+
+def _typed_slot(no: int, data_type: str) -> Column:
+    slot, text = F.expr(f"get(odd_slots, {no})"), F.expr(f"get(texts, {no})")
+    regular = F.when(F.isnull("odd_slots"), _regular_slot(text, data_type))
+    return regular.otherwise(_judged_slot(slot, text, data_type))
+
+
+def _regular_slot(json: Column, data_type: str) -> Column:
+    """The value of JSON that is null or matches its type's pattern in ``_REGULAR_SLOTS``."""
+    if data_type == "string":
+        value = F.btrim(json, F.lit('"'))
+    elif data_type == "array<int>":
+        value = F.from_json(json, data_type)
+    else:
+        value = json.try_cast(data_type)
+    return F.when(json != "null", value)
 
 
-def _typed_slot(slot: Column, text: Column, data_type: str) -> Column:
+def _judged_slot(slot: Column, text: Column, data_type: str) -> Column:
     """A slot, given as a JSON value and as text, as a value of its column's type."""
     if data_type == "string":
         return F.when(json_kind(slot) == "STRING", text)
