@@ -60,3 +60,10 @@ def test_the_session_keeps_its_own_setting(session, fleet_tables, own):
 def test_tasks_follow_the_history_for_the_position_model(session, fleet_tables, sorting_tasks):
     assert models.train_trajectory(session, fleet_tables).count() == 88
     assert sorting_tasks == [PARTITIONS]
+
+
+def test_tasks_follow_the_history_for_decision_support(session, fleet_tables, sorting_tasks):
+    write_table(fleet_tables, "prediction_requests", [{"request_id": 1, "icao24": "f00003"}])
+    [answer] = models.aircraft_decision_support(session, fleet_tables).collect()
+    assert (answer.state_id, answer.outcome) == (11_003, "predicted")
+    assert sorting_tasks == [PARTITIONS]
