@@ -6,7 +6,7 @@ from tests.flights import fleet_states
 from tests.support import write_table
 from wakeline.learning import training
 from wakeline.operators import balance
-from wakeline.plans import models
+from wakeline.plans import models, streams
 from wakeline.sources.tables import read_states
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -67,3 +67,8 @@ def test_tasks_follow_the_history_for_decision_support(session, fleet_tables, so
     [answer] = models.aircraft_decision_support(session, fleet_tables).collect()
     assert (answer.state_id, answer.outcome) == (11_003, "predicted")
     assert sorting_tasks == [PARTITIONS]
+
+
+def test_tasks_follow_the_history_for_stream_scoring(session, fleet_tables, sorting_tasks):
+    assert streams.stream_model_scoring(session, fleet_tables).count() == 40 * 12
+    assert sorting_tasks == [PARTITIONS]
