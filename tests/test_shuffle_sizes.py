@@ -72,3 +72,8 @@ def test_tasks_follow_the_history_for_decision_support(session, fleet_tables, so
 def test_tasks_follow_the_history_for_stream_scoring(session, fleet_tables, sorting_tasks):
     assert streams.stream_model_scoring(session, fleet_tables).count() == 40 * 12
     assert sorting_tasks == [PARTITIONS]
+
+
+def test_tasks_follow_the_history_for_a_prediction_batch(session, fleet_tables, sorting_tasks):
+    assert models.batch_predict(session, fleet_tables).where("status = 'predicted'").count() == 40
+    assert sorting_tasks == [PARTITIONS]
