@@ -1,10 +1,11 @@
-"""A larger history is trained on in more tasks, not in larger ones."""
+"""A larger history is trained on and scored in more tasks, not in larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.flights import fleet_states
 from tests.support import write_table
-from wakeline.learning import training
+from wakeline.learning import serving, training
 from wakeline.operators import balance
 from wakeline.plans import models, streams
 from wakeline.sources.tables import read_states
@@ -48,6 +49,24 @@ def sorting_tasks(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def ranking_tasks(tmp_path, monkeypatch):
+    """A function that tells which task picked each aircraft's latest state."""
+    latest_windows, folder = serving.latest_windows, tmp_path / "ranked"
+    folder.mkdir()
+
+    def note(icao24, task):
+        (folder / icao24).write_text(str(task))
+        return True
+
+    def watched(*arguments):
+        noted = F.udf(note, "boolean")("icao24", F.spark_partition_id())
+        return latest_windows(*arguments).where(noted)
+
+    monkeypatch.setattr(serving, "latest_windows", watched)
+    return lambda: {path.name: int(path.read_text()) for path in folder.iterdir()}
+
+
 @pytest.mark.parametrize("own", [None, "5"])
 def test_the_session_keeps_its_own_setting(session, fleet_tables, own):
     if own:
@@ -77,3 +96,15 @@ def test_tasks_follow_the_history_for_stream_scoring(session, fleet_tables, sort
 def test_tasks_follow_the_history_for_a_prediction_batch(session, fleet_tables, sorting_tasks):
     assert models.batch_predict(session, fleet_tables).where("status = 'predicted'").count() == 40
     assert sorting_tasks == [PARTITIONS]
+
+
+def test_decision_support_ranks_the_aircraft_asked_for_in_tasks_that_follow_the_history(
+    session, fleet_tables, ranking_tasks
+):
+    latest = {f"f{number:05x}": 11_000 + number for number in range(36)}
+    requests = [{"request_id": no, "icao24": name.upper()} for no, name in enumerate(latest)]
+    write_table(fleet_tables, "prediction_requests", requests)
+    answers = models.aircraft_decision_support(session, fleet_tables).collect()
+    assert {answer.icao24: answer.state_id for answer in answers} == latest
+    assert len(set(ranking_tasks().values())) == PARTITIONS
+    assert ranking_tasks().keys() == latest.keys()

@@ -1,13 +1,15 @@
 """Predictions for a list of aircraft, from their latest states."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.attention import DEFAULT_THRESHOLDS, Thresholds
 from wakeline.learning.predictor import Predictor
-from wakeline.operators.aircraft import latest_windows, with_state_in_force
+from wakeline.operators.aircraft import latest_windows, states_of, with_state_in_force
 from wakeline.operators.alerts import score_states, with_forecast
-from wakeline.operators.balance import join_lookup
+from wakeline.operators.balance import Lookup, join_lookup, shuffles_sized_for
 from wakeline.operators.evaluation import shadow_distance, shadow_status
 from wakeline.operators.prediction_log import ESTIMATES, resolve_requests
 from wakeline.sources.workspace import materialize
@@ -38,17 +40,26 @@ def support_decisions(
     history: DataFrame,
     predictor: Predictor,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """``predict_aircraft`` with the rule verdict and a shadow test against dead reckoning."""
-    predicted = predict_aircraft(aircraft, history, predictor)
-    assessed = with_forecast(score_states(predicted, thresholds))
+    """``predict_aircraft`` with the rule verdict and a shadow test against dead reckoning.
+
+    The answers are computed at once, in shuffles sized for the history. Naming their ``columns``
+    spares reading and sorting the others.
+    """
     verdict = {
         name: F.expr(f"if(outcome = 'not_found', null, {name})")
         for name in ("status", "attention_score", "recommended_action")
     }
-    return assessed.withColumns(verdict | {"shadow_distance_m": shadow_distance()}).withColumn(
-        "shadow_status", shadow_status("shadow_distance_m")
-    )
+    with shuffles_sized_for(history):
+        asked_for = Lookup(aircraft)
+        predicted = predict_aircraft(asked_for.rows, states_of(asked_for, history), predictor)
+        return materialize(
+            with_forecast(score_states(predicted, thresholds))
+            .withColumns(verdict | {"shadow_distance_m": shadow_distance()})
+            .withColumn("shadow_status", shadow_status("shadow_distance_m"))
+            .select(*columns)
+        )
 
 
 def serve_requests(
