@@ -108,3 +108,14 @@ def test_decision_support_ranks_the_aircraft_asked_for_in_tasks_that_follow_the_
     assert {answer.icao24: answer.state_id for answer in answers} == latest
     assert len(set(ranking_tasks().values())) == PARTITIONS
     assert ranking_tasks().keys() == latest.keys()
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_tasks_follow_the_history_where_spark_merges_no_partitions(
+    session, fleet_tables, sorting_tasks, switch
+):
+    session.conf.set(f"spark.sql.adaptive.{switch}", False)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    assert streams.stream_model_scoring(session, fleet_tables).count() == 40 * 12
+    assert sorting_tasks == [PARTITIONS]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
