@@ -119,3 +119,11 @@ def test_tasks_follow_the_history_where_spark_merges_no_partitions(
     assert streams.stream_model_scoring(session, fleet_tables).count() == 40 * 12
     assert sorting_tasks == [PARTITIONS]
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_a_prediction_batch_ranks_states_in_tasks_that_follow_the_history(
+    session, fleet_tables, ranking_tasks
+):
+    batch = models.batch_predict(session, fleet_tables).collect()
+    assert sorted(row.state_id for row in batch) == list(range(11_000, 11_040))
+    assert len(set(ranking_tasks().values())) == PARTITIONS

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.literals import constant
-from wakeline.functions.text import aircraft_id, display_name
+from wakeline.functions.text import display_name
 from wakeline.jobs.preprocess import Processed
 from wakeline.learning.predictor import PREDICTION_COLUMNS, Predictor
 from wakeline.learning.serving import predict_aircraft
-from wakeline.operators.aircraft import distinct_aircraft
-from wakeline.operators.balance import Lookup
+from wakeline.operators.aircraft import distinct_aircraft, states_of
+from wakeline.operators.balance import Lookup, shuffles_sized_for
 from wakeline.operators.history import with_state_id
 from wakeline.sources.stored import StoredTable
 from wakeline.sources.workspace import cached
@@ -63,20 +63,8 @@ def predict_snapshot(
     """
     spark = snapshot.sparkSession
     predictor = Predictor.load(spark, models_dir)
-    aircraft = Lookup(distinct_aircraft(snapshot))
-    # A snapshot has few of a long history's aircraft, and the states of the others need no sorting.
-    wanted = aircraft.select(F.col("icao24").alias("_id"))
-    own = wanted.join_to(history.withColumn("_id", aircraft_id()), ["_id"], "left_semi").drop("_id")
-    rows = predict_aircraft(aircraft.rows, own, predictor).select(
-        "icao24",
-        "state_id",
-        display_name().alias("callsign"),
-        F.col("outcome").alias("status"),
-        *PREDICTION_COLUMNS,
-        constant(_SKIP_REASONS, "map<string,string>")[F.col("outcome")].alias("reason"),
-    )
     batch = PredictionBatch(spark, output_dir)
-    with cached(rows):
+    with shuffles_sized_for(history), cached(_batch_rows(snapshot, history, predictor)) as rows:
         counts = dict(rows.groupBy("status").count().collect())
         batch.table.replace(
             batch.table.clustered(rows),
@@ -90,3 +78,16 @@ def predict_snapshot(
             **tags,
         )
     return batch
+
+
+def _batch_rows(snapshot: DataFrame, history: DataFrame, predictor: Predictor) -> DataFrame:
+    aircraft = Lookup(distinct_aircraft(snapshot))
+    # A snapshot has few of a long history's aircraft, and the states of the others need no sorting.
+    return predict_aircraft(aircraft.rows, states_of(aircraft, history), predictor).select(
+        "icao24",
+        "state_id",
+        display_name().alias("callsign"),
+        F.col("outcome").alias("status"),
+        *PREDICTION_COLUMNS,
+        constant(_SKIP_REASONS, "map<string,string>")[F.col("outcome")].alias("reason"),
+    )
